@@ -74,3 +74,12 @@ def change_classifier_report(
 def label_leak_audit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which of the classifier's features, alone or in pairs, give its label away."""
     return classifier.audit_features(scaled_model_table(spark, data_dir, study), study)
+
+
+def _year_tables(
+    spark: SparkSession, data_dir: str, study: Study, output_dir: str | None = None
+) -> dict[int, DataFrame]:
+    inputs = Inputs(spark, data_dir, study)
+    folder = output_dir or scratch_path(spark, "yearly_vendor_features")
+    dumps = {year: inputs.dump(year) for year in (study.before, study.latest)}
+    return vendor_features.store_year_features(dumps, inputs.atlas(), study.vendors, folder)
