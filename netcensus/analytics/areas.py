@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from netcensus.analytics.networks import AREA_PATH
 from netcensus.config import Study
+from netcensus.functions.columns import union_all
 
 YearPairs = Sequence[tuple[int, int]]
 
@@ -127,17 +128,39 @@ def profile_features(
     the `tracked` vendors. Position: the mean, and the root mean squared distance from it.
     """
     area = ["year", *AREA]
-    sizes = _position_features(networks, levels)
-    parts = [_mix_features(networks, tracked, levels), _location_counts(networks, levels)]
-    profile = _packed(sizes, area)
-    for part in parts:
-        profile = profile.join(_packed(part, area), "area")
+    blocks = networks.groupBy("year", *AREA_PATH, "vendor", "oui").count()
+    vendors = (
+        each_level(blocks, levels)
+        .groupBy(*area, "vendor")
+        .agg(F.sum("count").alias("n"), F.countDistinct("oui").alias("prefixes"))
+        .withColumn("tracked", F.col("vendor").isin(*tracked))
+    )
+    # A position is located in exactly one block, so distinct counts add up along the path.
+    locations = networks.groupBy("year", *AREA_PATH).agg(F.countDistinct("lat", "lon").alias("spots"))
+    points = networks.select("year", *AREA_PATH, "lat", "lon")
 
+    one_location = "min(lat) = max(lat) AND min(lon) = max(lon)"
+    profiles = (
+        union_all([vendors, each_level(locations, levels), each_level(points, levels)])
+        .groupBy(*area)
+        .agg(
+            F.expr("sum(n) AS networks"),
+            F.expr("count(n) AS vendor_count"),
+            F.expr("sum(prefixes) AS prefix_count"),
+            F.expr("sum(spots) AS location_count"),
+            F.expr("sum(pow(n, 2)) / pow(sum(n), 2) AS herfindahl"),
+            F.expr("if(count(n) = 1, 0D, ln(sum(n)) - sum(n * ln(n)) / sum(n)) AS entropy"),
+            F.expr("max(n) / sum(n) AS top_share"),
+            F.expr("sum(if(tracked, n, 0)) / sum(n) AS tracked_share"),
+            F.expr("avg(lat) AS mean_lat"),
+            F.expr("avg(lon) AS mean_lon"),
+            F.expr(f"if({one_location}, 0D, sqrt(var_pop(lat) + var_pop(lon))) AS spread"),
+        )
+    )
     parent = [F.when(F.col("level") != name, F.col(name)) for name in AREA_PATH]
     siblings = F.sum("networks").over(Window.partitionBy("year", "level", *parent))
     parent_share = F.when(F.col("level") != "city", F.col("networks") / siblings)
-    unpacked = profile.select("area.*", "*").withColumn("parent_share", parent_share)
-    return unpacked.select(*area, *PROFILE_FEATURES)
+    return profiles.withColumn("parent_share", parent_share).select(*area, *PROFILE_FEATURES)
 
 
 def _change(table: DataFrame, pairs: YearPairs, value: str, name: str) -> DataFrame:
@@ -147,49 +170,3 @@ def _change(table: DataFrame, pairs: YearPairs, value: str, name: str) -> DataFr
         .agg(*before_and_after(value, name))
     )
     return sides.withColumn(f"{name}_change", F.expr(f"{name}_after - {name}_before"))
-
-
-def _packed(table: DataFrame, key: list[str]) -> DataFrame:
-    """Pack the key into the struct `area`, which compares equal on its null fields."""
-    return table.withColumn("area", F.struct(*key)).drop(*key)
-
-
-def _mix_features(networks: DataFrame, tracked: Sequence[str], levels: Sequence[str]) -> DataFrame:
-    prefixes = each_level(networks.groupBy("year", *AREA_PATH, "vendor", "oui").count(), levels)
-    vendors = prefixes.groupBy("year", *AREA, "vendor").agg(
-        F.sum("count").alias("networks"), F.countDistinct("oui").alias("prefixes")
-    )
-    tracked_networks = F.when(F.col("vendor").isin(*tracked), F.col("networks")).otherwise(0)
-    return (
-        vendor_shares(vendors)
-        .groupBy("year", *AREA)
-        .agg(
-            F.expr("count(*) AS vendor_count"),
-            F.expr("sum(prefixes) AS prefix_count"),
-            F.expr("sum(pow(networks, 2)) / pow(sum(networks), 2) AS herfindahl"),
-            F.expr("sum(share * ln(area_networks / networks)) AS entropy"),
-            F.expr("max(share) AS top_share"),
-            (F.sum(tracked_networks) / F.sum("networks")).alias("tracked_share"),
-        )
-    )
-
-
-def _location_counts(networks: DataFrame, levels: Sequence[str]) -> DataFrame:
-    # A position is located in exactly one block, so distinct counts add up along the path.
-    blocks = networks.groupBy("year", *AREA_PATH).agg(F.countDistinct("lat", "lon").alias("count"))
-    areas = each_level(blocks, levels).groupBy("year", *AREA)
-    return areas.agg(F.sum("count").alias("location_count"))
-
-
-def _position_features(networks: DataFrame, levels: Sequence[str]) -> DataFrame:
-    one_location = "min(lat) = max(lat) AND min(lon) = max(lon)"
-    return (
-        each_level(networks.select("year", *AREA_PATH, "lat", "lon"), levels)
-        .groupBy("year", *AREA)
-        .agg(
-            F.expr("count(*) AS networks"),
-            F.expr("avg(lat) AS mean_lat"),
-            F.expr("avg(lon) AS mean_lon"),
-            F.expr(f"if({one_location}, 0D, sqrt(var_pop(lat) + var_pop(lon))) AS spread"),
-        )
-    )

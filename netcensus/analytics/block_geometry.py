@@ -153,7 +153,7 @@ def snap_outside_points(
         lambda: Lookup(segment_cells(outline_segments(outlines), 4 * EDGE_CELL_SIZE, limit), CELL),
     )
     distance = plane.distance_to_segment("segment", "lon", "lat")
-    stray = point_cell(index.outside(_positions(dump, box)), "lon", "lat", 4 * EDGE_CELL_SIZE)
+    stray = point_cell(index.join(_positions(dump, box), "anti"), "lon", "lat", 4 * EDGE_CELL_SIZE)
     position = ["lat", "lon", "row_count"]
     closest = F.min("distance_deg").over(Window.partitionBy(*position))
     return (
@@ -195,20 +195,13 @@ def edition_crosswalk(networks: DataFrame, revised: DataFrame, box: Box) -> Data
     `revised` comes from the shapefile readers. Networks outside all its records get a null `layer`
     and `record_no`, so the `weight`s of a `fid` always sum to 1.
     """
-    positions, index = concurrently(
-        networks.sparkSession,
-        lambda: checkpoint(networks.groupBy("fid", "lat", "lon").count()),
-        lambda: PolygonIndex(revised.select("layer", "record_no", "rings"), clip=box),
-    )
-    inside = (
-        index.join(positions)
+    index = PolygonIndex(revised.select("layer", "record_no", "rings"), clip=box)
+    positions = networks.groupBy("fid", "lat", "lon").count()
+    shared = (
+        index.join(positions, "left")
         .groupBy(*positions.columns)
         .agg(F.min(F.struct("layer", "record_no")).alias("record"))
-        .select("fid", "count", "record.*")
-    )
-    shared = (
-        inside.unionByName(index.outside(positions), allowMissingColumns=True)
-        .groupBy("fid", "layer", "record_no")
+        .groupBy("fid", "record.layer", "record.record_no")
         .agg(F.sum("count").alias("networks"))
     )
     total = F.sum("networks").over(Window.partitionBy("fid"))

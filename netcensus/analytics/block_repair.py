@@ -21,7 +21,7 @@ from netcensus.analytics.block_geometry import EDGE_CELL_SIZE
 from netcensus.functions import plane
 from netcensus.functions.columns import sql_double
 from netcensus.operators.containment import PolygonIndex
-from netcensus.operators.joins import join_skewed
+from netcensus.operators.joins import Lookup
 from netcensus.operators.segments import (
     CELL,
     outline_segments,
@@ -52,9 +52,9 @@ def repair_polygons(polygons: DataFrame) -> DataFrame:
 
     claims = checkpoint(_claims(pieces))
     sides = ["segment", "side"]
-    owners = checkpoint(claims.groupBy(*sides).agg(F.min("fid").alias("owner")))
+    owners = Lookup(claims.groupBy(*sides).agg(F.min("fid").alias("owner")), sides)
     outcomes = (
-        join_skewed(claims, owners, sides)
+        owners.join(claims)
         .groupBy("fid")
         .agg(
             F.expr("""CASE WHEN every(fid = owner) THEN 'whole'
@@ -62,7 +62,7 @@ def repair_polygons(polygons: DataFrame) -> DataFrame:
         )
     )
     repaired = polygons.drop("rings").join(outcomes, "fid", "left").fillna({"outcome": "no_area"})
-    repaired = repaired.join(_outlines(owners), "fid", "left")
+    repaired = repaired.join(_outlines(owners.table), "fid", "left")
     return repaired.withMetadata("rings", polygons.schema["rings"].metadata)
 
 
@@ -106,7 +106,8 @@ def _cut(pieces: DataFrame, cuts: DataFrame) -> DataFrame:
     )
     start, end = (f"array(struct(segment.x{i} AS x, segment.y{i} AS y))" for i in (1, 2))
     return (
-        join_skewed(pieces, in_order, ["segment"], "left")
+        Lookup(in_order, ["segment"])
+        .join(pieces, "left")
         .selectExpr("fid", f"concat({start}, coalesce(cuts, array()), {end}) AS path")
         .selectExpr("*", "explode(sequence(1, size(path) - 1)) AS i")
         .selectExpr("fid", f"{segment_between('path[i - 1]', 'path[i]')} AS segment")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from netcensus.analytics.networks import AREA_PATH, Atlas, locate_networks
 from netcensus.functions.columns import small_frame
 from netcensus.functions.text import unix_seconds
+from netcensus.operators.joins import Lookup
 from netcensus.sources.dumps import DUMP_COLUMNS, DUMP_SCHEMA
 from netcensus.sources.files import finished_children, mark_finished, replace_partitions
 from netcensus.sources.keyed_table import KeyedTable
 from netcensus.sources.raw_dumps import accepted_rows, check_lines
-from netcensus.workspace import checkpoint
 
 _DUMP_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _COUNTS_SCHEMA = "commune string, vendor string, networks bigint, dump_date string"
@@ -43,12 +43,11 @@ class CurrentDump:
 
     def merge(self, reports: DataFrame) -> None:
         """Insert the reports with a new `id`, and let the others compete with the stored rows."""
-        batch = checkpoint(_latest_per_id(reports))
-        stored = self._table.read(keys=batch).select("id", _precedence().alias("stored"))
+        batch = Lookup(_latest_per_id(reports), ["id"])
+        stored = self._table.read_keys(batch).select("id", _precedence().alias("stored"))
         wins = F.isnull("stored") | (_precedence() > F.col("stored"))
-        changed = checkpoint(batch.join(stored, "id", "left").where(wins).drop("stored"))
-        if not changed.isEmpty():
-            self._table.upsert(changed, (self._table.version() or 0) + 1)
+        changed = batch.table.join(stored, "id", "left").where(wins).drop("stored")
+        self._table.upsert(changed, (self._table.version() or 0) + 1)
 
     def read(self) -> DataFrame:
         """The table after the last finished merge."""

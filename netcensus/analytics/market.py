@@ -1,4 +1,7 @@
-"""Which vendors lead, replace and sit next to each other. The input is `locate_networks`."""
+"""Which vendors lead, replace and sit next to each other.
+
+`networks` is the table of `locate_networks` and `tracks` that of `track_networks`.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netcensus.analytics.areas import YearPairs, each_pair
+from netcensus.analytics.turnover import transitions
 from netcensus.functions import addresses
 from netcensus.functions.columns import each_of
 from netcensus.functions.sphere import distance_m
-from netcensus.operators.joins import join_skewed
+from netcensus.operators.joins import Lookup
 from netcensus.operators.nearest import nearest
 from netcensus.operators.ordering import number_rows
 from netcensus.workspace import checkpoint
@@ -55,7 +59,7 @@ def leader_changes(networks: DataFrame, steps: YearPairs) -> DataFrame:
 
 
 def replacements(
-    networks: DataFrame, before: int, after: int, reach_m: float = SAME_SPOT_M
+    tracks: DataFrame, before: int, after: int, reach_m: float = SAME_SPOT_M
 ) -> DataFrame:
     """How many of each `old_vendor`'s vanished networks each `new_vendor` took over.
 
@@ -63,13 +67,13 @@ def replacements(
     `new_vendor` is null.
     """
     once = checkpoint(
-        networks.where(F.col("year").isin(before, after))
-        .withColumn("years", F.count("*").over(Window.partitionBy("bssid")))
-        .where("years = 1")
-        .select("year", "bssid", "vendor", "lat", "lon")
+        transitions(tracks, [(before, after)])
+        .where("old IS NULL OR new IS NULL")
+        .withColumn("place", F.coalesce("old", "new"))
+        .select("bssid", "vendor", "place.lat", "place.lon", F.isnull("old").alias("is_new"))
     )
-    removed = once.where(F.col("year") == before).groupBy("lat", "lon", "vendor").count()
-    added = once.where(F.col("year") == after).withColumn("label", F.struct("bssid", "vendor"))
+    removed = once.where("NOT is_new").groupBy("lat", "lon", "vendor").count()
+    added = once.where("is_new").withColumn("label", F.struct("bssid", "vendor"))
     pairs = (
         removed.join(nearest(removed, added, max_m=reach_m), ["lat", "lon"], "left")
         .groupBy(F.col("vendor").alias("old_vendor"), F.col("label.vendor").alias("new_vendor"))
@@ -88,8 +92,8 @@ def nearest_rivals(networks: DataFrame, tracked: Sequence[str]) -> DataFrame:
         .where("rival_of != vendor")
         .selectExpr("rival_of AS vendor", "lat", "lon", "bssid AS label")
     )
-    found = nearest(own, rivals, within=["vendor"])
-    matched = join_skewed(own, found, ["vendor", "lat", "lon"], "left")
+    found = Lookup(nearest(own, rivals, within=["vendor"]), ["vendor", "lat", "lon"])
+    matched = found.join(own, "left")
     return matched.selectExpr("bssid", "vendor", "distance_m", "label AS rival_bssid")
 
 

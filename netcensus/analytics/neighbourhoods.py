@@ -15,9 +15,9 @@ from netcensus.analytics.areas import tracked_counts
 from netcensus.analytics.market import ranked_vendors
 from netcensus.functions.columns import each_of, report_grid, union_all
 from netcensus.operators.components import with_component
-from netcensus.operators.joins import join_skewed
+from netcensus.operators.joins import Lookup
 from netcensus.sources.files import write_table
-from netcensus.workspace import checkpoint, scratch_path
+from netcensus.workspace import checkpoint, checkpoint_and_measure, scratch_path
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -86,9 +86,10 @@ def smoothed_share(
     A record without networks starts from the city's share. In each step a record takes half its
     `start_share` plus half the mean of its neighbours' current values.
     """
-    counts = checkpoint(tracked_counts(networks, ["fid"], [vendor]))
-    city_share = counts.selectExpr("coalesce(sum(networks) / sum(total), 0D)").first()[0]
-    start = F.coalesce(F.expr("networks / total"), F.lit(city_share)).alias("start_share")
+    counts, city = checkpoint_and_measure(
+        tracked_counts(networks, ["fid"], [vendor]), share=F.sum("networks") / F.sum("total")
+    )
+    start = F.coalesce(F.expr("networks / total"), F.lit(city["share"] or 0.0)).alias("start_share")
     starts = checkpoint(polygons.select("fid").join(counts, "fid", "left").select("fid", start))
     # A record without neighbours is its own, which leaves its value as it is.
     graph = checkpoint(
@@ -124,4 +125,4 @@ def territories(networks: DataFrame, links: DataFrame) -> DataFrame:
     sizes = members.groupBy("territory").agg(
         F.count("*").alias("territory_blocks"), F.sum("networks").alias("territory_networks")
     )
-    return join_skewed(members.drop("networks"), sizes, ["territory"])
+    return Lookup(sizes, ["territory"]).join(members.drop("networks"))

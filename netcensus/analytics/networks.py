@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from netcensus.config import Box
 from netcensus.functions import addresses
+from netcensus.functions.columns import hashed_key
 from netcensus.functions.plane import point_text
 from netcensus.functions.text import with_position
 from netcensus.operators.containment import PolygonIndex
@@ -20,6 +22,9 @@ from netcensus.workspace import concurrently
 AREA_PATH = ["commune", "zone", "block"]
 GEOREFERENCED_COLUMNS = ["id", "oui", "device", "vendor", *AREA_PATH, "geometry"]
 
+# Where a network is. Among the rows of one address, the smallest of these values in turn wins.
+_PLACE = ["id", "lat", "lon", "fid", *AREA_PATH]
+
 
 @dataclass(frozen=True)
 class Atlas:
@@ -39,6 +44,10 @@ class Atlas:
         )
         return cls(box, vendors, blocks)
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Raw rows in the city, with numeric coordinates, once per census record that has them."""
+        return self.blocks.join(in_box(rows, self.box))
+
 
 def vendor_lookup(registry: DataFrame) -> Lookup:
     """The registry, prepared for joins on `oui`."""
@@ -84,14 +93,14 @@ def city_sightings(dumps: DataFrame, box: Box) -> DataFrame:
     return split_address(merged.selectExpr("id", "y AS lat", "x AS lon", "bssid"))
 
 
-def georeference(sightings: DataFrame, atlas: Atlas) -> DataFrame:
+def georeference(sightings: DataFrame, atlas: Atlas, keep: Sequence[str] = ()) -> DataFrame:
     """Give city sightings their vendor, their area and their position as well-known text.
 
     Rows without a registered prefix or outside every block are dropped; a row in overlapping
-    blocks appears once for each.
+    blocks appears once for each. Returns the columns to `keep` and the `GEOREFERENCED_COLUMNS`.
     """
     placed = atlas.vendors.join(atlas.blocks.join(sightings))
-    return placed.withColumn("geometry", point_text()).select(*GEOREFERENCED_COLUMNS)
+    return placed.withColumn("geometry", point_text()).select(*keep, *GEOREFERENCED_COLUMNS)
 
 
 def locate_networks(dumps: DataFrame, atlas: Atlas, dump: str = "year") -> DataFrame:
@@ -106,8 +115,25 @@ def locate_networks(dumps: DataFrame, atlas: Atlas, dump: str = "year") -> DataF
         atlas: The city to place them in.
         dump: The column that tells the dumps apart.
     """
-    rows = in_box(dumps.select(dump, "id", "bssid", "lat", "lon"), atlas.box)
-    first = F.min(F.struct("id", "lat", "lon", "fid", *AREA_PATH)).alias("first")
-    networks = atlas.blocks.join(rows).groupBy("bssid", dump).agg(first)
-    named = with_vendor(networks.select(dump, "bssid", "first.*"), atlas.vendors)
+    rows = atlas.place(dumps.select(dump, "id", "bssid", "lat", "lon"))
+    firsts = rows.groupBy(*hashed_key("bssid", dump)).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    named = with_vendor(firsts.select(dump, "bssid", "first.*"), atlas.vendors)
     return named.select(dump, "bssid", "id", "oui", "vendor", "lat", "lon", "fid", *AREA_PATH)
+
+
+def track_networks(networks: DataFrame, years: Sequence[int]) -> DataFrame:
+    """One row per address: `oui`, `vendor` and a struct `in<year>` with its place in each year.
+
+    The struct is null for a year in which the address is not located. `networks` is the table of
+    `locate_networks`.
+    """
+    place = f"struct({', '.join(_PLACE)})"
+    places = [F.expr(f"min({place}) FILTER (WHERE year = {year}) AS in{year}") for year in years]
+    tracks = networks.groupBy(*hashed_key("bssid", "oui", "vendor")).agg(*places)
+    return tracks.select("bssid", "oui", "vendor", *[f"in{year}" for year in years])
+
+
+def locate_tracks(dumps: DataFrame, atlas: Atlas, years: Sequence[int]) -> DataFrame:
+    """`track_networks` of `locate_networks`, in one shuffle instead of two."""
+    rows = atlas.place(dumps.select("year", "id", "bssid", "lat", "lon"))
+    return track_networks(with_vendor(rows, atlas.vendors), years)

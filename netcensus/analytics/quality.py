@@ -49,15 +49,16 @@ def loss_funnel(dumps: DataFrame, years: Sequence[int], atlas: Atlas, quarantine
     probes = judged.withColumn("x", F.expr("if(fault IS NULL, x, NULL)"))
     point = make_point(lon="x", lat="y")
 
-    lost = atlas.blocks.outside(probes, point).selectExpr(
+    lost = atlas.blocks.join(probes, "anti", point).selectExpr(
         *dumps.columns, "coalesce(fault, 'no_block') AS outcome"
     )
+    positions = judged.where("fault IS NULL").groupBy("year", "x", "y").count()
     placed = (
-        atlas.blocks.join(probes.select("year", "x", "y"), point)
-        .groupBy("year", "x", "y")
-        .agg(F.count("*").alias("matches"), F.countDistinct("fid").alias("blocks"))
-        .groupBy("year", F.expr("if(blocks > 1, 'several_blocks', 'one_block') AS outcome"))
-        .agg(F.expr("sum(matches div blocks) AS count"))
+        atlas.blocks.join(positions, point=point)
+        .groupBy(*positions.columns)
+        .agg(F.expr("if(count(*) > 1, 'several_blocks', 'one_block') AS outcome"))
+        .groupBy("year", "outcome")
+        .agg(F.sum("count").alias("count"))
     )
     stored, placed = concurrently(
         spark,
@@ -93,17 +94,26 @@ def address_repairs(dumps: DataFrame, vendors: Lookup) -> DataFrame:
 
 
 def conflicting_addresses(dumps: DataFrame) -> DataFrame:
-    """Addresses that one dump lists under several ids or at several positions."""
+    """Addresses that one dump lists under several ids or at several positions.
+
+    Extremes are enough to tell which addresses conflict, so distinct values, which cost several
+    times as much, are counted for those alone.
+    """
+    address = ["year", "bssid"]
+    rows = with_position(dumps.where("bssid != ''")).selectExpr(
+        *address, "id", "if(lon IS NULL, NULL, lat) AS lat", "if(lat IS NULL, NULL, lon) AS lon"
+    )
+    varies = F.expr("min(id) < max(id) OR min(lat) < max(lat) OR min(lon) < max(lon) AS varies")
+    conflicts = Lookup(rows.groupBy(*address).agg(varies).where("varies").drop("varies"), address)
     return (
-        with_position(dumps.where("bssid != ''"))
-        .groupBy("year", "bssid")
+        conflicts.join(rows, "semi")
+        .groupBy(*address)
         .agg(
             F.count("*").alias("row_count"),
             F.countDistinct("id").alias("id_count"),
             F.countDistinct("lat", "lon").alias("position_count"),
             F.min("id").alias("first_id"),
         )
-        .where("id_count > 1 OR position_count > 1")
     )
 
 
@@ -123,7 +133,7 @@ def unregistered_prefixes(dumps: DataFrame, vendors: Lookup) -> DataFrame:
     """The prefixes of well-formed addresses that the registry lacks, and how much they hold."""
     rows = dumps.where(addresses.is_well_formed()).withColumn("oui", addresses.prefix())
     return (
-        vendors.join(rows.select("year", "id", "bssid", "oui"), "anti")
+        vendors.join(rows.select("year", "bssid", "oui"), "anti")
         .groupBy("oui")
         .agg(
             F.count("*").alias("row_count"),
@@ -144,7 +154,7 @@ def registry_overwrites(entries: DataFrame, dump: DataFrame) -> DataFrame:
     )
     affected = Lookup(replaced.select("oui").distinct(), ["oui"])
     counts = (
-        affected.join(dump.select("id", "bssid", addresses.prefix().alias("oui")), "semi")
+        affected.join(dump.select("bssid", addresses.prefix().alias("oui")), "semi")
         .groupBy("oui")
         .agg(F.countDistinct("bssid").alias("address_count"))
     )

@@ -1,181 +1,142 @@
 """Which networks appear, vanish, return and move from one dump to the next.
 
-All functions take the table from `networks.locate_networks`. It has one row per address and year,
-so grouping by address is safe: no group is larger than the number of years.
+`tracks` is always the table of `networks.track_networks`, with one row per address.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netcensus.analytics.areas import (
-    AREA,
-    LEVELS,
-    YearPairs,
-    before_and_after,
-    each_level,
-    each_pair,
-)
+from netcensus.analytics.areas import AREA, LEVELS, YearPairs, each_level
 from netcensus.analytics.networks import AREA_PATH
 from netcensus.config import Study
-from netcensus.functions.columns import each_of
 from netcensus.functions.sphere import distance_m
-from netcensus.operators.joins import join_skewed
+from netcensus.operators.joins import Lookup
 from netcensus.operators.ordering import number_rows
+from netcensus.workspace import checkpoint_and_measure
 
 QUANTILE_ACCURACY = 1000
 
 
-def following_year(steps: YearPairs) -> Column:
-    """The year of the dump after the row's own; null for the latest."""
-    return F.expr(f"CASE year {' '.join(f'WHEN {a} THEN {b}' for a, b in steps)} END")
+def transitions(tracks: DataFrame, steps: YearPairs) -> DataFrame:
+    """One row per pair of years and address located in either, with its `old` and `new` place."""
+    pairs = ", ".join(f"{before}, in{before}, in{after}" for before, after in steps)
+    stacked = f"stack({len(steps)}, {pairs}) AS (year_before, old, new)"
+    paired = tracks.selectExpr("bssid", "oui", "vendor", stacked)
+    return paired.where("old IS NOT NULL OR new IS NOT NULL")
 
 
-def with_successor(networks: DataFrame, steps: YearPairs) -> DataFrame:
-    """Add the struct `next`: the network's position and area in the following dump, or null."""
-    by_year = Window.partitionBy("bssid").orderBy("year")
-    later = F.lead(F.struct("year", "lat", "lon", *AREA_PATH)).over(by_year)
-    unbroken = F.when(F.col("next.year") == following_year(steps), F.col("next"))
-    return networks.withColumn("next", later).withColumn("next", unbroken)
-
-
-def network_changes(networks: DataFrame, study: Study) -> DataFrame:
+def network_changes(tracks: DataFrame, study: Study) -> DataFrame:
     """Mark each network of the last two years as 'added', 'removed' or 'kept', and if it `moved`.
 
     `difq` and `difp` are the later minus the earlier indicator and weight. The indicator is 1 for a
     tracked vendor's network while it is present, and the weight is that over the year's tracked
-    total. `networks` is read twice.
+    total.
     """
-    before, after = study.before, study.latest
-    compared = networks.where(F.col("year").isin(before, after))
     tracked = F.col("vendor").isin(study.vendor_names)
-    totals = dict(compared.where(tracked).groupBy("year").count().collect())
-
-    def state(year: int) -> Column:
-        return F.max(F.when(F.col("year") == year, F.struct("lat", "lon", *AREA_PATH)))
-
-    def indicator(side: str) -> Column:
-        return (tracked & F.isnotnull(side)).cast("long")
-
-    def weight(side: str, year: int) -> Column:
-        return indicator(side) / totals.get(year, 1)
-
-    sides = compared.groupBy("bssid", "vendor").agg(
-        state(before).alias("old"), state(after).alias("new")
-    )
-    return sides.select(
+    marked = transitions(tracks, study.steps[-1:]).select(
         "bssid",
         F.expr("if(old IS NULL, 'added', if(new IS NULL, 'removed', 'kept')) AS status"),
         F.expr("coalesce(old.lat != new.lat OR old.lon != new.lon, false) AS moved"),
         "vendor",
         *[F.expr(f"coalesce(new, old).{name} AS {name}") for name in AREA_PATH],
-        (indicator("new") - indicator("old")).alias("difq"),
-        (weight("new", after) - weight("old", before)).alias("difp"),
+        (tracked & F.isnotnull("old")).cast("long").alias("q_old"),
+        (tracked & F.isnotnull("new")).cast("long").alias("q_new"),
     )
+    marked, totals = checkpoint_and_measure(marked, old=F.sum("q_old"), new=F.sum("q_new"))
+    old, new = F.col("q_old"), F.col("q_new")
+    changes = {"difq": new - old, "difp": new / (totals["new"] or 1) - old / (totals["old"] or 1)}
+    return marked.withColumns(changes).drop("q_old", "q_new")
 
 
-def change_features(networks: DataFrame, steps: YearPairs) -> DataFrame:
+def change_features(tracks: DataFrame, steps: YearPairs) -> DataFrame:
     """Eight features of each area's turnover between consecutive dumps.
 
     A network that changes area is `removed` from one and `added` to the other, and is `kept` only
     by the areas that enclose both.
     """
-    # How many levels, counted from the city, hold the network in the next dump too.
-    left = " ".join(f"WHEN next.{name} != {name} THEN {i}" for i, name in enumerate(AREA_PATH, 1))
-    holding = F.expr(f"CASE WHEN next IS NULL THEN 0 {left} ELSE {len(LEVELS)} END AS holding")
-    blocks = with_successor(networks, steps).groupBy("year", *AREA_PATH, "vendor", holding).count()
-    stays = F.array_position(F.lit(LEVELS), F.col("level")) <= F.col("holding")
-    years = (
-        each_level(blocks)
-        .withColumn("staying", F.when(stays, F.col("count")).otherwise(0))
-        .groupBy("year", *AREA, "vendor")
-        .agg(F.sum("count").alias("networks"), F.sum("staying").alias("staying"))
-        .groupBy("year", *AREA)
-        .agg(
-            F.expr("sum(networks) AS size"),
-            F.expr("sum(staying) AS staying"),
-            F.expr("count(*) AS vendors"),
-            F.expr("sum(pow(networks, 2)) / pow(sum(networks), 2) AS herfindahl"),
-        )
-    )
-    measures = ("size", "staying", "vendors", "herfindahl")
-    sides = [side for name in measures for side in before_and_after(name, name)]
+
+    def herfindahl(count: str) -> str:
+        return f"coalesce(try_divide(sum(pow({count}, 2)), pow(sum({count}), 2)), 0D)"
+
     return (
-        each_pair(years, steps)
+        _vendor_turnover(tracks, steps)
         .groupBy("year_before", *AREA)
-        .agg(*sides)
-        .selectExpr(
-            "*",
-            "size_after - staying_before AS added",
-            "size_before - staying_before AS removed",
-            "staying_before AS kept",
-        )
-        .selectExpr(
-            "year_before",
-            *AREA,
-            "added",
-            "removed",
-            "kept",
-            "added - removed AS total_change",
-            "try_divide(added - removed, size_before) AS growth_rate",
-            "(added + removed) / (added + removed + kept) AS churn_rate",
-            "vendors_after - vendors_before AS vendor_count_change",
-            "herfindahl_after - herfindahl_before AS herfindahl_change",
+        .agg(
+            F.expr("sum(after) - sum(stay) AS added"),
+            F.expr("sum(before) - sum(stay) AS removed"),
+            F.expr("sum(stay) AS kept"),
+            F.expr("sum(after) - sum(before) AS total_change"),
+            F.expr("try_divide(sum(after) - sum(before), sum(before)) AS growth_rate"),
+            F.expr("sum(before + after - 2 * stay) / sum(before + after - stay) AS churn_rate"),
+            F.expr("count_if(after > 0) - count_if(before > 0) AS vendor_count_change"),
+            F.expr(f"{herfindahl('after')} - {herfindahl('before')} AS herfindahl_change"),
         )
     )
 
 
-def cohort_retention(networks: DataFrame, years: Sequence[int]) -> DataFrame:
+def cohort_retention(tracks: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per vendor and first year: how many networks are `present`, or have `returned`, each year."""
-    seen = F.array(*[F.expr(f"max(year = {year})") for year in years]).alias("seen")
-    patterns = networks.groupBy("bssid", "vendor").agg(seen).groupBy("vendor", "seen").count()
-    first = F.expr("int(array_position(seen, true)) - 1")
+    seen = F.array(*[F.isnotnull(f"in{year}") for year in years]).alias("seen")
+    calendar = F.lit(list(years))
     return (
-        patterns.select("*", F.posexplode(F.lit(list(years))).alias("i", "year"))
-        .where(F.col("i") >= first)
-        .groupBy("vendor", F.get(F.lit(list(years)), first).alias("cohort_year"), "year")
+        tracks.groupBy("vendor", seen)
+        .count()
+        .withColumn("cohort_year", F.element_at(calendar, F.expr("int(array_position(seen, true))")))
+        .select("*", F.posexplode(calendar).alias("i", "year"))
+        .where("year >= cohort_year")
+        .groupBy("vendor", "cohort_year", "year")
         .agg(
             F.expr("sum(count) AS cohort_size"),
             F.expr("sum(if(seen[i], count, 0)) AS present"),
-            F.expr("sum(if(seen[i] AND NOT get(seen, i - 1), count, 0)) AS returned"),
+            F.expr("sum(if(year > cohort_year AND seen[i] > get(seen, i - 1), count, 0)) returned"),
         )
         .withColumn("retention", F.expr("present / cohort_size"))
     )
 
 
-def moves(networks: DataFrame, steps: YearPairs) -> DataFrame:
+def moves(tracks: DataFrame, steps: YearPairs) -> DataFrame:
     """One row per network whose position differs in the following dump, with the `distance_m`."""
-    other_block = " OR ".join(f"next.{name} != {name}" for name in AREA_PATH)
+    other_block = " OR ".join(f"old.{name} != new.{name}" for name in AREA_PATH)
     return (
-        with_successor(networks, steps)
-        .where("next.lat != lat OR next.lon != lon")
+        transitions(tracks, steps)
+        .where("old.lat != new.lat OR old.lon != new.lon")
         .select(
-            F.col("year").alias("year_before"),
-            F.col("commune").alias("from_commune"),
-            F.col("next.commune").alias("to_commune"),
+            "bssid",
+            "year_before",
+            F.col("old.commune").alias("from_commune"),
+            F.col("new.commune").alias("to_commune"),
             F.expr(other_block).alias("block_changed"),
-            distance_m("lat", "lon", "next.lat", "next.lon").alias("distance_m"),
+            distance_m("old.lat", "old.lon", "new.lat", "new.lon").alias("distance_m"),
         )
     )
 
 
 def move_flows(moved: DataFrame) -> DataFrame:
-    """The origin-destination table of `moves`, which is read several times.
+    """The origin-destination table of `moves`.
 
     The median is exact. Spark's own would gather all distances of a flow in one task's memory, so
-    they are numbered in parallel instead and the middle ones picked by their number.
+    they are sorted and numbered in parallel instead, and the middle ones picked by their number.
     """
     flow = ["year_before", "from_commune", "to_commune"]
-    totals = moved.groupBy(*flow).agg(F.count("*").alias("moves"))
-    ranked = join_skewed(number_rows(moved, ["distance_m"], "rank", within=flow), totals, flow)
-    return ranked.groupBy(*flow, "moves").agg(
+    ranked = number_rows(moved, [*flow, "distance_m", "bssid"], "rank")
+    flows = ranked.groupBy(*flow).agg(
+        F.expr("count(*) AS moves"),
         F.expr("count_if(block_changed) AS block_changes"),
         F.expr("avg(distance_m) AS mean_m"),
-        F.expr("avg(if(2 * rank - moves IN (0, 1, 2), distance_m, NULL)) AS median_m"),
         F.expr("max(distance_m) AS max_m"),
+        F.expr("(min(rank) + max(rank)) / 2 AS middle"),
+    )
+    middles = flows.withColumn("rank", F.expr("explode(array(floor(middle), ceil(middle)))"))
+    return (
+        Lookup(middles, ["rank"])
+        .join(ranked.select("rank", "distance_m"))
+        .groupBy(*flows.columns)
+        .agg(F.avg("distance_m").alias("median_m"))
+        .select(*flow, "moves", "block_changes", "mean_m", "median_m", "max_m")
     )
 
 
@@ -187,5 +148,25 @@ def move_quantiles(moved: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
         F.percentile_approx("distance_m", fractions, QUANTILE_ACCURACY).alias("distances"),
     )
     by_percent = F.map_from_arrays(F.lit(list(percents)), "distances")
-    listed = summaries.withColumn("percent", each_of(percents))
-    return listed.select("commune", "percent", "moves", by_percent[F.col("percent")].alias("distance_m"))
+    listed = summaries.select("*", F.explode(by_percent).alias("percent", "distance_m"))
+    return listed.select("commune", "percent", "moves", "distance_m")
+
+
+def _vendor_turnover(tracks: DataFrame, steps: YearPairs) -> DataFrame:
+    """Per step, area and vendor: the networks there `before` and `after`, and those that `stay`."""
+    # How many levels, counted from the city, hold the network in both dumps.
+    parts = " ".join(f"WHEN old.{name} != new.{name} THEN {i}" for i, name in enumerate(AREA_PATH, 1))
+    shared = f"CASE WHEN old IS NULL OR new IS NULL THEN 0 {parts} ELSE {len(LEVELS)} END"
+    ends = f"stack(2, old, 1, 0, {shared}, new, 0, 1, 0) AS (place, before, after, shared_levels)"
+    staying = [F.expr(f"count_if(shared_levels > {depth})") for depth in range(len(LEVELS))]
+    counts = [F.sum("before").alias("before"), F.sum("after").alias("after")]
+    blocks = (
+        transitions(tracks, steps)
+        .selectExpr("year_before", "vendor", ends)
+        .where("place IS NOT NULL")
+        .groupBy("year_before", *[f"place.{name}" for name in AREA_PATH], "vendor")
+        .agg(*counts, F.array(*staying).alias("stay"))
+    )
+    depth = F.array_position(F.lit(LEVELS), F.col("level")).cast("int")
+    vendors = each_level(blocks).groupBy("year_before", *AREA, "vendor")
+    return vendors.agg(*counts, F.sum(F.element_at("stay", depth)).alias("stay"))

@@ -15,9 +15,9 @@ from netcensus.config import WORLD, Box
 from netcensus.functions import addresses
 from netcensus.functions.columns import each_of
 from netcensus.functions.text import with_position
-from netcensus.operators.components import with_component
-from netcensus.operators.joins import Lookup, join_skewed
-from netcensus.workspace import checkpoint
+from netcensus.operators.components import connected_components, with_component
+from netcensus.operators.joins import Lookup
+from netcensus.workspace import checkpoint, checkpoint_and_measure
 
 
 def vendor_ranking(dumps: DataFrame, vendors: Lookup, city: Box) -> DataFrame:
@@ -63,13 +63,11 @@ def heavy_prefixes(dumps: DataFrame, min_percent: float = 0.5) -> DataFrame:
     There are at most 2**24 prefixes and a few thousand in practice, so each task's exact counts
     are no larger than a frequent-items sketch would be, and they have no error.
     """
-    counts = checkpoint(
-        dumps.where(addresses.is_well_formed())
-        .groupBy(addresses.prefix().alias("oui"))
-        .agg(F.count("*").alias("row_count"))
+    prefixes = dumps.where(addresses.is_well_formed()).groupBy(addresses.prefix().alias("oui"))
+    counts, measured = checkpoint_and_measure(
+        prefixes.agg(F.count("*").alias("row_count")), total=F.sum("row_count")
     )
-    total = counts.agg(F.sum("row_count")).scalar()
-    return counts.where(F.col("row_count") * 100 >= total * min_percent)
+    return counts.where(F.col("row_count") * 100 >= (measured["total"] or 0) * min_percent)
 
 
 def dense_regions(
@@ -94,7 +92,8 @@ def dense_regions(
     ahead = dense.select(F.col("cell").alias("a"), each_of([1, column - 1, column, column + 1]))
     links = ahead.selectExpr("a", "a + col AS b").join(dense.toDF("b"), "b", "semi")
     return (
-        join_skewed(members, with_component(dense, "cell", links, "region"), ["cell"])
+        Lookup(with_component(dense, "cell", links, "region"), ["cell"])
+        .join(members)
         .groupBy("region")
         .agg(
             F.countDistinct("cell").alias("cells"),
@@ -113,13 +112,30 @@ def identity_groups(dumps: DataFrame) -> DataFrame:
     Each id is linked only to the smallest id of each of its addresses, so an address with a million
     ids makes a million links and not half a trillion.
     """
-    uses = checkpoint(dumps.where(addresses.is_well_formed()).select("id", "bssid").distinct())
-    firsts = uses.groupBy("bssid").agg(F.min("id").alias("first_id"))
-    anchored = checkpoint(join_skewed(uses, firsts, ["bssid"]).drop("bssid"))
+    uses = dumps.where(addresses.is_well_formed()).select("id", "bssid")
+    firsts = checkpoint(
+        uses.groupBy("bssid").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    )
+    shared = Lookup(firsts.where("first_id < last_id").drop("last_id"), ["bssid"])
+    links = checkpoint(shared.join(uses).selectExpr("id AS a", "first_id AS b").distinct())
     # Every address is counted at its smallest id, so the counts add up over a group.
-    ids = anchored.groupBy("id").agg(F.expr("count_if(id = first_id) AS addresses"))
-    members = checkpoint(with_component(ids, "id", anchored.toDF("a", "b"), "group_id"))
-    sizes = members.groupBy("group_id").agg(
-        F.count("*").alias("id_count"), F.sum("addresses").alias("address_count")
+    ids = (
+        firsts.selectExpr("first_id AS id", "1 AS addresses")
+        .union(links.selectExpr("a", "0"))
+        .groupBy("id")
+        .agg(F.sum("addresses").alias("addresses"))
+    )
+    members = checkpoint(ids.join(connected_components(links).toDF("id", "group_id"), "id", "left"))
+    sizes = (
+        members.where("group_id IS NOT NULL")
+        .groupBy("group_id")
+        .agg(F.count("*").alias("id_count"), F.sum("addresses").alias("address_count"))
+    )
+    grouped = members.withColumn("group_id", F.coalesce("group_id", "id"))
+    return (
+        Lookup(sizes, ["group_id"])
+        .join(grouped, "left")
+        .withColumn("id_count", F.coalesce("id_count", F.lit(1)))
+        .withColumn("address_count", F.coalesce("address_count", "addresses"))
+        .drop("addresses")
     )
-    return join_skewed(members.select("id", "group_id"), sizes, ["group_id"])

@@ -49,12 +49,15 @@ class Study:
         vendors: Tracked vendors, from the short name used in column names to the registry's name.
         target: Short name of the tracked vendor that the models predict.
         years: The years with a dump, ascending. Two-year comparisons use the last two.
+        networks_table: A table that the job `located_networks` stored for this study. If given,
+            other jobs read it instead of placing the dumps' rows again.
     """
 
     box: Box = SANTIAGO
     vendors: Mapping[str, str] = field(default_factory=lambda: dict(TRACKED_VENDORS))
     target: str = "cisco"
     years: tuple[int, ...] = (2017, 2018, 2019)
+    networks_table: str | None = None
 
     def __post_init__(self) -> None:
         if len(self.years) < 2 or any(a >= b for a, b in pairwise(self.years)):
@@ -77,6 +80,11 @@ class Study:
         """The year of the last dump."""
         return self.years[-1]
 
+    @property
+    def compared(self) -> tuple[int, int]:
+        """The last two years."""
+        return self.before, self.latest
+
     @property
     def steps(self) -> list[tuple[int, int]]:
         """Each year paired with the next."""

@@ -23,6 +23,15 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*kept, F.inline(F.array(values)))
 
 
+def hashed_key(*columns: str) -> list[Column | str]:
+    """Grouping columns with their hash in front, for aggregates that Spark computes by sorting.
+
+    The sort is quick as long as the first eight bytes of the keys differ. Those of addresses mostly
+    do not, because of the vendor's prefix.
+    """
+    return [F.xxhash64(*columns).alias("_hash"), *columns]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null on its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netcensus.analytics.networks import AREA_PATH, Atlas, locate_networks, with_vendor
-from netcensus.analytics.turnover import following_year, with_successor
+from netcensus.analytics.turnover import transitions
 from netcensus.config import Study
 from netcensus.functions.text import unix_seconds
 from netcensus.models.boosting import Boosting, TrainingSet
 from netcensus.operators.joins import Lookup
-from netcensus.workspace import checkpoint
+from netcensus.workspace import checkpoint, checkpoint_and_measure
 
 REMOVAL_FEATURES = ["lat", "lon", "days_unseen", "listings", "block_networks"]
 REMOVAL_BOOSTING = Boosting(trees=20, depth=3, min_leaf_rows=50, bins=64)
@@ -19,25 +19,27 @@ REMOVAL_BOOSTING = Boosting(trees=20, depth=3, min_leaf_rows=50, bins=64)
 _UNKNOWN_AGE = -1
 
 
-def prefix_loss_scores(networks: DataFrame, study: Study) -> DataFrame:
+def prefix_loss_scores(tracks: DataFrame, study: Study) -> DataFrame:
     """A baseline: score the networks of `study.before` by their prefix's loss rate a year earlier.
 
     A network is lost if it is not located in the next dump. A prefix that is new gets the rate over
     all prefixes. Returns each prefix's `score` with its lost `positives` and its other `negatives`.
     """
-    previous = max((year for year in study.years if year < study.before), default="NULL")
-    prefixes = checkpoint(
-        with_successor(networks, study.steps)
+    is_case = F.col("year_before") == study.before
+    is_lost = F.isnull("new")
+    prefixes, overall = checkpoint_and_measure(
+        transitions(tracks, study.steps[-2:])
+        .where("old IS NOT NULL")
         .groupBy("oui")
         .agg(
-            F.expr(f"count_if(year = {previous}) AS seen"),
-            F.expr(f"count_if(year = {previous} AND next IS NULL) AS lost"),
-            F.expr(f"count_if(year = {study.before} AND next IS NULL) AS positives"),
-            F.expr(f"count_if(year = {study.before} AND next IS NOT NULL) AS negatives"),
-        )
+            F.count_if(~is_case).alias("seen"),
+            F.count_if(~is_case & is_lost).alias("lost"),
+            F.count_if(is_case & is_lost).alias("positives"),
+            F.count_if(is_case & ~is_lost).alias("negatives"),
+        ),
+        rate=F.try_divide(F.sum("lost"), F.sum("seen")),
     )
-    overall = prefixes.agg(F.expr("try_divide(sum(lost), sum(seen))")).scalar()
-    score = F.coalesce(F.try_divide("lost", "seen"), overall, F.lit(0.0)).alias("score")
+    score = F.coalesce(F.try_divide("lost", "seen"), F.lit(overall["rate"] or 0.0)).alias("score")
     return prefixes.where("positives + negatives > 0").select(score, "positives", "negatives")
 
 
@@ -52,11 +54,12 @@ def removal_cases(dumps: DataFrame, atlas: Atlas, study: Study) -> DataFrame:
     year_end = F.expr("unix_date(make_date(year + 1, 1, 1))")
     last_seen = F.max(F.nullifzero(unix_seconds("updated"))) / 86_400
     next_listed = F.lead("year").over(Window.partitionBy("bssid").orderBy("year"))
+    next_dump = F.expr(f"CASE year {' '.join(f'WHEN {a} THEN {b}' for a, b in study.steps)} END")
     addresses = (
         rows.groupBy("bssid", "year")
         .agg((year_end - last_seen).alias("days_unseen"), F.count("*").alias("listings"))
         .fillna({"days_unseen": _UNKNOWN_AGE})
-        .withColumn("label", (~next_listed.eqNullSafe(following_year(study.steps))).cast("int"))
+        .withColumn("label", (~next_listed.eqNullSafe(next_dump)).cast("int"))
     )
     networks = locate_networks(rows.where(F.col("year") < study.latest), atlas)
     cases = checkpoint(networks.join(addresses, ["bssid", "year"]))

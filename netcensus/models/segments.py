@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netcensus.models.boosting import in_training_order
-from netcensus.workspace import checkpoint, concurrently
+from netcensus.workspace import checkpoint, checkpoint_and_measure, concurrently
 
 _ZONE = ["commune", "zone"]
 
@@ -28,13 +28,13 @@ def zone_segments(
         f"share_{short}": F.count_if(F.col("vendor") == name) / F.count("*")
         for short, name in vendors.items()
     }
-    zones = checkpoint(networks.groupBy(*_ZONE).agg(*[v.alias(n) for n, v in shares.items()]))
-    zone_count = zones.count()
-    if not zone_count:
+    mixes = networks.groupBy(*_ZONE).agg(*[share.alias(name) for name, share in shares.items()])
+    zones, measured = checkpoint_and_measure(mixes, size=F.count("*"))
+    if not measured["size"]:
         return zones.withColumn("segment", F.lit(0))
 
     assembler = VectorAssembler(inputCols=list(shares), outputCol="features")
-    points = checkpoint(assembler.transform(in_training_order(zones, _ZONE, zone_count)))
+    points = checkpoint(assembler.transform(in_training_order(zones, _ZONE, measured["size"])))
     learners = [
         KMeans(k=segments, seed=seed, maxIter=300, tol=0.0, predictionCol="segment")
         for seed in range(restarts)

@@ -1,13 +1,16 @@
 """Connected components by repeated contraction.
 
-In each pass every node merges into the member of its neighbourhood with the smallest hash. The
-graph shrinks by a constant factor in expectation whatever its shape, so even long chains need only
-logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
+In each pass the links are cut into ranges of nodes, and every task merges whatever is connected
+within its range. Nodes that several tasks saw give the links between those merged groups, which are
+the next pass's much smaller graph. A node's neighbours are all in its own range, so when groups are
+named at random the graph shrinks by a constant factor in expectation, whatever its shape (Bögeholz,
+Brand and Todor, "In-database connected component analysis").
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +18,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netcensus.operators.joins import join_skewed
-from netcensus.sources.files import write_table
-from netcensus.workspace import scratch_path
+from netcensus.operators.joins import Lookup
+from netcensus.workspace import checkpoint, checkpoint_and_measure
 
-# The remainder that is small enough to finish in one task, where it takes well under a second.
-FINISHING_LINKS = 200_000
+# These first passes, enough for most graphs, name groups by their smallest node and not at random.
+_ORDERED_PASSES = 2
 
+# A task merges this many Arrow batches at a time: about two million links.
+_BATCHES_PER_MERGE = 200
 
-def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
+
+def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected links `a`, `b` with the smallest node of their component.
 
     Returns `node` and `component` for every node that is linked to another one.
     """
-    links = _stored(_simple(links))
-    merges = []
-    while links.count() > finishing_links:
-        merges.append(_stored(_choose_hosts(links, attempt=len(merges))))
-        links = _stored(_simple(_move_end(_move_end(links, merges[-1], "a"), merges[-1], "b")))
-
-    labels = _finish(links)
-    if not merges:
-        return labels
-    for hosts in reversed(merges):
-        labelled = join_skewed(hosts, labels.toDF("host", "component"), ["host"], "left")
-        labels = _stored(labelled.selectExpr("node", "coalesce(component, host) AS component"))
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return join_skewed(labels, smallest, ["component"]).selectExpr("node", "smallest AS component")
+    return _label(links.where("a != b"), depth=0)
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -50,45 +42,60 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     return rows.join(labels, node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _stored(frame: DataFrame) -> DataFrame:
-    # Tables, unlike checkpoints, reset the size estimates that every pass would multiply.
-    return write_table(frame, scratch_path(frame.sparkSession, "components"))
-
-
-def _simple(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _choose_hosts(links: DataFrame, attempt: int) -> DataFrame:
-    def bid(node: str) -> Column:
-        # The first pass goes by value, which at once collapses stars around their smallest node.
-        rank = F.xxhash64(F.lit(attempt), node) if attempt else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(node).alias("host"))
-
-    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    best = ends.groupBy("node").agg(F.min(F.least(bid("node"), bid("neighbour"))).alias("best"))
-    return best.select("node", "best.host")
-
-
-def _move_end(links: DataFrame, hosts: DataFrame, end: str) -> DataFrame:
-    moved = join_skewed(links, hosts.withColumnRenamed("node", end), [end])
-    return moved.withColumn(end, F.col("host")).drop("host")
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in received])
-        nodes = pc.unique(ends).sort()
-        a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.RecordBatch.from_arrays([nodes, nodes.take(root)], ["node", "component"])
+def _label(links: DataFrame, depth: int) -> DataFrame:
+    # A node is in at most one group per merge, so even the groups of a hub are few.
+    memberships = _merge_ranges(links, depth).groupBy("node")
+    nodes, measured = checkpoint_and_measure(
+        memberships.agg(
+            F.expr("min(struct(visiting, group)).group AS home"),
+            F.collect_set("group").alias("groups"),
+        ),
+        divided=F.expr("count_if(size(groups) > 1)"),
+    )
+    if not measured["divided"]:
+        return nodes.selectExpr("node", "home AS component")
+
+    between = nodes.selectExpr("home AS a", "explode(groups) AS b").where("a != b").distinct()
+    labels = _label(between, depth + 1)
+    if depth + 1 == _ORDERED_PASSES:
+        labels = _named_by_smallest(checkpoint(labels))
+    homes = Lookup(labels.toDF("home", "component"), ["home"])
+    labelled = homes.join(nodes.select("node", "home"), "left")
+    return labelled.selectExpr("node", "coalesce(component, home) AS component")
+
+
+def _named_by_smallest(labels: DataFrame) -> DataFrame:
+    names = Lookup(labels.groupBy("component").agg(F.min("node").alias("smallest")), ["component"])
+    return names.join(labels).selectExpr("node", "smallest AS component")
+
+
+def _merge_ranges(links: DataFrame, depth: int) -> DataFrame:
+    """Each `node` with the `group` that a task put it in; `visiting` if only as a neighbour."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(depth), node) if depth >= _ORDERED_PASSES else F.lit(0)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while taken := list(islice(batches, _BATCHES_PER_MERGE)):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in taken])
+            ranks = pa.concat_arrays([batch[f"{end}_rank"] for end in "ab" for batch in taken])
+            nodes = pc.unique(ends).sort()
+            nodes = nodes.take(pc.sort_indices(ranks.take(pc.index_in(nodes, ends))))
+            a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+            root = np.arange(len(nodes))
+            visiting = ~np.isin(root, a)
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "group": nodes.take(root), "visiting": visiting})
 
     kind = links.schema["a"].dataType.simpleString()
-    return links.coalesce(1).mapInArrow(label, f"node {kind}, component {kind}")
+    # Ranges of both ends together divide the links of a hub among as many tasks as they need.
+    return (
+        links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        .repartitionByRange("a", "b")
+        .sortWithinPartitions("a")
+        .withColumns({"a_rank": rank("a"), "b_rank": rank("b")})
+        .mapInArrow(merge, f"node {kind}, group {kind}, visiting boolean")
+    )

@@ -1,4 +1,4 @@
-"""The point-in-polygon join, as an equi-join on grid cells followed by an exact test."""
+"""The point-in-polygon join, as an equi-join on grid cells with an exact test as its condition."""
 
 from __future__ import annotations
 
@@ -8,42 +8,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netcensus.config import WORLD, Box
-from netcensus.functions.columns import computed_once, sql_double
+from netcensus.functions.columns import sql_double
 from netcensus.functions.plane import make_point, side
 from netcensus.operators.joins import Lookup
-from netcensus.operators.segments import CELL, outline_segments, point_cell
+from netcensus.operators.partitions import shuffle_tasks
+from netcensus.operators.segments import CELL, outline_segments
 
-# About 430 m, the size of a city block. Any size gives the same result.
-BLOCK_CELL_SIZE = 1 / 256
+# About 200 m, half the side of a city block. Any height gives the same result.
+STRIP_HEIGHT = 1 / 512
 
-_IN_BOUNDS = "point.x > _west AND point.x < _east AND point.y > _south AND point.y < _north"
-_LEVEL_WITH_POINT = "filter(_segments, s -> s.y1 <= point.y AND s.y2 >= point.y)"
-_HELPERS = ["point", *CELL, "_segments", "_level", "_west", "_east", "_south", "_north"]
+# Thin strips mean few edges to test per point; wide cells mean few copies of each strip.
+_CELL_ASPECT = 4
+
+# Follows a ray eastwards. Each edge that it crosses flips the sign, and lying on one zeroes it.
+_CONTAINS = f"""
+    _x > _west AND _x < _east AND _y > _south AND _y < _north
+    AND -1 = aggregate(_segments, 1, (state, s) -> CASE
+        WHEN _y < s.y1 OR _y > s.y2 OR _x > greatest(s.x1, s.x2) THEN state
+        WHEN _x < least(s.x1, s.x2) OR {side("s", "_x", "_y")} > 0 THEN if(_y < s.y2, -state, state)
+        WHEN {side("s", "_x", "_y")} = 0 THEN 0
+        ELSE state END)
+"""
+_HELPERS = ["_x", "_y", *CELL, "_segments", "_west", "_east", "_south", "_north"]
 
 
 class PolygonIndex:
     """Polygons prepared for finding the ones that contain each of very many points.
 
     A polygon contains the points inside an odd number of its `rings` and on none of their edges,
-    which covers holes and multiple parts. A point has one grid cell, so it meets each polygon at
-    most once, and sees only the edges in that row of the grid however large the polygon is.
+    which covers holes and multiple parts. Polygons are cut into horizontal strips, which are filed
+    under the grid cells that they span. A point has one cell, so it meets each polygon at most once,
+    and is tested only against the edges of one strip however large the polygon is.
 
     Args:
         polygons: A `rings` column, or the rows of `outline_segments`, plus the attributes that
             matching points receive. Together the attributes must identify a polygon.
         clip: The box in which points will lie. No cells are made outside it.
-        cell_size: The side of a grid cell in degrees, best near the size of a typical polygon.
+        strip_height: In degrees; best somewhat less than the height of a typical polygon.
     """
 
     def __init__(
-        self, polygons: DataFrame, clip: Box = WORLD, cell_size: float = BLOCK_CELL_SIZE
+        self, polygons: DataFrame, clip: Box = WORLD, strip_height: float = STRIP_HEIGHT
     ) -> None:
-        has_rings = "rings" in polygons.columns
-        self.crs = polygons.schema["rings"].metadata.get("crs") if has_rings else None
-        self.cell_size = cell_size
-        segments = outline_segments(polygons) if has_rings else polygons
-        attributes = [name for name in segments.columns if name != "segment"]
-        grid_rows = self._cells("segment.y1", "segment.y2", clip.south, clip.north)
+        self._height, self._width = strip_height, strip_height * _CELL_ASPECT
+        attributes = [name for name in polygons.columns if name not in ("rings", "segment")]
+        self.crs, segments = None, polygons
+        if "rings" in polygons.columns:
+            self.crs = polygons.schema["rings"].metadata.get("crs")
+            # Shuffling whole polygons is cheaper than shuffling their edges for the strips.
+            segments = outline_segments(polygons.repartition(shuffle_tasks(polygons), *attributes))
+
+        grid_rows = _cells("segment.y1", "segment.y2", self._height, clip.south, clip.north)
         strips = (
             segments.withColumn("cell_y", grid_rows)
             .groupBy(*attributes, "cell_y")
@@ -55,49 +70,33 @@ class PolygonIndex:
                 F.expr("max(segment.y2) AS _north"),
             )
         )
-        cells = strips.withColumn("cell_x", self._cells("_west", "_east", clip.west, clip.east))
-        self._lookup = Lookup(cells, CELL)
+        grid_columns = _cells("_west", "_east", self._width, clip.west, clip.east)
+        self._strips = Lookup(strips.withColumn("cell_x", grid_columns), CELL)
 
-    def join(self, rows: DataFrame, point: Column | None = None) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", point: Column | None = None) -> DataFrame:
         """One row, with the polygon's attributes, per row and polygon that contains its point.
 
-        `point` comes from `make_point` and defaults to the columns `lon` and `lat`.
+        Args:
+            rows: The rows to place. One without a position lies in no polygon.
+            how: 'left' also keeps the rows that lie in no polygon, and 'anti' keeps only those.
+            point: From `make_point`; by default the columns `lon` and `lat`.
         """
-        candidates = self._lookup.join(self._probes(rows, point), where=_IN_BOUNDS)
-        level = computed_once(candidates, _level=F.expr(_LEVEL_WITH_POINT))
-        return level.where(_between_two_or_inside("_level")).drop(*_HELPERS)
-
-    def outside(self, rows: DataFrame, point: Column | None = None) -> DataFrame:
-        """The rows whose point lies in no polygon, those without a position included."""
-        contained = f"{_IN_BOUNDS} AND {_inside(_LEVEL_WITH_POINT)}"
-        return self._lookup.join(self._probes(rows, point), "left_anti", contained).drop(*_HELPERS)
-
-    def _probes(self, rows: DataFrame, point: Column | None) -> DataFrame:
-        probes = rows.select("*", make_point() if point is None else point)
-        crs = probes.schema["point"].metadata.get("crs")
+        points = rows.select("*", make_point() if point is None else point)
+        crs = points.schema["point"].metadata.get("crs")
         if crs and self.crs and crs != self.crs:
             raise ValueError(f"the points are in {crs} but the polygons are in {self.crs}")
-        return point_cell(probes, "point.x", "point.y", self.cell_size)
-
-    def _cells(self, low: str, high: str, lowest: float, highest: float) -> Column:
-        size = sql_double(self.cell_size)
-        first = f"greatest(floor({low} / {size}), {math.floor(lowest / self.cell_size)})"
-        last = f"least(floor({high} / {size}), {math.floor(highest / self.cell_size)})"
-        return F.expr(f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))")
-
-
-def _inside(segments: str) -> str:
-    """Follow a ray eastwards: each crossing flips the sign, and lying on an edge zeroes it."""
-    turn = side("s", "point.x", "point.y")
-    return f"""aggregate({segments}, 1, (state, s) -> CASE
-        WHEN {turn} = 0 AND point.x >= least(s.x1, s.x2) AND point.x <= greatest(s.x1, s.x2) THEN 0
-        WHEN point.y < s.y2 AND {turn} > 0 THEN -state
-        ELSE state END) = -1"""
-
-
-def _between_two_or_inside(segments: str) -> str:
-    """`_inside`, with a compiled shortcut for the usual case of one edge on either side."""
-    first, second = f"get({segments}, 0)", f"get({segments}, 1)"
-    usual = f"size({segments}) = 2 AND point.y < {first}.y2 AND point.y < {second}.y2"
-    signs = " * ".join(f"sign({side(s, 'point.x', 'point.y')})" for s in (first, second))
-    return f"if({usual}, {signs} < 0, {_inside(segments)})"
+        probes = points.selectExpr(
+            "* EXCEPT (point)",
+            "point.x AS _x",
+            "point.y AS _y",
+            f"try_cast(floor(point.x / {sql_double(self._width)}) AS int) AS cell_x",
+            f"try_cast(floor(point.y / {sql_double(self._height)}) AS int) AS cell_y",
+        )
+        return self._strips.join(probes, how, _CONTAINS).drop(*_HELPERS)
+
+
+def _cells(low: str, high: str, size: float, lowest: float, highest: float) -> Column:
+    """A generator of the cells on one axis from `low` to `high`, kept within two constants."""
+    first = f"greatest(floor({low} / {sql_double(size)}), {math.floor(lowest / size)})"
+    last = f"least(floor({high} / {sql_double(size)}), {math.floor(highest / size)})"
+    return F.expr(f"explode(if({first} <= {last}, sequence(int({first}), int({last})), NULL))")

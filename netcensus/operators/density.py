@@ -24,7 +24,7 @@ from netcensus.functions.sphere import (
     with_cartesian,
 )
 from netcensus.operators.components import with_component
-from netcensus.operators.joins import join_skewed
+from netcensus.operators.joins import Lookup
 from netcensus.operators.nearest import nearest
 from netcensus.workspace import checkpoint, concurrently
 
@@ -57,11 +57,12 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
     inner = core.selectExpr(*_POSITION, "cube", "true AS core")
     fringe = to_core.selectExpr(*_POSITION, "other_cube AS cube", "false AS core")
     roles = (
-        join_skewed(inner.union(fringe), clusters, ["cube"])
+        Lookup(clusters, ["cube"])
+        .join(inner.union(fringe))
         .groupBy(*_POSITION)
         .agg(F.expr("if(max(core), 'core', 'border') AS role"), F.min("cluster").alias("cluster"))
     )
-    labelled = join_skewed(points.select(key, *_POSITION), roles, _POSITION, "left")
+    labelled = Lookup(roles, _POSITION).join(points.select(key, *_POSITION), "left")
     return labelled.selectExpr(key, "coalesce(role, 'noise') AS role", "cluster")
 
 
@@ -74,7 +75,7 @@ def _sites(points: DataFrame, key: str, radius_m: float, min_points: int) -> Dat
     cubes = sites.groupBy("corner").agg(
         F.min("site").alias("cube"), (F.sum("points") >= min_points).alias("crowded")
     )
-    return checkpoint(join_skewed(sites, cubes, ["corner"]).drop("corner"))
+    return checkpoint(Lookup(cubes, ["corner"]).join(sites).drop("corner"))
 
 
 def _candidates(few: DataFrame, others: DataFrame, reach_m: float) -> DataFrame:
@@ -86,7 +87,7 @@ def _candidates(few: DataFrame, others: DataFrame, reach_m: float) -> DataFrame:
         first, last = f"floor(({axis} - {reach}) / {size})", f"floor(({axis} + {reach}) / {size})"
         few = few.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     near = " AND ".join(f"abs({axis} - other_{axis}) <= {reach}" for axis in AXES)
-    return join_skewed(renamed.withColumns(cells), few, list(cells)).where(near)
+    return Lookup(few, list(cells)).join(renamed.withColumns(cells), where=near)
 
 
 def _is_close(radius_m: float) -> Column:
@@ -113,12 +114,12 @@ def _crowded_cube_links(sites: DataFrame, radius_m: float) -> DataFrame:
     bounds = [f"{end}_{axis}" for end in ("min", "max") for axis in AXES]
     unsettled = nearby.where(~_is_close(radius_m))
     asked = unsettled.selectExpr("other_cube AS a", "cube AS b", *bounds)
-    seekers = join_skewed(sites.withColumnRenamed("cube", "a"), asked, ["a"])
+    seekers = Lookup(asked, ["a"]).join(sites.withColumnRenamed("cube", "a"))
     seekers = checkpoint(seekers.where(distance_to_box() <= radius_m).select("a", "b", *_POSITION))
     if seekers.isEmpty():
         return settled
     targets = sites.selectExpr("cube AS b", *_POSITION, "site AS label")
-    targets = join_skewed(targets, seekers.select("b").distinct(), ["b"])
+    targets = Lookup(seekers.select("b").distinct(), ["b"]).join(targets)
     found = nearest(seekers, targets, within=["b"], max_m=radius_m)
     return settled.union(seekers.join(found, ["b", *_POSITION], "semi").select("a", "b"))
 
@@ -128,4 +129,4 @@ def _name_clusters(core: DataFrame, links: DataFrame) -> DataFrame:
     cubes = core.groupBy("cube").agg(F.min("site").alias("smallest"))
     grouped = checkpoint(with_component(cubes, "cube", links, "component"))
     names = grouped.groupBy("component").agg(F.min("smallest").alias("cluster"))
-    return join_skewed(grouped, names, ["component"]).select("cube", "cluster")
+    return Lookup(names, ["component"]).join(grouped).select("cube", "cluster")

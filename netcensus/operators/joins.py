@@ -11,71 +11,78 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from netcensus.workspace import checkpoint
+from netcensus.workspace import checkpoint_and_measure
 
+# Session settings: the largest table to broadcast, and the most rows of one key to give one task.
 BROADCAST_BYTES = "spark.netcensus.broadcastBytes"
 HOT_KEY_ROWS = "spark.netcensus.hotKeyRows"
-LOOKUP_SALTS = "spark.netcensus.lookupSalts"
 
-_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 1_000_000, LOOKUP_SALTS: 32}
+_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 100_000}
+_STREAM_SALTS = 16
 
 
 class Lookup:
-    """A side table, such as the registry or the map, prepared for joins with far larger tables.
+    """A table with few rows per key, prepared for joins with rows whose keys may be hot.
 
-    The table is computed and measured once. If it is small it is broadcast, and the large side is
-    not shuffled at all. Otherwise it is copied under several salts, which spreads every key of the
-    large side over as many tasks without an extra pass over that side. Streams can be joined too.
+    The table is computed and measured once. If it is small it is broadcast, and the other side is
+    not shuffled at all. Otherwise that side's keys are counted in an extra pass, each hot key is
+    salted in proportion to its rows, and only the table's rows for those keys are copied.
+
+    Attributes:
+        table: The checkpointed table.
+        size: Its number of rows.
+        small: Whether it is broadcast.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table = checkpoint(table)
+        self.table, measured = checkpoint_and_measure(
+            table, size=F.count("*"), bytes=F.sum(row_bytes(table))
+        )
         self.keys = list(keys)
-        self.small = is_small(self.table)
-
-    def join(self, rows: DataFrame, how: str = "inner", where: str | None = None) -> DataFrame:
-        """Join `rows` to the table on equal keys and, if given, the SQL condition `where`."""
-        if self.small:
-            return _join(rows, F.broadcast(self.table), self.keys, how, where)
-        salts = F.lit(_setting(rows.sparkSession, LOOKUP_SALTS))
-        return _salted_join(rows, self.table, self.keys, how, where, salts)
-
-
-def join_skewed(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows` with hot keys to a `table` that has few rows per key but may be just as large.
-
-    Unless the table is small enough to broadcast, the keys of `rows` are counted first, so pass
-    rows that are cheap to read twice. Each hot key is then salted in proportion to its size, and
-    only the table's rows for those keys are copied.
-    """
-    table = checkpoint(table)
-    if is_small(table):
-        return _join(rows, F.broadcast(table), keys, how)
-    limit = _setting(rows.sparkSession, HOT_KEY_ROWS)
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_salts"))
-    hot = Lookup(sizes.where("_salts > 1"), keys)
-    salts = F.coalesce("_salts", F.lit(1))
-    joined = _salted_join(hot.join(rows, "left"), hot.join(table, "left"), keys, how, None, salts)
-    return joined.drop("_salts")
-
+        self.size: int = measured["size"]
+        self.small = fits_broadcast(table.sparkSession, measured["bytes"] or 0)
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute `table` and mark it for a broadcast join if it measures small enough."""
-    table = checkpoint(table)
-    return with_join_hint(table, _total_bytes(table))
-
-
-def with_join_hint(table: DataFrame, measured_bytes: int) -> DataFrame:
-    """Choose between a broadcast and a sort-merge join by a size that is already known."""
-    fits = measured_bytes <= _setting(table.sparkSession, BROADCAST_BYTES)
-    return table.hint("broadcast" if fits else "merge")
+    @property
+    def hinted(self) -> DataFrame:
+        """The table for a plain join with rows that have no hot keys, broadcast if it is small."""
+        return self.table.hint("broadcast" if self.small else "merge")
 
+    def join(self, rows: DataFrame, how: str = "inner", where: str | None = None) -> DataFrame:
+        """Join `rows` to the table on equal keys and, if given, the SQL condition `where`.
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the rows of `table` add up to no more than `spark.netcensus.broadcastBytes`."""
-    return _total_bytes(table) <= _setting(table.sparkSession, BROADCAST_BYTES)
+        `how` is 'inner', 'left', 'semi' or 'anti'.
+        """
+        if self.small:
+            return _join(rows, self.hinted, self.keys, how, where)
+        spread, copies = self._salted(rows)
+        return _join(spread, copies.hint("merge"), [*self.keys, "_salt"], how, where).drop("_salt")
+
+    def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each of `rows` with one `_salt` of its key, and the table's rows with each."""
+        table = self.table
+        if rows.isStreaming:
+            # A stream cannot be counted beforehand, so every key is taken to be hot.
+            salts = F.lit(_STREAM_SALTS)
+        else:
+            limit = _setting(rows.sparkSession, HOT_KEY_ROWS)
+            sizes = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / limit).alias("_salts"))
+            hot = Lookup(sizes.where("_salts > 1"), self.keys).hinted
+            rows, table = (_join(side, hot, self.keys, "left") for side in (rows, table))
+            salts = F.coalesce("_salts", F.lit(1))
+        # Not a random number, because a retried task must send each row to the same place again.
+        # The partition's number separates rows that are exact copies.
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
+        return (
+            rows.withColumn("_salt", salt).drop("_salts"),
+            table.withColumn("_salt", every_salt).drop("_salts"),
+        )
+
+
+def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether a table of this size may be broadcast; never if the session turns broadcasts off."""
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not turned_off and measured_bytes <= _setting(spark, BROADCAST_BYTES)
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -83,18 +90,16 @@ def row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join(["16L", *[_bytes(f"`{f.name}`", f.dataType) for f in table.schema]]))
 
 
-def _total_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
-
-
 def _bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"(16 + coalesce(octet_length({value}), 0))"
     if isinstance(kind, StructType):
         return f"(16 + {' + '.join(_bytes(f'{value}.`{f.name}`', f.dataType) for f in kind)})"
     if isinstance(kind, ArrayType):
-        item = _bytes("item", kind.elementType)
-        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8)"
+        each = _bytes("_item", kind.elementType)
+        if "_item" in each:
+            return f"coalesce(aggregate({value}, 24L, (total, _item) -> total + {each}), 8)"
+        return f"coalesce(24 + bigint(array_size({value})) * {each}, 8)"
     return "8"
 
 
@@ -102,21 +107,6 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    where: str | None,
-    salts: Column,
-) -> DataFrame:
-    # The salt is a hash of the row, not a random number: a retried task must send each row to
-    # the same place again. Identical rows share a salt; adaptive skew handling splits those.
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return _join(spread, copies.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
-
-
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str | None = None
 ) -> DataFrame:

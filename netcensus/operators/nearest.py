@@ -24,7 +24,7 @@ from netcensus.functions.sphere import (
     distance_to_box,
     with_cartesian,
 )
-from netcensus.operators.joins import broadcast_if_small, row_bytes, with_join_hint
+from netcensus.operators.joins import Lookup, fits_broadcast, row_bytes
 from netcensus.operators.ordering import running_totals
 from netcensus.workspace import checkpoint, concurrently
 
@@ -117,7 +117,8 @@ def _ancestor(level: int | str) -> Column:
 
 def _leaves(sites: DataFrame, within: Sequence[str]) -> DataFrame:
     located = [F.col(name).alias(f"target_{name}") for name in ("lat", "lon", *AXES)]
-    return broadcast_if_small(sites.select(*within, _ancestor(1).alias("parent"), "label", *located))
+    leaves = sites.select(*within, _ancestor(1).alias("parent"), "label", *located)
+    return Lookup(leaves, [*within, "parent"]).hinted
 
 
 def _box_levels(sites: DataFrame, within: Sequence[str]) -> list[DataFrame]:
@@ -137,6 +138,6 @@ def _box_levels(sites: DataFrame, within: Sequence[str]) -> list[DataFrame]:
     )
     sizes = dict(boxes.groupBy("level").agg(F.sum(row_bytes(boxes))).collect())
     return [
-        with_join_hint(boxes.where(f"level = {level}").drop("level"), sizes[level])
+        boxes.where(f"level = {level}").drop("level").hint("broadcast" if fits_broadcast(sites.sparkSession, sizes[level]) else "merge")
         for level in range(height, 0, -1)
     ]

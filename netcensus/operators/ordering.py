@@ -8,38 +8,39 @@ order matters to the caller.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from netcensus.operators.joins import broadcast_if_small
 from netcensus.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add the column `name`, which numbers the rows of each group from 1."""
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+    """Add the column `name`, which numbers all rows in `order`. The result is cheap to reread."""
     sliced = checkpoint(
-        _slices(rows, order, within)
-        .sortWithinPartitions(*within, *order)
+        _slices(rows, order)
+        .sortWithinPartitions(*order)
         .withColumn("_serial", F.monotonically_increasing_id())
     )
-    summary = sliced.groupBy(*within, "_slice").agg(
-        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
-    )
-    earlier = F.coalesce(F.sum("_rows").over(_earlier_slices(within)), F.lit(0))
-    shifts = summary.select(*within, "_slice", (earlier - F.col("_first") + 1).alias("_shift"))
-    numbered = _attach(sliced, broadcast_if_small(shifts), within)
-    return numbered.select(*rows.columns, F.expr("_serial + _shift").alias(name))
+    # One row per shuffle partition, however large the table is.
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
+    shifts = [0] * (slices[-1][0] + 1 if slices else 0)
+    for number, size, first_serial in slices:
+        shifts[number] = start - first_serial
+        start += size
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col("_slice"))
+    return sliced.select(*rows.columns, (F.col("_serial") + shift).alias(name))
 
 
 def running_totals(
     rows: DataFrame, order: Order, totals: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each name in `totals`, the sum of its expression up to and including the row."""
-    sliced = checkpoint(_slices(rows, order, within))
+    sliced = checkpoint(_slices(rows, [*within, *order]))
     summary = sliced.groupBy(*within, "_slice").agg(
         *[F.sum(value).alias(f"_{name}") for name, value in totals.items()]
     )
@@ -61,7 +62,7 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct `previous`: the `order` and `values` columns of the group's preceding row."""
     state = F.struct(*order, *values)
-    sliced = checkpoint(_slices(rows, order, within))
+    sliced = checkpoint(_slices(rows, [*within, *order]))
     summary = sliced.groupBy(*within, "_slice").agg(F.max(state).alias("_last"))
     carried = summary.withColumn("_last", F.max("_last").over(_earlier_slices(within)))
     previous = F.coalesce(F.lag(state).over(_inside_slice(order)), "_last")
@@ -69,9 +70,9 @@ def with_previous(
     return joined.select(*rows.columns, previous.alias("previous"))
 
 
-def _slices(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
-    # Range bounds come from a sample, so callers checkpoint the slices before reading them twice.
-    return rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
+def _slices(rows: DataFrame, order: Order) -> DataFrame:
+    # Spark estimates the range bounds anew on every run, so callers checkpoint the slices.
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
 def _inside_slice(order: Order) -> WindowSpec:
@@ -85,7 +86,8 @@ def _earlier_slices(within: Sequence[str]) -> WindowSpec:
 
 
 def _attach(sliced: DataFrame, summary: DataFrame, within: Sequence[str]) -> DataFrame:
-    # Structs compare equal on null fields, so a null group is a group like any other.
+    # Structs compare equal on null fields, so a null group is a group like any other. The join
+    # shuffles by the same key as the window after it, which therefore needs no shuffle of its own.
     part = F.struct(*within, "_slice")
     keyed = summary.withColumn("_part", part).drop(*within, "_slice")
-    return sliced.withColumn("_part", part).join(keyed, "_part", "left")
+    return sliced.withColumn("_part", part).join(keyed.hint("merge"), "_part", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netcensus.analytics import areas, turnover
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.plans.inputs import Inputs
+from netcensus.workspace import checkpoint
 
 
 def commune_vendor_shares(
@@ -51,7 +52,7 @@ def block_vendor_matrix(
 ) -> DataFrame:
     """One wide row per census block with the tracked vendors' last two years side by side."""
     inputs = Inputs(spark, data_dir, study)
-    networks = inputs.networks(study.before, study.latest)
+    networks = inputs.networks(*study.compared)
     return areas.vendor_matrix(networks, inputs.polygons(), study)
 
 
@@ -59,7 +60,7 @@ def area_profile_features(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Twelve features of size, vendor mix and position for every area and year."""
-    networks = Inputs(spark, data_dir, study).stored_networks()
+    networks = checkpoint(Inputs(spark, data_dir, study).networks())
     return areas.profile_features(networks, study.vendor_names)
 
 
@@ -67,4 +68,4 @@ def area_change_features(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Eight features of every area's turnover between consecutive dumps."""
-    return turnover.change_features(Inputs(spark, data_dir, study).networks(), study.steps)
+    return turnover.change_features(Inputs(spark, data_dir, study).tracks(), study.steps)

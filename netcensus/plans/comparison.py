@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from netcensus.analytics import vendor_features
 from netcensus.analytics.networks import city_sightings, georeference
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.models import change_classifier as classifier
 from netcensus.plans.inputs import Inputs
-from netcensus.sources.dumps import stack_years
-from netcensus.workspace import checkpoint, scratch_path
+from netcensus.workspace import checkpoint, concurrently, scratch_path
 
 
 def georeference_all_years(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Every city row of all years with its vendor, commune, census zone and block."""
-    dumps, atlas = Inputs(spark, data_dir, study).dumps_and_atlas()
+    inputs = Inputs(spark, data_dir, study)
+    atlas, dumps = concurrently(spark, inputs.atlas, inputs.dumps)
     return georeference(city_sightings(dumps, study.box), atlas)
 
 
@@ -26,7 +25,7 @@ def vendor_features_all_years(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The georeferenced rows of all years with the tracked vendors' indicators and weights."""
-    located = checkpoint(georeference_all_years(spark, data_dir, study))
+    located = georeference_all_years(spark, data_dir, study)
     return vendor_features.vendor_features(located, study.vendors)
 
 
@@ -34,18 +33,17 @@ def yearly_vendor_features(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Store each of the last two dumps as distinct rows with indicators and weights."""
-    tables = _year_tables(spark, data_dir, study, output_dir)
-    return stack_years(
-        {y: vendor_features.rename_period(table, study.vendors, y, "") for y, table in tables.items()}
-    )
+    folder = output_dir or scratch_path(spark, "yearly_vendor_features")
+    features = _year_features(spark, data_dir, study)
+    vendor_features.store_year_features(features, study.compared, study.vendors, folder)
+    return vendor_features.read_year_features(spark, study.compared, study.vendors, folder)
 
 
 def stacked_year_changes(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The earlier year's rows stacked with the later year's unmatched ones, with differences."""
-    tables = _year_tables(spark, data_dir, study)
-    return vendor_features.stacked_changes(tables[study.before], tables[study.latest], study)
+    return vendor_features.stacked_changes(_year_features(spark, data_dir, study), study)
 
 
 def scaled_model_table(
@@ -58,7 +56,7 @@ def scaled_model_table(
 def change_classifier(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Train boosted trees on the scaled table and predict the target vendor's `difq` on every row."""
+    """Train boosted trees on the scaled table and predict the target vendor's `difq` by row."""
     table = checkpoint(scaled_model_table(spark, data_dir, study))
     _, predictions = classifier.train_and_predict(table, study)
     return predictions
@@ -76,10 +74,6 @@ def label_leak_audit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
     return classifier.audit_features(scaled_model_table(spark, data_dir, study), study)
 
 
-def _year_tables(
-    spark: SparkSession, data_dir: str, study: Study, output_dir: str | None = None
-) -> dict[int, DataFrame]:
-    inputs = Inputs(spark, data_dir, study)
-    folder = output_dir or scratch_path(spark, "yearly_vendor_features")
-    dumps = {year: inputs.dump(year) for year in (study.before, study.latest)}
-    return vendor_features.store_year_features(dumps, inputs.atlas(), study.vendors, folder)
+def _year_features(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    dumps, atlas = Inputs(spark, data_dir, study).dumps_and_atlas(*study.compared)
+    return vendor_features.year_features(dumps, study.compared, atlas, study.vendors)

@@ -48,7 +48,7 @@ def category_frequency_index(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Frequency indexes of commune, prefix and point, fitted on one year and applied to the next."""
-    networks = Inputs(spark, data_dir, study).networks(study.before, study.latest)
+    networks = Inputs(spark, data_dir, study).networks(*study.compared)
     rows = checkpoint(networks.select("year", "bssid", "commune", "oui", point_text().alias("point")))
     categories = ["commune", "oui", "point"]
     indexed = rows.where(F.col("year") == study.latest)
@@ -71,15 +71,15 @@ def removal_threshold_curve(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Precision and recall, at every threshold, of scoring a network by its prefix's past losses."""
-    networks = Inputs(spark, data_dir, study).networks()
-    return threshold_curve(removal.prefix_loss_scores(networks, study))
+    tracks = Inputs(spark, data_dir, study).tracks()
+    return threshold_curve(removal.prefix_loss_scores(tracks, study))
 
 
 def block_change_spatial_model(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Learn from some zones where the target vendor's count changes, and predict the others."""
-    cases = _cases(spark, data_dir, study, study.before, study.latest)
+    cases = _cases(spark, data_dir, study, *study.compared)
     _, predictions = blocks.spatial_model(cases, study.before)
     return predictions.select(*AREA_PATH, "label", "split", *_PREDICTED)
 
@@ -88,7 +88,7 @@ def change_feature_importance(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The spatial model's features ranked by their gain, with their worth on held-out zones."""
-    cases = _cases(spark, data_dir, study, study.before, study.latest)
+    cases = _cases(spark, data_dir, study, *study.compared)
     return blocks.feature_importance(*blocks.spatial_model(cases, study.before))
 
 
@@ -96,7 +96,7 @@ def boosting_parameter_search(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Tree depth and learning rate for the spatial model, by cross-validation over whole zones."""
-    cases = _cases(spark, data_dir, study, study.before, study.latest)
+    cases = _cases(spark, data_dir, study, *study.compared)
     return blocks.parameter_search(cases, study.before)
 
 
@@ -129,7 +129,7 @@ def score_next_year(
 ) -> DataFrame:
     """Train and save a growth model on the last two dumps; store the blocks ranked by it."""
     folder = output_dir or scratch_path(spark, "score_next_year")
-    cases = _cases(spark, data_dir, study, study.before, study.latest)
+    cases = _cases(spark, data_dir, study, *study.compared)
     blocks.temporal_model(cases, until=study.latest).save(f"{folder}/model")
     ranked = blocks.rank_blocks(f"{folder}/model", cases.where(F.col("year") == study.latest))
     return write_table(ranked, f"{folder}/scores")
@@ -139,7 +139,7 @@ def score_with_saved_model(
     spark: SparkSession, data_dir: str, model_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Rank the latest dump's blocks by a model that `score_next_year` saved, without training."""
-    networks = Inputs(spark, data_dir, study).stored_networks(study.latest)
+    networks = checkpoint(Inputs(spark, data_dir, study).networks(study.latest))
     return blocks.rank_blocks(model_dir, profile_features(networks, study.vendor_names, ["block"]))
 
 
@@ -151,4 +151,4 @@ def zone_market_segments(
 
 
 def _cases(spark: SparkSession, data_dir: str, study: Study, *years: int) -> DataFrame:
-    return blocks.block_cases(Inputs(spark, data_dir, study).stored_networks(*years), study)
+    return blocks.block_cases(checkpoint(Inputs(spark, data_dir, study).networks(*years)), study)

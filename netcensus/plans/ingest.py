@@ -12,7 +12,7 @@ from netcensus.sources.files import write_table
 from netcensus.sources.raw_dumps import ingest_lines
 from netcensus.sources.registry import read_registry_csv, write_registry_csv
 from netcensus.streaming.reports import by_arrival
-from netcensus.workspace import scratch_path
+from netcensus.workspace import checkpoint, scratch_path
 
 
 def merge_yearly_dumps(
@@ -86,7 +86,7 @@ def network_history_merge(
     folder = output_dir or scratch_path(spark, "network_history_merge")
     history = NetworkHistory(spark, f"{folder}/history")
     if pending := [year for year in study.years if not history.covers(year)]:
-        located = Inputs(spark, data_dir, study).stored_networks(*pending)
+        located = checkpoint(Inputs(spark, data_dir, study).networks(*pending))
         for year in pending:
             history.merge(located, year)
     return history.read()

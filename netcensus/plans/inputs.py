@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-
-from netcensus.analytics.networks import Atlas, locate_networks, vendor_lookup
+from pyspark.sql import functions as F
+
+from netcensus.analytics.networks import (
+    Atlas,
+    locate_networks,
+    locate_tracks,
+    track_networks,
+    vendor_lookup,
+)
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.operators.containment import PolygonIndex
 from netcensus.operators.joins import Lookup
+from netcensus.operators.partitions import spread
 from netcensus.sources.census_map import read_census_map
 from netcensus.sources.dumps import conform, stack_years
 from netcensus.sources.registry import parse_registry
-from netcensus.workspace import checkpoint, concurrently
+from netcensus.workspace import concurrently
 
 
 class Inputs:
@@ -26,7 +32,7 @@ class Inputs:
     - `census_blocks`: the census map, with `fid`, `des_comu`, `cod_zon`, `cod_ent` and `rings`.
     - `map_layers`: a revised map as shapefile bytes in `layer`, `shp`, `shx`, `dbf` and `cpg`.
 
-    A job needs only the tables that it uses.
+    A job needs only the tables that it uses. Methods that take `years` default to the study's.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> None:
@@ -46,8 +52,8 @@ class Inputs:
         """One year's dump in the current layout."""
         return conform(self.table(f"wifi_{year}"), f"wifi_{year}")
 
-    def dumps(self, years: Sequence[int] = ()) -> DataFrame:
-        """The dumps of `years`, by default of the whole study, stacked under `year`."""
+    def dumps(self, *years: int) -> DataFrame:
+        """The dumps stacked under `year`."""
         return stack_years({year: self.dump(year) for year in years or self.study.years})
 
     def registry(self) -> DataFrame:
@@ -65,19 +71,28 @@ class Inputs:
     def atlas(self) -> Atlas:
         """The study's box with the registry and the map, prepared for joins."""
         box = self.study.box
-        vendors, blocks = concurrently(
-            self.spark, self.vendors, lambda: PolygonIndex(self.polygons(), clip=box)
+        blocks, vendors = concurrently(
+            self.spark, lambda: PolygonIndex(self.polygons(), clip=box), self.vendors
         )
         return Atlas(box, vendors, blocks)
 
-    def dumps_and_atlas(self, years: Sequence[int] = ()) -> tuple[DataFrame, Atlas]:
-        """`dumps` and `atlas`, opened side by side."""
-        return tuple(concurrently(self.spark, lambda: self.dumps(years), self.atlas))
+    def dumps_and_atlas(self, *years: int) -> tuple[DataFrame, Atlas]:
+        """The `dumps`, partitioned for the work of placing each row, and the `atlas`."""
+        atlas, dumps = concurrently(
+            self.spark, self.atlas, lambda: spread(self.dumps(*years), "id", "bssid")
+        )
+        return dumps, atlas
 
     def networks(self, *years: int) -> DataFrame:
-        """The located networks of `years`, by default of the whole study, to be read once."""
-        return locate_networks(*self.dumps_and_atlas(years))
-
-    def stored_networks(self, *years: int) -> DataFrame:
-        """`networks`, to be read several times."""
-        return checkpoint(self.networks(*years))
+        """The located networks: the study's stored table if it has one, else from the dumps."""
+        if not self.study.networks_table:
+            return locate_networks(*self.dumps_and_atlas(*years))
+        stored = self.spark.read.parquet(self.study.networks_table)
+        return stored.where(F.col("year").isin(*years or self.study.years))
+
+    def tracks(self, *years: int) -> DataFrame:
+        """The `networks` with one row per address and its places in the years side by side."""
+        years = years or self.study.years
+        if self.study.networks_table:
+            return track_networks(self.networks(*years), years)
+        return locate_tracks(*self.dumps_and_atlas(*years), years)

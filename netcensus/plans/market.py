@@ -15,8 +15,7 @@ HOTSPOT_NETWORKS = 5
 
 def network_changes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each network of the last two dumps as added, removed or kept, and whether it moved."""
-    networks = Inputs(spark, data_dir, study).stored_networks(study.before, study.latest)
-    return turnover.network_changes(networks, study)
+    return turnover.network_changes(Inputs(spark, data_dir, study).tracks(*study.compared), study)
 
 
 def top_vendors_per_commune(
@@ -37,31 +36,31 @@ def vendor_cohort_retention(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How many of each vendor's networks stay or come back, by the year they first appeared."""
-    return turnover.cohort_retention(Inputs(spark, data_dir, study).networks(), study.years)
+    return turnover.cohort_retention(Inputs(spark, data_dir, study).tracks(), study.years)
 
 
 def commune_move_flows(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The origin-destination table of networks that moved between dumps, with distances."""
-    moved = turnover.moves(Inputs(spark, data_dir, study).networks(), study.steps)
-    return turnover.move_flows(checkpoint(moved))
+    moved = turnover.moves(Inputs(spark, data_dir, study).tracks(), study.steps)
+    return turnover.move_flows(moved)
 
 
 def approx_move_quantiles(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How far networks shifted into each commune, to tell position noise from real moves."""
-    networks = Inputs(spark, data_dir, study).networks(study.before, study.latest)
-    return turnover.move_quantiles(turnover.moves(networks, study.steps))
+    tracks = Inputs(spark, data_dir, study).tracks(*study.compared)
+    return turnover.move_quantiles(turnover.moves(tracks, [study.compared]))
 
 
 def vendor_replacements(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Which vendors replace which, from new networks on the spot of vanished ones."""
-    networks = Inputs(spark, data_dir, study).networks(study.before, study.latest)
-    return market.replacements(networks, study.before, study.latest)
+    tracks = Inputs(spark, data_dir, study).tracks(*study.compared)
+    return market.replacements(tracks, *study.compared)
 
 
 def multi_radio_devices(

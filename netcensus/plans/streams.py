@@ -52,7 +52,7 @@ def stream_live_commune_counts(
     """Keep vendor counts per commune current as reports add networks or move them."""
     inputs = Inputs(spark, data_dir, study)
     folder = output_dir or scratch_path(spark, "stream_live_commune_counts")
-    dump, atlas = inputs.dumps_and_atlas([study.latest])
+    dump, atlas = inputs.dumps_and_atlas(study.latest)
     job = LiveCommuneCounts(spark, folder, atlas, study.latest)
     job.start_from(checkpoint(locate_networks(dump, atlas)))
     return _backfilled(inputs, job)

@@ -115,7 +115,7 @@ def decode_layers(
 
 
 def _require_companions(spark: SparkSession, folder: str) -> None:
-    present = set(matching(spark, f"{folder}/*.{{shp,shx,dbf}}"))
+    present = set(matching(spark, folder, "*.{shp,shx,dbf}"))
     bases = [path.removesuffix(".shp") for path in present if path.endswith(".shp")]
     if not bases:
         raise FileNotFoundError(f"there is no shapefile in {folder}")

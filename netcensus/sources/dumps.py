@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcensus.functions.columns import union_all
-from netcensus.sources.files import exists, replace_partitions, write_table
+from netcensus.sources.files import exists, replace_partitions
+from netcensus.workspace import concurrently
 
 DUMP_COLUMNS = ["id", "bssid", "lat", "lon", "updated", "data"]
 DUMP_SCHEMA = "id bigint, bssid string, lat string, lon string, updated string, data string"
@@ -58,22 +60,28 @@ def write_dump_csv(dump: DataFrame, path: str) -> None:
     dump.write.options(header=True, **STANDARD_CSV).csv(path)
 
 
-def load_dumps(spark: SparkSession, files: Mapping[int, str], table: str) -> DataFrame:
-    """Load each year's CSV dump into a table partitioned by year, and return the whole table.
+def read_dump_files(spark: SparkSession, paths: Mapping[int, str]) -> dict[int, DataFrame]:
+    """`read_dump_csv` for each year. This checks all headers, and reads nothing else yet."""
+    opening = [partial(read_dump_csv, spark, path) for path in paths.values()]
+    return dict(zip(paths, concurrently(spark, *opening)))
 
-    All headers are checked before anything is written. A year that the table already holds is
-    replaced, and the other years stay as they are.
-    """
-    dumps = {year: read_dump_csv(spark, path) for year, path in files.items()}
+
+def store_dumps(dumps: Mapping[int, DataFrame], table: str) -> None:
+    """Write dumps to a table partitioned by year, in place of those years and beside any others."""
     for year, dump in dumps.items():
         # A dump without rows writes no partition, so it would not replace the stored one.
-        if exists(spark, f"{table}/year={year}") and dump.isEmpty():
-            write_table(dump, f"{table}/year={year}")
+        if exists(dump.sparkSession, f"{table}/year={year}") and dump.isEmpty():
+            dump.write.mode("overwrite").parquet(f"{table}/year={year}")
     replace_partitions(stack_years(dumps), table, "year")
+
+
+def load_dumps(spark: SparkSession, paths: Mapping[int, str], table: str) -> DataFrame:
+    """Load each year's CSV dump into the table of `store_dumps`, and return the whole table."""
+    store_dumps(read_dump_files(spark, paths), table)
     return read_dump_table(spark, table)
 
 
 def read_dump_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table that `load_dumps` maintains."""
+    """The table that `store_dumps` maintains."""
     stored = spark.read.schema(f"{DUMP_SCHEMA}, year int").parquet(table)
     return stored.select("year", *DUMP_COLUMNS)

@@ -1,8 +1,10 @@
-"""Paths and Parquet tables on any file system that Spark can reach."""
+"""Paths and Parquet tables on any file system that Spark can reach. Nothing here deletes a path."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,27 +12,40 @@ _FINISHED = "_FINISHED"
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `frame` as the Parquet table at `path` and return that table."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Store `frame` as a new Parquet table and return that table. Fails if `path` exists."""
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 def replace_partitions(frame: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions for which `frame` has rows, and leave the table's others alone."""
+    """Write the partitions for which `frame` has rows, and leave the table's others alone."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(path)
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """The path of the finished attempt in `folder`; without one, `write(path)` makes it first.
+
+    Every attempt has a path of its own, so what an interrupted one left behind is never read.
+    """
+    if finished := finished_children(spark, folder):
+        return f"{folder}/{finished[0]}"
+    path = f"{folder}/attempt-{len(matching(spark, folder, 'attempt-*')) + 1}"
+    write(path)
+    mark_finished(spark, path)
+    return path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below `folder` that match a glob pattern, sorted."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
@@ -39,36 +54,26 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{_FINISHED}", "")
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether `mark_finished` was called for `folder`. If not, its content may be partial."""
-    return exists(spark, f"{folder}/{_FINISHED}")
-
-
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the finished folders directly inside `folder`, sorted."""
-    return [path.split("/")[-2] for path in matching(spark, f"{folder}/*/{_FINISHED}")]
+    """The names of the folders directly inside `folder` that are marked finished, sorted."""
+    return [path.split("/")[-2] for path in matching(spark, folder, f"*/{_FINISHED}")]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short note, such as a job's settings, to a single file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a note from `write_text`."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects, for which PySpark has no wrappers."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

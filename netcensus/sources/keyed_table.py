@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcensus.functions.columns import small_frame, union_all
-from netcensus.operators.joins import broadcast_if_small
-from netcensus.sources.files import finished_children, mark_finished, write_table
+from netcensus.operators.joins import Lookup
+from netcensus.sources.files import finished_children, mark_finished
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -47,24 +48,15 @@ class KeyedTable:
         current = self.version()
         return current is not None and current >= version
 
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of `version`, by default the latest.
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of `version`, by default the latest."""
+        snapshot, *changes = self._parts(version)
+        return self._overlay(snapshot, self._newest(changes)) if changes else snapshot
 
-        With `keys`, only the rows whose key occurs there. While those are few, the stored rows
-        are filtered where they lie and not shuffled.
-        """
-        parts = [self.spark.read.schema(self.schema).parquet(f) for f in self._folders(version)]
-        if not parts:
-            return small_frame(self.spark, [], self.schema)
-        rows, *changes = parts
-        if changes:
-            changed = self._newest(changes)
-            untouched = rows.join(broadcast_if_small(changed.select(*self.key)), self.key, "anti")
-            rows = untouched.unionByName(changed).select(*rows.columns)
-        if keys is None:
-            return rows
-        wanted = broadcast_if_small(keys.select(*self.key).distinct())
-        return rows.join(wanted, self.key, "semi").select(*rows.columns)
+    def read_keys(self, wanted: Lookup, version: int | None = None) -> DataFrame:
+        """`read` only the keys in `wanted`. While those are few, no other row is shuffled."""
+        keys = wanted.hinted.select(*self.key)
+        return self._newest([part.join(keys, self.key, "semi") for part in self._parts(version)])
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit `rows` as the whole table. Does nothing if `version` has been reached."""
@@ -75,17 +67,15 @@ class KeyedTable:
 
         Does nothing if `version` has been reached, which makes a replayed batch harmless.
         """
-        if self.version() is None:
-            self.replace(rows, version)
-        elif len(self._folders()) > self.changes_per_snapshot:
-            self.replace(self.read().join(rows, self.key, "anti").unionByName(rows), version)
-        else:
+        if 0 < len(self._folders()) <= self.changes_per_snapshot:
             self._commit(rows, version, "changes")
+        else:
+            self.replace(self._overlay(self.read(), rows), version)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         if not self.has(version):
-            folder = f"{self.path}/{version:012d}-{kind}"
-            write_table(rows, folder)
+            folder = f"{self.path}/{version:012d}-{uuid.uuid4().hex[:8]}-{kind}"
+            rows.write.parquet(folder)
             mark_finished(self.spark, folder)
 
     def _folders(self, version: int | None = None) -> list[str]:
@@ -95,13 +85,21 @@ class KeyedTable:
         start = max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0)
         return [f"{self.path}/{name}" for name in names[start:]]
 
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        stacked = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes))
-        newest = F.min_by(F.struct(*changes[0].columns), "_age").alias("_row")
+    def _parts(self, version: int | None) -> list[DataFrame]:
+        parts = [self.spark.read.schema(self.schema).parquet(f) for f in self._folders(version)]
+        return parts or [small_frame(self.spark, [], self.schema)]
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        """Each key's row in the last of `parts` that has one."""
+        if len(parts) == 1:
+            return parts[0]
+        stacked = union_all(rows.withColumn("_part", F.lit(i)) for i, rows in enumerate(parts))
+        newest = F.max_by(F.struct(*parts[0].columns), "_part").alias("_row")
         return stacked.groupBy(*self.key).agg(newest).select("_row.*")
 
+    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        return rows.join(changed, self.key, "anti").unionByName(changed).select(*rows.columns)
+
 
 def _number(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])

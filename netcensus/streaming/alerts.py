@@ -11,12 +11,12 @@ from netcensus.config import WORLD
 from netcensus.functions import addresses
 from netcensus.functions.sphere import distance_m
 from netcensus.functions.text import with_position
-from netcensus.operators.joins import Lookup, broadcast_if_small, join_skewed
+from netcensus.operators.joins import Lookup
 from netcensus.operators.ordering import with_previous
 from netcensus.sources.keyed_table import KeyedTable
 from netcensus.streaming.reports import ARRIVAL_ORDER
 from netcensus.streaming.sinks import AppendLog, for_each_batch
-from netcensus.workspace import checkpoint
+from netcensus.workspace import concurrently
 
 _SIGHTING_SCHEMA = "bssid string, update_id bigint, received timestamp, lat double, lon double"
 _ALERT_SCHEMA = (
@@ -48,11 +48,12 @@ class NewNetworks:
         return self._log.read()
 
     def _announce(self, batch: DataFrame, version: int) -> None:
-        firsts = checkpoint(batch.groupBy("bssid").agg(F.min(F.struct(*_SIGHTING)).alias("first")))
+        first = F.min(F.struct(*_SIGHTING)).alias("first")
+        firsts = Lookup(batch.groupBy("bssid").agg(first), ["bssid"])
         # The batch's addresses go to the dump, not the other way, so the dump is only scanned.
         known = self.dump.select("bssid").union(self._log.read(version - 1).select("bssid"))
-        seen = known.join(broadcast_if_small(firsts.select("bssid")), "bssid", "semi").distinct()
-        fresh = with_position(firsts.join(seen, "bssid", "anti").select("bssid", "first.*"))
+        seen = firsts.join(known, "semi").distinct()
+        fresh = with_position(firsts.table.join(seen, "bssid", "anti").select("bssid", "first.*"))
         named = self.vendors.join(fresh.withColumn("oui", addresses.prefix()), "left")
         self._log.append(named.drop("oui"), version)
 
@@ -80,21 +81,30 @@ class MoveAlerts:
         return self._log.read()
 
     def _compare(self, batch: DataFrame, version: int) -> None:
-        sightings = checkpoint(batch.distinct())
-        last = self._last.read(version - 1, keys=sightings)
-        last = last.select("bssid", F.struct(*_SIGHTING).alias("last"))
-        # A report that is not after the address's last one has been delivered before.
-        unseen = join_skewed(sightings, last, ["bssid"], "left").where(
-            "last IS NULL OR (received, update_id) > (last.received, last.update_id)"
+        sighting = F.struct(*_SIGHTING)
+        latest = Lookup(batch.groupBy("bssid").agg(F.max(sighting).alias("latest")), ["bssid"])
+        stored = self._last.read_keys(latest, version - 1)
+        last = Lookup(stored.select("bssid", sighting.alias("last")), ["bssid"])
+        newest = _unseen(latest.table.select("bssid", "latest.*"), last).drop("last")
+        concurrently(
+            batch.sparkSession,
+            lambda: self._log.append(self._alerts(_unseen(batch.distinct(), last)), version),
+            lambda: self._last.upsert(newest, version),
         )
+
+    def _alerts(self, unseen: DataFrame) -> DataFrame:
         chained = with_previous(unseen, ARRIVAL_ORDER, ["lat", "lon"], within=["bssid"])
-        alerts = chained.withColumn("previous", F.coalesce("previous", "last")).select(
+        steps = chained.withColumn("previous", F.coalesce("previous", "last")).select(
             "update_id",
             "bssid",
             "received",
             F.col("previous.update_id").alias("previous_update_id"),
             distance_m("previous.lat", "previous.lon", "lat", "lon").alias("distance_m"),
         )
-        self._log.append(alerts.where(F.col("distance_m") > self.limit_m), version)
-        latest = unseen.groupBy("bssid").agg(F.max(F.struct(*_SIGHTING)).alias("latest"))
-        self._last.upsert(latest.select("bssid", "latest.*"), version)
+        return steps.where(F.col("distance_m") > self.limit_m)
+
+
+def _unseen(sightings: DataFrame, last: Lookup) -> DataFrame:
+    """Add the address's `last` sighting. A report that is not after it was delivered before."""
+    is_later = "last IS NULL OR (received, update_id) > (last.received, last.update_id)"
+    return last.join(sightings, "left").where(is_later)

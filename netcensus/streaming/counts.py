@@ -15,7 +15,7 @@ from netcensus.operators.joins import Lookup
 from netcensus.sources.keyed_table import KeyedTable
 from netcensus.streaming.located import locate_reports
 from netcensus.streaming.sinks import for_each_batch
-from netcensus.workspace import checkpoint
+from netcensus.workspace import checkpoint, concurrently
 
 _DAY_SECONDS = 86_400
 _DAILY_SCHEMA = "day date, vendor string, reports bigint, addresses bigint, late_reports bigint"
@@ -82,9 +82,10 @@ class LiveCommuneCounts:
     def start_from(self, networks: DataFrame) -> None:
         """Take the dump's stored `locate_networks` rows as the start, unless there is one."""
         places = networks.selectExpr("bssid", "commune", "0L AS seconds", "0L AS update_id")
-        self._places.replace(places, version=0)
-        counts = networks.groupBy("commune", "vendor").agg(F.count("*").alias("networks"))
-        self._counts.replace(counts.withColumn("starting", F.col("networks")), version=0)
+        counts = networks.groupBy("commune", "vendor").agg(
+            F.count("*").alias("networks"), F.count("*").alias("starting")
+        )
+        self._commit(places, counts, version=0)
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         """The streaming job, ready for a trigger and `start`."""
@@ -99,22 +100,27 @@ class LiveCommuneCounts:
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         sighting = F.expr("struct(seconds, update_id, ~fid AS smaller_fid, commune)")
-        latest = batch.groupBy("bssid", "vendor").agg(F.max(sighting).alias("new"))
-        latest = checkpoint(latest)
-        known = self._places.read(version - 1, keys=latest).selectExpr("bssid", "struct(*) AS old")
-        moves = checkpoint(
-            latest.join(known, "bssid", "left").where(
-                "old IS NULL OR (new.seconds, new.update_id) > (old.seconds, old.update_id)"
-            )
-        )
+        latest = Lookup(batch.groupBy("bssid", "vendor").agg(F.max(sighting).alias("new")), ["bssid"])
+        known = self._places.read_keys(latest, version - 1).selectExpr("bssid", "struct(*) AS old")
+        is_later = "old IS NULL OR (new.seconds, new.update_id) > (old.seconds, old.update_id)"
+        moves = checkpoint(latest.table.join(known, "bssid", "left").where(is_later))
+
         steps = moves.selectExpr(
             "vendor", "stack(2, new.commune, 1L, old.commune, -1L) AS (commune, networks)"
         )
         counts = (
             union_all([self._counts.read(version - 1), steps.where("commune IS NOT NULL")])
+            .fillna({"starting": 0})
             .groupBy("commune", "vendor")
-            .agg(F.expr("sum(networks) AS networks"), F.expr("coalesce(sum(starting), 0) AS starting"))
+            .agg(F.sum("networks").alias("networks"), F.sum("starting").alias("starting"))
         )
-        self._counts.replace(counts, version)
         places = moves.select("bssid", "new.commune", "new.seconds", "new.update_id")
-        self._places.upsert(places, version)
+        self._commit(places, counts, version)
+
+    def _commit(self, places: DataFrame, counts: DataFrame, version: int) -> None:
+        # Either may finish first: a repeated batch starts from the version before in both tables.
+        concurrently(
+            places.sparkSession,
+            lambda: self._places.upsert(places, version),
+            lambda: self._counts.replace(counts, version),
+        )

@@ -11,7 +11,7 @@ from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(CHECKPOINT_DIR, None)
-            if not folder and context.master.partition("[")[0] != "local":
+            if not folder and not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
             context.setCheckpointDir(folder or _local_folder().name)
         return context.getCheckpointDir()
@@ -46,6 +46,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_and_measure(
+    frame: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint`, which also returns named aggregates of all rows without a second pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return checkpoint(frame.observe(observation, *named)), observation.get
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
