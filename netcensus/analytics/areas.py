@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from netcensus.analytics.networks import AREA_PATH
 from netcensus.config import Study
-from netcensus.functions.columns import union_all
+from netcensus.functions.columns import sql_double, union_all
 
 YearPairs = Sequence[tuple[int, int]]
 
@@ -119,13 +119,13 @@ def vendor_matrix(networks: DataFrame, polygons: DataFrame, study: Study) -> Dat
 
 
 def profile_features(
-    networks: DataFrame, tracked: Sequence[str], levels: Sequence[str] = tuple(LEVELS)
+    networks: DataFrame, study: Study, levels: Sequence[str] = tuple(LEVELS)
 ) -> DataFrame:
     """The twelve `PROFILE_FEATURES` of each area and year. `networks` is read three times.
 
     Size: `networks`, the distinct vendors, prefixes and locations, and the share of the enclosing
     area. Mix: Herfindahl index and entropy of the vendors' shares, the largest share and that of
-    the `tracked` vendors. Position: the mean, and the root mean squared distance from it.
+    the tracked vendors. Position: the mean, and the root mean squared distance from it.
     """
     area = ["year", *AREA]
     blocks = networks.groupBy("year", *AREA_PATH, "vendor", "oui").count()
@@ -133,13 +133,16 @@ def profile_features(
         each_level(blocks, levels)
         .groupBy(*area, "vendor")
         .agg(F.sum("count").alias("n"), F.countDistinct("oui").alias("prefixes"))
-        .withColumn("tracked", F.col("vendor").isin(*tracked))
+        .withColumn("tracked", F.col("vendor").isin(study.vendor_names))
     )
     # A position is located in exactly one block, so distinct counts add up along the path.
     locations = networks.groupBy("year", *AREA_PATH).agg(F.countDistinct("lat", "lon").alias("spots"))
     points = networks.select("year", *AREA_PATH, "lat", "lon")
 
     one_location = "min(lat) = max(lat) AND min(lon) = max(lon)"
+    # Measured from the city's corner, as raw degrees would cost a small spread most of its digits.
+    south, west = sql_double(study.box.south), sql_double(study.box.west)
+    variance = f"var_pop(lat - {south}) + var_pop(lon - {west})"
     profiles = (
         union_all([vendors, each_level(locations, levels), each_level(points, levels)])
         .groupBy(*area)
@@ -154,7 +157,7 @@ def profile_features(
             F.expr("sum(if(tracked, n, 0)) / sum(n) AS tracked_share"),
             F.expr("avg(lat) AS mean_lat"),
             F.expr("avg(lon) AS mean_lon"),
-            F.expr(f"if({one_location}, 0D, sqrt(var_pop(lat) + var_pop(lon))) AS spread"),
+            F.expr(f"if({one_location}, 0D, sqrt({variance})) AS spread"),
         )
     )
     parent = [F.when(F.col("level") != name, F.col(name)) for name in AREA_PATH]

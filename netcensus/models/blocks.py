@@ -68,7 +68,7 @@ def block_cases(networks: DataFrame, study: Study) -> DataFrame:
     Each has the `PROFILE_FEATURES`, the target vendor's `count_before`, and its `count_after` in the
     next dump, which is null for the latest year.
     """
-    profiles = profile_features(networks, study.vendor_names, ["block"]).drop("level")
+    profiles = profile_features(networks, study, ["block"]).drop("level")
     steps = [*study.steps, (study.latest, study.latest + 1)]
     counts = change_labels(networks, steps, [study.target_name]).selectExpr(
         "year_before AS year",

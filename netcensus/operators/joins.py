@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Nothing is broadcast before it has been measured, and every broadcast has a shuffling twin.
+No table is broadcast before it has been measured, and one that is too large is shuffled instead.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ HOT_KEY_ROWS = "spark.netcensus.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 100_000}
 _STREAM_SALTS = 16
 
+# A key is salted only if it holds this part of all hot rows, so at most 100,000 keys are.
+_SMALLEST_HOT_SHARE = 1e-5
+
 
 class Lookup:
     """A table with few rows per key, prepared for joins with rows whose keys may be hot.
@@ -64,9 +67,7 @@ class Lookup:
             # A stream cannot be counted beforehand, so every key is taken to be hot.
             salts = F.lit(_STREAM_SALTS)
         else:
-            limit = _setting(rows.sparkSession, HOT_KEY_ROWS)
-            sizes = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / limit).alias("_salts"))
-            hot = Lookup(sizes.where("_salts > 1"), self.keys).hinted
+            hot = F.broadcast(_hot_keys(rows, self.keys))
             rows, table = (_join(side, hot, self.keys, "left") for side in (rows, table))
             salts = F.coalesce("_salts", F.lit(1))
         # Not a random number, because a retried task must send each row to the same place again.
@@ -90,6 +91,14 @@ def row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join(["16L", *[_bytes(f"`{f.name}`", f.dataType) for f in table.schema]]))
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are worth salting, each with its number of `_salts`."""
+    per_task = _setting(rows.sparkSession, HOT_KEY_ROWS)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_task).alias("_salts"))
+    hot, measured = checkpoint_and_measure(sizes.where("_salts > 1"), total=F.sum("_salts"))
+    return hot.where(F.col("_salts") >= (measured["total"] or 0) * _SMALLEST_HOT_SHARE)
+
+
 def _bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"(16 + coalesce(octet_length({value}), 0))"

@@ -61,7 +61,7 @@ def area_profile_features(
 ) -> DataFrame:
     """Twelve features of size, vendor mix and position for every area and year."""
     networks = checkpoint(Inputs(spark, data_dir, study).networks())
-    return areas.profile_features(networks, study.vendor_names)
+    return areas.profile_features(networks, study)
 
 
 def area_change_features(

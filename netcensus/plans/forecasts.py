@@ -140,7 +140,7 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Rank the latest dump's blocks by a model that `score_next_year` saved, without training."""
     networks = checkpoint(Inputs(spark, data_dir, study).networks(study.latest))
-    return blocks.rank_blocks(model_dir, profile_features(networks, study.vendor_names, ["block"]))
+    return blocks.rank_blocks(model_dir, profile_features(networks, study, ["block"]))
 
 
 def zone_market_segments(

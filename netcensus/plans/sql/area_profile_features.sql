@@ -8,6 +8,8 @@ WITH members AS (
             WHEN 'zone' THEN count(*) OVER (PARTITION BY year, level, commune)
             WHEN 'block' THEN count(*) OVER (PARTITION BY year, level, commune, zone)
         END AS parent_networks,
+        lat - min(lat) OVER (PARTITION BY year, level, commune, zone, block) AS north,
+        lon - min(lon) OVER (PARTITION BY year, level, commune, zone, block) AS east,
         vendor IN (SELECT vendor FROM tracked_vendors) AS tracked
     FROM area_members
 )
@@ -25,6 +27,6 @@ SELECT
     count(*) / max(parent_networks) AS parent_share,
     favg(lat) AS mean_lat,
     favg(lon) AS mean_lon,
-    if(location_count = 1, 0, sqrt(var_pop(lat) + var_pop(lon))) AS spread
+    sqrt(var_pop(north) + var_pop(east)) AS spread
 FROM members
 GROUP BY year, level, commune, zone, block

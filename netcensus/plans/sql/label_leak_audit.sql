@@ -21,9 +21,17 @@ lookups AS (
 overall AS (
     SELECT max(n) / sum(n) AS majority_rate, count(*) > 1 AS varies
     FROM (SELECT count(*) AS n FROM scaled_model_table GROUP BY difq_cisco_scaled)
+),
+features AS (
+    SELECT feature
+    FROM (SELECT count(COLUMNS('.*_scaled')) FROM scaled_model_table)
+    UNPIVOT (filled FOR feature IN (COLUMNS(*)))
+    WHERE feature != 'difq_cisco_scaled'
 )
 SELECT
-    feature_a, feature_b, count(*) AS combinations, sum(correct) / sum(n) AS lookup_accuracy,
+    feature_a, feature_b, count(n) AS combinations, sum(correct) / sum(n) AS lookup_accuracy,
     majority_rate, bool_and(varies AND labels = 1) AS reveals_label
-FROM lookups, overall
+FROM features AS a(feature_a)
+JOIN features AS b(feature_b) ON feature_a <= feature_b
+LEFT JOIN lookups USING (feature_a, feature_b), overall
 GROUP BY ALL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -48,10 +48,11 @@ def read_census_map(spark: SparkSession, path: str, crs: str = DEFAULT_CRS) -> D
     """The map as `fid`, `commune`, `zone`, `block` and `rings`.
 
     `path` is the published table if it ends in `.parquet`, and otherwise a folder of shapefiles,
-    whose records are numbered in the order of their layers.
+    whose records are numbered in the order of their layers. Areas are join keys, so a blank commune
+    becomes empty text there and a blank code -1.
     """
     if not path.endswith(".parquet"):
-        records = checkpoint(read_shapefiles(spark, path, crs))
+        records = checkpoint(read_shapefiles(spark, path, crs).fillna("").fillna(-1))
         return number_rows(records, ["layer", "record_no"], "fid").drop("layer", "record_no")
     table = spark.read.parquet(path)
     names = {name.lower(): ours for name, (ours, _) in AREA_ATTRIBUTES.items()}
@@ -81,7 +82,7 @@ def read_shapefiles(
 
     def read_run(start: dict) -> Iterator[dict]:
         uri = re.sub("^s3[an]:", "s3:", start["uri"].removesuffix(".shx"))
-        system, base = pyarrow.fs.FileSystem.from_uri(uri)
+        system, base = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@"))
 
         def read(extension: str, offset: int, size: int) -> bytes:
             with system.open_input_file(f"{base}.{extension}") as file:

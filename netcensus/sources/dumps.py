@@ -21,6 +21,7 @@ OLD_NAMES = {"data_source": "data"}
 # Quotes inside a field are doubled and white space is kept. Spark's defaults do neither.
 STANDARD_CSV = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -35,7 +35,9 @@ def parse_registry(lines: DataFrame) -> DataFrame:
 
 def write_registry_csv(registry: DataFrame, path: str) -> None:
     """Store the registry as two-column CSV without a header, replacing an earlier copy."""
-    registry.select("oui", "vendor").write.mode("overwrite").options(**STANDARD_CSV).csv(path)
+    # Without quotes, a byte order mark in the first prefix would pass for the file's own.
+    writer = registry.select("oui", "vendor").write.options(quoteAll=True, **STANDARD_CSV)
+    writer.mode("overwrite").csv(path)
 
 
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
