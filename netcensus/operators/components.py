@@ -81,13 +81,15 @@ def _merge_ranges(links: DataFrame, depth: int) -> DataFrame:
             ranks = pa.concat_arrays([batch[f"{end}_rank"] for end in "ab" for batch in taken])
             nodes = pc.unique(ends).sort()
             nodes = nodes.take(pc.sort_indices(ranks.take(pc.index_in(nodes, ends))))
-            a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+            a, b = np.split(pc.index_in(ends, nodes).to_numpy().astype(np.int64), 2)
             root = np.arange(len(nodes))
-            visiting = ~np.isin(root, a)
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            visiting = np.bincount(a, minlength=len(nodes)) == 0
+            while (apart := a != b).any():
+                a, b = a[apart], b[apart]
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
                 while (root[root] != root).any():
                     root = root[root]
+                a, b = root[a], root[b]
             yield pa.record_batch({"node": nodes, "group": nodes.take(root), "visiting": visiting})
 
     kind = links.schema["a"].dataType.simpleString()

@@ -1,9 +1,11 @@
 """Exact density clustering (DBSCAN) on the sphere, in work linear in the number of positions.
 
 Space is cut into cubes so small that any two points in one are close. A cube with enough points is
-all core without a single comparison. Only the few points of the other cubes are compared with
-their surroundings, and two crowded cubes are linked through a nearest-neighbour search. This is
-the grid method of Gan and Tao, "DBSCAN revisited".
+a crowd: all core, without a single comparison. Only the few sites of the other cubes are compared
+with their surroundings, and two crowds are linked through a nearest-neighbour search. This is the
+grid method of Gan and Tao, "DBSCAN revisited".
+
+A site is a distinct position. A node of the cluster graph is a crowd, or a site outside the crowds.
 """
 
 from __future__ import annotations
@@ -26,9 +28,13 @@ from netcensus.functions.sphere import (
 from netcensus.operators.components import with_component
 from netcensus.operators.joins import Lookup
 from netcensus.operators.nearest import nearest
-from netcensus.workspace import checkpoint, concurrently
+from netcensus.workspace import checkpoint, checkpoint_and_measure, concurrently
 
 _POSITION = ["lat", "lon"]
+_CELL = [f"cell_{axis}" for axis in AXES]
+
+# The side of the cells through which sites meet, in multiples of their reach.
+_CELL_REACHES = 4
 
 
 def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: int) -> DataFrame:
@@ -37,96 +43,113 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
     A point is 'core' if at least `min_points` points, itself included, are within `radius_m`;
     'border' if it is not but a core point is that close; else 'noise'. Close core points share a
     cluster, named by its smallest core key. A border point takes the smallest name in reach.
+    `points` is read twice.
     """
     sites = _sites(points, key, radius_m, min_points)
-    pairs, crowded_links = concurrently(
+    (pairs, weak), crowd_links = concurrently(
         points.sparkSession,
-        lambda: checkpoint(_around_sparse_sites(sites, radius_m)),
-        lambda: _crowded_cube_links(sites.where("crowded"), radius_m),
-    )
-    reached = pairs.groupBy("site").agg(F.sum("other_points").alias("reached"))
-    core = checkpoint(
-        sites.join(reached, "site", "left")
-        .where(f"crowded OR reached >= {min_points}")
-        .select("site", *_POSITION, "cube")
+        lambda: _around_sparse_sites(sites, radius_m, min_points),
+        lambda: _crowd_links(sites.where("crowded"), radius_m),
     )
-    to_core = pairs.join(core.selectExpr("site AS other_site"), "other_site", "semi")
-    sparse_links = to_core.join(core, "site", "semi").selectExpr("cube AS a", "other_cube AS b")
-    clusters = _name_clusters(core, sparse_links.union(crowded_links))
-
-    inner = core.selectExpr(*_POSITION, "cube", "true AS core")
-    fringe = to_core.selectExpr(*_POSITION, "other_cube AS cube", "false AS core")
-    roles = (
-        Lookup(clusters, ["cube"])
-        .join(inner.union(fringe))
-        .groupBy(*_POSITION)
-        .agg(F.expr("if(max(core), 'core', 'border') AS role"), F.min("cluster").alias("cluster"))
+    core = sites.join(weak, "node", "anti")
+    links = (
+        pairs.where("other_crowded OR other_node < node")
+        .join(weak, "node", "anti")
+        .join(weak.toDF("other_node"), "other_node", "anti")
+        .selectExpr("node AS a", "other_node AS b")
     )
+    clusters = Lookup(_name_clusters(core, checkpoint(links.union(crowd_links))), ["node"])
+
+    inner = core.selectExpr(*_POSITION, "node", "'core' AS role")
+    fringe = pairs.join(sites.join(weak, "node", "semi"), "node").where("other_node != node")
+    members = inner.union(fringe.selectExpr(*_POSITION, "other_node", "'border'"))
+    roles = clusters.join(members).groupBy(*_POSITION, "role").agg(F.min("cluster").alias("cluster"))
     labelled = Lookup(roles, _POSITION).join(points.select(key, *_POSITION), "left")
     return labelled.selectExpr(key, "coalesce(role, 'noise') AS role", "cluster")
 
 
 def _sites(points: DataFrame, key: str, radius_m: float, min_points: int) -> DataFrame:
-    """One row per position. A `site` and a `cube` are each named by their smallest key."""
+    """Each `site` with its number of `points`, their `smallest` key, and its `node`."""
     side = sql_double((chord_m(radius_m) - SLACK_M) / math.sqrt(3))
-    grouped = points.groupBy(*_POSITION).agg(F.min(key).alias("site"), F.count("*").alias("points"))
-    corner = F.array(*[F.expr(f"floor({axis} / {side})") for axis in AXES])
-    sites = checkpoint(with_cartesian(grouped).withColumn("corner", corner))
-    cubes = sites.groupBy("corner").agg(
-        F.min("site").alias("cube"), (F.sum("points") >= min_points).alias("crowded")
+    cube = {cell: F.expr(f"floor({axis} / {side})") for cell, axis in zip(_CELL, AXES)}
+    # Numbered from south to north, so that most links stay within one range of nodes.
+    numbered = (
+        points.groupBy(*_POSITION)
+        .agg(F.min(key).alias("smallest"), F.count("*").alias("points"))
+        .repartitionByRange(*_POSITION)
+        .withColumn("site", F.monotonically_increasing_id())
     )
-    return checkpoint(Lookup(cubes, ["corner"]).join(sites).drop("corner"))
+    sites = with_cartesian(checkpoint(numbered)).withColumns(cube)
+    cubes = sites.groupBy(*_CELL).agg(F.min("site").alias("crowd"), F.sum("points").alias("size"))
+    crowds = Lookup(cubes.where(F.col("size") >= min_points).drop("size"), _CELL)
+    nodes = {"node": F.coalesce("crowd", "site"), "crowded": F.isnotnull("crowd")}
+    return checkpoint(crowds.join(sites, "left").withColumns(nodes).drop("crowd", *_CELL))
 
 
 def _candidates(few: DataFrame, others: DataFrame, reach_m: float) -> DataFrame:
     """Join thinly spread rows to all `others` that may be in reach, prefixed with `other_`."""
-    size, reach = sql_double(2 * reach_m), sql_double(reach_m + SLACK_M)
-    renamed = others.toDF(*[f"other_{name}" for name in others.columns])
-    cells = {f"cell_{axis}": F.expr(f"floor(other_{axis} / {size})") for axis in AXES}
-    for axis in AXES:
+    size, reach = sql_double(_CELL_REACHES * reach_m), sql_double(reach_m + SLACK_M)
+    others = others.toDF(*[f"other_{name}" for name in others.columns])
+    for cell, axis in zip(_CELL, AXES):
         first, last = f"floor(({axis} - {reach}) / {size})", f"floor(({axis} + {reach}) / {size})"
-        few = few.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+        few = few.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
+        others = others.withColumn(cell, F.expr(f"floor(other_{axis} / {size})"))
     near = " AND ".join(f"abs({axis} - other_{axis}) <= {reach}" for axis in AXES)
-    return Lookup(few, list(cells)).join(renamed.withColumns(cells), where=near)
+    return Lookup(few, _CELL).join(others, where=near)
 
 
 def _is_close(radius_m: float) -> Column:
     return distance_m("lat", "lon", "other_lat", "other_lon") <= radius_m
 
 
-def _around_sparse_sites(sites: DataFrame, radius_m: float) -> DataFrame:
-    """Each site of a sparse cube with every site close to it, itself included.
+def _around_sparse_sites(
+    sites: DataFrame, radius_m: float, min_points: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each uncrowded `node` with every `other_node` close to it, and the nodes that are not core.
 
-    Only a bounded number of sparse sites fit around any one site, so the pairs stay linear.
+    Only a bounded number of nodes fit around any one site, so the pairs stay linear and no node
+    is hot on either side of them.
     """
-    sparse = sites.where("NOT crowded").drop("crowded", "points")
-    close = _candidates(sparse, sites, radius_m).where(_is_close(radius_m))
-    return close.select("site", *_POSITION, "cube", "other_site", "other_cube", "other_points")
-
+    sparse = sites.where("NOT crowded").select("node", *_POSITION, *AXES)
+    pairs = checkpoint(
+        _candidates(sparse, sites.drop("smallest", "site"), radius_m)
+        .where(_is_close(radius_m))
+        .groupBy("node", "other_node", "other_crowded")
+        .agg(F.sum("other_points").alias("points"))
+    )
+    reached = pairs.groupBy("node").agg(F.sum("points").alias("points"))
+    return pairs, Lookup(reached.where(F.col("points") < min_points).select("node"), ["node"]).hinted
 
-def _crowded_cube_links(sites: DataFrame, radius_m: float) -> DataFrame:
-    """Links `a`, `b` between the crowded cubes that hold a close pair of sites."""
-    sample = [F.expr(f"max(if(site = cube, {n}, NULL)) AS {n}") for n in (*_POSITION, *AXES)]
-    cubes = checkpoint(sites.groupBy("cube").agg(*sample, *bounding_box()))
-    nearby = _candidates(cubes, cubes, 3 * radius_m).where("other_cube < cube")
-    settled = nearby.where(_is_close(radius_m)).selectExpr("other_cube AS a", "cube AS b")
 
+def _crowd_links(sites: DataFrame, radius_m: float) -> DataFrame:
+    """Links `a`, `b` between the crowds that hold a close pair of sites."""
+    first_site = [F.expr(f"max(if(site = node, {n}, NULL)) AS {n}") for n in (*_POSITION, *AXES)]
+    crowds = checkpoint(sites.groupBy("node").agg(*first_site, *bounding_box()))
     bounds = [f"{end}_{axis}" for end in ("min", "max") for axis in AXES]
-    unsettled = nearby.where(~_is_close(radius_m))
-    asked = unsettled.selectExpr("other_cube AS a", "cube AS b", *bounds)
-    seekers = Lookup(asked, ["a"]).join(sites.withColumnRenamed("cube", "a"))
-    seekers = checkpoint(seekers.where(distance_to_box() <= radius_m).select("a", "b", *_POSITION))
-    if seekers.isEmpty():
+    nearby = (
+        _candidates(crowds, crowds, 3 * radius_m)
+        .where("other_node < node")
+        .withColumnsRenamed({"other_node": "a", "node": "b"})
+        .select("a", "b", *bounds, _is_close(radius_m).alias("settled"))
+    )
+    settled = nearby.where("settled").select("a", "b")
+
+    # Where the crowds' first sites are too far apart, each site of one searches the other.
+    asked = Lookup(nearby.where("NOT settled"), ["a"]).join(sites.withColumnRenamed("node", "a"))
+    seekers, measured = checkpoint_and_measure(
+        asked.where(distance_to_box() <= radius_m).select("a", "b", *_POSITION), size=F.count("*")
+    )
+    if not measured["size"]:
         return settled
-    targets = sites.selectExpr("cube AS b", *_POSITION, "site AS label")
-    targets = Lookup(seekers.select("b").distinct(), ["b"]).join(targets)
+    searched = Lookup(seekers.select("b").distinct(), ["b"])
+    targets = searched.join(sites.selectExpr("node AS b", *_POSITION, "site AS label"), "semi")
     found = nearest(seekers, targets, within=["b"], max_m=radius_m)
     return settled.union(seekers.join(found, ["b", *_POSITION], "semi").select("a", "b"))
 
 
 def _name_clusters(core: DataFrame, links: DataFrame) -> DataFrame:
-    """The `cluster` of each `cube` that holds a core site."""
-    cubes = core.groupBy("cube").agg(F.min("site").alias("smallest"))
-    grouped = checkpoint(with_component(cubes, "cube", links, "component"))
+    """The `cluster` of each core `node`."""
+    nodes = core.groupBy("node").agg(F.min("smallest").alias("smallest"))
+    grouped = checkpoint(with_component(nodes, "node", links, "component"))
     names = grouped.groupBy("component").agg(F.min("smallest").alias("cluster"))
-    return Lookup(names, ["component"]).join(grouped).select("cube", "cluster")
+    return Lookup(names, ["component"]).join(grouped).select("node", "cluster")

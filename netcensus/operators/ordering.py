@@ -9,11 +9,12 @@ order matters to the caller.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from netcensus.operators.partitions import shuffle_tasks
 from netcensus.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -40,18 +41,12 @@ def running_totals(
     rows: DataFrame, order: Order, totals: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each name in `totals`, the sum of its expression up to and including the row."""
-    sliced = checkpoint(_slices(rows, [*within, *order]))
-    summary = sliced.groupBy(*within, "_slice").agg(
-        *[F.sum(value).alias(f"_{name}") for name, value in totals.items()]
-    )
-    carried = summary.withColumns(
-        {f"_{name}": F.sum(f"_{name}").over(_earlier_slices(within)) for name in totals}
-    )
-    so_far = _inside_slice(order).rowsBetween(Window.unboundedPreceding, 0)
-    return _attach(sliced, carried, within).select(
+    sliced = _carried_over(rows, order, within, F.sum, totals)
+    so_far = _inside_slice(order, within).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.select(
         *rows.columns,
         *[
-            (F.coalesce(f"_{name}", F.lit(0)) + F.sum(value).over(so_far)).alias(name)
+            (F.coalesce(f"_carried.{name}", F.lit(0)) + F.sum(value).over(so_far)).alias(name)
             for name, value in totals.items()
         ],
     )
@@ -62,12 +57,9 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct `previous`: the `order` and `values` columns of the group's preceding row."""
     state = F.struct(*order, *values)
-    sliced = checkpoint(_slices(rows, [*within, *order]))
-    summary = sliced.groupBy(*within, "_slice").agg(F.max(state).alias("_last"))
-    carried = summary.withColumn("_last", F.max("_last").over(_earlier_slices(within)))
-    previous = F.coalesce(F.lag(state).over(_inside_slice(order)), "_last")
-    joined = _attach(sliced, carried.where("_last IS NOT NULL"), within)
-    return joined.select(*rows.columns, previous.alias("previous"))
+    sliced = _carried_over(rows, order, within, F.max, {"state": state})
+    previous = F.coalesce(F.lag(state).over(_inside_slice(order, within)), "_carried.state")
+    return sliced.select(*rows.columns, previous.alias("previous"))
 
 
 def _slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -75,19 +67,33 @@ def _slices(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
-def _inside_slice(order: Order) -> WindowSpec:
-    return Window.partitionBy("_part").orderBy(*order)
+def _inside_slice(order: Order, within: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*within, "_slice").orderBy(*order)
 
 
-def _earlier_slices(within: Sequence[str]) -> WindowSpec:
+def _carried_over(
+    rows: DataFrame,
+    order: Order,
+    within: Sequence[str],
+    combine: Callable[[Column | str], Column],
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """One partition per `_slice`, with the `values` of the group's earlier slices as `_carried`."""
+    # Structs compare equal on null fields, so a null group is a group like any other.
+    part = F.struct(*within, "_slice").alias("_part")
+    sliced = checkpoint(_slices(rows, [*within, *order]))
+    summary = sliced.groupBy(*within, "_slice").agg(
+        *[combine(value).alias(name) for name, value in values.items()]
+    )
     # A group has at most one summary row per shuffle partition, however many rows it holds.
-    ordered = Window.partitionBy(*within).orderBy("_slice")
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _attach(sliced: DataFrame, summary: DataFrame, within: Sequence[str]) -> DataFrame:
-    # Structs compare equal on null fields, so a null group is a group like any other. The join
-    # shuffles by the same key as the window after it, which therefore needs no shuffle of its own.
-    part = F.struct(*within, "_slice")
-    keyed = summary.withColumn("_part", part).drop(*within, "_slice")
-    return sliced.withColumn("_part", part).join(keyed.hint("merge"), "_part", "left")
+    slices = Window.partitionBy(*within).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        part,
+        F.struct(*[combine(name).over(earlier).alias(name) for name in values]).alias("_carried"),
+        (F.row_number().over(slices) > 1).alias("_continued"),
+    )
+    # Only a slice's first group can be continued, so this is one row per shuffle partition too.
+    continued = F.broadcast(carried.where("_continued"))
+    parts = sliced.repartitionById(shuffle_tasks(rows), "_slice").select("*", part)
+    return parts.join(continued, "_part", "left")

@@ -63,7 +63,7 @@ def test_times_have_one_to_ten_digits(spark):
 
 
 def test_strip_removes_unicode_space_at_the_ends_only(spark):
-    expected = {"\t a \t b \r": "a \t b", " \t": "", "a": "a"}
+    expected = {"\t\u00a0a \t b\u3000\r": "a \t b", " \t": "", "a": "a"}
     assert applied(spark, text.strip(F.col("value")), expected) == expected
 
 
