@@ -189,16 +189,15 @@ def neighbours(polygons: DataFrame, reach: float = STREET_WIDTH) -> DataFrame:
     )
 
 
-def edition_crosswalk(networks: DataFrame, revised: DataFrame, box: Box) -> DataFrame:
+def edition_crosswalk(networks: DataFrame, revised: PolygonIndex) -> DataFrame:
     """How one year's networks of each `fid` spread over the records of a revised map.
 
-    `revised` comes from the shapefile readers. Networks outside all its records get a null `layer`
-    and `record_no`, so the `weight`s of a `fid` always sum to 1.
+    Those records are named by `layer` and `record_no`. Both are null for the networks outside all
+    of them, so the `weight`s of a `fid` always sum to 1.
     """
-    index = PolygonIndex(revised.select("layer", "record_no", "rings"), clip=box)
     positions = networks.groupBy("fid", "lat", "lon").count()
     shared = (
-        index.join(positions, "left")
+        revised.join(positions, "left")
         .groupBy(*positions.columns)
         .agg(F.min(F.struct("layer", "record_no")).alias("record"))
         .groupBy("fid", "record.layer", "record.record_no")

@@ -22,6 +22,7 @@ from netcensus.functions import plane
 from netcensus.functions.columns import sql_double
 from netcensus.operators.containment import PolygonIndex
 from netcensus.operators.joins import Lookup
+from netcensus.operators.partitions import shuffle_tasks
 from netcensus.operators.segments import (
     CELL,
     outline_segments,
@@ -120,6 +121,7 @@ def _claims(pieces: DataFrame) -> DataFrame:
     probes = (
         pieces.select("segment")
         .distinct()
+        .repartition(shuffle_tasks(pieces), "segment")
         .selectExpr("segment AS piece", "segment", "explode(array(1, -1)) AS side")
         .selectExpr(
             "piece",
@@ -170,6 +172,7 @@ def _outlines(owners: DataFrame) -> DataFrame:
             " AS (fid, step)"
         )
         .where("fid IS NOT NULL")
+        .repartition(shuffle_tasks(owners), "fid")
         .groupBy("fid")
         .agg(chain(F.sort_array(F.collect_list("step"))).alias("rings"))
     )

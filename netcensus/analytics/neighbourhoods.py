@@ -19,6 +19,8 @@ from netcensus.operators.joins import Lookup
 from netcensus.sources.files import write_table
 from netcensus.workspace import checkpoint, checkpoint_and_measure, scratch_path
 
+_CASE = ["year", "vendor"]
+_SIGNIFICANT_Z = 1.96
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -46,21 +48,11 @@ def share_autocorrelation(
 
     It is null where no two records with networks are neighbours, or all shares are equal.
     """
-    case = ["year", "vendor"]
-    counts = tracked_counts(networks, ["year", "fid"], tracked)
-    shares = checkpoint(counts.selectExpr(*case, "fid", "networks / total AS share"))
-    moments = shares.groupBy(*case).agg(
-        F.expr("count(*) AS block_count"),
-        F.expr("avg(share) AS mean"),
-        F.expr("if(min(share) < max(share), var_pop(share), NULL) AS variance"),
-    )
-    others = shares.selectExpr(*case, "fid AS neighbour_fid", "share AS other_share")
-    # There is one row of moments per year and tracked vendor, whatever the size of the data.
+    shares, moments = _shares_and_moments(networks, tracked)
     covariances = (
-        shares.join(links, "fid")
-        .join(others, [*case, "neighbour_fid"])
-        .join(F.broadcast(moments), case)
-        .groupBy(*case)
+        _with_neighbours(shares, links)
+        .join(F.broadcast(moments), _CASE)
+        .groupBy(*_CASE)
         .agg(
             F.expr("count(*) AS link_count"),
             F.expr("avg((share - mean) * (other_share - mean)) AS covariance"),
@@ -69,7 +61,7 @@ def share_autocorrelation(
     cases = report_grid(networks.sparkSession, year=years, vendor=tracked)
     return (
         union_all([cases, moments, covariances])
-        .groupBy(*case)
+        .groupBy(*_CASE)
         .agg(
             F.expr("coalesce(max(block_count), 0) AS block_count"),
             F.expr("coalesce(max(link_count), 0) AS link_count"),
@@ -78,6 +70,27 @@ def share_autocorrelation(
     )
 
 
+def hot_spots(networks: DataFrame, links: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """Where the clusters that `share_autocorrelation` measures lie, by the Getis-Ord Gi*.
+
+    `local_share` is the mean share of a record and its neighbours with networks, and `z_score` is
+    how many standard errors that lies above the mean of all records. `spot` is 'hot' or 'cold'
+    beyond the 95 percent bounds, with no correction for the number of records tested.
+    """
+    shares, moments = _shares_and_moments(networks, tracked)
+    own = shares.withColumn("other_share", F.col("share"))
+    surroundings = (
+        union_all([own, _with_neighbours(shares, links)])
+        .groupBy(*_CASE, "fid")
+        .agg(F.count("*").alias("records"), F.avg("other_share").alias("local_share"))
+    )
+    error = F.expr("sqrt(variance * try_divide(block_count - records, records * (block_count - 1)))")
+    z_score = F.try_divide(F.expr("local_share - mean"), error)
+    spot = F.when(z_score >= _SIGNIFICANT_Z, "hot").when(z_score <= -_SIGNIFICANT_Z, "cold")
+    scored = surroundings.join(F.broadcast(moments), _CASE)
+    return scored.select(*surroundings.columns, z_score.alias("z_score"), spot.alias("spot"))
+
+
 def smoothed_share(
     polygons: DataFrame, networks: DataFrame, links: DataFrame, vendor: str, steps: int = 10
 ) -> DataFrame:
@@ -126,3 +139,23 @@ def territories(networks: DataFrame, links: DataFrame) -> DataFrame:
         F.count("*").alias("territory_blocks"), F.sum("networks").alias("territory_networks")
     )
     return Lookup(sizes, ["territory"]).join(members.drop("networks"))
+
+
+def _shares_and_moments(networks: DataFrame, tracked: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each tracked vendor's `share` per record with networks, and their number, mean and variance.
+
+    The moments are one row per year and tracked vendor, so they can always be broadcast.
+    """
+    counts = tracked_counts(networks, ["year", "fid"], tracked)
+    shares = checkpoint(counts.selectExpr(*_CASE, "fid", "networks / total AS share"))
+    return shares, shares.groupBy(*_CASE).agg(
+        F.expr("count(*) AS block_count"),
+        F.expr("avg(share) AS mean"),
+        F.expr("if(min(share) < max(share), var_pop(share), NULL) AS variance"),
+    )
+
+
+def _with_neighbours(shares: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `share` once for every neighbour that has networks, with that one's `other_share`."""
+    others = shares.selectExpr(*_CASE, "fid AS neighbour_fid", "share AS other_share")
+    return shares.join(links, "fid").join(others, [*_CASE, "neighbour_fid"])

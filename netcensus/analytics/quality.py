@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netcensus.analytics.networks import Atlas
+from netcensus.analytics.networks import AREA_PATH, Atlas, normalise_addresses, with_vendor
 from netcensus.config import WORLD, Box
 from netcensus.functions import addresses
-from netcensus.functions.columns import report_grid, union_all
+from netcensus.functions.columns import hashed_key, report_grid, union_all
 from netcensus.functions.plane import make_point
 from netcensus.functions.text import with_position
 from netcensus.operators.joins import Lookup
@@ -93,6 +93,32 @@ def address_repairs(dumps: DataFrame, vendors: Lookup) -> DataFrame:
     )
 
 
+def recovered_networks(dumps: DataFrame, atlas: Atlas) -> DataFrame:
+    """The networks that `locate_networks` misses and finds once two common faults are mended.
+
+    `repair` is 'address' for one written with separators or in lower case, 'position' for swapped
+    coordinates, or 'address+position'. The other columns are those of the base table.
+    """
+    swapped = atlas.box.contains(lat="lon", lon="lat") & ~atlas.box.contains()
+    mended = with_position(dumps).withColumns(
+        {
+            "lat": F.when(swapped, F.col("lon")).otherwise(F.col("lat")),
+            "lon": F.when(swapped, F.col("lat")).otherwise(F.col("lon")),
+            "swapped": swapped,
+            "rewritten": ~addresses.is_well_formed() & addresses.normalised().isNotNull(),
+        }
+    )
+    placed = atlas.blocks.join(normalise_addresses(mended.where(atlas.box.contains())))
+    # The row that needs the fewest repairs wins, so an address that needs none drops out.
+    least_mended = F.min(F.struct("swapped", "rewritten", "id", "lat", "lon", "fid", *AREA_PATH))
+    firsts = placed.groupBy(*hashed_key("bssid", "year")).agg(least_mended.alias("first"))
+    recovered = firsts.select("year", "bssid", "first.*").where("swapped OR rewritten")
+    repair = "concat_ws('+', if(rewritten, 'address', NULL), if(swapped, 'position', NULL))"
+    return with_vendor(recovered, atlas.vendors).selectExpr(
+        "year", "bssid", "id", "oui", "vendor", "lat", "lon", "fid", *AREA_PATH, f"{repair} repair"
+    )
+
+
 def conflicting_addresses(dumps: DataFrame) -> DataFrame:
     """Addresses that one dump lists under several ids or at several positions.
 

@@ -43,24 +43,46 @@ def prefix_loss_scores(tracks: DataFrame, study: Study) -> DataFrame:
     return prefixes.where("positives + negatives > 0").select(score, "positives", "negatives")
 
 
-def removal_cases(dumps: DataFrame, atlas: Atlas, study: Study) -> DataFrame:
-    """The target vendor's located networks of all years but the latest, with `REMOVAL_FEATURES`.
+def address_fates(dumps: DataFrame, study: Study) -> DataFrame:
+    """Each address of every dump but the latest, with what is known of it and whether it is `lost`.
 
-    `label` is 1 if the next dump does not list the address anywhere in the world. `days_unseen` runs
-    from the last sighting to the end of the dump's year, `listings` counts the address's rows and
-    `block_networks` the vendor's networks in its block.
+    It is lost if the next dump does not list it anywhere in the world. `days_unseen` runs from its
+    last sighting, if any is dated, to the end of the dump's year. `listings` counts its rows.
     """
-    rows = with_vendor(dumps, atlas.vendors).where(F.col("vendor") == study.target_name)
     year_end = F.expr("unix_date(make_date(year + 1, 1, 1))")
     last_seen = F.max(F.nullifzero(unix_seconds("updated"))) / 86_400
     next_listed = F.lead("year").over(Window.partitionBy("bssid").orderBy("year"))
     next_dump = F.expr(f"CASE year {' '.join(f'WHEN {a} THEN {b}' for a, b in study.steps)} END")
-    addresses = (
-        rows.groupBy("bssid", "year")
+    return (
+        dumps.groupBy("bssid", "year")
         .agg((year_end - last_seen).alias("days_unseen"), F.count("*").alias("listings"))
-        .fillna({"days_unseen": _UNKNOWN_AGE})
-        .withColumn("label", (~next_listed.eqNullSafe(next_dump)).cast("int"))
+        .withColumn("lost", ~next_listed.eqNullSafe(next_dump))
+        .where(F.col("year") < study.latest)
+    )
+
+
+def loss_by_age(fates: DataFrame, band_days: int = 90) -> DataFrame:
+    """The `loss_rate` of `address_fates` per year and band of `days_unseen`, null if undated.
+
+    A band is named by its first day. Sightings dated after the year's end fall into the first.
+    """
+    band = F.expr(f"if(days_unseen < 0, 0, floor(days_unseen / {band_days}) * {band_days})")
+    return (
+        fates.groupBy("year", band.alias("days_unseen"))
+        .agg(F.count("*").alias("addresses"), F.count_if("lost").alias("lost"))
+        .withColumn("loss_rate", F.expr("lost / addresses"))
     )
+
+
+def removal_cases(dumps: DataFrame, atlas: Atlas, study: Study) -> DataFrame:
+    """The target vendor's located networks of all years but the latest, with `REMOVAL_FEATURES`.
+
+    `label` is 1 for a network that `address_fates` finds lost, and `block_networks` counts the
+    vendor's networks in its block.
+    """
+    rows = with_vendor(dumps, atlas.vendors).where(F.col("vendor") == study.target_name)
+    fates = address_fates(rows, study).fillna({"days_unseen": _UNKNOWN_AGE})
+    addresses = fates.withColumn("label", F.col("lost").cast("int"))
     networks = locate_networks(rows.where(F.col("year") < study.latest), atlas)
     cases = checkpoint(networks.join(addresses, ["bssid", "year"]))
     block = ["year", *AREA_PATH]

@@ -12,7 +12,7 @@ from netcensus.functions.columns import sql_double
 from netcensus.functions.plane import make_point, side
 from netcensus.operators.joins import Lookup
 from netcensus.operators.partitions import shuffle_tasks
-from netcensus.operators.segments import CELL, outline_segments
+from netcensus.operators.segments import CELL, extent_in_row, outline_segments
 
 # About 200 m, half the side of a city block. Any height gives the same result.
 STRIP_HEIGHT = 1 / 512
@@ -59,13 +59,14 @@ class PolygonIndex:
             segments = outline_segments(polygons.repartition(shuffle_tasks(polygons), *attributes))
 
         grid_rows = _cells("segment.y1", "segment.y2", self._height, clip.south, clip.north)
+        west, east = extent_in_row(self._height)
         strips = (
             segments.withColumn("cell_y", grid_rows)
             .groupBy(*attributes, "cell_y")
             .agg(
                 F.expr("collect_list(segment) AS _segments"),
-                F.expr("min(least(segment.x1, segment.x2)) AS _west"),
-                F.expr("max(greatest(segment.x1, segment.x2)) AS _east"),
+                F.expr(f"min({west}) AS _west"),
+                F.expr(f"max({east}) AS _east"),
                 F.expr("min(segment.y1) AS _south"),
                 F.expr("max(segment.y2) AS _north"),
             )

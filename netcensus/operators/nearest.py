@@ -3,8 +3,8 @@
 A fixed grid would compare all pairs within a crowded cell and find nothing across an empty one.
 Instead the targets are sorted along a space-filling curve and packed into a balanced tree of
 bounding boxes, stored as one table per level. Seekers descend it by joins, keeping only the boxes
-that could hold something nearer than the best target seen so far. The work per seeker grows with
-the logarithm of the number of targets, however unevenly they are spread.
+that could hold something nearer than the best target seen so far. That is typically a few boxes per
+level, however unevenly the targets are spread.
 """
 
 from __future__ import annotations
@@ -18,18 +18,17 @@ from pyspark.sql import functions as F
 from netcensus.functions.sphere import (
     AXES,
     SLACK_M,
-    bounding_box,
     chord_m,
     distance_m,
     distance_to_box,
     with_cartesian,
 )
-from netcensus.operators.joins import Lookup, fits_broadcast, row_bytes
+from netcensus.operators.joins import Lookup
 from netcensus.operators.ordering import running_totals
-from netcensus.workspace import checkpoint, concurrently
+from netcensus.workspace import checkpoint, checkpoint_and_measure, concurrently
 
-# Each box holds 2**4 boxes of the level below, or as many targets.
-_FAN_OUT_BITS = 4
+# Each box holds this many boxes of the level below, or this many targets.
+_FAN_OUT = 16
 
 _TO_TARGET = f"sqrt({' + '.join(f'pow({axis} - target_{axis}, 2)' for axis in AXES)})"
 
@@ -49,60 +48,60 @@ def nearest(
         The `within` columns, `lat`, `lon`, `label` and the great-circle `distance_m`, once for
         each position that has a target in reach.
     """
-    place = [*within, "lat", "lon"]
-    points = checkpoint(_along_curve(seekers, targets, place, within))
-    sites = points.where("label IS NOT NULL")
-    leaves, levels = concurrently(
-        points.sparkSession, lambda: _leaves(sites, within), lambda: _box_levels(sites, within)
+    points, measured = checkpoint_and_measure(
+        _along_curve(seekers, targets, within), last_parent=F.max("parent")
+    )
+    located = [F.col(name).alias(f"target_{name}") for name in ("lat", "lon", *AXES)]
+    sites = points.where("label IS NOT NULL").select(*within, "parent", "node", "label", *located)
+    levels, leaves = concurrently(
+        points.sparkSession,
+        lambda: _box_levels(sites, within, measured["last_parent"] or 0),
+        lambda: Lookup(sites.drop("node"), [*within, "parent"]),
     )
-    seeker, parent = [*place, *AXES], [*within, "parent"]
 
     # The targets next to a seeker on the curve are usually close, which gives a first bound.
-    frontier = (
-        points.where("seeking")
-        .select(*seeker, _ancestor(1).alias("parent"))
-        .join(leaves, parent)
-        .groupBy(*seeker)
-        .agg(F.least(F.min(F.expr(_TO_TARGET)), F.lit(chord_m(max_m))).alias("bound"))
-        .withColumn("parent", F.lit(0).cast("long"))
-    )
+    seeker = ["curve", *within, "lat", "lon", *AXES]
+    bound = F.least(F.min(F.expr(_TO_TARGET)), F.lit(chord_m(max_m))).alias("bound")
+    root = F.expr(f"min(parent) div {_FAN_OUT ** len(levels)} AS parent")
+    beside = leaves.join(points.where("seeking").select(*seeker, "parent"))
+    frontier = beside.groupBy(*seeker).agg(bound, root)
+
     reach = F.col("bound") + SLACK_M
     in_reach = distance_to_box() <= reach
-    best_sample = F.min(F.expr(_TO_TARGET)).over(Window.partitionBy(*seeker))
-    for boxes in levels:
+    best_seen = F.min(F.expr(_TO_TARGET)).over(Window.partitionBy(*seeker))
+    for boxes in reversed(levels):
         frontier = (
-            frontier.join(boxes, parent)
+            _children(frontier, boxes)
             .where(in_reach)
-            .withColumn("bound", F.least("bound", best_sample))
+            .withColumn("bound", F.least("bound", best_seen))
             .where(in_reach)
             .select(*seeker, "bound", F.col("node").alias("parent"))
         )
 
     distance = distance_m("lat", "lon", "target_lat", "target_lon").alias("distance_m")
     return (
-        frontier.join(leaves, parent)
+        _children(frontier, leaves)
         .where(F.expr(_TO_TARGET) <= reach)
         .groupBy(*seeker)
         .agg(F.min(F.struct(distance, "label")).alias("best"))
-        .select(*place, "best.label", "best.distance_m")
+        .select(*within, "lat", "lon", "best.label", "best.distance_m")
         .where(F.col("distance_m") <= max_m)
     )
 
 
-def _along_curve(
-    seekers: DataFrame, targets: DataFrame, place: list[str], within: Sequence[str]
-) -> DataFrame:
-    """One row per position, with `slot`: the number, from 0, of the last target up to it."""
+def _along_curve(seekers: DataFrame, targets: DataFrame, within: Sequence[str]) -> DataFrame:
+    """One row per position; its `node` is the number, from 0, of the last target up to it."""
+    place = [*within, "lat", "lon"]
     positions = (
         seekers.select(*place, F.lit(True).alias("seeking"))
         .unionByName(targets.select(*place, "label"), allowMissingColumns=True)
-        .groupBy(*place)
+        .groupBy(_z_order().alias("curve"), *place)
         .agg(F.max("seeking").alias("seeking"), F.min("label").alias("label"))
-        .withColumn("curve", _z_order())
     )
     is_target = F.isnotnull("label").cast("long")
-    counted = running_totals(positions, ["curve", "lat", "lon"], {"slot": is_target}, within)
-    return with_cartesian(counted.withColumn("slot", F.expr("greatest(slot - 1, 0)")).drop("curve"))
+    counted = running_totals(positions, ["curve", "lat", "lon"], {"node": is_target}, within)
+    numbered = counted.withColumn("node", F.expr("greatest(node - 1, 0)"))
+    return with_cartesian(_with_parent(numbered))
 
 
 def _z_order() -> Column:
@@ -111,33 +110,25 @@ def _z_order() -> Column:
     return F.expr(f"{spread.format('lat')} * 2 + {spread.format('lon')}")
 
 
-def _ancestor(level: int | str) -> Column:
-    return F.expr(f"shiftright(slot, {_FAN_OUT_BITS} * {level})")
+def _with_parent(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("parent", F.expr(f"node div {_FAN_OUT}"))
 
 
-def _leaves(sites: DataFrame, within: Sequence[str]) -> DataFrame:
-    located = [F.col(name).alias(f"target_{name}") for name in ("lat", "lon", *AXES)]
-    leaves = sites.select(*within, _ancestor(1).alias("parent"), "label", *located)
-    return Lookup(leaves, [*within, "parent"]).hinted
-
-
-def _box_levels(sites: DataFrame, within: Sequence[str]) -> list[DataFrame]:
-    """The boxes between the root and the targets, top level first, each with a sample target."""
-    last_slot = sites.agg(F.max("slot")).first()[0] or 0
-    height = math.ceil(last_slot.bit_length() / _FAN_OUT_BITS) - 1
-    if height < 1:
-        return []
-    is_first = f"slot = shiftleft(node, {_FAN_OUT_BITS} * level)"
-    sample = [F.expr(f"max(if({is_first}, {axis}, NULL)) AS target_{axis}") for axis in AXES]
-    boxes = checkpoint(
-        sites.withColumn("level", F.expr(f"explode(sequence(1, {height}))"))
-        .withColumn("node", _ancestor("level"))
-        .groupBy(*within, "level", "node")
-        .agg(*bounding_box(), *sample)
-        .withColumn("parent", F.shiftright("node", _FAN_OUT_BITS))
-    )
-    sizes = dict(boxes.groupBy("level").agg(F.sum(row_bytes(boxes))).collect())
-    return [
-        boxes.where(f"level = {level}").drop("level").hint("broadcast" if fits_broadcast(sites.sparkSession, sizes[level]) else "merge")
-        for level in range(height, 0, -1)
-    ]
+def _box_levels(sites: DataFrame, within: Sequence[str], last_parent: int) -> list[Lookup]:
+    """The levels of boxes from the targets up to the root, each box with one of its targets."""
+    bounds = [(end, axis) for end in ("min", "max") for axis in AXES]
+    merged = [F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in bounds]
+    first_target = [F.expr(f"min_by(target_{axis}, node) AS target_{axis}") for axis in AXES]
+    below = sites.withColumns({f"{end}_{axis}": F.col(f"target_{axis}") for end, axis in bounds})
+    levels = []
+    while last_parent:
+        boxes = below.groupBy(*within, "parent").agg(*merged, *first_target)
+        level = Lookup(_with_parent(boxes.withColumnRenamed("parent", "node")), [*within, "parent"])
+        levels.append(level)
+        below, last_parent = level.table, last_parent // _FAN_OUT
+    return levels
+
+
+def _children(frontier: DataFrame, level: Lookup) -> DataFrame:
+    # A level too large to broadcast reads the frontier twice, first to find the crowded boxes.
+    return level.join(frontier if level.small else checkpoint(frontier))

@@ -41,6 +41,19 @@ def point_cell(rows: DataFrame, x: str, y: str, cell_size: float) -> DataFrame:
     return rows.selectExpr("*", f"floor({x} / {size}) AS cell_x", f"floor({y} / {size}) AS cell_y")
 
 
+def extent_in_row(row_height: float, reach: float = 0.0) -> tuple[str, str]:
+    """SQL for how far west and east the grid row `cell_y` comes within `reach` of `segment`."""
+    height, pad = sql_double(row_height), sql_double(reach + _MARGIN)
+
+    def x_at(y: str, if_level: str) -> str:
+        share = f"coalesce(try_divide({y} - segment.y1, segment.y2 - segment.y1), {if_level})"
+        return f"segment.x1 + least(1D, greatest(0D, {share})) * (segment.x2 - segment.x1)"
+
+    entry = x_at(f"cell_y * {height} - {pad}", "0D")
+    leave = x_at(f"(cell_y + 1) * {height} + {pad}", "1D")
+    return f"(least({entry}, {leave}) - {pad})", f"(greatest({entry}, {leave}) + {pad})"
+
+
 def segment_cells(segments: DataFrame, cell_size: float, reach: float = 0.0) -> DataFrame:
     """Repeat each segment for every grid cell that comes within `reach` of it.
 
@@ -49,16 +62,9 @@ def segment_cells(segments: DataFrame, cell_size: float, reach: float = 0.0) ->
     """
     size, pad = sql_double(cell_size), sql_double(reach + _MARGIN)
 
-    def x_at(y: str, if_level: str) -> str:
-        share = f"coalesce(try_divide({y} - segment.y1, segment.y2 - segment.y1), {if_level})"
-        return f"segment.x1 + least(1D, greatest(0D, {share})) * (segment.x2 - segment.x1)"
-
     def cells(low: str, high: str) -> str:
-        first, last = f"floor(({low} - {pad}) / {size})", f"floor(({high} + {pad}) / {size})"
-        return f"explode(sequence({first}, {last}))"
-
-    entry = x_at(f"cell_y * {size} - {pad}", "0D")
-    leave = x_at(f"(cell_y + 1) * {size} + {pad}", "1D")
-    columns = cells(f"least({entry}, {leave})", f"greatest({entry}, {leave})")
-    by_row = segments.selectExpr("*", f"{cells('segment.y1', 'segment.y2')} AS cell_y")
-    return by_row.selectExpr("*", f"{columns} AS cell_x")
+        return f"explode(sequence(floor({low} / {size}), floor({high} / {size})))"
+
+    rows = cells(f"(segment.y1 - {pad})", f"(segment.y2 + {pad})")
+    columns = cells(*extent_in_row(cell_size, reach))
+    return segments.selectExpr("*", f"{rows} AS cell_y").selectExpr("*", f"{columns} AS cell_x")

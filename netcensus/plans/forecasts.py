@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcensus.analytics.areas import profile_features
+from netcensus.analytics.areas import PROFILE_FEATURES, profile_features
 from netcensus.analytics.networks import AREA_PATH
 from netcensus.config import DEFAULT_STUDY, Study
+from netcensus.functions import addresses
 from netcensus.functions.plane import point_text
 from netcensus.models import blocks, removal
-from netcensus.models.evaluation import threshold_curve
+from netcensus.models.evaluation import calibration, feature_drift, threshold_curve
 from netcensus.models.segments import zone_segments
 from netcensus.operators.encoding import FrequencyIndex
 from netcensus.operators.splits import TRAIN_VALIDATION_TEST, hash_split
@@ -108,6 +109,21 @@ def block_growth_forecast(
     return predictions.select(*AREA_PATH, "label", *_PREDICTED)
 
 
+def growth_forecast_calibration(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Whether blocks grew as often as the growth forecast's probabilities said they would."""
+    return calibration(block_growth_forecast(spark, data_dir, study))
+
+
+def block_feature_drift(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """How far each block feature shifts between dumps, to tell when a model needs retraining."""
+    networks = checkpoint(Inputs(spark, data_dir, study).networks())
+    return feature_drift(profile_features(networks, study, ["block"]), PROFILE_FEATURES, study.steps)
+
+
 def block_count_forecast(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -116,6 +132,14 @@ def block_count_forecast(
     return forecasts.select(*AREA_PATH, "count_before", "count_after", "forecast")
 
 
+def loss_by_sighting_age(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """How the chance that an address vanishes, worldwide, depends on how long it went unseen."""
+    dumps = Inputs(spark, data_dir, study).dumps().where(addresses.is_well_formed())
+    return removal.loss_by_age(removal.address_fates(dumps, study))
+
+
 def network_removal_model(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netcensus.analytics import block_geometry, neighbourhoods
 from netcensus.analytics.block_repair import repair_polygons
 from netcensus.config import DEFAULT_STUDY, Study
+from netcensus.operators.containment import PolygonIndex
 from netcensus.plans.inputs import Inputs
 from netcensus.sources.census_map import decode_layers
 from netcensus.workspace import checkpoint, concurrently
@@ -57,8 +58,11 @@ def map_edition_crosswalk(
 ) -> DataFrame:
     """Weights that carry block statistics over to the revised map, by the networks shared."""
     inputs = Inputs(spark, data_dir, study)
-    revised = decode_layers(inputs.table("map_layers"))
-    return block_geometry.edition_crosswalk(inputs.networks(study.latest), revised, study.box)
+    records = decode_layers(inputs.table("map_layers")).select("layer", "record_no", "rings")
+    networks, revised = concurrently(
+        spark, lambda: inputs.networks(study.latest), lambda: PolygonIndex(records, clip=study.box)
+    )
+    return block_geometry.edition_crosswalk(networks, revised)
 
 
 def neighbour_vendor_share(
@@ -78,6 +82,12 @@ def vendor_share_autocorrelation(
     return neighbourhoods.share_autocorrelation(networks, links, study.years, study.vendor_names)
 
 
+def vendor_hot_spots(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The census records around which a tracked vendor's share is unusually high or low."""
+    networks, links = _networks_and_links(Inputs(spark, data_dir, study), study.latest)
+    return neighbourhoods.hot_spots(networks, links, study.vendor_names).drop("year")
+
+
 def smoothed_vendor_share(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -78,8 +78,8 @@ class Inputs:
 
     def dumps_and_atlas(self, *years: int) -> tuple[DataFrame, Atlas]:
         """The `dumps`, partitioned for the work of placing each row, and the `atlas`."""
-        atlas, dumps = concurrently(
-            self.spark, self.atlas, lambda: spread(self.dumps(*years), "id", "bssid")
+        dumps, atlas = concurrently(
+            self.spark, lambda: spread(self.dumps(*years), "id", "bssid"), self.atlas
         )
         return dumps, atlas
 

@@ -28,6 +28,13 @@ def repair_mac_addresses(
     return quality.address_repairs(inputs.dumps(), inputs.vendors())
 
 
+def recovered_networks(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The networks that mending addresses and swapped coordinates would add to the base table."""
+    return quality.recovered_networks(*Inputs(spark, data_dir, study).dumps_and_atlas())
+
+
 def conflicting_addresses(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -1,8 +1,9 @@
--- Each position of the dumps in the city with every census record that contains it.
+-- Each position of the dumps, as given or swapped, with every census record of the city around it.
 WITH candidates AS MATERIALIZED (
     SELECT *
-    FROM (SELECT DISTINCT x, y FROM parsed_rows WHERE in_city)
+    FROM (SELECT x, y FROM parsed_rows UNION SELECT y, x FROM parsed_rows)
     JOIN block_bounds ON x BETWEEN west AND east AND y BETWEEN south AND north
+    WHERE y BETWEEN -33.65e0 AND -33.28e0 AND x BETWEEN -70.81e0 AND -70.5e0
 )
 SELECT x, y, fid, commune, zone, block
 FROM (

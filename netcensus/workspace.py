@@ -13,6 +13,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+Job = Callable[[], Any]
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
@@ -55,11 +57,11 @@ def checkpoint_and_measure(
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark jobs side by side and return their results in order."""
+def concurrently(spark: SparkSession, first: Job, *others: Job) -> list[Any]:
+    """Run independent Spark jobs side by side, the first on this thread; return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in others]
+        return [first(), *[future.result() for future in futures]]
 
 
 @cache

@@ -9,7 +9,7 @@ import pytest
 
 from netcensus import build_session
 from netcensus.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
-from tests.support import odd_town
+from tests.support import odd_town, plans
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(plans.UNNEEDED_EVENTS),
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",

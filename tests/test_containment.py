@@ -74,6 +74,13 @@ def test_a_polygon_far_larger_than_the_box_is_clipped(spark):
     assert index.join(small_frame(spark, [(0, 0), (0.01, 0.01)], POINTS)).count() == 2
 
 
+def test_a_stray_vertex_makes_a_sliver_and_not_a_vast_grid(spark):
+    sliver = [[(-70.5, -33.5), (-70.5, -33.49), (0, 0)]]
+    index = PolygonIndex(small_frame(spark, [(1, sliver)], f"n int, rings {RINGS_TYPE}"))
+    points = small_frame(spark, [(-35.25, -16.748), (-35.25, -16.7)], POINTS)
+    assert rows(index.join(points)) == [(-35.25, -16.748, 1)]
+
+
 def test_points_in_another_coordinate_system_are_refused(spark, shapes):
     index = PolygonIndex(shapes.withMetadata("rings", {"crs": "EPSG:4674"}), strip_height=1)
     with pytest.raises(ValueError, match="EPSG:3857"):

@@ -6,6 +6,7 @@ import pytest
 
 from netcensus.plans.catalog import all_jobs
 from netcensus.plans.sql import defined_names, definition
+from tests.support.plans import UNSCALABLE_OPERATORS, executed_operators
 from tests.support.tables import assert_same, defined, query
 
 JOBS = all_jobs()
@@ -30,8 +31,10 @@ def test_without_any_dump_rows(spark, deserted_dir, name):
 
 
 @each_defined_job
-def test_on_the_sample(spark, sample_dir, name):
-    assert_same(JOBS[name](spark, sample_dir), defined(sample_dir, name))
+def test_on_the_sample_with_scalable_plans(spark, sample_dir, name):
+    with executed_operators(spark) as operators:
+        assert_same(JOBS[name](spark, sample_dir), defined(sample_dir, name))
+    assert operators and not operators & UNSCALABLE_OPERATORS
 
 
 def test_a_definition_stands_alone(town_dir):

@@ -136,6 +136,15 @@ def test_the_growth_forecast_holds_for_the_next_pair_of_dumps(spark, large_sampl
     assert area_under_roc(predicted["label"], predicted["probability"]) >= 0.68
 
 
+def test_calibration_sums_up_the_growth_forecast(spark, sample_dir):
+    blocks = forecasts.block_growth_forecast(spark, sample_dir).toPandas()
+    bands = blocks.groupby(np.floor(blocks.probability * 10).clip(upper=9) / 10)
+    assert rows(forecasts.growth_forecast_calibration(spark, sample_dir)) == [
+        pytest.approx((start, len(band), band.probability.mean(), band.label.mean()))
+        for start, band in bands
+    ]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
 def test_the_count_forecast_beats_the_mean(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
