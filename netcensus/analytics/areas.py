@@ -100,9 +100,9 @@ def vendor_matrix(networks: DataFrame, polygons: DataFrame, study: Study) -> Dat
     years = before, after = study.before, study.latest
     totals = [F.expr(f"count_if(year = {year}) AS total{year}") for year in years]
     counts = [
-        F.count_if((F.col("year") == year) & (F.col("vendor") == name)).alias(f"count{year}_{short}")
+        F.count_if((F.col("year") == y) & (F.col("vendor") == name)).alias(f"count{y}_{short}")
         for short, name in study.vendors.items()
-        for year in years
+        for y in years
     ]
     columns = []
     for short in study.vendors:
@@ -136,7 +136,7 @@ def profile_features(
         .withColumn("tracked", F.col("vendor").isin(study.vendor_names))
     )
     # A position is located in exactly one block, so distinct counts add up along the path.
-    locations = networks.groupBy("year", *AREA_PATH).agg(F.countDistinct("lat", "lon").alias("spots"))
+    spots = networks.groupBy("year", *AREA_PATH).agg(F.countDistinct("lat", "lon").alias("spots"))
     points = networks.select("year", *AREA_PATH, "lat", "lon")
 
     one_location = "min(lat) = max(lat) AND min(lon) = max(lon)"
@@ -144,7 +144,7 @@ def profile_features(
     south, west = sql_double(study.box.south), sql_double(study.box.west)
     variance = f"var_pop(lat - {south}) + var_pop(lon - {west})"
     profiles = (
-        union_all([vendors, each_level(locations, levels), each_level(points, levels)])
+        union_all([vendors, each_level(spots, levels), each_level(points, levels)])
         .groupBy(*area)
         .agg(
             F.expr("sum(n) AS networks"),

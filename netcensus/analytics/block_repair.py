@@ -7,7 +7,7 @@ The map is overlaid on itself as a table of edges:
 3. A piece with different owners on its two sides is part of the outline of both.
 4. Each record's pieces are chained into closed rings.
 
-Every step but the last is a join or an aggregate over edges, and the last sees one record at a time.
+Every step but the last is a join or an aggregate over edges; the last sees one record at a time.
 """
 
 from __future__ import annotations

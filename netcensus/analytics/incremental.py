@@ -124,6 +124,7 @@ class CountSeries:
         dates = sorted(row.dump_date for row in counts.select("dump_date").distinct().collect())
         series = F.lit(dates).cast("array<string>")
         position = F.array_position(series, F.col("dump_date")).cast("int")
+        # Positions count from 1 and `get` from 0, so this files each count under the next date.
         carried = counts.withColumnRenamed("networks", "previous").withColumn(
             "dump_date", F.get(series, position)
         )
@@ -140,7 +141,7 @@ class CountSeries:
         folders = [f"{self.path}/dump_date={date}" for date in self.dates()]
         if not folders:
             return small_frame(self.spark, [], _COUNTS_SCHEMA)
-        return self.spark.read.schema(_COUNTS_SCHEMA).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(_COUNTS_SCHEMA).load(folders, "parquet", basePath=self.path)
 
 
 def _precedence() -> Column:

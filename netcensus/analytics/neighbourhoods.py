@@ -84,7 +84,7 @@ def hot_spots(networks: DataFrame, links: DataFrame, tracked: Sequence[str]) ->
         .groupBy(*_CASE, "fid")
         .agg(F.count("*").alias("records"), F.avg("other_share").alias("local_share"))
     )
-    error = F.expr("sqrt(variance * try_divide(block_count - records, records * (block_count - 1)))")
+    error = F.expr("sqrt(variance / records * try_divide(block_count - records, block_count - 1))")
     z_score = F.try_divide(F.expr("local_share - mean"), error)
     spot = F.when(z_score >= _SIGNIFICANT_Z, "hot").when(z_score <= -_SIGNIFICANT_Z, "cold")
     scored = surroundings.join(F.broadcast(moments), _CASE)

@@ -19,7 +19,9 @@ from netcensus.sources.dumps import DUMP_COLUMNS
 from netcensus.workspace import concurrently
 
 # Zone codes repeat across communes and block codes across zones, so only the path names an area.
-AREA_PATH = ["commune", "zone", "block"]
+ZONE_PATH = ["commune", "zone"]
+AREA_PATH = [*ZONE_PATH, "block"]
+NETWORK_COLUMNS = ["bssid", "id", "oui", "vendor", "lat", "lon", "fid", *AREA_PATH]
 GEOREFERENCED_COLUMNS = ["id", "oui", "device", "vendor", *AREA_PATH, "geometry"]
 
 # Where a network is. Among the rows of one address, the smallest of these values in turn wins.
@@ -118,7 +120,7 @@ def locate_networks(dumps: DataFrame, atlas: Atlas, dump: str = "year") -> DataF
     rows = atlas.place(dumps.select(dump, "id", "bssid", "lat", "lon"))
     firsts = rows.groupBy(*hashed_key("bssid", dump)).agg(F.min(F.struct(*_PLACE)).alias("first"))
     named = with_vendor(firsts.select(dump, "bssid", "first.*"), atlas.vendors)
-    return named.select(dump, "bssid", "id", "oui", "vendor", "lat", "lon", "fid", *AREA_PATH)
+    return named.select(dump, *NETWORK_COLUMNS)
 
 
 def track_networks(networks: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -11,7 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netcensus.analytics.networks import AREA_PATH, Atlas, normalise_addresses, with_vendor
+from netcensus.analytics.networks import (
+    AREA_PATH,
+    NETWORK_COLUMNS,
+    Atlas,
+    normalise_addresses,
+    with_vendor,
+)
 from netcensus.config import WORLD, Box
 from netcensus.functions import addresses
 from netcensus.functions.columns import hashed_key, report_grid, union_all
@@ -114,9 +120,8 @@ def recovered_networks(dumps: DataFrame, atlas: Atlas) -> DataFrame:
     firsts = placed.groupBy(*hashed_key("bssid", "year")).agg(least_mended.alias("first"))
     recovered = firsts.select("year", "bssid", "first.*").where("swapped OR rewritten")
     repair = "concat_ws('+', if(rewritten, 'address', NULL), if(swapped, 'position', NULL))"
-    return with_vendor(recovered, atlas.vendors).selectExpr(
-        "year", "bssid", "id", "oui", "vendor", "lat", "lon", "fid", *AREA_PATH, f"{repair} repair"
-    )
+    named = with_vendor(recovered, atlas.vendors)
+    return named.selectExpr("year", *NETWORK_COLUMNS, f"{repair} AS repair")
 
 
 def conflicting_addresses(dumps: DataFrame) -> DataFrame:

@@ -82,17 +82,19 @@ def cohort_retention(tracks: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per vendor and first year: how many networks are `present`, or have `returned`, each year."""
     seen = F.array(*[F.isnotnull(f"in{year}") for year in years]).alias("seen")
     calendar = F.lit(list(years))
+    first_seen = F.element_at(calendar, F.array_position("seen", True).cast("int"))
+    is_back = "year > cohort_year AND seen[i] AND NOT get(seen, i - 1)"
     return (
         tracks.groupBy("vendor", seen)
         .count()
-        .withColumn("cohort_year", F.element_at(calendar, F.expr("int(array_position(seen, true))")))
+        .withColumn("cohort_year", first_seen)
         .select("*", F.posexplode(calendar).alias("i", "year"))
         .where("year >= cohort_year")
         .groupBy("vendor", "cohort_year", "year")
         .agg(
             F.expr("sum(count) AS cohort_size"),
             F.expr("sum(if(seen[i], count, 0)) AS present"),
-            F.expr("sum(if(year > cohort_year AND seen[i] > get(seen, i - 1), count, 0)) returned"),
+            F.expr(f"sum(if({is_back}, count, 0)) AS returned"),
         )
         .withColumn("retention", F.expr("present / cohort_size"))
     )
@@ -155,8 +157,8 @@ def move_quantiles(moved: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 def _vendor_turnover(tracks: DataFrame, steps: YearPairs) -> DataFrame:
     """Per step, area and vendor: the networks there `before` and `after`, and those that `stay`."""
     # How many levels, counted from the city, hold the network in both dumps.
-    parts = " ".join(f"WHEN old.{name} != new.{name} THEN {i}" for i, name in enumerate(AREA_PATH, 1))
-    shared = f"CASE WHEN old IS NULL OR new IS NULL THEN 0 {parts} ELSE {len(LEVELS)} END"
+    parts = [f"WHEN old.{name} != new.{name} THEN {i}" for i, name in enumerate(AREA_PATH, 1)]
+    shared = f"CASE WHEN old IS NULL OR new IS NULL THEN 0 {' '.join(parts)} ELSE {len(LEVELS)} END"
     ends = f"stack(2, old, 1, 0, {shared}, new, 0, 1, 0) AS (place, before, after, shared_levels)"
     staying = [F.expr(f"count_if(shared_levels > {depth})") for depth in range(len(LEVELS))]
     counts = [F.sum("before").alias("before"), F.sum("after").alias("after")]

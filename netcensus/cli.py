@@ -60,7 +60,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         if name in parameters:
             required = parameters[name].default is inspect.Parameter.empty
             command.add_argument(f"--{name.replace('_', '-')}", required=required, help=text)
-    command.add_argument("--save-as", metavar="PATH", help="store the result as a new Parquet table")
+    command.add_argument("--save-as", metavar="PATH", help="store the result as a Parquet table")
     if "study" not in parameters:
         return
 

@@ -1,14 +1,12 @@
 """Predicting how a vendor's count in a census block changes, from what is known beforehand.
 
 A case is a block in a year in which it has any network. Its features come from that year alone.
+Nearby blocks resemble each other, so cases are held out by whole zones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +19,14 @@ from netcensus.analytics.areas import (
     profile_features,
     tracked_counts,
 )
-from netcensus.analytics.networks import AREA_PATH
+from netcensus.analytics.networks import AREA_PATH, ZONE_PATH
 from netcensus.config import Study
-from netcensus.functions.columns import each_of, small_frame, sql_double, union_all
+from netcensus.functions.columns import each_of, small_frame, sql_double
 from netcensus.models.boosting import Boosting, TrainingSet, TreeModel
 from netcensus.models.evaluation import area_under_roc, confusion_report
 from netcensus.operators.encoding import MinMaxScale
 from netcensus.operators.ordering import number_rows
-from netcensus.operators.splits import TRAIN_VALIDATION, TRAIN_VALIDATION_TEST, hash_split
+from netcensus.operators.splits import TRAIN_VALIDATION, TRAIN_VALIDATION_TEST, quota_split
 from netcensus.workspace import checkpoint, concurrently
 
 EVENTS = {
@@ -40,16 +38,17 @@ EVENTS = {
 # A city has only thousands of blocks, and their labels are noisy, so the trees are few and shallow.
 BLOCK_BOOSTING = Boosting(trees=20, depth=3, bins=64)
 
-# Nearby blocks resemble each other, so whole zones are held out.
-_ZONE = ["commune", "zone"]
-_FOLDS = (1, 2, 3)
-
 
 def event_label(event: str) -> Column:
     """1 if one of the `EVENTS` happened to a case, else 0."""
     return F.expr(f"int({EVENTS[event]})")
 
 
+def labelled(cases: DataFrame, event: str) -> DataFrame:
+    """Add the `event_label` as `label`."""
+    return cases.withColumn("label", event_label(event))
+
+
 def change_labels(networks: DataFrame, steps: YearPairs, vendors: Sequence[str]) -> DataFrame:
     """Per case and named vendor: its counts in this dump and the next, and each of the `EVENTS`."""
     counts = each_pair(tracked_counts(networks, ["year", *AREA_PATH], vendors), steps)
@@ -65,8 +64,8 @@ def change_labels(networks: DataFrame, steps: YearPairs, vendors: Sequence[str])
 def block_cases(networks: DataFrame, study: Study) -> DataFrame:
     """The cases of a stored `locate_networks` table, computed once for the models below.
 
-    Each has the `PROFILE_FEATURES`, the target vendor's `count_before`, and its `count_after` in the
-    next dump, which is null for the latest year.
+    Each has the `PROFILE_FEATURES`, the target vendor's `count_before`, and its `count_after` in
+    the next dump, which is null for the latest year.
     """
     profiles = profile_features(networks, study, ["block"]).drop("level")
     steps = [*study.steps, (study.latest, study.latest + 1)]
@@ -96,23 +95,23 @@ def training_board(cases: DataFrame, test_year: int, event: str = "changed") ->
     The cases of `test_year` are the test set. Earlier ones alone set the scale, and are divided
     into train and validation by whole zones.
     """
-    scale = MinMaxScale.fit(cases.where(F.col("year") < test_year), PROFILE_FEATURES)
-    earlier_split = hash_split(_ZONE, TRAIN_VALIDATION)
-    return cases.where(F.col("year") <= test_year).select(
-        "year",
-        *AREA_PATH,
-        *scale.scaled(),
-        event_label(event).alias("label"),
-        F.when(F.col("year") == test_year, "test").otherwise(earlier_split).alias("split"),
+    earlier = cases.where(F.col("year") < test_year)
+    scale, learning = concurrently(
+        cases.sparkSession,
+        lambda: MinMaxScale.fit(earlier, PROFILE_FEATURES),
+        lambda: quota_split(earlier, ZONE_PATH, TRAIN_VALIDATION),
     )
+    test = cases.where(F.col("year") == test_year).withColumn("split", F.lit("test"))
+    board = labelled(learning.unionByName(test), event)
+    return board.select("year", *AREA_PATH, *scale.scaled(), "label", "split")
 
 
 def spatial_model(
     cases: DataFrame, year: int, event: str = "changed", settings: Boosting = BLOCK_BOOSTING
 ) -> tuple[TreeModel, DataFrame]:
     """Learn from some zones of one year, and predict all its cases, held-out zones included."""
-    split = hash_split(_ZONE, TRAIN_VALIDATION_TEST, settings.seed)
-    rows = _labelled(cases, event).where(F.col("year") == year).withColumn("split", split)
+    rows = labelled(cases, event).where(F.col("year") == year)
+    rows = quota_split(rows, ZONE_PATH, TRAIN_VALIDATION_TEST, settings.seed)
     model = TrainingSet(rows, AREA_PATH, PROFILE_FEATURES).fit_classifier(settings)
     return model, model.predict(rows)
 
@@ -121,13 +120,13 @@ def temporal_model(
     cases: DataFrame, until: int, event: str = "grew", settings: Boosting = BLOCK_BOOSTING
 ) -> TreeModel:
     """Learn from the cases before the year `until`, whose outcomes that year's dump has shown."""
-    rows = _labelled(cases, event).where(F.col("year") < until)
+    rows = labelled(cases, event).where(F.col("year") < until)
     return TrainingSet(rows, ["year", *AREA_PATH], PROFILE_FEATURES).fit_classifier(settings)
 
 
 def backtest(cases: DataFrame, year: int, event: str = "grew") -> DataFrame:
     """Predict one year's cases by a `temporal_model` of the earlier ones, beside the true label."""
-    rows = _labelled(cases, event).where(F.col("year") == year)
+    rows = labelled(cases, event).where(F.col("year") == year)
     return temporal_model(cases, year, event).predict(rows)
 
 
@@ -176,63 +175,3 @@ def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
     ]
     schema = "position int, feature string, importance double, auc_drop double"
     return small_frame(rows.sparkSession, listed, schema)
-
-
-def parameter_search(
-    cases: DataFrame,
-    year: int,
-    depths: Sequence[int] = (3, 5),
-    rates: Sequence[float] = (0.1, 0.3),
-    settings: Boosting = BLOCK_BOOSTING,
-) -> DataFrame:
-    """Cross-validate the `spatial_model` over three folds of zones for each depth and rate.
-
-    The setting with the highest `mean_auc` is `chosen`; ties go to the smaller depth, then rate.
-    """
-    spark = cases.sparkSession
-    fold = hash_split(_ZONE, dict.fromkeys(_FOLDS, 1 / len(_FOLDS)), settings.seed)
-    rows = _labelled(cases, "changed").where(F.col("year") == year).withColumn("fold", fold)
-    sizes = rows.groupBy("fold", "label").count().collect()
-    trainable = [k for k in _FOLDS if len({size.label for size in sizes if size.fold != k}) == 2]
-    grid = list(product(sorted(depths), sorted(rates)))
-
-    def held_out_predictions(k: int) -> DataFrame:
-        training = TrainingSet(rows.where(f"fold != {k}"), AREA_PATH, PROFILE_FEATURES)
-
-        def trial(number: int, depth: int, rate: float) -> DataFrame:
-            model = training.fit_classifier(replace(settings, depth=depth, rate=rate))
-            scored = model.predict(rows.where(f"fold = {k}"))
-            return scored.selectExpr(f"{number} AS trial", "fold", "label", "probability")
-
-        return union_all(concurrently(spark, *[partial(trial, i, *s) for i, s in enumerate(grid)]))
-
-    auc = {}
-    if trainable:
-        scored = concurrently(spark, *[partial(held_out_predictions, k) for k in trainable])
-        judged = area_under_roc(union_all(scored), ["trial", "fold"]).where("auc IS NOT NULL")
-        auc = {(*grid[row.trial], row.fold): row.auc for row in judged.collect()}
-    test_rows = {k: sum(size["count"] for size in sizes if size.fold == k) for k in _FOLDS}
-    return small_frame(spark, _search_results(grid, test_rows, auc), _SEARCH_SCHEMA)
-
-
-_SEARCH_SCHEMA = (
-    "max_depth int, learning_rate double, fold int, test_rows bigint, "
-    "auc double, mean_auc double, chosen boolean"
-)
-
-
-def _search_results(grid: list[tuple], test_rows: dict, auc: dict) -> list[tuple]:
-    means = {}
-    for setting in grid:
-        if known := [auc[*setting, k] for k in _FOLDS if (*setting, k) in auc]:
-            means[setting] = sum(known) / len(known)
-    best = max(means, key=means.get, default=grid[0])
-    return [
-        (*setting, k, test_rows[k], auc.get((*setting, k)), means.get(setting), setting == best)
-        for setting in grid
-        for k in _FOLDS
-    ]
-
-
-def _labelled(cases: DataFrame, event: str) -> DataFrame:
-    return cases.withColumn("label", event_label(event))

@@ -86,7 +86,8 @@ def removal_cases(dumps: DataFrame, atlas: Atlas, study: Study) -> DataFrame:
     networks = locate_networks(rows.where(F.col("year") < study.latest), atlas)
     cases = checkpoint(networks.join(addresses, ["bssid", "year"]))
     block = ["year", *AREA_PATH]
-    return Lookup(cases.groupBy(*block).agg(F.count("*").alias("block_networks")), block).join(cases)
+    block_sizes = cases.groupBy(*block).agg(F.count("*").alias("block_networks"))
+    return Lookup(block_sizes, block).join(cases)
 
 
 def predict_removals(

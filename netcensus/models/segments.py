@@ -10,11 +10,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netcensus.analytics.networks import ZONE_PATH
 from netcensus.models.boosting import in_training_order
 from netcensus.workspace import checkpoint, checkpoint_and_measure, concurrently
 
-_ZONE = ["commune", "zone"]
-
 
 def zone_segments(
     networks: DataFrame, vendors: Mapping[str, str], segments: int = 5, restarts: int = 3
@@ -28,13 +27,13 @@ def zone_segments(
         f"share_{short}": F.count_if(F.col("vendor") == name) / F.count("*")
         for short, name in vendors.items()
     }
-    mixes = networks.groupBy(*_ZONE).agg(*[share.alias(name) for name, share in shares.items()])
+    mixes = networks.groupBy(*ZONE_PATH).agg(*[share.alias(name) for name, share in shares.items()])
     zones, measured = checkpoint_and_measure(mixes, size=F.count("*"))
     if not measured["size"]:
         return zones.withColumn("segment", F.lit(0))
 
     assembler = VectorAssembler(inputCols=list(shares), outputCol="features")
-    points = checkpoint(assembler.transform(in_training_order(zones, _ZONE, measured["size"])))
+    points = checkpoint(assembler.transform(in_training_order(zones, ZONE_PATH, measured["size"])))
     learners = [
         KMeans(k=segments, seed=seed, maxIter=300, tol=0.0, predictionCol="segment")
         for seed in range(restarts)

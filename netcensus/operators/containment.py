@@ -37,8 +37,8 @@ class PolygonIndex:
 
     A polygon contains the points inside an odd number of its `rings` and on none of their edges,
     which covers holes and multiple parts. Polygons are cut into horizontal strips, which are filed
-    under the grid cells that they span. A point has one cell, so it meets each polygon at most once,
-    and is tested only against the edges of one strip however large the polygon is.
+    under the grid cells that they span. A point has one cell, so it meets each polygon at most
+    once, and is tested only against the edges of one strip however large the polygon is.
 
     Args:
         polygons: A `rings` column, or the rows of `outline_segments`, plus the attributes that

@@ -62,8 +62,8 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
 
     inner = core.selectExpr(*_POSITION, "node", "'core' AS role")
     fringe = pairs.join(sites.join(weak, "node", "semi"), "node").where("other_node != node")
-    members = inner.union(fringe.selectExpr(*_POSITION, "other_node", "'border'"))
-    roles = clusters.join(members).groupBy(*_POSITION, "role").agg(F.min("cluster").alias("cluster"))
+    members = clusters.join(inner.union(fringe.selectExpr(*_POSITION, "other_node", "'border'")))
+    roles = members.groupBy(*_POSITION, "role").agg(F.min("cluster").alias("cluster"))
     labelled = Lookup(roles, _POSITION).join(points.select(key, *_POSITION), "left")
     return labelled.selectExpr(key, "coalesce(role, 'noise') AS role", "cluster")
 
@@ -118,7 +118,8 @@ def _around_sparse_sites(
         .agg(F.sum("other_points").alias("points"))
     )
     reached = pairs.groupBy("node").agg(F.sum("points").alias("points"))
-    return pairs, Lookup(reached.where(F.col("points") < min_points).select("node"), ["node"]).hinted
+    weak = reached.where(F.col("points") < min_points).select("node")
+    return pairs, Lookup(weak, ["node"]).hinted
 
 
 def _crowd_links(sites: DataFrame, radius_m: float) -> DataFrame:

@@ -12,6 +12,7 @@ from netcensus.functions import addresses
 from netcensus.functions.plane import point_text
 from netcensus.models import blocks, removal
 from netcensus.models.evaluation import calibration, feature_drift, threshold_curve
+from netcensus.models.search import parameter_search
 from netcensus.models.segments import zone_segments
 from netcensus.operators.encoding import FrequencyIndex
 from netcensus.operators.splits import TRAIN_VALIDATION_TEST, hash_split
@@ -48,10 +49,10 @@ def block_training_board(
 def category_frequency_index(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Frequency indexes of commune, prefix and point, fitted on one year and applied to the next."""
+    """Index one year's communes, prefixes and points by their frequency in the year before."""
     networks = Inputs(spark, data_dir, study).networks(*study.compared)
-    rows = checkpoint(networks.select("year", "bssid", "commune", "oui", point_text().alias("point")))
-    categories = ["commune", "oui", "point"]
+    key, categories = ["year", "bssid"], ["commune", "oui", "point"]
+    rows = checkpoint(networks.withColumn("point", point_text()).select(*key, *categories))
     indexed = rows.where(F.col("year") == study.latest)
     for index in FrequencyIndex.fit_all(rows.where(F.col("year") == study.before), categories):
         indexed = index.apply(indexed)
@@ -71,7 +72,7 @@ def baseline_rule_metrics(
 def removal_threshold_curve(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Precision and recall, at every threshold, of scoring a network by its prefix's past losses."""
+    """Precision and recall, at every threshold, of scoring networks by their prefix's losses."""
     tracks = Inputs(spark, data_dir, study).tracks()
     return threshold_curve(removal.prefix_loss_scores(tracks, study))
 
@@ -98,7 +99,7 @@ def boosting_parameter_search(
 ) -> DataFrame:
     """Tree depth and learning rate for the spatial model, by cross-validation over whole zones."""
     cases = _cases(spark, data_dir, study, *study.compared)
-    return blocks.parameter_search(cases, study.before)
+    return parameter_search(cases, study.before)
 
 
 def block_growth_forecast(
@@ -121,7 +122,8 @@ def block_feature_drift(
 ) -> DataFrame:
     """How far each block feature shifts between dumps, to tell when a model needs retraining."""
     networks = checkpoint(Inputs(spark, data_dir, study).networks())
-    return feature_drift(profile_features(networks, study, ["block"]), PROFILE_FEATURES, study.steps)
+    profiles = profile_features(networks, study, ["block"])
+    return feature_drift(profiles, PROFILE_FEATURES, study.steps)
 
 
 def block_count_forecast(

@@ -10,8 +10,6 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_TABLE_READ = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
-
 
 def defined_names() -> list[str]:
     """The jobs and intermediate tables that have a definition."""
@@ -26,7 +24,7 @@ def statement(name: str) -> str:
 
 def needed_by(select: str) -> list[str]:
     """The definitions that a statement reads, directly or not, each after those it reads itself."""
-    read = sorted(set(_TABLE_READ.findall(select)).intersection(defined_names()))
+    read = sorted(set(re.findall(r"\w+", select)).intersection(defined_names()))
     steps = [step for name in read for step in (*needed_by(statement(name)), name)]
     return list(dict.fromkeys(steps))
 

@@ -7,9 +7,9 @@ SELECT DISTINCT
 FROM (
     SELECT
         *,
-        TRY_CAST(regexp_extract(lon, '^[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*$') AS DOUBLE)
-            AS x,
-        TRY_CAST(regexp_extract(lat, '^[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*$') AS DOUBLE)
-            AS y
+        TRY_CAST(regexp_extract(lon, '^[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*$')
+            AS DOUBLE) AS x,
+        TRY_CAST(regexp_extract(lat, '^[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*$')
+            AS DOUBLE) AS y
     FROM wifi_updates
 )

@@ -13,7 +13,9 @@ links AS MATERIALIZED (
 ),
 -- Names spread from the records that have no smaller neighbour.
 reached AS (
-    SELECT fid, fid AS source FROM leaders WHERE fid NOT IN (SELECT fid FROM links WHERE other < fid)
+    SELECT fid, fid AS source
+    FROM leaders
+    WHERE fid NOT IN (SELECT fid FROM links WHERE other < fid)
     UNION
     SELECT other, source FROM reached JOIN links USING (fid) WHERE other > source
 )

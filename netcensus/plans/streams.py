@@ -61,7 +61,7 @@ def stream_live_commune_counts(
 def stream_move_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert when an address is reported far from its last position: it moves or is cloned."""
+    """Alert when an address is reported far from its last position: it is mobile or cloned."""
     folder = output_dir or scratch_path(spark, "stream_move_alerts")
     return _backfilled(Inputs(spark, data_dir), MoveAlerts(spark, folder))
 

@@ -20,7 +20,7 @@ from netcensus.workspace import checkpoint, concurrently
 _DAY_SECONDS = 86_400
 _DAILY_SCHEMA = "day date, vendor string, reports bigint, addresses bigint, late_reports bigint"
 _PLACES_SCHEMA = "bssid string, commune string, seconds bigint, update_id bigint"
-_COMMUNES_SCHEMA = "commune string, vendor string, networks bigint, starting bigint"
+_COUNTS_SCHEMA = "commune string, vendor string, networks bigint, starting bigint"
 
 
 class DailyVendorCounts:
@@ -77,7 +77,7 @@ class LiveCommuneCounts:
         self.atlas = atlas
         self.first_second = int(datetime(dump_year + 1, 1, 1, tzinfo=UTC).timestamp())
         self._places = KeyedTable(spark, f"{folder}/places", _PLACES_SCHEMA, ["bssid"])
-        self._counts = KeyedTable(spark, f"{folder}/counts", _COMMUNES_SCHEMA, ["commune", "vendor"])
+        self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, ["commune", "vendor"])
 
     def start_from(self, networks: DataFrame) -> None:
         """Take the dump's stored `locate_networks` rows as the start, unless there is one."""
@@ -99,8 +99,9 @@ class LiveCommuneCounts:
         return counts.withColumn("count_change", F.expr("networks - starting")).drop("starting")
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        sighting = F.expr("struct(seconds, update_id, ~fid AS smaller_fid, commune)")
-        latest = Lookup(batch.groupBy("bssid", "vendor").agg(F.max(sighting).alias("new")), ["bssid"])
+        # The latest report wins, and of its records the smallest, whose inverted bits are largest.
+        newest = F.expr("max(struct(seconds, update_id, ~fid AS inverted_fid, commune)) AS new")
+        latest = Lookup(batch.groupBy("bssid", "vendor").agg(newest), ["bssid"])
         known = self._places.read_keys(latest, version - 1).selectExpr("bssid", "struct(*) AS old")
         is_later = "old IS NULL OR (new.seconds, new.update_id) > (old.seconds, old.update_id)"
         moves = checkpoint(latest.table.join(known, "bssid", "left").where(is_later))

@@ -77,7 +77,8 @@ _ODD_POSITIONS = [
     *[(lat, "-70.7495") for lat in (None, "", "n/a", "NaN", "-Infinity", "1e400", "-33,4995")],
     *[(lat, "-70.7495") for lat in ("-33.4995d", "-0x1.0bfp5", "-3_3.4995", "\x0b-33.4995", ".")],
     *[(lat, "-70.7495") for lat in (" -33.4995\t", "-334995E-4", "-33.49950", "-.334995e+2")],
-    *[("0", "0"), ("-0", "0.0"), ("+0.", "-0e5"), ("90", "180"), ("-90", "-180"), ("91.5", "1e300")],
+    *[("0", "0"), ("-0", "0.0"), ("+0.", "-0e5")],
+    *[("90", "180"), ("-90", "-180"), ("91.5", "1e300")],
     *[("-70.7495", "-33.4995"), ("-33.65", "-70.81"), ("-33.6500001", "-70.81"), ("-33.4", None)],
 ]
 _ODD_TIMES = [None, "", "0", "unknown", "1577836800000", "-5", " 1577840000", "0000000007"]
@@ -193,8 +194,10 @@ def _dump(chance: random.Random, homes: list[tuple], start: int) -> list[tuple]:
             listed.append((number + chance.choice([-1, 0, 1]), bssid, *_position(chance)))
         if chance.random() < 0.5:
             listed.append((2**63 - 1 - number, CLONE, *_position(chance)))
-    listed += [(-(2**63) + i, bssid, "-33.4996", "-70.749") for i, bssid in enumerate(_ODD_ADDRESSES)]
-    listed += [(900 + i, f"020002AA00{i // 2:02}", *spot) for i, spot in enumerate(_ODD_POSITIONS * 3)]
+    for number, bssid in enumerate(_ODD_ADDRESSES):
+        listed.append((-(2**63) + number, bssid, "-33.4996", "-70.749"))
+    for number, spot in enumerate(_ODD_POSITIONS * 3):
+        listed.append((900 + number, f"020002AA00{number // 2:02}", *spot))
 
     times = [str(start + hours * 3600) for hours in range(0, 120, 4)] + _ODD_TIMES
     rows = [(*row, chance.choice(times), chance.choice(_NOTES)) for row in listed + listed[::9]]
@@ -205,8 +208,8 @@ def _reports(chance: random.Random, homes: list[tuple]) -> list[tuple]:
     rows = _dump(chance, homes, 1_577_750_400) + _dump(chance, homes[::-1], 1_577_750_400)
     new_year = datetime(2020, 1, 1, tzinfo=UTC)
     reports = [
-        (number, *row, new_year + timedelta(hours=4 * chance.randrange(30), microseconds=number % 2))
-        for number, row in enumerate(rows, -50)
+        (n, *row, new_year + timedelta(hours=4 * chance.randrange(30), microseconds=n % 2))
+        for n, row in enumerate(rows, -50)
     ]
     return reports + reports[::5] + reports[:1] * 200
 
@@ -221,7 +224,8 @@ def _dump_lines(chance: random.Random, homes: list[tuple]) -> list[tuple]:
         return [line + end for line in text.getvalue().split("\r\n")]
 
     usual, good = ",".join(_DUMP), "1,020004000001,-33.4996,-70.749,5"
-    broken = [None, "\r", " ", usual, good, f"{good},a,b", f'{good},a"b', f'{good},"a"b', f'{good},"a']
+    broken = [None, "\r", " ", usual, good, f"{good},a,b"]
+    broken += [f'{good},a"b', f'{good},"a"b', f'{good},"a']
     files = {
         "wifi_2020-01-28_0.csv": [*lines(usual), *broken, f'{good},""', f'{good},""""\r'],
         "wifi_2020-01-28_1.csv": lines("lon,range,data_source,id,lat,bssid,updated", end="\r"),

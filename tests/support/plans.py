@@ -11,7 +11,12 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Coalesce"}
+UNSCALABLE_OPERATORS = {
+    "BatchEvalPython",
+    "BroadcastNestedLoopJoin",
+    "CartesianProduct",
+    "Coalesce",
+}
 UNNEEDED_EVENTS = [
     "SparkListenerJobStart",
     "SparkListenerStageSubmitted",

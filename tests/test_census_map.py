@@ -26,12 +26,13 @@ def test_a_layer_laid_out_byte_by_byte(spark, tmp_path):
     polygon = "05000000" + "00" * 32 + "01000000" + "04000000" + "00000000"
     points = zero + zero + zero + three + four + zero + zero + zero
     fields = [(b"DES_COMU", b"C", 4), (b"COD_ZON", b"N", 2), (b"COD_ENT", b"N", 3)]
+    descriptors = [n.ljust(11, b"\0") + t + bytes(4) + bytes([w]) + bytes(15) for n, t, w in fields]
     layer = {
         "layer": "one",
         "shp": bytes.fromhex(header.format(110) + "00000001" + "00000038" + polygon + points),
         "shx": bytes.fromhex(header.format(54) + "00000032" + "00000038"),
         "dbf": bytes.fromhex("03000000" + "01000000" + "8100" + "0a00" + "00" * 20)
-        + b"".join(n.ljust(11, b"\0") + t + bytes([0, 0, 0, 0, w]) + bytes(15) for n, t, w in fields)
+        + b"".join(descriptors)
         + b"\r \xd1u   7 12\x1a",
         "cpg": None,
     }
@@ -108,6 +109,9 @@ def test_the_repaired_city_has_no_faults_and_loses_no_position(spark, sample_dir
     assert rows(geometry_faults(repaired).where(faulty)) == []
 
     positions = in_box(Inputs(spark, sample_dir).dumps(), SANTIAGO).select("lat", "lon").distinct()
-    smallest = "SELECT y AS lat, x AS lon, min(fid) AS fid FROM contained_positions GROUP BY ALL"
+    smallest = """
+        SELECT y AS lat, x AS lon, min(fid) AS fid
+        FROM contained_positions SEMI JOIN parsed_rows USING (x, y) GROUP BY ALL
+    """
     matches = PolygonIndex(repaired.select("fid", "rings")).join(positions)
     assert_same(matches, query(sample_dir, smallest))

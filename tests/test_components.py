@@ -37,4 +37,5 @@ def test_text_nodes_in_tasks_too_large_for_one_merge(spark, configure):
 
 def test_an_unlinked_node_is_its_own_component(spark):
     links = small_frame(spark, [(3, 1), (2, 2)], "a bigint, b bigint")
-    assert rows(with_component(spark.range(4), "id", links, "c")) == [(0, 0), (1, 1), (2, 2), (3, 1)]
+    labelled = with_component(spark.range(4), "id", links, "component")
+    assert rows(labelled) == [(0, 0), (1, 1), (2, 2), (3, 1)]

@@ -69,7 +69,8 @@ def test_tangled_polygons_at_any_cell_size(request, spark, strip_height, broadca
 
 
 def test_a_polygon_far_larger_than_the_box_is_clipped(spark):
-    vast = small_frame(spark, [(1, [square(-1e12, -1e12, 1e12, 1e12)])], f"n int, rings {RINGS_TYPE}")
+    rings = [square(-1e12, -1e12, 1e12, 1e12)]
+    vast = small_frame(spark, [(1, rings)], f"n int, rings {RINGS_TYPE}")
     index = PolygonIndex(vast, clip=Box(south=0, north=0.01, west=0, east=0.01))
     assert index.join(small_frame(spark, [(0, 0), (0.01, 0.01)], POINTS)).count() == 2
 

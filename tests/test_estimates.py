@@ -41,7 +41,8 @@ def test_overlap_of_the_dumps(spark, data_dir):
 
 
 def test_sketches_are_bounded_and_ignore_repeats_and_order(spark):
-    dump = spark.range(300_000).selectExpr("int(2018 + id % 2) AS year", "hex(id % 199999) AS bssid")
+    numbers = spark.range(300_000)
+    dump = numbers.selectExpr("int(2018 + id % 2) AS year", "hex(id % 199999) AS bssid")
     shuffled = dump.union(dump.where("bssid < '5'")).repartition(7)
     first, second = (sketches.dump_overlap(frame, [(2018, 2019)]) for frame in (dump, shuffled))
     assert rows(first) == rows(second)

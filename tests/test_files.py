@@ -20,7 +20,8 @@ LINES = "file_name string, line_no bigint, line string"
 
 def awkward_texts(count: int) -> list[str]:
     """Made-up text from the characters that CSV readers and writers tend to get wrong."""
-    chance, pieces = random.Random(2), [*'"\\, \t#\'añ\0\u00a0\u2028\ufeff', "NULL", '""', "\U0001f4f6"]
+    chance = random.Random(2)
+    pieces = [*'"\\, \t#\'añ\0\u00a0\u2028\ufeff', "NULL", '""', "\U0001f4f6"]
     return ["".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in range(count)]
 
 

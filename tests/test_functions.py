@@ -84,7 +84,13 @@ def test_great_circle_distances(spark, ends, degrees):
 
 @pytest.mark.parametrize(
     ("other", "gap"),
-    [((2, -1, 2, 1), 0), ((2, 0, 2, 1), 0), ((1, 2, 3, 2), 2), ((7, 4, 7, 4), 5), ((6, 0, 8, 0), 2)],
+    [
+        pytest.param((2, -1, 2, 1), 0, id="crossing"),
+        pytest.param((2, 0, 2, 1), 0, id="touching"),
+        pytest.param((1, 2, 3, 2), 2, id="parallel"),
+        pytest.param((7, 4, 7, 4), 5, id="a single point"),
+        pytest.param((6, 0, 8, 0), 2, id="collinear"),
+    ],
 )
 def test_gap_between_segments(spark, other, gap):
     segment = "struct<x1: double, y1: double, x2: double, y2: double>"

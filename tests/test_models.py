@@ -13,6 +13,7 @@ from netcensus.models import evaluation
 from netcensus.models.boosting import Boosting, TrainingSet, TreeModel
 from netcensus.models.change_classifier import ROW_KEY
 from netcensus.plans import comparison, forecasts
+from tests.support import odd_town
 from tests.support.brute_force import area_under_roc
 from tests.support.tables import assert_same, query, rows
 
@@ -114,6 +115,30 @@ def test_the_training_board_is_scaled_by_the_earlier_year_alone(spark, sample_di
     assert len(list(tmp_path.glob("board/split=*"))) == 3
 
 
+def test_a_training_board_without_an_earlier_year_is_unscaled(spark, tmp_path):
+    board = forecasts.block_training_board(spark, odd_town.write(tmp_path, wifi_2017=()))
+    scaled = [f"{name}_scaled" for name in PROFILE_FEATURES]
+    assert set(rows(board.select("split", *scaled))) == {("test", *[None] * 12)}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        comparison.change_classifier,
+        forecasts.block_training_board,
+        forecasts.block_change_spatial_model,
+        forecasts.block_growth_forecast,
+        forecasts.block_count_forecast,
+        forecasts.network_removal_model,
+        forecasts.score_next_year,
+        forecasts.zone_market_segments,
+    ],
+)
+def test_odd_rows_leave_no_gap_in_the_results(spark, town_dir, job):
+    result = job(spark, town_dir).toPandas()
+    assert len(result) > 0 and result.notna().all(axis=None)
+
+
 def test_the_spatial_model_predicts_held_out_zones(spark, large_sample_dir):
     predicted = forecasts.block_change_spatial_model(spark, large_sample_dir).toArrow()
     labels = query(large_sample_dir, f"SELECT {PATH}, changed AS label FROM {TARGET_LABELS}")
@@ -171,7 +196,11 @@ def test_the_removal_model_ranks_lost_networks_higher(spark, large_sample_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [forecasts.block_growth_forecast, forecasts.block_count_forecast, forecasts.network_removal_model],
+    [
+        forecasts.block_growth_forecast,
+        forecasts.block_count_forecast,
+        forecasts.network_removal_model,
+    ],
 )
 def test_forecasts_do_not_see_the_year_that_they_predict(spark, sample_dir, other_future_dir, job):
     real, other = (job(spark, folder) for folder in (sample_dir, other_future_dir))
@@ -182,7 +211,8 @@ def test_forecasts_do_not_see_the_year_that_they_predict(spark, sample_dir, othe
 def test_blocks_are_ranked_by_the_saved_model(spark, sample_dir, tmp_path):
     scores = forecasts.score_next_year(spark, sample_dir, output_dir=str(tmp_path))
     assert_same(forecasts.score_with_saved_model(spark, sample_dir, f"{tmp_path}/model"), scores)
-    sizes = f"SELECT {PATH}, count(*) AS networks FROM located_networks WHERE year = 2019 GROUP BY ALL"
+    latest = "located_networks WHERE year = 2019"
+    sizes = f"SELECT {PATH}, count(*) AS networks FROM {latest} GROUP BY ALL"
     assert_same(scores.select(*AREA_PATH, "networks"), query(sample_dir, sizes))
 
     ranked = sorted(scores.collect(), key=lambda row: (-row.probability, *row[:3]))

@@ -38,9 +38,10 @@ def test_nearest_targets(request, spark, count, max_m, broadcast):
     chance = random.Random(count)
     targets = scattered(chance, count)
     seekers = sorted({*scattered(chance, 600), targets[0]})
+    labelled = [(label, *position) for label, position in enumerate(targets)]
     found = nearest(
         small_frame(spark, seekers * 2, "lat double, lon double"),
-        small_frame(spark, [(i, *p) for i, p in enumerate(targets)], "label int, lat double, lon double"),
+        small_frame(spark, labelled, "label int, lat double, lon double"),
         max_m=max_m,
     )
     distances = brute_force.distances_m(*zip(*seekers), *zip(*targets))

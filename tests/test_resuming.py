@@ -30,10 +30,10 @@ def stopped_at(module, function: str, call: int):
 
     def stopping(*arguments):
         if next(calls) == call:
-            raise InterruptedError("stopped by the test")
+            raise InterruptedError("stopped here")
         return original(*arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped here"):
         patch.setattr(module, function, stopping)
         yield
 
