@@ -1,8 +1,7 @@
 """Measuring and checking the census map, and matching points to it in less strict ways.
 
 `polygons` is the map as `fid`, `commune`, `zone`, `block` and `rings`. Distances are planar, in
-degrees. Edges meet through a grid, so a polygon with thousands of vertices costs no more per edge
-than a rectangle does.
+degrees. Edges are compared only with those that pass through the same small grid cell.
 """
 
 from __future__ import annotations
@@ -16,15 +15,23 @@ from netcensus.functions import plane
 from netcensus.functions.columns import computed_once, sql_double
 from netcensus.operators.containment import PolygonIndex
 from netcensus.operators.joins import Lookup
-from netcensus.operators.segments import CELL, outline_segments, point_cell, segment_cells
+from netcensus.operators.partitions import shuffle_tasks
+from netcensus.operators.segments import (
+    CELL,
+    EDGE_CELL_SIZE,
+    outline_segments,
+    point_cell,
+    segment_cells,
+    touching_pairs,
+)
 from netcensus.workspace import checkpoint, concurrently
 
 # About 30 m: wide enough to reach across a street.
 STREET_WIDTH = 0.0003
 KM_PER_DEGREE = 111.195
 
-# About 110 m, the length of a typical edge. Any size gives the same results.
-EDGE_CELL_SIZE = 1 / 1024
+# Points meet edges in larger cells than edges do, which keeps the table of edges small.
+_SNAP_CELL_SIZE = 4 * EDGE_CELL_SIZE
 
 # Distances and areas that differ by less than this are equal.
 _TOLERANCE = 1e-12
@@ -72,10 +79,9 @@ def geometry_faults(polygons: DataFrame) -> DataFrame:
     They are rings that are `missing`, open, too short or `crossing`, codes shared with another
     record, and an outline that is an exact `duplicate_of` an earlier record's.
     """
-    cells = segment_cells(outline_segments(polygons.select("fid", "rings")), EDGE_CELL_SIZE)
     crossing = (
-        cells.join(cells.withColumnRenamed("segment", "other").hint("merge"), ["fid", *CELL])
-        .where(plane.segments_cross("segment", "other"))
+        touching_pairs(outline_segments(polygons.select("fid", "rings")), within=["fid"])
+        .where(plane.segments_cross("a", "b"))
         .groupBy("fid")
         .agg(F.lit(True).alias("crossing"))
     )
@@ -150,10 +156,10 @@ def snap_outside_points(
     index, edges = concurrently(
         dump.sparkSession,
         lambda: PolygonIndex(outlines, clip=box),
-        lambda: Lookup(segment_cells(outline_segments(outlines), 4 * EDGE_CELL_SIZE, limit), CELL),
+        lambda: Lookup(segment_cells(outline_segments(outlines), _SNAP_CELL_SIZE, limit), CELL),
     )
     distance = plane.distance_to_segment("segment", "lon", "lat")
-    stray = point_cell(index.join(_positions(dump, box), "anti"), "lon", "lat", 4 * EDGE_CELL_SIZE)
+    stray = point_cell(index.join(_positions(dump, box), "anti"), "lon", "lat", _SNAP_CELL_SIZE)
     position = ["lat", "lon", "row_count"]
     closest = F.min("distance_deg").over(Window.partitionBy(*position))
     return (
@@ -170,12 +176,20 @@ def snap_outside_points(
 def neighbours(polygons: DataFrame, reach: float = STREET_WIDTH) -> DataFrame:
     """Every `fid` and `neighbour_fid`, both ways, whose outlines have a gap of at most `reach`."""
     members = checkpoint(_shape_members(polygons))
-    segments = outline_segments(_distinct_shapes(polygons, members))
+    shapes = _distinct_shapes(polygons, members).repartition(shuffle_tasks(polygons), "shape")
+    segments = outline_segments(shapes)
     near = segment_cells(segments, EDGE_CELL_SIZE, reach).toDF("shape_a", "a", "cell_y", "cell_x")
-    exact = segment_cells(segments, EDGE_CELL_SIZE).toDF("shape_b", "b", "cell_y", "cell_x")
+    # An outline's edges in a cell travel together, so that it is never paired with itself.
+    parts = (
+        segment_cells(segments, EDGE_CELL_SIZE)
+        .groupBy(F.col("shape").alias("shape_b"), *CELL)
+        .agg(F.collect_list("segment").alias("edges"))
+    )
     gaps = (
-        near.join(exact.hint("merge"), CELL)
-        .where(f"shape_a < shape_b AND {plane.bounds_within('a', 'b', sql_double(reach))}")
+        Lookup(parts, CELL)
+        .join(near, where="shape_a < shape_b")
+        .selectExpr("shape_a", "shape_b", "a", "explode(edges) AS b")
+        .where(plane.bounds_within("a", "b", sql_double(reach)))
         .groupBy("shape_a", "shape_b")
         .agg(F.expr(f"min({plane.segment_gap('a', 'b')}) AS gap"))
         .where(F.col("gap") <= reach)

@@ -17,19 +17,12 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netcensus.analytics.block_geometry import EDGE_CELL_SIZE
 from netcensus.functions import plane
 from netcensus.functions.columns import sql_double
 from netcensus.operators.containment import PolygonIndex
 from netcensus.operators.joins import Lookup
 from netcensus.operators.partitions import shuffle_tasks
-from netcensus.operators.segments import (
-    CELL,
-    outline_segments,
-    point_cell,
-    segment_between,
-    segment_cells,
-)
+from netcensus.operators.segments import outline_segments, segment_between, touching_pairs
 from netcensus.workspace import checkpoint
 
 # In degrees. A vertex within 0.1 mm of an edge was meant to lie on it. Probes are much nearer to
@@ -69,12 +62,10 @@ def repair_polygons(polygons: DataFrame) -> DataFrame:
 
 def _touching_vertices(segments: DataFrame) -> DataFrame:
     """Each `segment` with the vertices `x`, `y` that lie on it."""
-    vertices = segments.selectExpr(
-        "stack(2, segment.x1, segment.y1, segment.x2, segment.y2) AS (x, y)"
-    ).distinct()
+    ends = ", ".join(f"{s}, {other}.x{i}, {other}.y{i}" for s, other in ("ab", "ba") for i in "12")
     return (
-        segment_cells(segments, EDGE_CELL_SIZE, _SNAP)
-        .join(point_cell(vertices, "x", "y", EDGE_CELL_SIZE).hint("merge"), CELL)
+        touching_pairs(segments, reach=_SNAP)
+        .selectExpr(f"stack(4, {ends}) AS (segment, x, y)")
         .where("NOT (x = segment.x1 AND y = segment.y1 OR x = segment.x2 AND y = segment.y2)")
         .where(f"{plane.distance_to_segment('segment', 'x', 'y')} <= {sql_double(_SNAP)}")
     )
@@ -82,13 +73,11 @@ def _touching_vertices(segments: DataFrame) -> DataFrame:
 
 def _crossings(segments: DataFrame) -> DataFrame:
     """Each `segment` with the points `x`, `y` where another crosses it, the same for both."""
-    cells = segment_cells(segments, EDGE_CELL_SIZE)
     start, end = (plane.side("b", f"a.x{i}", f"a.y{i}") for i in (1, 2))
     share = f"({start} / ({start} - {end}))"
     return (
-        cells.withColumnRenamed("segment", "a")
-        .join(cells.withColumnRenamed("segment", "b").hint("merge"), CELL)
-        .where(f"a < b AND {plane.segments_cross('a', 'b')}")
+        touching_pairs(segments)
+        .where(plane.segments_cross("a", "b"))
         .selectExpr(
             "explode(array(a, b)) AS segment",
             f"a.x1 + {share} * (a.x2 - a.x1) AS x",

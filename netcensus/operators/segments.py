@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from netcensus.functions.columns import sql_double
+from netcensus.functions.columns import sql_double, union_all
+from netcensus.functions.plane import bounds_within
+from netcensus.operators.joins import Lookup
+from netcensus.workspace import checkpoint
 
 CELL = ["cell_x", "cell_y"]
 
+# About 110 m, the length of a typical edge. Any size gives the same results.
+EDGE_CELL_SIZE = 1 / 1024
+
+# A cell with more segments than this is divided into 16 by 16, and those again, down to 3 cm.
+CROWDED_CELL = 500
+_DIVISION = 16
+_FINER_SIZES = [EDGE_CELL_SIZE / _DIVISION**depth for depth in (1, 2, 3)]
+
 # Widens cell ranges beyond the floating-point error of an interpolated coordinate, in degrees.
 _MARGIN = 1e-11
 
@@ -68,3 +82,41 @@ def segment_cells(segments: DataFrame, cell_size: float, reach: float = 0.0) ->
     rows = cells(f"(segment.y1 - {pad})", f"(segment.y2 + {pad})")
     columns = cells(*extent_in_row(cell_size, reach))
     return segments.selectExpr("*", f"{rows} AS cell_y").selectExpr("*", f"{columns} AS cell_x")
+
+
+def touching_pairs(
+    segments: DataFrame, within: Sequence[str] = (), reach: float = 0.0, crowded: int = CROWDED_CELL
+) -> DataFrame:
+    """Candidates `a < b` among the segments of a `within` group for crossing or touching.
+
+    They include, at least once, every pair of different segments that come within the tiny
+    distance `reach`. Segments meet in grid cells, and `crowded` cells are divided, so a finely
+    drawn outline costs no more per edge than a rectangle does.
+    """
+    key = [*within, "cell_size", *CELL]
+    settled = []
+    cells = _sized_cells(segments.select(*within, "segment"), EDGE_CELL_SIZE, reach)
+    for finer_size in _FINER_SIZES:
+        full = Lookup(cells.groupBy(*key).count().where(F.col("count") > crowded), key)
+        if not full.size:
+            break
+        settled.append(full.join(cells, "anti"))
+        cells = checkpoint(_divided(full.join(cells, "semi"), finer_size, reach))
+
+    placed = union_all([*settled, cells])
+    # What is still crowded, such as a fan of edges from one vertex, is left to adaptive execution.
+    others = placed.withColumnRenamed("segment", "b").hint("merge")
+    pairs = placed.withColumnRenamed("segment", "a").join(others, key)
+    close = bounds_within("a", "b", sql_double(reach))
+    return pairs.where(f"{close} AND a < b").select(*within, "a", "b")
+
+
+def _sized_cells(segments: DataFrame, cell_size: float, reach: float) -> DataFrame:
+    return segment_cells(segments, cell_size, reach).withColumn("cell_size", F.lit(cell_size))
+
+
+def _divided(cells: DataFrame, finer_size: float, reach: float) -> DataFrame:
+    """Each segment in those parts of its cell that it passes through."""
+    outer = cells.withColumnsRenamed({name: f"outer_{name}" for name in CELL})
+    inside = " AND ".join(f"floor({name} / {_DIVISION}) = outer_{name}" for name in CELL)
+    return _sized_cells(outer, finer_size, reach).where(inside).select(*cells.columns)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from netcensus.analytics.networks import AREA_PATH, Atlas, in_box, with_vendor
+from netcensus.analytics.networks import AREA_PATH, Atlas, with_vendor
+from netcensus.streaming.reports import without_repeats
 
 _SCHEMA = (
     "update_id bigint, fid bigint, bssid string, received timestamp, vendor string, "
@@ -15,7 +16,7 @@ _SCHEMA = (
 
 def locate_reports(reports: DataFrame, atlas: Atlas) -> DataFrame:
     """One row per report with a registered prefix and census record that contains its point."""
-    return with_vendor(atlas.blocks.join(in_box(reports, atlas.box)), atlas.vendors)
+    return with_vendor(atlas.place(reports), atlas.vendors)
 
 
 class LocatedReports:
@@ -32,10 +33,10 @@ class LocatedReports:
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         """The streaming job, ready for a trigger and `start`."""
+        columns = ["update_id", "fid", "bssid", "received", "vendor", *AREA_PATH]
+        located = locate_reports(reports, self.atlas).select(*columns)
         return (
-            locate_reports(reports, self.atlas)
-            .select("update_id", "fid", "bssid", "received", "vendor", *AREA_PATH)
-            .dropDuplicates(["update_id", "fid"])
+            without_repeats(located, ["update_id", "fid"])
             .writeStream.format("parquet")
             .option("path", f"{self.folder}/reports")
             .option("checkpointLocation", f"{self.folder}/progress")

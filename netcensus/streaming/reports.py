@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -35,6 +37,21 @@ def read_reports(spark: SparkSession, inbox: str, files_per_batch: int | None =
     return reader.parquet(inbox)
 
 
+def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each row of a stream through once, where rows with the same `key` are exact copies.
+
+    A stream's `dropDuplicates` merges nothing before its shuffle, so all copies of a hot row would
+    go to one task. They are therefore first merged within each Arrow batch.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key))
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last ran, then stop."""
     query = writer.trigger(availableNow=True).start()
