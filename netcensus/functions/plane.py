@@ -21,7 +21,8 @@ def make_point(lon: str = "lon", lat: str = "lat", crs: str = DEFAULT_CRS) -> Co
 
 def point_text(lon: str = "lon", lat: str = "lat", decimals: int = 8) -> Column:
     """A position as well-known text, such as `POINT (-70.65000000 -33.45000000)`."""
-    text = F.format_string(f"POINT (%.{decimals}f %.{decimals}f)", lon, lat)
+    x, y = (_rounded(name, decimals) for name in (lon, lat))
+    text = F.format_string(f"POINT (%.{decimals}f %.{decimals}f)", x, y)
     return F.when(F.isnotnull(lon) & F.isnotnull(lat), text)
 
 
@@ -84,6 +85,17 @@ def signed_area(rings: str) -> str:
     return f"(aggregate(flatten(transform({rings}, r -> {terms})), 0D, (a, b) -> a + b) / 2)"
 
 
+def _rounded(name: str, decimals: int) -> Column:
+    """Round a double's exact value, as C and Python do. The JVM would round its printed digits.
+
+    The value is split into two halves, each short enough to be scaled without error.
+    """
+    scale, value = 10.0**decimals, F.col(name)
+    head = value.cast("float").cast("double")
+    even = 2 * F.rint(head * scale / 2)
+    return (even + F.rint(head * scale - even + (value - head) * scale)) / scale
+
+
 def _separates(s: str, other: str) -> str:
     first, second = (side(s, f"{other}.x{end}", f"{other}.y{end}") for end in (1, 2))
     return f"sign({first}) * sign({second}) < 0"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,14 @@ def test_points_are_written_with_eight_decimals(spark):
     assert rows(frame.select(plane.point_text())) == [(None,), ("POINT (-70.65000000 0.00000013)",)]
 
 
+def test_halfway_coordinates_are_rounded_as_python_rounds_them(spark):
+    chance = random.Random(1)
+    near_ties = [float(f"{chance.uniform(-180, 180):.8f}5") for _ in range(3000)]
+    points = [(lon, -33 - number / 512) for number, lon in enumerate(near_ties)]
+    texts = small_frame(spark, points, "lon double, lat double").select(plane.point_text())
+    assert rows(texts) == sorted((f"POINT ({lon:.8f} {lat:.8f})",) for lon, lat in points)
+
+
 @pytest.mark.parametrize(
     ("ends", "degrees"),
     [((-33.5, -70.6, -33.5, -70.6), 0), ((0, 179.5, 0, -179.5), 1), ((12, 30, -12, -150), 180)],
