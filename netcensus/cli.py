@@ -19,7 +19,7 @@ _FOLDERS = {
     "data_dir": "the folder of input tables",
     "output_dir": "where the job keeps the tables and models that it stores",
     "model_dir": "a model that score_next_year saved",
-    "map_path": "the census map, if it is not among the raw files",
+    "map_path": "the census map as a .shp file, a folder of them or a .parquet table",
 }
 
 

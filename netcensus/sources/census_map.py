@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -47,7 +48,7 @@ _RECORD_SCHEMA = f"layer string, record_no bigint, attributes array<string>, rin
 def read_census_map(spark: SparkSession, path: str, crs: str = DEFAULT_CRS) -> DataFrame:
     """The map as `fid`, `commune`, `zone`, `block` and `rings`.
 
-    `path` is the published table if it ends in `.parquet`, and otherwise a folder of shapefiles,
+    `path` is the published table if it ends in `.parquet`, and otherwise one or more shapefiles,
     whose records are numbered in the order of their layers. Areas are join keys, so a blank commune
     becomes empty text there and a blank code -1.
     """
@@ -62,9 +63,9 @@ def read_census_map(spark: SparkSession, path: str, crs: str = DEFAULT_CRS) -> D
 
 
 def read_shapefiles(
-    spark: SparkSession, folder: str, crs: str = DEFAULT_CRS, run_size: int = RECORDS_PER_RUN
+    spark: SparkSession, path: str, crs: str = DEFAULT_CRS, run_size: int = RECORDS_PER_RUN
 ) -> DataFrame:
-    """Read every polygon shapefile in a folder.
+    """Read a polygon shapefile, named by its `.shp` file, or all those in a folder.
 
     The size of a layer's index tells how many records it has, so the work is divided before any
     file is opened, and each task reads only the byte ranges of its own records.
@@ -73,8 +74,7 @@ def read_shapefiles(
         `layer`, `record_no` (from 1, counting deleted records), `commune`, `zone`, `block` and
         `rings`, which is null for a null shape.
     """
-    _require_companions(spark, folder)
-    indexes = spark.read.format("binaryFile").option("pathGlobFilter", "*.shx").load(folder)
+    indexes = spark.read.load([f"{layer}.shx" for layer in _layers(spark, path)], "binaryFile")
     records = f"(length - {FILE_HEADER_BYTES}) div {INDEX_ENTRY_BYTES}"
     starts = indexes.where(f"{records} > 0").selectExpr(
         "_metadata.file_path AS uri", f"explode(sequence(0L, {records} - 1, {run_size})) AS first"
@@ -94,9 +94,9 @@ def read_shapefiles(
     return _decode(_flat_map(_spread(starts, "uri"), read_run, _RUN_SCHEMA), crs)
 
 
-def load_shapefiles(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Decode a folder of shapefiles once into a stored polygon table, and return that table."""
-    return write_table(read_shapefiles(spark, folder), table)
+def load_shapefiles(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Store `read_shapefiles` as a polygon table, so that they are decoded only once."""
+    return write_table(read_shapefiles(spark, path), table)
 
 
 def decode_layers(
@@ -115,13 +115,17 @@ def decode_layers(
     return _decode(_spread(_flat_map(layers, cut_layer, _RUN_SCHEMA), "layer"), crs)
 
 
-def _require_companions(spark: SparkSession, folder: str) -> None:
-    present = set(matching(spark, folder, "*.{shp,shx,dbf}"))
-    bases = [path.removesuffix(".shp") for path in present if path.endswith(".shp")]
-    if not bases:
-        raise FileNotFoundError(f"there is no shapefile in {folder}")
-    if missing := {f"{base}.{part}" for base in bases for part in ("shx", "dbf")} - present:
+def _layers(spark: SparkSession, path: str) -> list[str]:
+    """The paths, without extension, of the shapefiles at `path`; each must have all its parts."""
+    folder, only = posixpath.split(path) if path.endswith(".shp") else (path, None)
+    present = matching(spark, folder or ".", "*.{shp,shx,dbf}")
+    ending = f"/{only}" if only else ".shp"
+    layers = [file.removesuffix(".shp") for file in present if file.endswith(ending)]
+    if not layers:
+        raise FileNotFoundError(f"there is no shapefile at {path}")
+    if missing := {f"{layer}.{part}" for layer in layers for part in ("shx", "dbf")} - {*present}:
         raise FileNotFoundError(f"these parts of shapefiles are missing: {sorted(missing)}")
+    return layers
 
 
 def _spread(runs: DataFrame, layer: str) -> DataFrame:
@@ -141,7 +145,7 @@ def _decode(runs: DataFrame, crs: str) -> DataFrame:
     return records.select("layer", "record_no", *areas, "rings").withMetadata("rings", {"crs": crs})
 
 
-def _flat_map(frame: DataFrame, expand, ddl: str) -> DataFrame:
+def _flat_map(frame: DataFrame, expand: Callable[[dict], Iterator[dict]], ddl: str) -> DataFrame:
     """Turn each row into the rows that `expand` yields for it, moving them as Arrow batches."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)

@@ -8,8 +8,8 @@ from contextlib import ExitStack
 import pytest
 
 from netcensus import build_session
-from netcensus.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support import odd_town, plans
+from tests.support.settings import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -34,30 +34,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings for the length of one test."""
-    with ExitStack() as undo:
-
-        def change(settings: dict) -> None:
-            for name, value in settings.items():
-                if (old := spark.conf.get(name, None)) is None:
-                    undo.callback(spark.conf.unset, name)
-                else:
-                    undo.callback(spark.conf.set, name, old)
-                spark.conf.set(name, value)
-
-        yield change
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: shuffled, salted and in many partitions."""
-    configure(
-        {
-            BROADCAST_BYTES: -1,
-            HOT_KEY_ROWS: 20,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    """Make small tables take the paths of large ones."""
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -53,6 +53,7 @@ def test_deleted_null_and_blank_records(spark, tmp_path, town_dir, run_size):
     layers = [*odd_town.revised_layers(), shapefiles.layer("empty", [])]
     folder = shapefiles.write(tmp_path / "región 13", *layers)
     assert rows(census_map.read_shapefiles(spark, folder, run_size=run_size)) == expected
+    assert rows(census_map.read_shapefiles(spark, f"{folder}/b.shp")) == expected[1:]
     table = Inputs(spark, town_dir).table("map_layers")
     assert rows(census_map.decode_layers(table, run_size=run_size)) == expected
 

@@ -2,39 +2,60 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from netcensus.plans.catalog import all_jobs
 from netcensus.plans.sql import defined_names, definition
 from tests.support.plans import UNSCALABLE_OPERATORS, executed_operators
+from tests.support.settings import AS_IF_LARGE, changed_settings
 from tests.support.tables import assert_same, defined, query
 
-JOBS = all_jobs()
-each_defined_job = pytest.mark.parametrize("name", [n for n in JOBS if n in defined_names()])
+JOBS = {name: job for name, job in all_jobs().items() if name in defined_names()}
+SCENARIOS = {
+    "odd_rows": ("town_dir", {}),
+    "odd_rows_as_if_large": ("town_dir", AS_IF_LARGE),
+    "no_rows": ("deserted_dir", {}),
+    "sample": ("sample_dir", {}),
+}
+
+
+class Outcome(NamedTuple):
+    data_dir: str
+    results: dict[str, Future]
+    operators: set[str]
+
+
+@pytest.fixture(scope="module", params=SCENARIOS)
+def outcome(request, spark) -> Outcome:
+    """Run the selected jobs side by side, since on tables this small each one mostly waits."""
+    folder, settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    cases = [item for item in request.session.items if item.function is test_result]
+    selected = sorted({case.callspec.params["name"] for case in cases})
 
+    def run(name: str):
+        return JOBS[name](spark, data_dir).toArrow()
 
-@each_defined_job
-def test_on_odd_rows(spark, town_dir, name):
-    expected = defined(town_dir, name)
-    assert len(expected) > 0
-    assert_same(JOBS[name](spark, town_dir), expected)
+    with changed_settings(spark, settings), executed_operators(spark) as operators:
+        with ThreadPoolExecutor(5) as pool:
+            results = {name: pool.submit(run, name) for name in selected or JOBS}
+    return Outcome(data_dir, results, operators)
 
 
-@each_defined_job
-def test_on_odd_rows_without_broadcasts(spark, town_dir, as_if_large, name):
-    assert_same(JOBS[name](spark, town_dir), defined(town_dir, name))
+@pytest.mark.parametrize("name", JOBS)
+def test_result(outcome, name):
+    assert_same(outcome.results[name].result(), defined(outcome.data_dir, name))
 
 
-@each_defined_job
-def test_without_any_dump_rows(spark, deserted_dir, name):
-    assert_same(JOBS[name](spark, deserted_dir), defined(deserted_dir, name))
+def test_no_job_pairs_all_rows_or_runs_python_by_row(outcome):
+    assert "Exchange" in outcome.operators and not outcome.operators & UNSCALABLE_OPERATORS
 
 
-@each_defined_job
-def test_on_the_sample_with_scalable_plans(spark, sample_dir, name):
-    with executed_operators(spark) as operators:
-        assert_same(JOBS[name](spark, sample_dir), defined(sample_dir, name))
-    assert operators and not operators & UNSCALABLE_OPERATORS
+def test_the_odd_town_gives_every_job_something_to_return(town_dir):
+    assert [name for name in JOBS if len(defined(town_dir, name)) == 0] == []
 
 
 def test_a_definition_stands_alone(town_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from netcensus.plans.catalog import all_jobs
@@ -12,10 +14,10 @@ from tests.support.plans import UNSCALABLE_OPERATORS, executed_operators
 JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("name", sorted({*JOBS} - {*defined_names(), "score_with_saved_model"}))
-def test_no_job_pairs_all_rows_or_runs_python_by_row(spark, sample_dir, name):
-    with executed_operators(spark) as operators:
-        assert len(JOBS[name](spark, sample_dir).toArrow()) > 0
+def test_no_job_pairs_all_rows_or_runs_python_by_row(spark, sample_dir):
+    names = sorted({*JOBS} - {*defined_names(), "score_with_saved_model"})
+    with executed_operators(spark) as operators, ThreadPoolExecutor(5) as pool:
+        assert all(pool.map(lambda name: len(JOBS[name](spark, sample_dir).toArrow()), names))
     assert "Exchange" in operators and not operators & UNSCALABLE_OPERATORS
 
 
