@@ -14,11 +14,11 @@ from netcensus.operators.joins import Lookup
 from netcensus.operators.partitions import shuffle_tasks
 from netcensus.operators.segments import CELL, extent_in_row, outline_segments
 
-# About 200 m, half the side of a city block. Any height gives the same result.
-STRIP_HEIGHT = 1 / 512
+# About 110 m, a part of a typical city block. Any height gives the same result.
+STRIP_HEIGHT = 1 / 1024
 
 # Thin strips mean few edges to test per point; wide cells mean few copies of each strip.
-_CELL_ASPECT = 4
+_CELL_ASPECT = 8
 
 # Follows a ray eastwards. Each edge that it crosses flips the sign, and lying on one zeroes it.
 _CONTAINS = f"""
@@ -44,7 +44,7 @@ class PolygonIndex:
         polygons: A `rings` column, or the rows of `outline_segments`, plus the attributes that
             matching points receive. Together the attributes must identify a polygon.
         clip: The box in which points will lie. No cells are made outside it.
-        strip_height: In degrees; best somewhat less than the height of a typical polygon.
+        strip_height: In degrees; best about a quarter of the height of a typical polygon.
     """
 
     def __init__(
