@@ -39,11 +39,11 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table, measured = checkpoint_and_measure(
-            table, size=F.count("*"), bytes=F.sum(row_bytes(table))
+            table, size=F.count("*"), bytes=F.sum(_row_bytes(table))
         )
         self.keys = list(keys)
         self.size: int = measured["size"]
-        self.small = fits_broadcast(table.sparkSession, measured["bytes"] or 0)
+        self.small = _fits_broadcast(table.sparkSession, measured["bytes"] or 0)
 
     @property
     def hinted(self) -> DataFrame:
@@ -80,13 +80,13 @@ class Lookup:
         )
 
 
-def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+def _fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
     """Whether a table of this size may be broadcast; never if the session turns broadcasts off."""
     turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return not turned_off and measured_bytes <= _setting(spark, BROADCAST_BYTES)
 
 
-def row_bytes(table: DataFrame) -> Column:
+def _row_bytes(table: DataFrame) -> Column:
     """The memory that each row of `table` takes, from the lengths of its texts and arrays."""
     return F.expr(" + ".join(["16L", *[_bytes(f"`{f.name}`", f.dataType) for f in table.schema]]))
 

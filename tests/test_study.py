@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from netcensus import cli
 from netcensus.config import Study
 from netcensus.models import change_classifier
 from netcensus.models.boosting import TreeModel
+from netcensus.plans.catalog import all_jobs
 from netcensus.study import STAGES, run_study
 from tests.support import odd_town, shapefiles
 from tests.support.tables import assert_same, defined, rows
@@ -84,3 +87,8 @@ def test_the_command_line_sets_the_study(spark, town_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["block_vendor_matrix", "--data-dir", town_dir, "--target", "nobody"])
     assert "'nobody' is not among" in capsys.readouterr().err
+
+
+def test_every_job_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)$", manual, re.MULTILINE) == list(all_jobs())
