@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self.study = study
+        self._atlas: Atlas | None = None
 
     def path(self, name: str) -> str:
         """Where a table is."""
@@ -54,7 +57,9 @@ class Inputs:
 
     def dumps(self, *years: int) -> DataFrame:
         """The dumps stacked under `year`."""
-        return stack_years({year: self.dump(year) for year in years or self.study.years})
+        years = years or self.study.years
+        opened = concurrently(self.spark, *[partial(self.dump, year) for year in years])
+        return stack_years(dict(zip(years, opened)))
 
     def registry(self) -> DataFrame:
         """One `vendor` per `oui`."""
@@ -69,12 +74,14 @@ class Inputs:
         return read_census_map(self.spark, self.path("census_blocks"))
 
     def atlas(self) -> Atlas:
-        """The study's box with the registry and the map, prepared for joins."""
-        box = self.study.box
-        blocks, vendors = concurrently(
-            self.spark, lambda: PolygonIndex(self.polygons(), clip=box), self.vendors
-        )
-        return Atlas(box, vendors, blocks)
+        """The study's box with the registry and the map, prepared for joins once."""
+        if self._atlas is None:
+            box = self.study.box
+            blocks, vendors = concurrently(
+                self.spark, lambda: PolygonIndex(self.polygons(), clip=box), self.vendors
+            )
+            self._atlas = Atlas(box, vendors, blocks)
+        return self._atlas
 
     def dumps_and_atlas(self, *years: int) -> tuple[DataFrame, Atlas]:
         """The `dumps`, partitioned for the work of placing each row, and the `atlas`."""

@@ -1,4 +1,19 @@
-WITH edge_pairs AS (
+WITH candidates AS MATERIALIZED (
+    SELECT p.fid, q.fid AS other, q.west, q.east, q.south, q.north
+    FROM block_bounds p
+    JOIN block_bounds q
+        ON p.west - 4e-4 <= q.east AND q.west <= p.east + 4e-4
+        AND p.south - 4e-4 <= q.north AND q.south <= p.north + 4e-4 AND p.fid != q.fid
+),
+facing AS MATERIALIZED (
+    SELECT *
+    FROM candidates JOIN block_edges USING (fid)
+    WHERE greatest(
+        west - greatest(x1, x2), least(x1, x2) - east,
+        south - greatest(y1, y2), least(y1, y2) - north
+    ) <= 4e-4
+),
+edge_pairs AS (
     SELECT
         a.fid, b.fid AS other, a.x2 - a.x1 AS dx, a.y2 - a.y1 AS dy,
         sign(dx * (b.y1 - a.y1) - dy * (b.x1 - a.x1))
@@ -10,12 +25,7 @@ WITH edge_pairs AS (
             AS along,
         least(1, greatest(0, along)) AS t,
         sqrt((b.x1 - a.x1 - t * dx) ^ 2 + (b.y1 - a.y1 - t * dy) ^ 2) AS to_vertex
-    FROM block_bounds p
-    JOIN block_bounds q
-        ON p.west - 4e-4 <= q.east AND q.west <= p.east + 4e-4
-        AND p.south - 4e-4 <= q.north AND q.south <= p.north + 4e-4 AND p.fid != q.fid
-    JOIN block_edges a ON a.fid = p.fid
-    JOIN block_edges b ON b.fid = q.fid
+    FROM facing a JOIN block_edges b ON b.fid = a.other
 ),
 gaps AS (
     SELECT

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netcensus.analytics.networks import locate_networks
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.plans.inputs import Inputs
 from netcensus.streaming.alerts import MoveAlerts, NewNetworks
 from netcensus.streaming.counts import DailyVendorCounts, LiveCommuneCounts
 from netcensus.streaming.located import LocatedReports
 from netcensus.streaming.reports import StreamJob, backfill
-from netcensus.workspace import checkpoint, scratch_path
+from netcensus.workspace import scratch_path
 
 
 def stream_georeference(
@@ -52,9 +51,8 @@ def stream_live_commune_counts(
     """Keep vendor counts per commune current as reports add networks or move them."""
     inputs = Inputs(spark, data_dir, study)
     folder = output_dir or scratch_path(spark, "stream_live_commune_counts")
-    dump, atlas = inputs.dumps_and_atlas(study.latest)
-    job = LiveCommuneCounts(spark, folder, atlas, study.latest)
-    job.start_from(checkpoint(locate_networks(dump, atlas)))
+    job = LiveCommuneCounts(spark, folder, inputs.atlas(), study.latest)
+    job.start_from(inputs.networks(study.latest))
     return _backfilled(inputs, job)
 
 

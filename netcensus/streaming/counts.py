@@ -81,7 +81,10 @@ class LiveCommuneCounts:
         self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, ["commune", "vendor"])
 
     def start_from(self, networks: DataFrame) -> None:
-        """Take the dump's stored `locate_networks` rows as the start, unless there is one."""
+        """Store the dump's `locate_networks` rows as the start, unless there is one."""
+        if self._places.has(0) and self._counts.has(0):
+            return
+        networks = checkpoint(networks.select("bssid", "commune", "vendor"))
         places = networks.selectExpr("bssid", "commune", "0L AS seconds", "0L AS update_id")
         counts = networks.groupBy("commune", "vendor").agg(
             F.count("*").alias("networks"), F.count("*").alias("starting")

@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return build_session("local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    return build_session("local[4,2]", settings)
 
 
 @pytest.fixture

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from netcensus.functions.columns import small_frame
@@ -59,6 +62,24 @@ def test_measuring_counts_each_row_once(spark):
     assert measured == {"n": None}
 
 
+def test_a_task_that_is_lost_halfway_is_stored_and_measured_once(spark):
+    def fail_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield batch
+
+    shaky = spark.range(100_000, numPartitions=2).mapInArrow(fail_once, "id bigint")
+    stored, measured = checkpoint_and_measure(shaky, size=F.count("*"))
+    assert measured["size"] == stored.count() == stored.distinct().count() == 100_000
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
 def test_scratch_paths_are_new_and_below_the_checkpoint_setting(spark):
     first, second = scratch_path(spark, "job"), scratch_path(spark, "job")
     assert first != second

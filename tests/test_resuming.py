@@ -14,13 +14,12 @@ from netcensus.sources import files
 from netcensus.streaming import reports
 from tests.support.tables import assert_same, defined
 
-STREAMS = [
+UNORDERED_STREAMS = [
     streams.stream_georeference,
     streams.stream_daily_vendor_counts,
-    streams.stream_new_networks,
     streams.stream_live_commune_counts,
-    streams.stream_move_alerts,
 ]
+STREAMS = [*UNORDERED_STREAMS, streams.stream_new_networks, streams.stream_move_alerts]
 
 
 @contextmanager
@@ -66,6 +65,20 @@ def test_a_job_is_stopped_between_writing_and_marking(spark, town_dir, tmp_path,
     assert_same(job(spark, town_dir, output_dir=str(tmp_path)), defined(town_dir, job.__name__))
 
 
+@pytest.mark.parametrize("job", UNORDERED_STREAMS)
+def test_a_running_stream_takes_reports_in_any_order(spark, town_dir, monkeypatch, job):
+    def deliver_shuffled(archive, stream):
+        inbox = f"{stream.folder}/inbox"
+        archive.repartition(4).write.parquet(inbox)
+        running = stream.writer(reports.read_reports(spark, inbox, files_per_batch=1)).start()
+        running.processAllAvailable()
+        running.stop()
+        assert running.lastProgress["batchId"] >= 3
+
+    monkeypatch.setattr(streams, "backfill", deliver_shuffled)
+    assert_same(job(spark, town_dir), defined(town_dir, job.__name__))
+
+
 def test_reports_can_be_merged_in_any_order_and_twice(spark, town_dir, tmp_path):
     inputs, current = Inputs(spark, town_dir), CurrentDump(spark, str(tmp_path))
     current.start_from(inputs.dump(2019))
