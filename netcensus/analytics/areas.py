@@ -37,13 +37,17 @@ PROFILE_FEATURES = [
 
 def each_level(blocks: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
     """Repeat each row for every `level`, with the part of its path below that level set to null."""
-    areas = []
-    for level in levels:
-        depth = LEVELS.index(level)
-        path = [f"{name if i < depth else 'NULL'} AS {name}" for i, name in enumerate(AREA_PATH)]
-        areas.append(f"struct('{level}' AS level, {', '.join(path)})")
+
+    def area(level: str) -> list[Column]:
+        inside = AREA_PATH[: LEVELS.index(level)]
+        path = [F.when(F.lit(name in inside), F.col(name)).alias(name) for name in AREA_PATH]
+        return [F.lit(level).alias("level"), *path]
+
     others = [name for name in blocks.columns if name not in AREA_PATH]
-    return blocks.selectExpr(*others, f"inline(array({', '.join(areas)}))")
+    if len(levels) == 1:
+        # Unlike a generator, a projection lets the next aggregate reuse the rows' partitioning.
+        return blocks.select(*others, *area(*levels))
+    return blocks.select(*others, F.inline(F.array(*[F.struct(*area(level)) for level in levels])))
 
 
 def each_pair(rows: DataFrame, pairs: YearPairs) -> DataFrame:

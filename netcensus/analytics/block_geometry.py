@@ -15,7 +15,7 @@ from netcensus.functions import plane
 from netcensus.functions.columns import computed_once, sql_double
 from netcensus.operators.containment import PolygonIndex
 from netcensus.operators.joins import Lookup
-from netcensus.operators.partitions import shuffle_tasks
+from netcensus.operators.partitions import over_all_cores
 from netcensus.operators.segments import (
     CELL,
     EDGE_CELL_SIZE,
@@ -176,8 +176,7 @@ def snap_outside_points(
 def neighbours(polygons: DataFrame, reach: float = STREET_WIDTH) -> DataFrame:
     """Every `fid` and `neighbour_fid`, both ways, whose outlines have a gap of at most `reach`."""
     members = checkpoint(_shape_members(polygons))
-    shapes = _distinct_shapes(polygons, members).repartition(shuffle_tasks(polygons), "shape")
-    segments = outline_segments(shapes)
+    segments = outline_segments(over_all_cores(_distinct_shapes(polygons, members), "shape"))
     near = segment_cells(segments, EDGE_CELL_SIZE, reach).toDF("shape_a", "a", "cell_y", "cell_x")
     # An outline's edges in a cell travel together, so that it is never paired with itself.
     parts = (

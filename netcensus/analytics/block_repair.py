@@ -21,7 +21,7 @@ from netcensus.functions import plane
 from netcensus.functions.columns import sql_double
 from netcensus.operators.containment import PolygonIndex
 from netcensus.operators.joins import Lookup
-from netcensus.operators.partitions import shuffle_tasks
+from netcensus.operators.partitions import over_all_cores
 from netcensus.operators.segments import outline_segments, segment_between, touching_pairs
 from netcensus.workspace import checkpoint
 
@@ -108,9 +108,7 @@ def _claims(pieces: DataFrame) -> DataFrame:
     """The records (`fid`) on each `side` of each distinct piece: 1 is its left, -1 its right."""
     step = f"side * {sql_double(_PROBE)} / {plane.length('segment')}"
     probes = (
-        pieces.select("segment")
-        .distinct()
-        .repartition(shuffle_tasks(pieces), "segment")
+        over_all_cores(pieces.select("segment").distinct(), "segment")
         .selectExpr("segment AS piece", "segment", "explode(array(1, -1)) AS side")
         .selectExpr(
             "piece",
@@ -148,7 +146,7 @@ def _outlines(owners: DataFrame) -> DataFrame:
         return [[{"x": x, "y": y} for x, y in ring] for ring in rings]
 
     # Each step keeps its owner on the right, which makes outer rings clockwise.
-    return (
+    steps = (
         owners.groupBy("segment")
         .agg(
             F.expr("max(if(side = 1, owner, NULL)) AS on_left"),
@@ -161,7 +159,6 @@ def _outlines(owners: DataFrame) -> DataFrame:
             " AS (fid, step)"
         )
         .where("fid IS NOT NULL")
-        .repartition(shuffle_tasks(owners), "fid")
-        .groupBy("fid")
-        .agg(chain(F.sort_array(F.collect_list("step"))).alias("rings"))
     )
+    rings = chain(F.sort_array(F.collect_list("step"))).alias("rings")
+    return over_all_cores(steps, "fid").groupBy("fid").agg(rings)

@@ -78,31 +78,32 @@ def dense_regions(
     A region is named by its westernmost cell, the southernmost among those.
     """
     # Cells are numbered column by column, with a gap so that no column touches the next one's end.
-    column = 2 * 91 * cells_per_degree
-    cell = f"floor(lon * {cells_per_degree}) * {column} + floor(lat * {cells_per_degree})"
+    equator = 91 * cells_per_degree
+    column = 2 * equator
+    cell_x, cell_y = (F.floor(F.col(axis) * cells_per_degree) for axis in ("lon", "lat"))
     extremes = [(end, axis) for end in ("min", "max") for axis in ("lon", "lat")]
-    merged_extremes = [F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in extremes]
     members = checkpoint(
         in_box(dump.where("bssid IS NOT NULL"), WORLD)
-        .groupBy(F.expr(f"{cell} AS cell"), "bssid")
+        .groupBy((cell_x * column + cell_y + equator).alias("cell"), "bssid")
         .agg(*[F.expr(f"{end}({axis}) AS {end}_{axis}") for end, axis in extremes])
     )
     sizes = members.groupBy("cell").count()
     dense = checkpoint(sizes.where(F.col("count") >= min_addresses).select("cell"))
-    ahead = dense.select(F.col("cell").alias("a"), each_of([1, column - 1, column, column + 1]))
-    links = ahead.selectExpr("a", "a + col AS b").join(dense.toDF("b"), "b", "semi")
+
+    north_and_east = dense.withColumn("step", each_of([1, column - 1, column, column + 1]))
+    links = north_and_east.selectExpr("cell AS a", "cell + step AS b").join(dense.toDF("b"), "b")
+    regions = Lookup(with_component(dense, "cell", links, "region"), ["cell"])
     return (
-        Lookup(with_component(dense, "cell", links, "region"), ["cell"])
-        .join(members)
-        .groupBy("region")
+        regions.join(members)
+        .groupBy(
+            F.floor(F.col("region") / column).alias("cell_x"),
+            (F.pmod("region", column) - equator).alias("cell_y"),
+        )
         .agg(
             F.countDistinct("cell").alias("cells"),
             F.countDistinct("bssid").alias("address_count"),
-            *merged_extremes,
+            *[F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in extremes],
         )
-        .selectExpr(f"pmod(region + {column // 2}, {column}) - {column // 2} AS cell_y", "*")
-        .selectExpr(f"(region - cell_y) div {column} AS cell_x", "*")
-        .drop("region")
     )
 
 

@@ -75,6 +75,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         help="track this vendor, named as in the registry; may be repeated",
     )
     study.add_argument("--target", metavar="SHORT", help="the vendor to predict")
+    study.add_argument("--normalise-addresses", action="store_true", help="accept 0a:1b:2c:...")
     study.add_argument("--networks-table", metavar="PATH", help="as stored by located_networks")
 
 
@@ -86,5 +87,6 @@ def _study(options: argparse.Namespace) -> Study:
         vendors=vendors,
         target=options.target or usual_target,
         years=tuple(options.years),
+        normalise_addresses=options.normalise_addresses,
         networks_table=options.networks_table,
     )

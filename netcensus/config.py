@@ -49,6 +49,8 @@ class Study:
         vendors: Tracked vendors, from the short name used in column names to the registry's name.
         target: Short name of the tracked vendor that the models predict.
         years: The years with a dump, ascending. Two-year comparisons use the last two.
+        normalise_addresses: Whether the yearly dumps' addresses are first put in upper case and
+            freed of separators. Otherwise they must match the registry as they are written.
         networks_table: A table that the job `located_networks` stored for this study. If given,
             other jobs read it instead of placing the dumps' rows again.
     """
@@ -57,6 +59,7 @@ class Study:
     vendors: Mapping[str, str] = field(default_factory=lambda: dict(TRACKED_VENDORS))
     target: str = "cisco"
     years: tuple[int, ...] = (2017, 2018, 2019)
+    normalise_addresses: bool = False
     networks_table: str | None = None
 
     def __post_init__(self) -> None:

@@ -11,7 +11,7 @@ from netcensus.config import WORLD, Box
 from netcensus.functions.columns import sql_double
 from netcensus.functions.plane import make_point, side
 from netcensus.operators.joins import Lookup
-from netcensus.operators.partitions import shuffle_tasks
+from netcensus.operators.partitions import over_all_cores
 from netcensus.operators.segments import CELL, extent_in_row, outline_segments
 
 # About 110 m, a part of a typical city block. Any height gives the same result.
@@ -56,7 +56,7 @@ class PolygonIndex:
         if "rings" in polygons.columns:
             self.crs = polygons.schema["rings"].metadata.get("crs")
             # Shuffling whole polygons is cheaper than shuffling their edges for the strips.
-            segments = outline_segments(polygons.repartition(shuffle_tasks(polygons), *attributes))
+            segments = outline_segments(over_all_cores(polygons, *attributes))
 
         grid_rows = _cells("segment.y1", "segment.y2", self._height, clip.south, clip.north)
         west, east = extent_in_row(self._height)

@@ -14,8 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from netcensus.operators.partitions import shuffle_tasks
-from netcensus.workspace import checkpoint
+from netcensus.workspace import checkpoint, checkpoint_and_measure
 
 Order = Sequence[Column | str]
 
@@ -81,7 +80,7 @@ def _carried_over(
     """One partition per `_slice`, with the `values` of the group's earlier slices as `_carried`."""
     # Structs compare equal on null fields, so a null group is a group like any other.
     part = F.struct(*within, "_slice").alias("_part")
-    sliced = checkpoint(_slices(rows, [*within, *order]))
+    sliced, found = checkpoint_and_measure(_slices(rows, [*within, *order]), last=F.max("_slice"))
     summary = sliced.groupBy(*within, "_slice").agg(
         *[combine(value).alias(name) for name, value in values.items()]
     )
@@ -95,5 +94,5 @@ def _carried_over(
     )
     # Only a slice's first group can be continued, so this is one row per shuffle partition too.
     continued = F.broadcast(carried.where("_continued"))
-    parts = sliced.repartitionById(shuffle_tasks(rows), "_slice").select("*", part)
+    parts = sliced.repartitionById((found["last"] or 0) + 1, "_slice").select("*", part)
     return parts.join(continued, "_part", "left")

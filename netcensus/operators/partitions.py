@@ -1,25 +1,28 @@
-"""Giving every core work when the input comes in few pieces."""
+"""Giving every core work when few bytes stand for much of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
+def over_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Repartition by `columns` into one task per core, for rows that expand after the shuffle.
+
+    Naming the number keeps adaptive execution from merging partitions that only look small.
+    """
+    return rows.repartition(_cores(rows), *columns)
+
+
 def spread(scanned: DataFrame, *columns: str) -> DataFrame:
-    """Repartition rows straight from files by `columns`, if they have fewer splits than cores.
+    """`over_all_cores` for rows straight from files, if they have fewer splits than that.
 
     That is so for small or unsplittable files, and pays before costly work on each row. Large
     inputs have splits enough and are returned as they are.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if scanned.rdd.getNumPartitions() >= cores:
+    if scanned.rdd.getNumPartitions() >= _cores(scanned):
         return scanned
-    return scanned.repartition(cores, *columns)
-
+    return over_all_cores(scanned, *columns)
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for rows that will expand after the shuffle.
 
-    Asking for the number keeps adaptive execution from merging partitions that only look small.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -11,6 +11,7 @@ from netcensus.analytics.networks import (
     Atlas,
     locate_networks,
     locate_tracks,
+    normalise_addresses,
     track_networks,
     vendor_lookup,
 )
@@ -53,7 +54,8 @@ class Inputs:
 
     def dump(self, year: int) -> DataFrame:
         """One year's dump in the current layout."""
-        return conform(self.table(f"wifi_{year}"), f"wifi_{year}")
+        dump = conform(self.table(f"wifi_{year}"), f"wifi_{year}")
+        return normalise_addresses(dump) if self.study.normalise_addresses else dump
 
     def dumps(self, *years: int) -> DataFrame:
         """The dumps stacked under `year`."""

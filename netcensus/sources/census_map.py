@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from netcensus.functions.plane import DEFAULT_CRS, RINGS_TYPE
 from netcensus.operators.ordering import number_rows
+from netcensus.operators.partitions import over_all_cores
 from netcensus.sources import shapefile_records
 from netcensus.sources.dumps import require_columns
 from netcensus.sources.files import matching, write_table
@@ -91,7 +92,7 @@ def read_shapefiles(
         cpg = read("cpg", 0, 64).decode() if system.get_file_info(f"{base}.cpg").is_file else None
         yield cut_run(read, unquote(uri.rpartition("/")[2]), cpg, start["first"], run_size)
 
-    return _decode(_flat_map(_spread(starts, "uri"), read_run, _RUN_SCHEMA), crs)
+    return _decode(_flat_map(over_all_cores(starts, "uri", "first"), read_run, _RUN_SCHEMA), crs)
 
 
 def load_shapefiles(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -112,7 +113,8 @@ def decode_layers(
         for first in range(0, records, run_size):
             yield cut_run(read, layer["layer"], layer["cpg"], first, run_size)
 
-    return _decode(_spread(_flat_map(layers, cut_layer, _RUN_SCHEMA), "layer"), crs)
+    runs = _flat_map(layers, cut_layer, _RUN_SCHEMA)
+    return _decode(over_all_cores(runs, "layer", "first"), crs)
 
 
 def _layers(spark: SparkSession, path: str) -> list[str]:
@@ -128,11 +130,6 @@ def _layers(spark: SparkSession, path: str) -> list[str]:
     return layers
 
 
-def _spread(runs: DataFrame, layer: str) -> DataFrame:
-    # The count is explicit because adaptive execution would merge rows this few into one task.
-    return runs.repartition(runs.sparkSession.sparkContext.defaultParallelism, layer, "first")
-
-
 def _decode(runs: DataFrame, crs: str) -> DataFrame:
     wanted = list(AREA_ATTRIBUTES)
     records = _flat_map(runs, lambda run: decode_run(run, wanted), _RECORD_SCHEMA)

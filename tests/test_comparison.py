@@ -104,6 +104,13 @@ def test_a_study_of_another_box_other_vendors_and_other_years(spark, town):
     assert rows(found) == [(1, CISCO, 0, 0, 0), (2, ARRIS, 0, 0, 0), (4, "NULL", 1, 0, 0)]
 
 
+def test_normalised_addresses_find_their_vendor(spark, town_dir):
+    repaired = "bssid = '0200040A0B0C'"
+    assert ingest.located_networks(spark, town_dir).where(repaired).count() == 0
+    lenient = ingest.located_networks(spark, town_dir, Study(normalise_addresses=True))
+    assert lenient.where(repaired).count() == 3
+
+
 def test_jobs_can_start_from_the_stored_networks(spark, town_dir, deserted_dir, tmp_path):
     ingest.located_networks(spark, town_dir, output_dir=str(tmp_path))
     assert len(list(tmp_path.glob("networks/year=*"))) == 3
