@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netcensus.analytics.networks import AREA_PATH
+from netcensus.analytics.networks import AREA_PATH, ZONE_PATH
 from netcensus.config import Study
 from netcensus.functions.columns import sql_double, union_all
 
@@ -99,6 +99,33 @@ def tracked_counts(networks: DataFrame, by: Sequence[str], names: Sequence[str])
     return wide.select(*by, F.inline("counts"), "total")
 
 
+def share_decomposition(networks: DataFrame, steps: YearPairs, names: Sequence[str]) -> DataFrame:
+    """Split the change in each named vendor's share of the city into two parts that sum to it.
+
+    `within_zones` comes from its share changing inside zones, and `between_zones` from the zones
+    where it is strong growing faster or slower than the rest (Kitagawa's decomposition). A zone
+    with networks in only one of the years counts wholly as the latter.
+    """
+    zones = (
+        each_pair(tracked_counts(networks, ["year", *ZONE_PATH], names), steps)
+        .groupBy("year_before", *ZONE_PATH, "vendor")
+        .agg(*before_and_after("networks", "own"), *before_and_after("total", "total"))
+    )
+    old, new = (F.try_divide(f"own_{side}", f"total_{side}") for side in ("before", "after"))
+    gain = F.coalesce(new - old, F.lit(0.0))
+    typical = F.coalesce((old + new) / 2, old, new)
+
+    def city_mean(value: Column, side: str) -> Column:
+        return F.try_divide(F.sum(value * F.col(f"total_{side}")), F.sum(f"total_{side}"))
+
+    return zones.groupBy("year_before", "vendor").agg(
+        city_mean(old, "before").alias("share_before"),
+        city_mean(new, "after").alias("share_after"),
+        ((city_mean(gain, "before") + city_mean(gain, "after")) / 2).alias("within_zones"),
+        (city_mean(typical, "after") - city_mean(typical, "before")).alias("between_zones"),
+    )
+
+
 def vendor_matrix(networks: DataFrame, polygons: DataFrame, study: Study) -> DataFrame:
     """One row per block of the map with the tracked vendors' counts, shares and their changes."""
     years = before, after = study.before, study.latest

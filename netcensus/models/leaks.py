@@ -12,25 +12,26 @@ from netcensus.workspace import checkpoint
 
 
 def leak_audit(
-    table: DataFrame, label: str, few_valued: Sequence[str], many_valued: Sequence[str] = ()
+    table: DataFrame, label: str, few_valued: Sequence[str], many_valued: Sequence[str]
 ) -> DataFrame:
     """How well each numeric feature, and each pair, predicts `label` as a plain lookup table.
 
     A pair `reveals_label` if the label varies and yet never does within one of its value
-    `combinations`. The table is reduced to distinct rows, and again after each of `many_valued`
-    has had its turn, so list those with the most values first: the many pairs among `few_valued`
-    are then judged on a handful of rows.
+    `combinations`. Only the `many_valued` features are paired row by row. For all other pairs the
+    table is first reduced to distinct rows, so `few_valued` should have few combinations together.
     """
-    remaining = [*many_valued, *few_valued]
-    names = sorted(remaining)
-    rows = _reduced(table.withColumns({"label": F.col(label), "n": F.lit(1)}), remaining)
-    pairs = []
-    for feature in many_valued:
-        pairs.append(_value_pairs(rows, [feature], remaining, names))
-        remaining = remaining[1:]
-        rows = _reduced(rows, remaining)
-    pairs.append(_value_pairs(rows, remaining, remaining, names).where("first_at <= second_at"))
+    names = sorted([*many_valued, *few_valued])
+    rows = checkpoint(table.select(*names, F.col(label).alias("label"), F.lit(1).alias("n")))
 
+    def reduced(*features: str) -> DataFrame:
+        return rows.groupBy(*features, "label").agg(F.sum("n").alias("n"))
+
+    once = "first_at <= second_at"
+    pairs = [
+        _value_pairs(rows, many_valued, many_valued, names).where(once),
+        _value_pairs(reduced(*few_valued), few_valued, few_valued, names).where(once),
+        *[_value_pairs(reduced(one, *few_valued), [one], few_valued, names) for one in many_valued],
+    ]
     lookups = (
         union_all(pairs)
         .groupBy("a", "b", "first", "second", "label")
@@ -38,8 +39,7 @@ def leak_audit(
         .groupBy("a", "b", "first", "second")
         .agg(F.max("n").alias("correct"), F.sum("n").alias("n"))
     )
-    labels = rows.groupBy("label").agg(F.sum("n").alias("n"))
-    majority_rate, label_varies = labels.selectExpr("max(n) / sum(n)", "count(*) > 1").first()
+    majority_rate, label_varies = reduced().selectExpr("max(n) / sum(n)", "count(*) > 1").first()
     every_pair = report_grid(table.sparkSession, a=range(len(names)), b=range(len(names)))
     name = F.lit(names)
     return (
@@ -54,10 +54,6 @@ def leak_audit(
     )
 
 
-def _reduced(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return checkpoint(rows.groupBy(*features, "label").agg(F.sum("n").alias("n")))
-
-
 def _value_pairs(
     rows: DataFrame, firsts: Sequence[str], seconds: Sequence[str], names: list[str]
 ) -> DataFrame:

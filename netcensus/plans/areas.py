@@ -47,6 +47,14 @@ def area_share_change(
     return areas.share_change(shares, study.spans)
 
 
+def share_change_decomposition(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Whether a tracked vendor's share moved because it won ground or because its zones grew."""
+    networks = Inputs(spark, data_dir, study).networks()
+    return areas.share_decomposition(networks, study.steps, study.vendor_names)
+
+
 def block_vendor_matrix(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
