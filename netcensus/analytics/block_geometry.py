@@ -102,10 +102,11 @@ def geometry_faults(polygons: DataFrame) -> DataFrame:
         f"{any_ring(f'coalesce(array_size({beyond_two}), 0) = 0')} AS short_ring",
     )
     return (
-        flags.join(paths, AREA_PATH)
+        Lookup(paths.where("shared_path"), AREA_PATH)
+        .join(flags, "left")
         .join(crossing, "fid", "left")
         .join(copies, "fid", "left")
-        .fillna({"crossing": False})
+        .fillna({"crossing": False, "shared_path": False})
         .selectExpr(
             "fid",
             "missing",
@@ -231,8 +232,9 @@ def _positions(dumps: DataFrame, box: Box) -> DataFrame:
 def _shape_members(polygons: DataFrame, *attributes: str) -> DataFrame:
     """Each record that has rings, with its `shape`: the smallest `fid` with identical rings."""
     drawn = polygons.where("array_size(rings) > 0")
-    shapes = drawn.groupBy("rings").agg(F.min("fid").alias("shape"))
-    return drawn.join(shapes, "rings").select("shape", "fid", *attributes)
+    shapes = drawn.groupBy("rings").agg(F.min("fid").alias("first"), F.max("fid").alias("last"))
+    marked = Lookup(shapes.where("first < last"), ["rings"]).join(drawn, "left")
+    return marked.select(F.coalesce("first", "fid").alias("shape"), "fid", *attributes)
 
 
 def _distinct_shapes(polygons: DataFrame, members: DataFrame) -> DataFrame:

@@ -50,15 +50,15 @@ def loss_funnel(dumps: DataFrame, years: Sequence[int], atlas: Atlas, quarantine
         .when(~atlas.box.contains("y", "x"), "outside_city")
         .when(F.isnull("registered"), "unknown_prefix")
     )
-    judged = known.join(rows, "left").withColumn("fault", fault)
+    checked = known.join(rows, "left").withColumn("fault", fault)
     # Without a position, a row that is lost already matches no block.
-    probes = judged.withColumn("x", F.expr("if(fault IS NULL, x, NULL)"))
+    probes = checked.withColumn("x", F.expr("if(fault IS NULL, x, NULL)"))
     point = make_point(lon="x", lat="y")
 
     lost = atlas.blocks.join(probes, "anti", point).selectExpr(
         *dumps.columns, "coalesce(fault, 'no_block') AS outcome"
     )
-    positions = judged.where("fault IS NULL").groupBy("year", "x", "y").count()
+    positions = checked.where("fault IS NULL").groupBy("year", "x", "y").count()
     placed = (
         atlas.blocks.join(positions, point=point)
         .groupBy(*positions.columns)
@@ -179,7 +179,8 @@ def registry_overwrites(entries: DataFrame, dump: DataFrame) -> DataFrame:
     """Registry entries that a later one renames, with the number of addresses this reassigns."""
     winners = entries.groupBy("oui").agg(F.max_by("vendor", "line_no").alias("new_vendor"))
     replaced = checkpoint(
-        entries.join(winners, "oui")
+        Lookup(winners, ["oui"])
+        .join(entries)
         .where("NOT (vendor <=> new_vendor)")
         .selectExpr("line_no", "oui", "vendor AS old_vendor", "new_vendor")
     )

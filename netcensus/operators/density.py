@@ -51,7 +51,8 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
         lambda: _around_sparse_sites(sites, radius_m, min_points),
         lambda: _crowd_links(sites.where("crowded"), radius_m),
     )
-    core = sites.join(weak, "node", "anti")
+    # A weak node is a single site. Joining on that avoids the crowds' nodes, which are hot keys.
+    core, outer = (sites.join(weak.toDF("site"), "site", how) for how in ("anti", "semi"))
     links = (
         pairs.where("other_crowded OR other_node < node")
         .join(weak, "node", "anti")
@@ -61,7 +62,7 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
     clusters = Lookup(_name_clusters(core, checkpoint(links.union(crowd_links))), ["node"])
 
     inner = core.selectExpr(*_POSITION, "node", "'core' AS role")
-    fringe = pairs.join(sites.join(weak, "node", "semi"), "node").where("other_node != node")
+    fringe = pairs.join(outer, "node").where("other_node != node")
     members = clusters.join(inner.union(fringe.selectExpr(*_POSITION, "other_node", "'border'")))
     roles = members.groupBy(*_POSITION, "role").agg(F.min("cluster").alias("cluster"))
     labelled = Lookup(roles, _POSITION).join(points.select(key, *_POSITION), "left")

@@ -68,7 +68,10 @@ class Lookup:
             salts = F.lit(_STREAM_SALTS)
         else:
             hot = F.broadcast(_hot_keys(rows, self.keys))
-            rows, table = (_join(side, hot, self.keys, "left") for side in (rows, table))
+            rows, table = (
+                side.join(hot, F.struct(*self.keys) == F.col("_key"), "left").drop("_key")
+                for side in (rows, table)
+            )
             salts = F.coalesce("_salts", F.lit(1))
         # Not a random number, because a retried task must send each row to the same place again.
         # The partition's number separates rows that are exact copies.
@@ -92,11 +95,15 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are worth salting, each with its number of `_salts`."""
+    """Each `_key` that is worth salting, with its number of `_salts`.
+
+    Keys are structs, which compare equal on null fields: a null key can be hot like any other.
+    """
     per_task = _setting(rows.sparkSession, HOT_KEY_ROWS)
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_task).alias("_salts"))
     hot, measured = checkpoint_and_measure(sizes.where("_salts > 1"), total=F.sum("_salts"))
-    return hot.where(F.col("_salts") >= (measured["total"] or 0) * _SMALLEST_HOT_SHARE)
+    hottest = hot.where(F.col("_salts") >= (measured["total"] or 0) * _SMALLEST_HOT_SHARE)
+    return hottest.select(F.struct(*keys).alias("_key"), "_salts")
 
 
 def _bytes(value: str, kind: DataType) -> str:

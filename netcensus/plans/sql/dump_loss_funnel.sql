@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         year,
         CASE
@@ -22,5 +22,5 @@ cells AS (
 SELECT
     year, outcome, count(id) AS row_count,
     count(id) / nullif(sum(count(id)) OVER (PARTITION BY year), 0) AS share
-FROM cells LEFT JOIN judged USING (year, outcome)
+FROM cells LEFT JOIN checked USING (year, outcome)
 GROUP BY year, outcome

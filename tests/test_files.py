@@ -81,7 +81,7 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, configure):
 
 def test_unreadable_lines_are_quarantined_with_a_reason(spark, tmp_path):
     # Made-up lines, each broken in one way.
-    judged = [
+    cases = [
         ("good", HEADER, None),
         ("good", '007,"a,""b""", 1,,"",x\r', None),
         ("good", "", None),
@@ -93,7 +93,7 @@ def test_unreadable_lines_are_quarantined_with_a_reason(spark, tmp_path):
         ("short", "1,a", "missing_or_repeated_column"),
         ("torn", f'"{HEADER}', "unreadable_header"),
     ]
-    numbered = [(file, number, *rest) for number, (file, *rest) in enumerate(judged)]
+    numbered = [(file, number, *rest) for number, (file, *rest) in enumerate(cases)]
     lines = small_frame(spark, [line[:3] for line in numbered], LINES)
     accepted = raw_dumps.ingest_lines(lines, f"{tmp_path}/rows", f"{tmp_path}/quarantine")
     assert rows(accepted) == [("good", 1, 7, 'a,"b"', " 1", None, None, "x")]

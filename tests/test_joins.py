@@ -37,9 +37,11 @@ def test_a_lookup_joins_like_spark(request, skewed, table, how, small):
     assert rows(lookup.join(skewed, how)) == rows(skewed.join(table, "key", how))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(as_if_large, skewed, table):
-    joined = Lookup(table, ["key"]).join(skewed).withColumn("task", F.spark_partition_id())
-    sizes = [size for _, size in joined.where("key = 0").groupBy("task").count().collect()]
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_hot_key_is_spread_over_the_tasks(as_if_large, skewed, table, hot):
+    keyed = skewed.withColumn("key", F.expr(f"if(key = 0, {hot}, key)"))
+    joined = Lookup(table, ["key"]).join(keyed, "left").withColumn("task", F.spark_partition_id())
+    sizes = [size for _, size in joined.where(f"key <=> {hot}").groupBy("task").count().collect()]
     assert max(sizes) <= sum(sizes) / 2
 
 

@@ -60,7 +60,7 @@ def test_a_group_without_targets_finds_nothing(spark):
 
 
 @pytest.mark.parametrize("min_points", [1, 5, 40])
-def test_density_clusters(spark, min_points):
+def test_density_clusters(spark, as_if_large, min_points):
     points = [(key, *point) for key, point in enumerate(scattered(random.Random(5), 1500))]
     frame = small_frame(spark, points, "key int, lat double, lon double")
     expected = brute_force.density_clusters(points, 25.0, min_points)
