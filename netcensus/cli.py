@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from netcensus.config import DEFAULT_STUDY, Box, Study
 from netcensus.plans.catalog import all_jobs
 from netcensus.session import build_session
-from netcensus.study import run_study
+from netcensus.study import prepare_tables, run_study
 
 _FOLDERS = {
     "input_dir": "the raw files: wifi_<year>.csv, oui.txt and the census map",
@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="netcensus", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, job in {"study": run_study, **all_jobs()}.items():
+    for name, job in {"study": run_study, "prepare": prepare_tables, **all_jobs()}.items():
         summary = inspect.getdoc(job).partition("\n")[0]
         _add_options(commands.add_parser(name, help=summary, description=summary), job)
     return parser

@@ -63,6 +63,12 @@ def read_census_map(spark: SparkSession, path: str, crs: str = DEFAULT_CRS) -> D
     return polygons.withMetadata("rings", {"crs": crs})
 
 
+def as_published(polygons: DataFrame) -> DataFrame:
+    """Give a map the column names of the published table, which `read_census_map` expects."""
+    names = {ours: name.lower() for name, (ours, _) in AREA_ATTRIBUTES.items()}
+    return polygons.withColumnsRenamed(names)
+
+
 def read_shapefiles(
     spark: SparkSession, path: str, crs: str = DEFAULT_CRS, run_size: int = RECORDS_PER_RUN
 ) -> DataFrame:

@@ -80,6 +80,12 @@ def test_a_job_runs_from_the_command_line(spark, town_dir, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/result"), defined(town_dir, "block_neighbours"))
 
 
+def test_raw_files_become_tables_for_the_single_jobs(spark, raw, tables_dir, tmp_path):
+    cli.main(["prepare", "--input-dir", str(raw), "--data-dir", f"{tmp_path}/tables"])
+    name = "vendor_features_all_years"
+    assert_same(all_jobs()[name](spark, f"{tmp_path}/tables"), defined(tables_dir, name))
+
+
 def test_the_command_line_sets_the_study(spark, town_dir, capsys):
     study = "--years 2017 2018 --vendor other NULL --box -34 -33 -71 -70".split()
     cli.main(["block_vendor_matrix", "--data-dir", town_dir, *study])
