@@ -9,16 +9,14 @@ corpus too: the less its sites differ, the stronger the shrinkage.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netcensus.llm import sites
 from netcensus.llm.batches import Columns, map_texts, share
-from netcensus.llm.tables import store, text_of
+from netcensus.llm.tables import attach, store, text_of
 from netcensus.llm.text_classifier import TextClassifier
 
 _LEVELS = {"host": ["host"], "section": ["host", "section"]}
@@ -30,13 +28,6 @@ _WEAKEST, _STRONGEST = 1.0, 1e12
 _LOWEST_RATE = 0.01
 
 
-class _Spread(NamedTuple):
-    """The `groups` of one level, and per label the sum of their `squares`: total² over size."""
-
-    groups: int
-    squares: np.ndarray
-
-
 def score_with_sites(
     texts: DataFrame, classifier: TextClassifier, ids: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
@@ -48,31 +39,32 @@ def score_with_sites(
     form one host, and repeated rows count as so many texts.
     """
     size = len(classifier.labels)
-    rows = scored = store(_scored(texts, classifier, ids), "evidence")
-    sums = sites.element_sums("chances", size)
-    count, totals, squares = (
-        scored.withColumn("squared", F.expr("transform(chances, chance -> chance * chance)"))
-        .agg(F.count("*"), sums, sites.element_sums("squared", size))
-        .first()
-    )
-    singles = _Spread(count, np.array(squares))
-    above = _Spread(1, np.square(totals) / max(count, 1))
+    rows = store(_scored(texts, classifier, ids), "evidence")
     own = [F.col("chances")[label] for label in range(size)]
-    rates = [
-        (total - chance + _WEAKEST * fit.base_rate) / (max(count - 1, 0) + _WEAKEST)
-        for total, chance, fit in zip(totals, own, classifier.regressions)
-    ]
-    for level, keys in _LEVELS.items():
-        groups = sites.group_totals(scored, keys, size=F.count("*"), sums=sums)
-        spread = _spread(groups.table, size)
-        rows = groups.join(rows).withColumn(f"of_{level}", F.struct("size", "sums"))
-        rows, group = rows.drop("size", "sums"), F.col(f"of_{level}")
-        rates = [
-            (group["sums"][label] - own[label] + strength * rates[label])
-            / (group["size"] - 1 + strength)
-            for label, strength in enumerate(_strengths(above, spread, singles).tolist())
+    # The number of texts, then the sum of each label's chances, then that of their squares.
+    moments = F.expr("concat(array(1D), chances, transform(chances, chance -> chance * chance))")
+    totals = sites.element_sums("moments", 1 + 2 * size)
+    sections = sites.group_totals(
+        rows.withColumn("moments", moments), ["host", "section"], moments=totals
+    )
+    hosts = sites.group_totals(sections.table, ["host"], moments=totals)
+    corpus = F.lit(hosts.table.agg(totals).first()[0])
+
+    def shrunk(group: Column, priors: list, strengths: list[float]) -> list[Column]:
+        """The posterior mean of each label in a group, without the text itself."""
+        return [
+            (group[1 + label] - own[label] + strength * prior) / (group[0] - 1 + strength)
+            for label, (prior, strength) in enumerate(zip(priors, strengths))
         ]
-        above = spread
+
+    rates = shrunk(corpus, [fit.base_rate for fit in classifier.regressions], [2 * _WEAKEST] * size)
+    of_hosts = hosts.table.withColumnRenamed("moments", "parent")
+    for level, groups, with_parents in (
+        ("of_host", hosts, hosts.table.withColumn("parent", corpus)),
+        ("of_section", sections, attach(sections.table, of_hosts, ["host"])),
+    ):
+        rows = groups.join(rows).withColumnRenamed("moments", level)
+        rates = shrunk(F.col(level), rates, _strengths(with_parents, size))
 
     columns = []
     for label, (name, fit) in enumerate(zip(classifier.labels, classifier.regressions)):
@@ -98,21 +90,24 @@ def _scored(texts: DataFrame, classifier: TextClassifier, ids: Sequence[str]) ->
     return scored.withColumn("chances", F.transform("log_odds", _chance))
 
 
-def _spread(groups: DataFrame, size: int) -> _Spread:
-    squared = groups.selectExpr("transform(sums, total -> total * total / size) AS squared")
-    count, squares = squared.agg(F.count("*"), sites.element_sums("squared", size)).first()
-    return _Spread(count, np.array(squares))
+def _strengths(groups: DataFrame, size: int) -> list[float]:
+    """Per label, the variance within groups over that between the groups of one parent.
 
-
-def _strengths(parents: _Spread, groups: _Spread, singles: _Spread) -> np.ndarray:
-    """Per label, the variance within groups over that between them, by the method of moments."""
-    between_freedom, within_freedom = groups.groups - parents.groups, singles.groups - groups.groups
-    if min(between_freedom, within_freedom) <= 0:
-        return np.full(len(groups.squares), _STRONGEST)
-    within = np.maximum((singles.squares - groups.squares) / within_freedom, 1e-12)
-    excess = (groups.squares - parents.squares) / between_freedom - within
-    between = excess * groups.groups / singles.groups
-    return np.maximum(within / np.maximum(between, within / _STRONGEST), _WEAKEST)
+    This is the method of moments for a nested analysis of variance. `groups` has the `moments` of
+    each group and of its `parent`. Groups that differ no more than by chance get the strongest prior.
+    """
+    weight = "moments[0] / parent[0]"
+
+    def strength(label: int) -> str:
+        mean, expected = (f"{name}[{1 + label}] / {name}[0]" for name in ("moments", "parent"))
+        residuals = f"sum(moments[{1 + size + label}] - moments[0] * pow({mean}, 2))"
+        within = f"try_divide({residuals}, sum(moments[0] - 1))"
+        excess = f"sum(moments[0] * pow({mean} - {expected}, 2)) - {within} * sum(1 - {weight})"
+        between = f"try_divide({excess}, sum(moments[0] * (1 - {weight})))"
+        estimate = f"greatest({within} / {between}, {_WEAKEST}D)"
+        return f"if({between} > {1 / _STRONGEST}D, {estimate}, {_STRONGEST}D)"
+
+    return list(groups.selectExpr(*map(strength, range(size))).first())
 
 
 def _chance(log_odds: Column) -> Column:
