@@ -6,6 +6,8 @@ degrees. Edges are compared only with those that pass through the same small gri
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from netcensus.analytics.networks import AREA_PATH, in_box
 from netcensus.config import Box
 from netcensus.functions import plane
 from netcensus.functions.columns import computed_once, sql_double
+from netcensus.functions.text import with_position
 from netcensus.operators.containment import PolygonIndex
+from netcensus.operators.gaps import outline_gaps
 from netcensus.operators.joins import Lookup
 from netcensus.operators.partitions import over_all_cores
 from netcensus.operators.segments import (
@@ -73,6 +77,18 @@ def network_density(polygons: DataFrame, networks: DataFrame) -> DataFrame:
     return counted.withColumn("networks_per_km2", F.try_divide("networks", "area_km2"))
 
 
+def with_vendor_shares(
+    polygons: DataFrame, networks: DataFrame, vendors: Mapping[str, str]
+) -> DataFrame:
+    """Add each record's `networks` of one year and, unless it has none, each vendor's share."""
+    shares = [
+        (F.count_if(F.col("vendor") == name) / F.count("*")).alias(f"share_{short}")
+        for short, name in vendors.items()
+    ]
+    counts = networks.groupBy("fid").agg(F.count("*").alias("networks"), *shares)
+    return polygons.join(counts, "fid", "left").fillna({"networks": 0})
+
+
 def geometry_faults(polygons: DataFrame) -> DataFrame:
     """Flag the faults of each record that would distort the point-in-polygon match.
 
@@ -91,15 +107,12 @@ def geometry_faults(polygons: DataFrame) -> DataFrame:
     def any_ring(test: str) -> str:
         return f"coalesce(exists(rings, ring -> {test}), false)"
 
-    # What is left of a ring without its first two distinct vertices; `array_distinct` is quadratic.
-    beyond_one = "array_remove(ring, get(ring, 0))"
-    beyond_two = f"array_remove({beyond_one}, get({beyond_one}, 0))"
     flags = polygons.selectExpr(
         "fid",
         *AREA_PATH,
         "coalesce(array_size(rings), 0) = 0 AS missing",
         f"{any_ring('NOT (get(ring, 0) <=> try_element_at(ring, -1))')} AS open_ring",
-        f"{any_ring(f'coalesce(array_size({beyond_two}), 0) = 0')} AS short_ring",
+        f"{any_ring(plane.is_short('ring'))} AS short_ring",
     )
     return (
         Lookup(paths.where("shared_path"), AREA_PATH)
@@ -148,6 +161,18 @@ def overlapping_matches(dumps: DataFrame, polygons: DataFrame, box: Box) -> Data
     )
 
 
+def rows_per_record(dump: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Replace `rings` by their bounds and the `row_count` of the dump's rows that they contain.
+
+    `polygons` is a stored map with any attributes that identify a record.
+    """
+    record = [name for name in polygons.columns if name != "rings"]
+    counts = PolygonIndex(polygons).join(with_position(dump.select("lat", "lon")))
+    bounds = outline_summary(polygons).select(*record, "min_lon", "min_lat", "max_lon", "max_lat")
+    counted = bounds.join(counts.groupBy(*record).count(), record, "left")
+    return counted.withColumnRenamed("count", "row_count").fillna({"row_count": 0})
+
+
 def snap_outside_points(
     dump: DataFrame, polygons: DataFrame, box: Box, reach: float = STREET_WIDTH
 ) -> DataFrame:
@@ -157,7 +182,7 @@ def snap_outside_points(
     index, edges = concurrently(
         dump.sparkSession,
         lambda: PolygonIndex(outlines, clip=box),
-        lambda: Lookup(segment_cells(outline_segments(outlines), _SNAP_CELL_SIZE, limit), CELL),
+        lambda: Lookup(segment_cells(outline_segments(outlines), _SNAP_CELL_SIZE, limit, box), CELL),
     )
     distance = plane.distance_to_segment("segment", "lon", "lat")
     stray = point_cell(index.join(_positions(dump, box), "anti"), "lon", "lat", _SNAP_CELL_SIZE)
@@ -177,23 +202,7 @@ def snap_outside_points(
 def neighbours(polygons: DataFrame, reach: float = STREET_WIDTH) -> DataFrame:
     """Every `fid` and `neighbour_fid`, both ways, whose outlines have a gap of at most `reach`."""
     members = checkpoint(_shape_members(polygons))
-    segments = outline_segments(over_all_cores(_distinct_shapes(polygons, members), "shape"))
-    near = segment_cells(segments, EDGE_CELL_SIZE, reach).toDF("shape_a", "a", "cell_y", "cell_x")
-    # An outline's edges in a cell travel together, so that it is never paired with itself.
-    parts = (
-        segment_cells(segments, EDGE_CELL_SIZE)
-        .groupBy(F.col("shape").alias("shape_b"), *CELL)
-        .agg(F.collect_list("segment").alias("edges"))
-    )
-    gaps = (
-        Lookup(parts, CELL)
-        .join(near, where="shape_a < shape_b")
-        .selectExpr("shape_a", "shape_b", "a", "explode(edges) AS b")
-        .where(plane.bounds_within("a", "b", sql_double(reach)))
-        .groupBy("shape_a", "shape_b")
-        .agg(F.expr(f"min({plane.segment_gap('a', 'b')}) AS gap"))
-        .where(F.col("gap") <= reach)
-    )
+    gaps = outline_gaps(over_all_cores(_distinct_shapes(polygons, members), "shape"), reach)
     drawn = polygons.where("array_size(flatten(rings)) > 0").select("fid")
     copied = members.where("shape < fid").join(drawn, "fid").select("shape").distinct()
     pairs = _record_pairs(gaps.union(copied.select("shape", "shape", F.lit(0.0))), members)

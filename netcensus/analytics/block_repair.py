@@ -1,6 +1,6 @@
 """Turning a faulty census map into one in which every point lies in at most one record.
 
-The map is overlaid on itself as a table of edges:
+Most records are sound and are returned as they are. The others are overlaid as a table of edges:
 
 1. Edges are cut wherever another touches or crosses them, so the pieces meet only at their ends.
 2. A probe just left and just right of each piece finds the record that owns that side.
@@ -12,24 +12,38 @@ Every step but the last is a join or an aggregate over edges; the last sees one
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from netcensus.config import Box
 from netcensus.functions import plane
-from netcensus.functions.columns import sql_double
-from netcensus.operators.containment import PolygonIndex
+from netcensus.functions.columns import sql_double, union_all
+from netcensus.operators.containment import STRIP_HEIGHT, PolygonIndex
 from netcensus.operators.joins import Lookup
 from netcensus.operators.partitions import over_all_cores
-from netcensus.operators.segments import outline_segments, segment_between, touching_pairs
-from netcensus.workspace import checkpoint
+from netcensus.operators.segments import (
+    fitting_size,
+    outline_segments,
+    segment_between,
+    touching_pairs,
+)
+from netcensus.workspace import checkpoint, checkpoint_and_measure, concurrently
 
 # In degrees. A vertex within 0.1 mm of an edge was meant to lie on it. Probes are much nearer to
 # their piece than that, and yet far beyond floating-point error.
 _SNAP = 1e-9
 _PROBE = 1e-12
 
+# A record whose edges would cross more strips than this is indexed with higher strips.
+_MOST_STRIPS = 256
+
 
 def repair_polygons(polygons: DataFrame) -> DataFrame:
     """Replace `rings` by closed, uncrossed rings that overlap no other record's.
@@ -37,13 +51,50 @@ def repair_polygons(polygons: DataFrame) -> DataFrame:
     Ground claimed by several records goes to the smallest `fid`, as networks do when they are
     located. Outer rings run clockwise and holes anticlockwise. The added `outcome` is 'whole',
     'trimmed' (some ground was lost), 'covered' (all of it was) or 'no_area' (there was none); the
-    last two leave null rings.
+    last two leave null rings. `open_chains` counts the parts of an outline that rounding kept from
+    closing. Each was closed by a straight edge, so such a record deserves a look.
     """
-    edges = outline_segments(polygons.select("fid", "rings"))
-    pieces = checkpoint(edges.where(f"{plane.length('segment')} > 0").repartition("segment"))
-    for find_cuts in (_touching_vertices, _crossings):
-        pieces = checkpoint(_cut(pieces, find_cuts(pieces.select("segment").distinct())))
+    segments = outline_segments(over_all_cores(polygons.select("fid", "rings"), "fid"))
+    edges = checkpoint(segments.where(f"{plane.length('segment')} > 0"))
+    contacts, claims = concurrently(
+        polygons.sparkSession, lambda: checkpoint(_contacts(edges)), lambda: _claims(edges)
+    )
+    suspects = checkpoint(_suspects(polygons, edges, contacts, claims))
+
+    pieces = checkpoint(_cut(edges.join(suspects, "fid"), contacts.where("x IS NOT NULL")))
+    pieces = checkpoint(_cut(pieces, _crossings(pieces.select("segment").distinct())))
+    rebuilt = _rebuilt(polygons.drop("rings").join(suspects, "fid"), pieces)
+    sound = polygons.join(suspects, "fid", "anti").withColumn("outcome", F.lit("whole"))
+    repaired = union_all([rebuilt, sound]).fillna({"open_chains": 0})
+    return repaired.withMetadata("rings", polygons.schema["rings"].metadata)
+
+
+def _suspects(
+    polygons: DataFrame, edges: DataFrame, contacts: DataFrame, claims: DataFrame
+) -> DataFrame:
+    """The `fid` of each record but those of one plain clockwise ring that overlaps nothing."""
+    plain = f"""array_size(rings) = 1 AND get(get(rings, 0), 0) = try_element_at(get(rings, 0), -1)
+                AND {plane.signed_area("rings")} < 0"""
+    marks = union_all([edges.withColumn("side", F.lit(0)), claims, contacts.select("segment")])
+    marks = checkpoint(marks)
+    in_doubt = (
+        marks.groupBy("segment")
+        .agg(F.expr("any(side IS NULL) OR count_if(side > 0) > 1 OR count_if(side < 0) > 1 AS bad"))
+        .where("bad")
+    )
+    # A sound record has each of its edges once, and lies on exactly one side of it.
+    uses = marks.groupBy("segment", "fid").agg(
+        F.expr("count_if(side = 0) AS drawn"), F.expr("count_if(side != 0) AS sides")
+    )
+    reasons = [
+        polygons.where(f"NOT coalesce({plain}, false)"),
+        Lookup(in_doubt, ["segment"]).join(marks, "semi"),
+        uses.where("drawn != 1 OR sides != 1"),
+    ]
+    return union_all(rows.select("fid") for rows in reasons).dropna().distinct()
 
+
+def _rebuilt(records: DataFrame, pieces: DataFrame) -> DataFrame:
     claims = checkpoint(_claims(pieces))
     sides = ["segment", "side"]
     owners = Lookup(claims.groupBy(*sides).agg(F.min("fid").alias("owner")), sides)
@@ -55,19 +106,22 @@ def repair_polygons(polygons: DataFrame) -> DataFrame:
                            WHEN any(fid = owner) THEN 'trimmed' ELSE 'covered' END AS outcome""")
         )
     )
-    repaired = polygons.drop("rings").join(outcomes, "fid", "left").fillna({"outcome": "no_area"})
-    repaired = repaired.join(_outlines(owners.table), "fid", "left")
-    return repaired.withMetadata("rings", polygons.schema["rings"].metadata)
+    judged = records.join(outcomes, "fid", "left").fillna({"outcome": "no_area"})
+    return judged.join(_outlines(owners.table), "fid", "left")
 
 
-def _touching_vertices(segments: DataFrame) -> DataFrame:
-    """Each `segment` with the vertices `x`, `y` that lie on it."""
+def _contacts(edges: DataFrame) -> DataFrame:
+    """Each `segment` with the vertices `x`, `y` that lie on it, and with nulls if it is crossed."""
     ends = ", ".join(f"{s}, {other}.x{i}, {other}.y{i}" for s, other in ("ab", "ba") for i in "12")
+    on_it = f"""{plane.distance_to_segment("segment", "x", "y")} <= {sql_double(_SNAP)}
+        AND NOT (x = segment.x1 AND y = segment.y1 OR x = segment.x2 AND y = segment.y2)"""
     return (
-        touching_pairs(segments, reach=_SNAP)
-        .selectExpr(f"stack(4, {ends}) AS (segment, x, y)")
-        .where("NOT (x = segment.x1 AND y = segment.y1 OR x = segment.x2 AND y = segment.y2)")
-        .where(f"{plane.distance_to_segment('segment', 'x', 'y')} <= {sql_double(_SNAP)}")
+        touching_pairs(edges.select("segment").distinct(), reach=_SNAP)
+        .selectExpr(
+            f"{plane.segments_cross('a', 'b')} AS crossed",
+            f"stack(6, {ends}, a, NULL, NULL, b, NULL, NULL) AS (segment, x, y)",
+        )
+        .where(f"if(x IS NULL, crossed, {on_it})")
     )
 
 
@@ -106,7 +160,9 @@ def _cut(pieces: DataFrame, cuts: DataFrame) -> DataFrame:
 
 def _claims(pieces: DataFrame) -> DataFrame:
     """The records (`fid`) on each `side` of each distinct piece: 1 is its left, -1 its right."""
-    step = f"side * {sql_double(_PROBE)} / {plane.length('segment')}"
+    # Rounding errors grow with the coordinates, and so must a probe's distance beyond the globe.
+    largest = ", ".join(f"abs(segment.{end}) / 180" for end in ("x1", "y1", "x2", "y2"))
+    step = f"side * {sql_double(_PROBE)} / {plane.length('segment')} * greatest(1D, {largest})"
     probes = (
         over_all_cores(pieces.select("segment").distinct(), "segment")
         .selectExpr("segment AS piece", "segment", "explode(array(1, -1)) AS side")
@@ -117,18 +173,30 @@ def _claims(pieces: DataFrame) -> DataFrame:
             f"(segment.y1 + segment.y2) / 2 + (segment.x2 - segment.x1) * {step} AS lat",
         )
     )
-    return PolygonIndex(pieces).join(probes).selectExpr("piece AS segment", "side", "fid")
+    records, found = checkpoint_and_measure(
+        pieces.groupBy("fid").agg(F.max(fitting_size(_MOST_STRIPS)).alias("height")),
+        heights=F.collect_set("height"),
+    )
+
+    def matches(height: float) -> DataFrame:
+        own = pieces.join(records.where(F.col("height") == height), "fid", "semi")
+        limit = min(height * 2**30, sys.float_info.max)
+        return PolygonIndex(own, Box(-limit, limit, -limit, limit), height).join(probes)
+
+    claims = union_all(map(matches, found["heights"] or [STRIP_HEIGHT]))
+    return claims.selectExpr("piece AS segment", "side", "fid")
 
 
 def _outlines(owners: DataFrame) -> DataFrame:
-    """The `rings` of each `fid` that owns any ground."""
+    """The `rings` of each `fid` that owns any ground, and its number of `open_chains`."""
+    schema = StructType.fromDDL(f"fid bigint, open_chains int, rings {plane.RINGS_TYPE}")
+    arrow_schema = to_arrow_schema(schema)
 
-    @F.udf(plane.RINGS_TYPE, useArrow=True)
-    def chain(steps: list[list[float]]) -> list[list[dict]]:
+    def chain(fid: int, steps: list[list[float]]) -> dict:
         onward = defaultdict(list)
         for x1, y1, x2, y2 in steps:
             onward[x1, y1].append((x2, y2))
-        rings = []
+        rings, open_chains = [], 0
         for first in list(onward):
             trail, place = [first], {first: 0}
             while onward[trail[-1]]:
@@ -141,9 +209,15 @@ def _outlines(owners: DataFrame) -> DataFrame:
                 else:
                     place[vertex] = len(trail)
                     trail.append(vertex)
+            open_chains += len(trail) > 1
             if len(trail) > 2:
                 rings.append([*trail, first])
-        return [[{"x": x, "y": y} for x, y in ring] for ring in rings]
+        return {"fid": fid, "open_chains": open_chains, "rings": rings}
+
+    def chain_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = [chain(**record) for record in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
     # Each step keeps its owner on the right, which makes outer rings clockwise.
     steps = (
@@ -160,5 +234,5 @@ def _outlines(owners: DataFrame) -> DataFrame:
         )
         .where("fid IS NOT NULL")
     )
-    rings = chain(F.sort_array(F.collect_list("step"))).alias("rings")
-    return over_all_cores(steps, "fid").groupBy("fid").agg(rings)
+    in_order = F.sort_array(F.collect_list("step")).alias("steps")
+    return steps.groupBy("fid").agg(in_order).mapInArrow(chain_all, schema)

@@ -85,6 +85,18 @@ def signed_area(rings: str) -> str:
     return f"(aggregate(flatten(transform({rings}, r -> {terms})), 0D, (a, b) -> a + b) / 2)"
 
 
+def closed(ring: str) -> str:
+    """A ring with its first vertex repeated at the end, unless it is there already."""
+    is_closed = f"size({ring}) > 1 AND {ring}[0] = element_at({ring}, -1)"
+    return f"if({is_closed}, {ring}, concat({ring}, slice({ring}, 1, 1)))"
+
+
+def is_short(ring: str) -> str:
+    """Whether a ring has fewer than three distinct vertices; `array_distinct` would be quadratic."""
+    beyond_one = f"array_remove({ring}, get({ring}, 0))"
+    return f"coalesce(array_size(array_remove({beyond_one}, get({beyond_one}, 0))), 0) = 0"
+
+
 def _rounded(name: str, decimals: int) -> Column:
     """Round a double's exact value, as C and Python do. The JVM would round its printed digits.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from netcensus.functions.columns import sql_double
 from netcensus.functions.plane import make_point, side
 from netcensus.operators.joins import Lookup
 from netcensus.operators.partitions import over_all_cores
-from netcensus.operators.segments import CELL, extent_in_row, outline_segments
+from netcensus.operators.segments import CELL, clipped_cells, extent_in_row, outline_segments
 
 # About 110 m, a part of a typical city block. Any height gives the same result.
 STRIP_HEIGHT = 1 / 1024
@@ -58,7 +56,7 @@ class PolygonIndex:
             # Shuffling whole polygons is cheaper than shuffling their edges for the strips.
             segments = outline_segments(over_all_cores(polygons, *attributes))
 
-        grid_rows = _cells("segment.y1", "segment.y2", self._height, clip.south, clip.north)
+        grid_rows = clipped_cells("segment.y1", "segment.y2", self._height, clip.south, clip.north)
         west, east = extent_in_row(self._height)
         strips = (
             segments.withColumn("cell_y", grid_rows)
@@ -71,7 +69,7 @@ class PolygonIndex:
                 F.expr("max(segment.y2) AS _north"),
             )
         )
-        grid_columns = _cells("_west", "_east", self._width, clip.west, clip.east)
+        grid_columns = clipped_cells("_west", "_east", self._width, clip.west, clip.east)
         self._strips = Lookup(strips.withColumn("cell_x", grid_columns), CELL)
 
     def join(self, rows: DataFrame, how: str = "inner", point: Column | None = None) -> DataFrame:
@@ -94,10 +92,3 @@ class PolygonIndex:
             f"try_cast(floor(point.y / {sql_double(self._height)}) AS int) AS cell_y",
         )
         return self._strips.join(probes, how, _CONTAINS).drop(*_HELPERS)
-
-
-def _cells(low: str, high: str, size: float, lowest: float, highest: float) -> Column:
-    """A generator of the cells on one axis from `low` to `high`, kept within two constants."""
-    first = f"greatest(floor({low} / {sql_double(size)}), {math.floor(lowest / size)})"
-    last = f"least(floor({high} / {sql_double(size)}), {math.floor(highest / size)})"
-    return F.expr(f"explode(if({first} <= {last}, sequence(int({first}), int({last})), NULL))")

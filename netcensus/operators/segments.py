@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netcensus.functions.columns import sql_double, union_all
+from netcensus.config import Box
+from netcensus.functions.columns import computed_once, sql_double, union_all
 from netcensus.functions.plane import bounds_within
 from netcensus.operators.joins import Lookup
-from netcensus.workspace import checkpoint
+from netcensus.workspace import checkpoint, checkpoint_and_measure
 
 CELL = ["cell_x", "cell_y"]
 
 # About 110 m, the length of a typical edge. Any size gives the same results.
 EDGE_CELL_SIZE = 1 / 1024
 
-# A cell with more segments than this is divided into 16 by 16, and those again, down to 3 cm.
+# A cell with more segments than this is divided into 16 by 16, up to three times over.
 CROWDED_CELL = 500
 _DIVISION = 16
-_FINER_SIZES = [EDGE_CELL_SIZE / _DIVISION**depth for depth in (1, 2, 3)]
+_DIVISIONS = 3
+
+# A segment belongs to the finest grid in which it spans at most this many cells on each axis.
+_MOST_CELLS = 64
+
+# Nor may a cell's number exceed this, which keeps rounding errors far below the margin.
+_LARGEST_NUMBER = 2**20
 
 # Widens cell ranges beyond the floating-point error of an interpolated coordinate, in degrees.
 _MARGIN = 1e-11
@@ -55,33 +63,65 @@ def point_cell(rows: DataFrame, x: str, y: str, cell_size: float) -> DataFrame:
     return rows.selectExpr("*", f"floor({x} / {size}) AS cell_x", f"floor({y} / {size}) AS cell_y")
 
 
-def extent_in_row(row_height: float, reach: float = 0.0) -> tuple[str, str]:
-    """SQL for how far west and east the grid row `cell_y` comes within `reach` of `segment`."""
-    height, pad = sql_double(row_height), sql_double(reach + _MARGIN)
+def extent_in_row(row_height: float, pad: str = sql_double(_MARGIN), s: str = "segment") -> tuple:
+    """SQL for how far west and east the grid row `cell_y` comes within `pad` of segment `s`."""
+    height = sql_double(row_height)
 
     def x_at(y: str, if_level: str) -> str:
-        share = f"coalesce(try_divide({y} - segment.y1, segment.y2 - segment.y1), {if_level})"
-        return f"segment.x1 + least(1D, greatest(0D, {share})) * (segment.x2 - segment.x1)"
+        share = f"coalesce(try_divide({y} - {s}.y1, {s}.y2 - {s}.y1), {if_level})"
+        return f"{s}.x1 + least(1D, greatest(0D, {share})) * ({s}.x2 - {s}.x1)"
 
     entry = x_at(f"cell_y * {height} - {pad}", "0D")
     leave = x_at(f"(cell_y + 1) * {height} + {pad}", "1D")
     return f"(least({entry}, {leave}) - {pad})", f"(greatest({entry}, {leave}) + {pad})"
 
 
-def segment_cells(segments: DataFrame, cell_size: float, reach: float = 0.0) -> DataFrame:
-    """Repeat each segment for every grid cell that comes within `reach` of it.
+def clipped_cells(low: str, high: str, size: float, lowest: float, highest: float) -> Column:
+    """A generator of the cells on one axis from `low` to `high`, kept within two constants."""
+    low, high = (f"{bound} / {sql_double(size)}" for bound in (low, high))
+    return _cell_range(low, high, math.floor(lowest / size), math.floor(highest / size), "int")
+
+
+def segment_cells(segments: DataFrame, cell_size: float, reach: float, clip: Box) -> DataFrame:
+    """Repeat each segment for every grid cell in `clip` that comes within `reach` of it.
 
     The segment is followed one grid row at a time, so a long diagonal yields cells in proportion
     to its length and not to the area of its bounding box.
     """
-    size, pad = sql_double(cell_size), sql_double(reach + _MARGIN)
+    pad = sql_double(reach + _MARGIN)
+    heights = f"(segment.y1 - {pad})", f"(segment.y2 + {pad})"
+    rows = clipped_cells(*heights, cell_size, clip.south, clip.north)
+    columns = clipped_cells(*extent_in_row(cell_size, pad), cell_size, clip.west, clip.east)
+    return segments.withColumn("cell_y", rows).withColumn("cell_x", columns)
+
 
-    def cells(low: str, high: str) -> str:
-        return f"explode(sequence(floor({low} / {size}), floor({high} / {size})))"
+def fitting_size(most_cells: int = _MOST_CELLS) -> Column:
+    """The size of cell for `segment`: `EDGE_CELL_SIZE`, or 16 times more as often as it takes."""
+    extents = [f"abs(segment.{c}2 / {most_cells} - segment.{c}1 / {most_cells})" for c in "xy"]
+    offsets = [f"abs(segment.{c}1) / {_LARGEST_NUMBER}" for c in "xy"]
+    finest = sql_double(EDGE_CELL_SIZE)
+    needed = f"greatest({', '.join([*extents, *offsets, finest])})"
+    steps = f"ceil((log2({needed}) - log2({finest})) / log2({_DIVISION}))"
+    return F.expr(f"pow(2, rint(log2({finest}) + {steps} * log2({_DIVISION})))")
 
-    rows = cells(f"(segment.y1 - {pad})", f"(segment.y2 + {pad})")
-    columns = cells(*extent_in_row(cell_size, reach))
-    return segments.selectExpr("*", f"{rows} AS cell_y").selectExpr("*", f"{columns} AS cell_x")
+
+def in_fitting_cells(segments: DataFrame, reach: Column) -> DataFrame:
+    """Repeat each segment for the cells within its `reach`, in grids that suit any length.
+
+    A segment enters its own grid as a `host`, and each coarser grid that another segment needs. So
+    two segments that come that close share a `cell_size` and a `CELL` that one of them is host of.
+    """
+    sized = segments.withColumns({"own_size": fitting_size(), "reach": reach})
+    sized, found = checkpoint_and_measure(sized, sizes=F.collect_set("own_size"))
+    sizes = F.explode(F.lit(sorted(found["sizes"])).cast("array<double>"))
+    entries = (
+        sized.withColumn("cell_size", sizes)
+        .where("cell_size >= own_size")
+        .withColumn("host", F.expr("cell_size = own_size"))
+        .withColumn("pad", F.col("reach") + F.col("cell_size") * (_MARGIN / EDGE_CELL_SIZE))
+    )
+    everywhere = -(2**40), 2**40
+    return _in_cells(entries.drop("own_size", "reach"), everywhere, everywhere)
 
 
 def touching_pairs(
@@ -91,32 +131,54 @@ def touching_pairs(
 
     They include, at least once, every pair of different segments that come within the tiny
     distance `reach`. Segments meet in grid cells, and `crowded` cells are divided, so a finely
-    drawn outline costs no more per edge than a rectangle does.
+    drawn outline costs no more per edge than a rectangle does. A cell that stays crowded, as
+    around a fan of edges from one vertex, is shared out among tasks.
     """
     key = [*within, "cell_size", *CELL]
+    cells = in_fitting_cells(segments.select(*within, "segment"), F.lit(reach))
     settled = []
-    cells = _sized_cells(segments.select(*within, "segment"), EDGE_CELL_SIZE, reach)
-    for finer_size in _FINER_SIZES:
-        full = Lookup(cells.groupBy(*key).count().where(F.col("count") > crowded), key)
-        if not full.size:
+    for depth in range(_DIVISIONS + 1):
+        shares = cells.groupBy(*key).agg(F.ceil(F.count_if("host") / crowded).alias("shares"))
+        full = Lookup(shares.where("shares > 1"), key)
+        if not full.size or depth == _DIVISIONS:
             break
         settled.append(full.join(cells, "anti"))
-        cells = checkpoint(_divided(full.join(cells, "semi"), finer_size, reach))
+        cells = checkpoint(_divided(full.join(cells, "semi")))
 
-    placed = union_all([*settled, cells])
-    # What is still crowded, such as a fan of edges from one vertex, is left to adaptive execution.
-    others = placed.withColumnRenamed("segment", "b").hint("merge")
-    pairs = placed.withColumnRenamed("segment", "a").join(others, key)
-    close = bounds_within("a", "b", sql_double(reach))
-    return pairs.where(f"{close} AND a < b").select(*within, "a", "b")
+    placed = union_all([*settled, full.join(cells, "left")]).fillna({"shares": 1})
+    hosts = placed.where("host").selectExpr(
+        *key, "segment AS a", "pmod(xxhash64(segment), shares) AS share"
+    )
+    others = placed.selectExpr(
+        *key, "segment AS b", "host", "explode(sequence(0L, shares - 1)) AS share"
+    )
+    return (
+        others.join(hosts.hint("merge"), [*key, "share"])
+        .where(f"{bounds_within('a', 'b', sql_double(reach))} AND (a < b OR NOT host AND a > b)")
+        .selectExpr(*within, "least(a, b) AS a", "greatest(a, b) AS b")
+    )
 
 
-def _sized_cells(segments: DataFrame, cell_size: float, reach: float) -> DataFrame:
-    return segment_cells(segments, cell_size, reach).withColumn("cell_size", F.lit(cell_size))
+def _cell_range(low: str, high: str, first: object, last: object, kind: str = "bigint") -> Column:
+    first, last = f"greatest(floor({low}), {first})", f"least(floor({high}), {last})"
+    return F.expr(f"explode(if({first} <= {last}, sequence({kind}({first}), {kind}({last})), NULL))")
+
+
+def _in_cells(entries: DataFrame, columns: tuple, rows: tuple) -> DataFrame:
+    """Add each `CELL` of `cell_size` within `pad` of `segment`, between first and last numbers."""
+    ends = ", ".join(f"segment.{end} / cell_size AS {end}" for end in ("x1", "y1", "x2", "y2"))
+    # Measured in cells, no difference of finite coordinates can overflow.
+    scaled = computed_once(entries, unit=F.expr(f"struct({ends}, pad / cell_size AS pad)"))
+    return (
+        scaled.withColumn("cell_y", _cell_range("unit.y1 - unit.pad", "unit.y2 + unit.pad", *rows))
+        .withColumn("cell_x", _cell_range(*extent_in_row(1, "unit.pad", "unit"), *columns))
+        .drop("unit")
+    )
 
 
-def _divided(cells: DataFrame, finer_size: float, reach: float) -> DataFrame:
+def _divided(cells: DataFrame) -> DataFrame:
     """Each segment in those parts of its cell that it passes through."""
     outer = cells.withColumnsRenamed({name: f"outer_{name}" for name in CELL})
-    inside = " AND ".join(f"floor({name} / {_DIVISION}) = outer_{name}" for name in CELL)
-    return _sized_cells(outer, finer_size, reach).where(inside).select(*cells.columns)
+    parts = [(f"outer_{c} * {_DIVISION}", f"(outer_{c} + 1) * {_DIVISION} - 1") for c in CELL]
+    finer = outer.withColumn("cell_size", F.col("cell_size") / _DIVISION)
+    return _in_cells(finer, *parts).select(*cells.columns)

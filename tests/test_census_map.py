@@ -7,9 +7,11 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from netcensus.analytics import block_repair
 from netcensus.analytics.block_geometry import geometry_faults, outline_summary
 from netcensus.analytics.networks import in_box
 from netcensus.config import SANTIAGO
+from netcensus.functions.columns import small_frame
 from netcensus.operators.containment import PolygonIndex
 from netcensus.plans.geography import repair_block_geometry
 from netcensus.plans.inputs import Inputs
@@ -104,10 +106,17 @@ def test_repair_gives_every_point_to_its_smallest_record(spark, town_dir):
         assert [row.fid for row in repaired if contains(row.rings, *point)] == claims[:1]
 
 
+def test_an_outline_that_does_not_close_is_reported(spark):
+    schema = "segment struct<x1: double, y1: double, x2: double, y2: double>, side int, owner long"
+    owners = small_frame(spark, [((0, 0, 0, 1), -1, 7), ((0, 1, 1, 1), -1, 7)], schema)
+    assert rows(block_repair._outlines(owners)) == [(7, 1, [[(0, 0), (0, 1), (1, 1), (0, 0)]])]
+
+
 def test_the_repaired_city_has_no_faults_and_loses_no_position(spark, sample_dir):
     repaired = checkpoint(repair_block_geometry(spark, sample_dir))
     faulty = "open_ring OR short_ring OR crossing OR duplicate_of IS NOT NULL"
     assert rows(geometry_faults(repaired).where(faulty)) == []
+    assert repaired.where("open_chains > 0").isEmpty()
 
     positions = in_box(Inputs(spark, sample_dir).dumps(), SANTIAGO).select("lat", "lon").distinct()
     smallest = """

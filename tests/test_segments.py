@@ -7,10 +7,15 @@ import random
 
 import pytest
 
-from netcensus.analytics.block_geometry import geometry_faults, neighbours
+from netcensus.analytics.block_geometry import geometry_faults, neighbours, snap_outside_points
+from netcensus.analytics.block_repair import repair_polygons
+from netcensus.config import SANTIAGO
 from netcensus.functions import plane
 from netcensus.functions.columns import small_frame
+from netcensus.operators.gaps import closest_edges, outline_gaps
 from netcensus.operators.segments import outline_segments, touching_pairs
+from tests.support.brute_force import contains
+from tests.support.odd_town import at, rectangle
 from tests.support.tables import rows
 
 MAP = f"fid bigint, commune string, zone bigint, block bigint, rings {plane.RINGS_TYPE}"
@@ -26,7 +31,7 @@ def test_no_crossing_is_missed_however_often_cells_are_divided(spark, crowded):
     chance = random.Random(9)
     scribbles = [
         [(chance.uniform(-size, size), chance.uniform(-size, size)) for _ in range(40)]
-        for size in (1e-2, 1e-3, 1e-5, 1e-7)
+        for size in (1e6, 1.0, 1e-2, 1e-3, 1e-5, 1e-7)
     ]
     segments = outline_segments(small_frame(spark, [(1, "", 1, 1, scribbles)], MAP).select("rings"))
     every_pair = segments.toDF("a").join(segments.toDF("b")).where("a < b")
@@ -42,3 +47,37 @@ def test_an_outline_with_very_many_vertices_in_one_cell(spark):
     polygons = small_frame(spark, [(i, "", 1, i, [ring]) for i, ring in enumerate(shapes)], MAP)
     assert rows(geometry_faults(polygons).where("crossing").select("fid")) == [(2,)]
     assert rows(neighbours(polygons)) == [(0, 1, pytest.approx(2e-4)), (1, 0, pytest.approx(2e-4))]
+
+
+@pytest.mark.parametrize(("other", "gap"), [((0.00075, 0.0002), 1e-4), ((0.00025, 0.00015), 5e-5)])
+def test_fine_outlines_give_no_more_than_a_few_pairs_per_edge(spark, other, gap):
+    vertices = 16_000
+    rings = [(0, [circle(vertices, 0.00025, 0.0002)]), (1, [circle(vertices, *other)])]
+    shapes = small_frame(spark, rings, f"shape bigint, rings {plane.RINGS_TYPE}")
+    assert closest_edges(shapes, 0.0003).count() < 50 * vertices
+    assert rows(outline_gaps(shapes, 0.0003)) == [(0, 1, pytest.approx(gap))]
+
+
+@pytest.mark.parametrize("stray", [(350_000.0, 6_300_000.0), (1e307, 1.7e308)])
+def test_a_vertex_far_beyond_the_globe(spark, stray):
+    # A made-up fault: a square with a spike to the north, which runs through the square above it.
+    spiked = [at(0, 0), at(0, 4), stray, at(4, 4), at(4, 0), at(0, 0)]
+    shapes = [spiked, rectangle(5, -4, 9, 3), rectangle(-8, 20, 12, 24)]
+    polygons = small_frame(spark, [(i, "", 1, i, [ring]) for i, ring in enumerate(shapes)], MAP)
+    dump = small_frame(spark, [tuple(map(repr, at(-1, 2)))], "lon string, lat string")
+
+    faults, gaps = rows(geometry_faults(polygons)), rows(neighbours(polygons).where("fid = 0"))
+    repaired = {row.fid: row for row in repair_polygons(polygons).collect()}
+    snapped = rows(snap_outside_points(dump, polygons, SANTIAGO).select("fid", "distance_deg"))
+    assert [fault[0] for fault in faults] == sorted(repaired) == [0, 1, 2]
+    assert (gaps[0], snapped) == ((0, 1, 1 / 4096), [(0, 1 / 4096)])
+    assert repaired[1].outcome == "whole"
+    if stray[1] < 1e9:
+        assert not any(flag for fault in faults for flag in fault[1:])
+        assert gaps[1:] == [(0, 2, 0)]
+        assert [(repaired[fid].outcome, repaired[fid].open_chains) for fid in (0, 2)] == [
+            ("whole", 0),
+            ("trimmed", 0),
+        ]
+        for point, owner in ((at(2, 2), 0), (at(3, 22), 0), (at(-4, 22), 2), (at(10, 22), 2)):
+            assert [fid for fid, row in repaired.items() if contains(row.rings, *point)] == [owner]
