@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 from collections.abc import Callable, Iterator
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from netcensus.functions.columns import union_all
 from netcensus.functions.plane import DEFAULT_CRS, RINGS_TYPE
 from netcensus.operators.ordering import number_rows
 from netcensus.operators.partitions import over_all_cores
 from netcensus.sources import shapefile_records
+from netcensus.sources.coordinate_systems import Projection, UnsupportedSystem, parse_system
 from netcensus.sources.dumps import require_columns
-from netcensus.sources.files import matching, write_table
+from netcensus.sources.files import exists, matching, read_text, write_table
 from netcensus.sources.shapefile_records import (
     FILE_HEADER_BYTES,
     INDEX_ENTRY_BYTES,
@@ -45,8 +48,10 @@ _RUN_SCHEMA = (
 )
 _RECORD_SCHEMA = f"layer string, record_no bigint, attributes array<string>, rings {RINGS_TYPE}"
 
+_log = logging.getLogger(__name__)
 
-def read_census_map(spark: SparkSession, path: str, crs: str = DEFAULT_CRS) -> DataFrame:
+
+def read_census_map(spark: SparkSession, path: str) -> DataFrame:
     """The map as `fid`, `commune`, `zone`, `block` and `rings`.
 
     `path` is the published table if it ends in `.parquet`, and otherwise one or more shapefiles,
@@ -54,13 +59,13 @@ def read_census_map(spark: SparkSession, path: str, crs: str = DEFAULT_CRS) -> D
     becomes empty text there and a blank code -1.
     """
     if not path.endswith(".parquet"):
-        records = checkpoint(read_shapefiles(spark, path, crs).fillna("").fillna(-1))
+        records = checkpoint(read_shapefiles(spark, path).fillna("").fillna(-1))
         return number_rows(records, ["layer", "record_no"], "fid").drop("layer", "record_no")
     table = spark.read.parquet(path)
     names = {name.lower(): ours for name, (ours, _) in AREA_ATTRIBUTES.items()}
     require_columns(table, ["fid", *names, "rings"], path)
     polygons = table.select("fid", *names, "rings").withColumnsRenamed(names)
-    return polygons.withMetadata("rings", {"crs": crs})
+    return _in_degrees(polygons, None)
 
 
 def as_published(polygons: DataFrame) -> DataFrame:
@@ -69,36 +74,48 @@ def as_published(polygons: DataFrame) -> DataFrame:
     return polygons.withColumnsRenamed(names)
 
 
-def read_shapefiles(
-    spark: SparkSession, path: str, crs: str = DEFAULT_CRS, run_size: int = RECORDS_PER_RUN
-) -> DataFrame:
-    """Read a polygon shapefile, named by its `.shp` file, or all those in a folder.
+class Shapefiles:
+    """A polygon shapefile, named by its `.shp` file, or all those in a folder.
 
-    The size of a layer's index tells how many records it has, so the work is divided before any
-    file is opened, and each task reads only the byte ranges of its own records.
+    Each layer is in the coordinate system that its `.prj` file states, or in degrees without one.
 
-    Returns:
-        `layer`, `record_no` (from 1, counting deleted records), `commune`, `zone`, `block` and
-        `rings`, which is null for a null shape.
+    Attributes:
+        refused: The names of the layers whose system is unreadable or unsupported, with the reason.
     """
-    indexes = spark.read.load([f"{layer}.shx" for layer in _layers(spark, path)], "binaryFile")
-    records = f"(length - {FILE_HEADER_BYTES}) div {INDEX_ENTRY_BYTES}"
-    starts = indexes.where(f"{records} > 0").selectExpr(
-        "_metadata.file_path AS uri", f"explode(sequence(0L, {records} - 1, {run_size})) AS first"
-    )
-
-    def read_run(start: dict) -> Iterator[dict]:
-        uri = re.sub("^s3[an]:", "s3:", start["uri"].removesuffix(".shx"))
-        system, base = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@"))
 
-        def read(extension: str, offset: int, size: int) -> bytes:
-            with system.open_input_file(f"{base}.{extension}") as file:
-                return file.read_at(size, offset)
-
-        cpg = read("cpg", 0, 64).decode() if system.get_file_info(f"{base}.cpg").is_file else None
-        yield cut_run(read, unquote(uri.rpartition("/")[2]), cpg, start["first"], run_size)
-
-    return _decode(_flat_map(over_all_cores(starts, "uri", "first"), read_run, _RUN_SCHEMA), crs)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.refused: dict[str, str] = {}
+        self._layers: dict[Projection | None, list[str]] = {}
+        for layer in _layers(spark, path):
+            stated = f"{layer}.prj"
+            try:
+                system = parse_system(read_text(spark, stated)) if exists(spark, stated) else None
+            except (UnsupportedSystem, UnicodeDecodeError) as error:
+                self.refused[posixpath.basename(layer)] = str(error)
+                _log.warning("the layer %s is refused: %s", layer, error)
+            else:
+                self._layers.setdefault(system, []).append(layer)
+
+    def polygons(self, run_size: int = RECORDS_PER_RUN) -> DataFrame:
+        """The records of the layers that are not `refused`, with their vertices in degrees.
+
+        Returns:
+            `layer`, `record_no` (from 1, counting deleted records), `commune`, `zone`, `block` and
+            `rings`, which is null for a null shape.
+        """
+        return union_all(
+            _in_degrees(_read_layers(self.spark, layers, run_size), system)
+            for system, layers in (self._layers or {None: []}).items()
+        )
+
+
+def read_shapefiles(spark: SparkSession, path: str, run_size: int = RECORDS_PER_RUN) -> DataFrame:
+    """The `polygons` of `Shapefiles`; raises `UnsupportedSystem` if a layer would be left out."""
+    shapefiles = Shapefiles(spark, path)
+    if shapefiles.refused:
+        raise UnsupportedSystem(f"these layers at {path} cannot be placed: {shapefiles.refused}")
+    return shapefiles.polygons(run_size)
 
 
 def load_shapefiles(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -106,9 +123,7 @@ def load_shapefiles(spark: SparkSession, path: str, table: str) -> DataFrame:
     return write_table(read_shapefiles(spark, path), table)
 
 
-def decode_layers(
-    layers: DataFrame, crs: str = DEFAULT_CRS, run_size: int = RECORDS_PER_RUN
-) -> DataFrame:
+def decode_layers(layers: DataFrame, run_size: int = RECORDS_PER_RUN) -> DataFrame:
     """`read_shapefiles` for layers kept in a table as `layer`, `shp`, `shx`, `dbf` and `cpg`."""
 
     def cut_layer(layer: dict) -> Iterator[dict]:
@@ -120,7 +135,7 @@ def decode_layers(
             yield cut_run(read, layer["layer"], layer["cpg"], first, run_size)
 
     runs = _flat_map(layers, cut_layer, _RUN_SCHEMA)
-    return _decode(over_all_cores(runs, "layer", "first"), crs)
+    return _in_degrees(_decode(over_all_cores(runs, "layer", "first")), None)
 
 
 def _layers(spark: SparkSession, path: str) -> list[str]:
@@ -136,7 +151,36 @@ def _layers(spark: SparkSession, path: str) -> list[str]:
     return layers
 
 
-def _decode(runs: DataFrame, crs: str) -> DataFrame:
+def _read_layers(spark: SparkSession, layers: list[str], run_size: int) -> DataFrame:
+    """Each task reads the byte ranges of its own records, which the size of the index tells."""
+    indexes = spark.read.load([f"{layer}.shx" for layer in layers], "binaryFile")
+    records = f"(length - {FILE_HEADER_BYTES}) div {INDEX_ENTRY_BYTES}"
+    starts = indexes.where(f"{records} > 0").selectExpr(
+        "_metadata.file_path AS uri", f"explode(sequence(0L, {records} - 1, {run_size})) AS first"
+    )
+
+    def read_run(start: dict) -> Iterator[dict]:
+        uri = re.sub("^s3[an]:", "s3:", start["uri"].removesuffix(".shx"))
+        system, base = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@"))
+
+        def read(extension: str, offset: int, size: int) -> bytes:
+            with system.open_input_file(f"{base}.{extension}") as file:
+                return file.read_at(size, offset)
+
+        cpg = read("cpg", 0, 64).decode() if system.get_file_info(f"{base}.cpg").is_file else None
+        yield cut_run(read, unquote(uri.rpartition("/")[2]), cpg, start["first"], run_size)
+
+    return _decode(_flat_map(over_all_cores(starts, "uri", "first"), read_run, _RUN_SCHEMA))
+
+
+def _in_degrees(polygons: DataFrame, projection: Projection | None) -> DataFrame:
+    if projection:
+        rings = f"transform(rings, ring -> transform(ring, p -> {projection.to_degrees('p')}))"
+        polygons = polygons.withColumn("rings", F.expr(rings))
+    return polygons.withMetadata("rings", {"crs": DEFAULT_CRS})
+
+
+def _decode(runs: DataFrame) -> DataFrame:
     wanted = list(AREA_ATTRIBUTES)
     records = _flat_map(runs, lambda run: decode_run(run, wanted), _RECORD_SCHEMA)
     areas = []
@@ -145,7 +189,7 @@ def _decode(runs: DataFrame, crs: str) -> DataFrame:
         # Numeric dBASE fields may be written with decimals, as in '12.000'.
         value = text if kind == "string" else text.try_cast("decimal(38, 0)").try_cast(kind)
         areas.append(value.alias(name))
-    return records.select("layer", "record_no", *areas, "rings").withMetadata("rings", {"crs": crs})
+    return records.select("layer", "record_no", *areas, "rings")
 
 
 def _flat_map(frame: DataFrame, expand: Callable[[dict], Iterator[dict]], ddl: str) -> DataFrame:
