@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from netcensus.analytics.networks import AREA_PATH, ZONE_PATH
 from netcensus.config import Study
 from netcensus.functions.columns import sql_double, union_all
+from netcensus.workspace import scratch_table
 
 YearPairs = Sequence[tuple[int, int]]
 
@@ -35,6 +36,12 @@ PROFILE_FEATURES = [
 ]
 
 
+def profiled_columns(networks: DataFrame) -> DataFrame:
+    """Store just what `profile_features` needs, as a table from which each pass reads a part."""
+    columns = networks.select("year", *AREA_PATH, "vendor", "oui", "lat", "lon")
+    return scratch_table(columns, "networks")
+
+
 def each_level(blocks: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
     """Repeat each row for every `level`, with the part of its path below that level set to null."""
 
@@ -52,8 +59,9 @@ def each_level(blocks: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> Data
 
 def each_pair(rows: DataFrame, pairs: YearPairs) -> DataFrame:
     """Repeat each row for every pair `year_before`, `year_after` that its `year` is part of."""
-    listed = ", ".join(f"struct({a} AS year_before, {b} AS year_after)" for a, b in pairs)
-    paired = rows.selectExpr("*", f"inline(array({listed}))")
+    listed = F.array(*[F.struct(F.lit(before), F.lit(after)) for before, after in pairs])
+    named = listed.cast("array<struct<year_before: int, year_after: int>>")
+    paired = rows.select("*", F.inline(named))
     return paired.where("year IN (year_before, year_after)")
 
 

@@ -8,8 +8,9 @@ from netcensus.analytics import vendor_features
 from netcensus.analytics.networks import city_sightings, georeference
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.models import change_classifier as classifier
+from netcensus.models.boosting import Boosting
 from netcensus.plans.inputs import Inputs
-from netcensus.workspace import checkpoint, concurrently, scratch_path
+from netcensus.workspace import concurrently, scratch_path, scratch_table
 
 
 def georeference_all_years(
@@ -17,7 +18,7 @@ def georeference_all_years(
 ) -> DataFrame:
     """Every city row of all years with its vendor, commune, census zone and block."""
     inputs = Inputs(spark, data_dir, study)
-    atlas, dumps = concurrently(spark, inputs.atlas, inputs.dumps)
+    atlas, dumps = concurrently(spark, inputs.atlas, lambda: inputs.dumps(near=study.box))
     return georeference(city_sightings(dumps, study.box), atlas)
 
 
@@ -25,7 +26,7 @@ def vendor_features_all_years(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The georeferenced rows of all years with the tracked vendors' indicators and weights."""
-    located = georeference_all_years(spark, data_dir, study)
+    located = scratch_table(georeference_all_years(spark, data_dir, study), "georeferenced")
     return vendor_features.vendor_features(located, study.vendors)
 
 
@@ -54,19 +55,19 @@ def scaled_model_table(
 
 
 def change_classifier(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, model: Boosting = Boosting()
 ) -> DataFrame:
     """Train boosted trees on the scaled table and predict the target vendor's `difq` by row."""
-    table = checkpoint(scaled_model_table(spark, data_dir, study))
-    _, predictions = classifier.train_and_predict(table, study)
+    table = scratch_table(scaled_model_table(spark, data_dir, study), "model_table")
+    _, predictions = classifier.train_and_predict(table, study, model)
     return predictions
 
 
 def change_classifier_report(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, model: Boosting = Boosting()
 ) -> DataFrame:
     """The classifier's confusion matrix, accuracy and predicted positives on both splits."""
-    return classifier.report(change_classifier(spark, data_dir, study))
+    return classifier.report(change_classifier(spark, data_dir, study, model))
 
 
 def label_leak_audit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -75,5 +76,5 @@ def label_leak_audit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
 
 
 def _year_features(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    dumps, atlas = Inputs(spark, data_dir, study).dumps_and_atlas(*study.compared)
+    dumps, atlas = Inputs(spark, data_dir, study).dumps_and_atlas(*study.compared, near=study.box)
     return vendor_features.year_features(dumps, study.compared, atlas, study.vendors)

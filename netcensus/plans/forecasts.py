@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcensus.analytics.areas import PROFILE_FEATURES, profile_features
+from netcensus.analytics.areas import PROFILE_FEATURES, profile_features, profiled_columns
 from netcensus.analytics.networks import AREA_PATH
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.functions import addresses
@@ -121,7 +121,7 @@ def block_feature_drift(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How far each block feature shifts between dumps, to tell when a model needs retraining."""
-    networks = checkpoint(Inputs(spark, data_dir, study).networks())
+    networks = profiled_columns(Inputs(spark, data_dir, study).networks())
     profiles = profile_features(networks, study, ["block"])
     return feature_drift(profiles, PROFILE_FEATURES, study.steps)
 
@@ -165,7 +165,7 @@ def score_with_saved_model(
     spark: SparkSession, data_dir: str, model_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Rank the latest dump's blocks by a model that `score_next_year` saved, without training."""
-    networks = checkpoint(Inputs(spark, data_dir, study).networks(study.latest))
+    networks = profiled_columns(Inputs(spark, data_dir, study).networks(study.latest))
     return blocks.rank_blocks(model_dir, profile_features(networks, study, ["block"]))
 
 
@@ -177,4 +177,5 @@ def zone_market_segments(
 
 
 def _cases(spark: SparkSession, data_dir: str, study: Study, *years: int) -> DataFrame:
-    return blocks.block_cases(checkpoint(Inputs(spark, data_dir, study).networks(*years)), study)
+    networks = profiled_columns(Inputs(spark, data_dir, study).networks(*years))
+    return blocks.block_cases(networks, study)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +17,18 @@ from netcensus.analytics.networks import (
     track_networks,
     vendor_lookup,
 )
-from netcensus.config import DEFAULT_STUDY, Study
+from netcensus.config import DEFAULT_STUDY, Box, Study
 from netcensus.operators.containment import PolygonIndex
 from netcensus.operators.joins import Lookup
 from netcensus.operators.partitions import spread
+from netcensus.sources import files
 from netcensus.sources.census_map import read_census_map
-from netcensus.sources.dumps import conform, stack_years
+from netcensus.sources.dumps import conform, require_columns, skip_beyond, stack_years
 from netcensus.sources.registry import parse_registry
 from netcensus.workspace import concurrently
 
+_SETTINGS = "_settings.json"
+
 
 class Inputs:
     """The tables `<name>.parquet` in `data_dir`.
@@ -36,6 +41,7 @@ class Inputs:
     - `map_layers`: a revised map as shapefile bytes in `layer`, `shp`, `shx`, `dbf` and `cpg`.
 
     A job needs only the tables that it uses. Methods that take `years` default to the study's.
+    Those that take a box `near` may leave out the rows beyond it, as they do for prepared dumps.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> None:
@@ -52,17 +58,23 @@ class Inputs:
         """A table as it is stored."""
         return self.spark.read.parquet(self.path(name))
 
-    def dump(self, year: int) -> DataFrame:
+    def dump(self, year: int, near: Box | None = None) -> DataFrame:
         """One year's dump in the current layout."""
-        dump = conform(self.table(f"wifi_{year}"), f"wifi_{year}")
-        return normalise_addresses(dump) if self.study.normalise_addresses else dump
+        dump = conform(skip_beyond(self.table(f"wifi_{year}"), near), f"wifi_{year}")
+        return self._normalised(dump)
 
-    def dumps(self, *years: int) -> DataFrame:
+    def dumps(self, *years: int, near: Box | None = None) -> DataFrame:
         """The dumps stacked under `year`."""
         years = years or self.study.years
-        opened = concurrently(self.spark, *[partial(self.dump, year) for year in years])
+        opened = concurrently(self.spark, *[partial(self.dump, year, near) for year in years])
         return stack_years(dict(zip(years, opened)))
 
+    def ranges(self, year: int) -> DataFrame:
+        """The `id`, `bssid` and `range` of a dump in the older layout."""
+        dump, columns = self.table(f"wifi_{year}"), ["id", "bssid", "range"]
+        require_columns(dump, columns, f"wifi_{year}")
+        return self._normalised(dump.select(*columns))
+
     def registry(self) -> DataFrame:
         """One `vendor` per `oui`."""
         return parse_registry(self.table("oui_lines"))
@@ -85,23 +97,45 @@ class Inputs:
             self._atlas = Atlas(box, vendors, blocks)
         return self._atlas
 
-    def dumps_and_atlas(self, *years: int) -> tuple[DataFrame, Atlas]:
+    def dumps_and_atlas(self, *years: int, near: Box | None = None) -> tuple[DataFrame, Atlas]:
         """The `dumps`, partitioned for the work of placing each row, and the `atlas`."""
         dumps, atlas = concurrently(
-            self.spark, lambda: spread(self.dumps(*years), "id", "bssid"), self.atlas
+            self.spark, lambda: spread(self.dumps(*years, near=near), "id", "bssid"), self.atlas
         )
         return dumps, atlas
 
     def networks(self, *years: int) -> DataFrame:
         """The located networks: the study's stored table if it has one, else from the dumps."""
-        if not self.study.networks_table:
-            return locate_networks(*self.dumps_and_atlas(*years))
-        stored = self.spark.read.parquet(self.study.networks_table)
-        return stored.where(F.col("year").isin(*years or self.study.years))
+        if self.study.networks_table:
+            return self._stored_networks(self.study.networks_table, years or self.study.years)
+        return locate_networks(*self.dumps_and_atlas(*years, near=self.study.box))
 
     def tracks(self, *years: int) -> DataFrame:
         """The `networks` with one row per address and its places in the years side by side."""
         years = years or self.study.years
         if self.study.networks_table:
             return track_networks(self.networks(*years), years)
-        return locate_tracks(*self.dumps_and_atlas(*years), years)
+        return locate_tracks(*self.dumps_and_atlas(*years, near=self.study.box), years)
+
+    def store_networks(self, path: str) -> DataFrame:
+        """Store the `networks` by year, with the settings that another study must share."""
+        table = files.write_table(self.networks(), path, ["year"])
+        settings = {"years": self.study.years, **self._placement()}
+        files.write_text(self.spark, f"{path}/{_SETTINGS}", json.dumps(settings, indent=2))
+        return table
+
+    def _normalised(self, dump: DataFrame) -> DataFrame:
+        return normalise_addresses(dump) if self.study.normalise_addresses else dump
+
+    def _stored_networks(self, path: str, years: tuple[int, ...]) -> DataFrame:
+        if not files.exists(self.spark, f"{path}/{_SETTINGS}"):
+            raise ValueError(f"{path} is not a finished table of the job located_networks")
+        stored = json.loads(files.read_text(self.spark, f"{path}/{_SETTINGS}"))
+        if missing := sorted({*years} - {*stored.pop("years")}):
+            raise ValueError(f"{path} lacks the years {missing}")
+        if stored != self._placement():
+            raise ValueError(f"{path} was stored with other settings: {stored}")
+        return self.spark.read.parquet(path).where(F.col("year").isin(*years))
+
+    def _placement(self) -> dict:
+        return {"box": asdict(self.study.box), "normalise_addresses": self.study.normalise_addresses}

@@ -8,13 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netcensus.config import Box
 from netcensus.functions.columns import union_all
+from netcensus.functions.text import with_position
 from netcensus.sources.files import exists, replace_partitions
 from netcensus.workspace import concurrently
 
 DUMP_COLUMNS = ["id", "bssid", "lat", "lon", "updated", "data"]
 DUMP_SCHEMA = "id bigint, bssid string, lat string, lon string, updated string, data string"
 
+# The coordinates as numbers, which the tables that this library writes hold beside the text.
+DEGREES = {"lat": "lat_degrees", "lon": "lon_degrees"}
+
 # Columns that the older layout names differently.
 OLD_NAMES = {"data_source": "data"}
 
@@ -46,6 +51,19 @@ def stack_years(dumps: Mapping[int, DataFrame]) -> DataFrame:
     return union_all(dump.select(F.lit(year).alias("year"), "*") for year, dump in dumps.items())
 
 
+def with_degrees(dump: DataFrame, *partition_by: str) -> DataFrame:
+    """Add the `DEGREES` and sort each task's rows into tiles, so that a scan can skip most pages."""
+    tile = [F.rint(name) for name in DEGREES.values()]
+    return with_position(dump, **DEGREES).sortWithinPartitions(*partition_by, *tile)
+
+
+def skip_beyond(table: DataFrame, box: Box | None) -> DataFrame:
+    """Leave out the rows beyond `box` while scanning, if the table has the `DEGREES`."""
+    if box is None or not {*DEGREES.values()} <= {*table.columns}:
+        return table
+    return table.where(box.contains(**DEGREES))
+
+
 def read_dump_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read one dump, a file or a folder of files, by its header.
 
@@ -73,7 +91,7 @@ def store_dumps(dumps: Mapping[int, DataFrame], table: str) -> None:
         # A dump without rows writes no partition, so it would not replace the stored one.
         if exists(dump.sparkSession, f"{table}/year={year}") and dump.isEmpty():
             dump.write.mode("overwrite").parquet(f"{table}/year={year}")
-    replace_partitions(stack_years(dumps), table, "year")
+    replace_partitions(with_degrees(stack_years(dumps), "year"), table, "year")
 
 
 def load_dumps(spark: SparkSession, paths: Mapping[int, str], table: str) -> DataFrame:
@@ -82,7 +100,8 @@ def load_dumps(spark: SparkSession, paths: Mapping[int, str], table: str) -> Dat
     return read_dump_table(spark, table)
 
 
-def read_dump_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table that `store_dumps` maintains."""
-    stored = spark.read.schema(f"{DUMP_SCHEMA}, year int").parquet(table)
-    return stored.select("year", *DUMP_COLUMNS)
+def read_dump_table(spark: SparkSession, table: str, box: Box | None = None) -> DataFrame:
+    """The table that `store_dumps` maintains, or only its rows in `box`."""
+    degrees = ", ".join(f"{name} double" for name in DEGREES.values())
+    stored = spark.read.schema(f"{DUMP_SCHEMA}, {degrees}, year int").parquet(table)
+    return skip_beyond(stored, box).select("year", *DUMP_COLUMNS)

@@ -57,6 +57,13 @@ def checkpoint_and_measure(
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
+def scratch_table(frame: DataFrame, label: str) -> DataFrame:
+    """`checkpoint` as a Parquet table, for wide rows whose readers need only some columns."""
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, first: Job, *others: Job) -> list[Any]:
     """Run independent Spark jobs side by side, the first on this thread; return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

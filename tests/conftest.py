@@ -48,13 +48,13 @@ def as_if_large(configure):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A sample of about 40,000 dump rows with the whole registry and map."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Ten times the sample: enough to judge the models on held-out rows."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +68,9 @@ def deserted_dir(tmp_path_factory) -> str:
     """The same town without a single dump row or report."""
     empty = ("wifi_2017", "wifi_2018", "wifi_2019", "wifi_updates", "dump_lines")
     return odd_town.write(tmp_path_factory.mktemp("deserted"), **dict.fromkeys(empty, ()))
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

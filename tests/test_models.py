@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +23,7 @@ from tests.support import odd_town
 from tests.support.brute_force import area_under_roc
 from tests.support.tables import assert_same, query, rows
 
+FEW_TREES = Boosting(trees=5)
 PATH = ", ".join(AREA_PATH)
 TARGET_LABELS = "block_change_labels WHERE year_before = 2018 AND vendor = 'Cisco Systems, Inc'"
 
@@ -65,19 +72,30 @@ def test_training_ignores_row_order_and_test_rows_and_survives_saving(spark, tmp
     assert_same(loaded.predict(cases), model.predict(cases))
 
 
+def test_the_model_is_the_same_on_any_number_of_cores():
+    def probabilities(cores: int) -> bytes:
+        command = [sys.executable, "-m", "tests.support.training", str(cores)]
+        root = Path(__file__).parents[1]
+        return subprocess.run(command, cwd=root, capture_output=True, check=True, timeout=600).stdout
+
+    with ThreadPoolExecutor() as pool:
+        on_two, on_four = pool.map(probabilities, (2, 4))
+    assert on_two == on_four and on_two.count(b",") == 120_000 - 1
+
+
 def test_training_without_rows_fails_clearly(spark, deserted_dir):
     with pytest.raises(ValueError, match="no rows"):
         forecasts.block_growth_forecast(spark, deserted_dir)
 
 
 def test_the_change_classifier_finds_its_leaked_label(spark, sample_dir):
-    predicted = comparison.change_classifier(spark, sample_dir).toArrow()
+    predicted = comparison.change_classifier(spark, sample_dir, model=FEW_TREES).toArrow()
     labels = f"SELECT {', '.join(ROW_KEY)}, difq_cisco::INT AS label FROM stacked_year_changes"
     assert_same(predicted.select([*ROW_KEY, "label"]), query(sample_dir, labels))
 
     cells = predicted.to_pandas().value_counts(["split", "label", "prediction"])
     assert 0.17 < cells["test"].sum() / cells.sum() < 0.23
-    report = comparison.change_classifier_report(spark, sample_dir).collect()
+    report = comparison.change_classifier_report(spark, sample_dir, model=FEW_TREES).collect()
     assert len(report) == 8
     assert all(row.n == cells.get(row[:3], 0) and row.accuracy >= 0.99 for row in report)
 
@@ -124,7 +142,7 @@ def test_a_training_board_without_an_earlier_year_is_unscaled(spark, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
-        comparison.change_classifier,
+        partial(comparison.change_classifier, model=FEW_TREES),
         forecasts.block_training_board,
         forecasts.block_change_spatial_model,
         forecasts.block_growth_forecast,

@@ -12,7 +12,7 @@ import pytest
 from netcensus import cli
 from netcensus.config import Study
 from netcensus.models import change_classifier
-from netcensus.models.boosting import TreeModel
+from netcensus.models.boosting import Boosting, TreeModel
 from netcensus.plans.catalog import all_jobs
 from netcensus.study import STAGES, run_study
 from tests.support import odd_town, shapefiles
@@ -46,12 +46,12 @@ def raw(tables_dir, tmp_path):
 
 
 def test_a_stopped_study_resumes_and_stores_every_stage(spark, raw, tables_dir, tmp_path):
-    output = tmp_path / "out"
+    output, model = tmp_path / "out", Boosting(trees=8)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(change_classifier, "report", lambda predictions: 1 / 0)
-        run_study(spark, str(raw), str(output))
-    counts = rows(run_study(spark, str(raw), str(output)))
-    assert rows(run_study(spark, str(raw), str(output))) == counts
+        run_study(spark, str(raw), str(output), model=model)
+    counts = rows(run_study(spark, str(raw), str(output), model=model))
+    assert rows(run_study(spark, str(raw), str(output), model=model)) == counts
     assert [path.parent.name for path in output.glob("*/attempt-[2-9]")] == ["change_classifier"]
 
     same_rows = {"load_yearly_dumps": "dump_rows", "change_classifier": "scaled_model_table"}
@@ -59,11 +59,12 @@ def test_a_stopped_study_resumes_and_stores_every_stage(spark, raw, tables_dir,
     for stage in ("vendor_features_all_years", "scaled_model_table"):
         assert_same(spark.read.parquet(f"{output}/{stage}/attempt-1"), defined(tables_dir, stage))
     results = f"{output}/change_classifier/attempt-2"
-    assert len(TreeModel.load(f"{results}/model").features) == 22
+    saved = TreeModel.load(f"{results}/model")
+    assert (len(saved.features), saved.pipeline.stages[-1].getNumTrees) == (22, model.trees)
     assert rows(spark.read.parquet(f"{results}/metrics").select("accuracy")) == [(1,)] * 8
 
     with pytest.raises(ValueError, match="other settings"):
-        run_study(spark, str(raw), str(output), Study(target="arris"))
+        run_study(spark, str(raw), str(output), Study(target="arris"), model=model)
 
 
 def test_inputs_are_checked_before_any_work(spark, raw, tmp_path):
@@ -80,11 +81,15 @@ def test_a_job_runs_from_the_command_line(spark, town_dir, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/result"), defined(town_dir, "block_neighbours"))
 
 
-def test_raw_files_become_tables_for_the_single_jobs(spark, raw, tables_dir, tmp_path):
+def test_raw_files_become_tables_for_the_single_jobs(spark, raw, tables_dir, tmp_path, capsys):
     cli.main(["prepare", "--input-dir", str(raw), "--data-dir", f"{tmp_path}/tables"])
     name = "vendor_features_all_years"
     assert_same(all_jobs()[name](spark, f"{tmp_path}/tables"), defined(tables_dir, name))
 
+    all_jobs()["city_networks"](spark, f"{tmp_path}/tables").explain("formatted")
+    pushed = re.findall(r"PushedFilters: .*", capsys.readouterr().out)
+    assert len(pushed) == 3 and all("GreaterThanOrEqual(lat_degrees,-33.65)" in p for p in pushed)
+
 
 def test_the_command_line_sets_the_study(spark, town_dir, capsys):
     study = "--years 2017 2018 --vendor other NULL --box -34 -33 -71 -70".split()
