@@ -8,16 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netcensus.analytics.networks import AREA_PATH, Atlas, locate_networks
+from netcensus.analytics.dated_dumps import DatedDumps
+from netcensus.analytics.networks import AREA_PATH, Atlas
 from netcensus.functions.columns import small_frame
 from netcensus.functions.text import unix_seconds
 from netcensus.operators.joins import Lookup
 from netcensus.sources.dumps import DUMP_COLUMNS, DUMP_SCHEMA
 from netcensus.sources.files import finished_children, mark_finished, replace_partitions
 from netcensus.sources.keyed_table import KeyedTable
-from netcensus.sources.raw_dumps import accepted_rows, check_lines
 
-_DUMP_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _COUNTS_SCHEMA = "commune string, vendor string, networks bigint, dump_date string"
 _HISTORY_SCHEMA = (
     "bssid string, version int, vendor string, commune string, zone bigint, block bigint, "
@@ -100,18 +99,11 @@ class CountSeries:
         return [folder.removeprefix("dump_date=") for folder in folders]
 
     def add(self, lines: DataFrame, atlas: Atlas) -> list[str]:
-        """Count the dumps among raw numbered lines that are not stored yet; return their dates.
-
-        A file belongs to the first date in its name, and is ignored if there is none.
-        """
-        dump_date = F.regexp_extract("file_name", _DUMP_DATE, 0).alias("dump_date")
-        files = lines.select("file_name").distinct()
-        offered = {row.dump_date for row in files.select(dump_date).distinct().collect()}
-        pending = sorted(offered - {"", *self.dates()})
+        """Count the dumps among raw numbered lines that are not stored yet; return their dates."""
+        dumps = DatedDumps(lines)
+        pending = sorted({*dumps.dates} - {*self.dates()})
         if pending:
-            rows = accepted_rows(check_lines(lines.where(dump_date.isin(pending))))
-            networks = locate_networks(rows.select("*", dump_date), atlas, "dump_date")
-            counts = networks.groupBy("dump_date", "commune", "vendor").count()
+            counts = dumps.networks(atlas, pending).groupBy("dump_date", "commune", "vendor").count()
             counts = counts.withColumnRenamed("count", "networks")
             replace_partitions(counts, self.path, "dump_date")
         for date in pending:

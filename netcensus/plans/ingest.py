@@ -8,10 +8,10 @@ from netcensus.analytics import networks
 from netcensus.analytics.incremental import CountSeries, CurrentDump, NetworkHistory
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.plans.inputs import Inputs
-from netcensus.sources.files import write_table
+from netcensus.sources.files import mark_finished
 from netcensus.sources.raw_dumps import ingest_lines
 from netcensus.sources.registry import read_registry_csv, write_registry_csv
-from netcensus.streaming.reports import by_arrival
+from netcensus.streaming.reports import pending_periods
 from netcensus.workspace import checkpoint, scratch_path
 
 
@@ -24,7 +24,7 @@ def merge_yearly_dumps(
 
 def city_networks(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The merged dumps cut down to the city, each address split into prefix and device."""
-    return networks.city_sightings(Inputs(spark, data_dir, study).dumps(), study.box)
+    return networks.city_sightings(Inputs(spark, data_dir, study).dumps(near=study.box), study.box)
 
 
 def vendor_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def located_networks(
 ) -> DataFrame:
     """Store the base table, by year: each network once, with its vendor and census block."""
     folder = output_dir or scratch_path(spark, "located_networks")
-    return write_table(Inputs(spark, data_dir, study).networks(), f"{folder}/networks", ["year"])
+    return Inputs(spark, data_dir, study).store_networks(f"{folder}/networks")
 
 
 def parse_dump_files(
@@ -74,8 +74,9 @@ def upsert_dump_updates(
     folder = output_dir or scratch_path(spark, "upsert_dump_updates")
     current = CurrentDump(spark, f"{folder}/current")
     current.start_from(inputs.dump(study.latest))
-    for batch in by_arrival(inputs.table("wifi_updates"), batches):
+    for record, batch in pending_periods(inputs.table("wifi_updates"), f"{folder}/merged", batches):
         current.merge(batch)
+        mark_finished(spark, record)
     return current.read()
 
 

@@ -49,6 +49,20 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a new path on the same file system. Fails if that is taken."""
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(_locate(spark, path)[1], destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything which belongs in `folder` has been written."""
     write_text(spark, f"{folder}/{_FINISHED}", "")

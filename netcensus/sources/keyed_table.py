@@ -5,23 +5,30 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netcensus.functions.columns import small_frame, union_all
 from netcensus.operators.joins import Lookup
-from netcensus.sources.files import finished_children, mark_finished
+from netcensus.sources.files import finished_children, mark_finished, size
 
 CHANGES_PER_SNAPSHOT = 16
 
+_SLOTS = 2**16
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "4096"}
+
 
 class KeyedTable:
-    """Numbered folders, each a full snapshot or only the rows that changed after the one before.
+    """Numbered folders, each a full snapshot or only the rows that changed after an earlier one.
 
     A commit writes a new folder and marks it finished last, so an interrupted commit is invisible
-    and can simply be repeated. Its cost follows the size of the change, except that every so often
-    the changes are folded into a new snapshot. Folders older than the last two snapshots are no
-    longer read and can be expired. There must be one writer at a time.
+    and can simply be repeated. There must be one writer at a time.
+
+    The cost of a batch follows its size. Rows are sorted by a hash of their key into small row
+    groups, so a lookup skips the groups without its keys. Once there are `changes_per_snapshot`
+    folders of changes, the latest are folded into one, and the snapshot is rewritten only when they
+    have grown to half its size. Folders older than the last two snapshots can be expired.
     """
 
     def __init__(
@@ -50,45 +57,73 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the latest."""
-        snapshot, *changes = self._parts(version)
-        return self._overlay(snapshot, self._newest(changes)) if changes else snapshot
+        return self._combined(self._parts(self._folders(version)))
 
     def read_keys(self, wanted: Lookup, version: int | None = None) -> DataFrame:
-        """`read` only the keys in `wanted`. While those are few, no other row is shuffled."""
+        """`read` only the keys in `wanted`. While those are few, hardly another row is read."""
+        condition = "true"
+        if wanted.size < _SLOTS // 8:
+            slots = wanted.table.select(self._slot()).distinct().collect()
+            condition = f"_slot IN ({', '.join(['-1', *[str(slot) for (slot,) in slots]])})"
         keys = wanted.hinted.select(*self.key)
-        return self._newest([part.join(keys, self.key, "semi") for part in self._parts(version)])
+        parts = self._parts(self._folders(version), condition)
+        return self._newest([part.join(keys, self.key, "semi") for part in parts])
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit `rows` as the whole table. Does nothing if `version` has been reached."""
-        self._commit(rows, version, "snapshot")
+        self._commit(rows, version, [])
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Commit `rows`, one per key, in place of any stored rows with their keys.
 
         Does nothing if `version` has been reached, which makes a replayed batch harmless.
         """
-        if 0 < len(self._folders()) <= self.changes_per_snapshot:
-            self._commit(rows, version, "changes")
-        else:
-            self.replace(self._overlay(self.read(), rows), version)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        kept, folded, folded_bytes = self._folders(), [], 0
+        if len(kept) > self.changes_per_snapshot:
+            for folder_bytes in [size(self.spark, f"{self.path}/{name}") for name in kept[::-1]]:
+                if folded and folder_bytes > 2 * folded_bytes:
+                    break
+                folded.insert(0, kept.pop())
+                folded_bytes += folder_bytes
+            rows = self._combined([*self._parts(folded), rows])
+        self._commit(rows, version, kept)
+
+    def _commit(self, rows: DataFrame, version: int, beneath: list[str]) -> None:
         if not self.has(version):
+            kind = f"after-{_number(beneath[-1])}" if beneath else "snapshot"
             folder = f"{self.path}/{version:012d}-{uuid.uuid4().hex[:8]}-{kind}"
-            rows.write.parquet(folder)
+            slotted = rows.withColumn("_slot", self._slot()).repartition("_slot")
+            slotted.sortWithinPartitions("_slot").write.options(**_SMALL_ROW_GROUPS).parquet(folder)
             mark_finished(self.spark, folder)
 
-    def _folders(self, version: int | None = None) -> list[str]:
-        """The last snapshot up to `version`, and the changes after it."""
-        names = finished_children(self.spark, self.path)
-        names = [name for name in names if version is None or _number(name) <= version]
-        start = max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0)
-        return [f"{self.path}/{name}" for name in names[start:]]
+    def _slot(self) -> Column:
+        fields = StructType.fromDDL(self.schema)
+        key = [F.col(name).cast(fields[name].dataType) for name in self.key]
+        return F.pmod(F.xxhash64(*key), _SLOTS).cast("int")
 
-    def _parts(self, version: int | None) -> list[DataFrame]:
-        parts = [self.spark.read.schema(self.schema).parquet(f) for f in self._folders(version)]
+    def _folders(self, version: int | None = None) -> list[str]:
+        """The snapshot and the changes after it that make up `version`, oldest first."""
+        chain = []
+        for name in reversed(finished_children(self.spark, self.path)):
+            if version is None or _number(name) <= version:
+                chain.insert(0, name)
+                if name.endswith("snapshot"):
+                    break
+                version = int(name.rpartition("-")[2])
+        return chain
+
+    def _parts(self, folders: list[str], condition: str = "true") -> list[DataFrame]:
+        reader = self.spark.read.schema(f"{self.schema}, _slot int")
+        parts = [reader.parquet(f"{self.path}/{f}").where(condition).drop("_slot") for f in folders]
         return parts or [small_frame(self.spark, [], self.schema)]
 
+    def _combined(self, parts: list[DataFrame]) -> DataFrame:
+        """The first of `parts`, which may be far the largest, overlaid with the others."""
+        if len(parts) == 1:
+            return parts[0]
+        rows, changed = parts[0], self._newest(parts[1:])
+        return rows.join(changed, self.key, "anti").unionByName(changed).select(*rows.columns)
+
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
         """Each key's row in the last of `parts` that has one."""
         if len(parts) == 1:
@@ -97,9 +132,6 @@ class KeyedTable:
         newest = F.max_by(F.struct(*parts[0].columns), "_part").alias("_row")
         return stacked.groupBy(*self.key).agg(newest).select("_row.*")
 
-    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return rows.join(changed, self.key, "anti").unionByName(changed).select(*rows.columns)
-
 
 def _number(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])

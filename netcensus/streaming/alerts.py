@@ -16,7 +16,7 @@ from netcensus.operators.ordering import with_previous
 from netcensus.sources.keyed_table import KeyedTable
 from netcensus.streaming.reports import ARRIVAL_ORDER
 from netcensus.streaming.sinks import AppendLog, for_each_batch
-from netcensus.workspace import concurrently
+from netcensus.workspace import checkpoint, concurrently
 
 _SIGHTING_SCHEMA = "bssid string, update_id bigint, received timestamp, lat double, lon double"
 _ALERT_SCHEMA = (
@@ -24,12 +24,13 @@ _ALERT_SCHEMA = (
     "previous_update_id bigint, distance_m double"
 )
 _SIGHTING = [*ARRIVAL_ORDER, "lat", "lon"]
+_IS_LATER = "last IS NULL OR (received, update_id) > (last.received, last.update_id)"
 
 
 class NewNetworks:
     """Announces each well-formed address that `dump` lacks, once, with its first report.
 
-    The announcements are their own memory: a batch leaves out what earlier batches wrote.
+    The dump is read once, into a table of known addresses in which each batch looks up its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dump: DataFrame, vendors: Lookup) -> None:
@@ -37,9 +38,12 @@ class NewNetworks:
         self.dump = dump
         self.vendors = vendors
         self._log = AppendLog(spark, f"{folder}/networks", f"{_SIGHTING_SCHEMA}, vendor string")
+        self._known = KeyedTable(spark, f"{folder}/known", "bssid string", ["bssid"])
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         """The streaming job, ready for a trigger and `start`."""
+        listed = self.dump.select("bssid").where(addresses.is_well_formed())
+        self._known.replace(listed.distinct(), version=0)
         well_formed = reports.where(addresses.is_well_formed())
         return for_each_batch(well_formed, self._announce, self.folder)
 
@@ -50,12 +54,14 @@ class NewNetworks:
     def _announce(self, batch: DataFrame, version: int) -> None:
         first = F.min(F.struct(*_SIGHTING)).alias("first")
         firsts = Lookup(batch.groupBy("bssid").agg(first), ["bssid"])
-        # The batch's addresses go to the dump, not the other way, so the dump is only scanned.
-        known = self.dump.select("bssid").union(self._log.read(version - 1).select("bssid"))
-        seen = firsts.join(known, "semi").distinct()
-        fresh = with_position(firsts.table.join(seen, "bssid", "anti").select("bssid", "first.*"))
-        named = self.vendors.join(fresh.withColumn("oui", addresses.prefix()), "left")
-        self._log.append(named.drop("oui"), version)
+        seen = self._known.read_keys(firsts, version - 1)
+        fresh = checkpoint(firsts.table.join(seen, "bssid", "anti").select("bssid", "first.*"))
+        named = self.vendors.join(with_position(fresh).withColumn("oui", addresses.prefix()), "left")
+        concurrently(
+            batch.sparkSession,
+            lambda: self._log.append(named.drop("oui"), version),
+            lambda: self._known.upsert(fresh.select("bssid"), version),
+        )
 
 
 class MoveAlerts:
@@ -63,6 +69,9 @@ class MoveAlerts:
 
     A cloned address can fill a third of a batch. Per-key state would hand all of that to one task,
     so the last positions are a table and each batch is compared by a sliced window.
+
+    Alerts are never taken back. A new report that belongs before its address's last one is
+    therefore not compared, but stored for `read_late`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit_m: float = 500.0) -> None:
@@ -70,6 +79,8 @@ class MoveAlerts:
         self.limit_m = limit_m
         self._log = AppendLog(spark, f"{folder}/alerts", _ALERT_SCHEMA)
         self._last = KeyedTable(spark, f"{folder}/last_positions", _SIGHTING_SCHEMA, ["bssid"])
+        self._late = AppendLog(spark, f"{folder}/late_reports", _SIGHTING_SCHEMA)
+        self._seen = KeyedTable(spark, f"{folder}/seen", "update_id bigint", ["update_id"])
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         """The streaming job, ready for a trigger and `start`."""
@@ -80,18 +91,31 @@ class MoveAlerts:
         """The alerts raised so far."""
         return self._log.read()
 
+    def read_late(self) -> DataFrame:
+        """The reports that came too late to be compared, each once."""
+        return self._late.read()
+
     def _compare(self, batch: DataFrame, version: int) -> None:
-        sighting = F.struct(*_SIGHTING)
+        spark, sighting = batch.sparkSession, F.struct(*_SIGHTING)
         latest = Lookup(batch.groupBy("bssid").agg(F.max(sighting).alias("latest")), ["bssid"])
         stored = self._last.read_keys(latest, version - 1)
         last = Lookup(stored.select("bssid", sighting.alias("last")), ["bssid"])
-        newest = _unseen(latest.table.select("bssid", "latest.*"), last).drop("last")
+        reports = last.join(batch.distinct(), "left")
+        newest = last.join(latest.table.select("bssid", "latest.*"), "left").where(_IS_LATER)
         concurrently(
-            batch.sparkSession,
-            lambda: self._log.append(self._alerts(_unseen(batch.distinct(), last)), version),
-            lambda: self._last.upsert(newest, version),
+            spark,
+            lambda: self._log.append(self._alerts(reports.where(_IS_LATER)), version),
+            lambda: self._set_aside(reports.where(f"NOT ({_IS_LATER})").drop("last"), version),
+            lambda: self._last.upsert(newest.drop("last"), version),
+            lambda: self._seen.upsert(batch.select("update_id").distinct(), version),
         )
 
+    def _set_aside(self, overtaken: DataFrame, version: int) -> None:
+        reports = Lookup(overtaken, ["update_id"])
+        if reports.size:
+            repeats = self._seen.read_keys(reports, version - 1)
+            self._late.append(reports.table.join(repeats, "update_id", "anti"), version)
+
     def _alerts(self, unseen: DataFrame) -> DataFrame:
         chained = with_previous(unseen, ARRIVAL_ORDER, ["lat", "lon"], within=["bssid"])
         steps = chained.withColumn("previous", F.coalesce("previous", "last")).select(
@@ -102,9 +126,3 @@ class MoveAlerts:
             distance_m("previous.lat", "previous.lon", "lat", "lon").alias("distance_m"),
         )
         return steps.where(F.col("distance_m") > self.limit_m)
-
-
-def _unseen(sightings: DataFrame, last: Lookup) -> DataFrame:
-    """Add the address's `last` sighting. A report that is not after it was delivered before."""
-    is_later = "last IS NULL OR (received, update_id) > (last.received, last.update_id)"
-    return last.join(sightings, "left").where(is_later)

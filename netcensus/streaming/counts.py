@@ -14,7 +14,7 @@ from netcensus.functions.text import unix_seconds
 from netcensus.operators.joins import Lookup
 from netcensus.sources.keyed_table import KeyedTable
 from netcensus.streaming.located import locate_reports
-from netcensus.streaming.reports import without_repeats
+from netcensus.streaming.reports import merge_copies, without_repeats
 from netcensus.streaming.sinks import for_each_batch
 from netcensus.workspace import checkpoint, concurrently
 
@@ -54,7 +54,8 @@ class DailyVendorCounts:
         )
         measures = ("reports", "addresses", "late_reports")
         totals = [F.expr(f"count_if(measure = '{name}') AS {name}") for name in measures]
-        counts = without_repeats(tokens, tokens.columns).groupBy("day", "vendor").agg(*totals)
+        unseen = without_repeats(merge_copies(tokens), tokens.columns)
+        counts = unseen.groupBy("day", "vendor").agg(*totals)
         return for_each_batch(counts, self._store, self.folder).outputMode("update")
 
     def read(self) -> DataFrame:

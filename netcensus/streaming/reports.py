@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import Protocol
@@ -11,11 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from netcensus.sources import files
 from netcensus.sources.dumps import DUMP_SCHEMA
 
 REPORT_SCHEMA = f"update_id bigint, {DUMP_SCHEMA}, received timestamp"
 ARRIVAL_ORDER = ["received", "update_id"]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Times in folder names count from here, so that the names sort as the times do.
+_EARLIEST = -(2**63)
+
 
 class StreamJob(Protocol):
     """A streaming job that keeps its tables and its progress in `folder`."""
@@ -40,8 +49,19 @@ def read_reports(spark: SparkSession, inbox: str, files_per_batch: int | None =
 def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each row of a stream through once, where rows with the same `key` are exact copies.
 
+    Every key is remembered for ever, so the session is set to keep its state in RocksDB, off the
+    heap, unless it has chosen a state store.
+    """
+    settings = stream.sparkSession.conf
+    settings.set(STATE_STORE, settings.get(STATE_STORE, None) or ROCKSDB)
+    return stream.dropDuplicates(list(key))
+
+
+def merge_copies(stream: DataFrame) -> DataFrame:
+    """Merge equal rows within each Arrow batch, ahead of `without_repeats`.
+
     A stream's `dropDuplicates` merges nothing before its shuffle, so all copies of a hot row would
-    go to one task. They are therefore first merged within each Arrow batch.
+    otherwise go to one task.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +69,7 @@ def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
             yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
-    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key))
+    return stream.mapInArrow(distinct, stream.schema)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -65,18 +85,41 @@ def backfill(archive: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
     """Feed archived reports to a job through `<folder>/inbox`, in their order of arrival.
 
     The job catches up after each delivery and resumes from its checkpoint for the next, so it never
-    sees a part of one delivery together with a later one.
+    sees a part of one delivery together with a later one. A delivery is written aside and moved in
+    once it is complete, so a backfill that is run again adds only what is still missing.
+    """
+    spark, inbox, ledger = archive.sparkSession, f"{job.folder}/inbox", f"{job.folder}/deliveries"
+
+    def hand_over(folder: str) -> None:
+        for path in files.matching(spark, folder, "*.parquet"):
+            files.move(spark, path, f"{inbox}/{posixpath.basename(path)}")
+        catch_up(job.writer(read_reports(spark, inbox)))
+
+    for last in files.finished_children(spark, ledger)[-1:]:
+        hand_over(f"{ledger}/{last}")
+    for folder, delivery in pending_periods(archive, ledger, deliveries):
+        delivery.write.parquet(folder)
+        files.mark_finished(spark, folder)
+        hand_over(folder)
+
+
+def pending_periods(archive: DataFrame, ledger: str, periods: int) -> list[tuple[str, DataFrame]]:
+    """Cut the reports received after the last finished period into ones of about equal size.
+
+    Each comes with a new folder in `ledger`, to be marked finished when the period is dealt with.
+    The archive may grow between runs, but only by reports that were received later.
     """
-    inbox = f"{job.folder}/inbox"
-    for delivery in by_arrival(archive, deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        catch_up(job.writer(read_reports(archive.sparkSession, inbox)))
-
-
-def by_arrival(archive: DataFrame, periods: int) -> list[DataFrame]:
-    """Cut reports into consecutive periods of `received` that hold about as many each."""
-    time = F.unix_micros("received")
-    fractions = [i / periods for i in range(1, periods)]
-    cuts = archive.agg(F.percentile_approx(time, fractions)).first()[0] if fractions else None
-    bounds = [-(2**63), *sorted(set(cuts or [])), 2**63 - 1]
-    return [archive.where((time > low) & (time <= high)) for low, high in pairwise(bounds)]
+    done = files.finished_children(archive.sparkSession, ledger)
+    start = _EARLIEST + (int(done[-1].partition("-")[0]) if done else 0)
+    time, count = F.unix_micros("received"), max(periods - len(done), 1)
+    quantiles = F.percentile_approx(time, [i / count for i in range(count)])
+    cuts, last = archive.where(time > start).agg(quantiles, F.max(time)).first()
+    # An empty archive still makes one period, so that a job's tables come into being.
+    ends = sorted({*cuts[1:], last}) if cuts else [] if done else [start]
+    return [
+        (
+            f"{ledger}/{high - _EARLIEST:020d}-{uuid.uuid4().hex[:8]}",
+            archive.where((time > low) & (time <= high)),
+        )
+        for low, high in pairwise([start, *ends])
+    ]

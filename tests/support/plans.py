@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 UNSCALABLE_OPERATORS = {
+    "ArrowEvalPython",
     "BatchEvalPython",
     "BroadcastNestedLoopJoin",
     "CartesianProduct",
@@ -20,7 +21,6 @@ UNSCALABLE_OPERATORS = {
 UNNEEDED_EVENTS = [
     "SparkListenerJobStart",
     "SparkListenerStageSubmitted",
-    "SparkListenerStageCompleted",
     "SparkListenerTaskStart",
     "SparkListenerTaskEnd",
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
@@ -30,14 +30,30 @@ UNNEEDED_EVENTS = [
 @contextmanager
 def executed_operators(spark: SparkSession) -> Iterator[set[str]]:
     """A set that ends up holding the operators of all plans run meanwhile, from the event log."""
-    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
     operators = set()
+    with _logged(spark, rb'"nodeName":"(\w+)') as names:
+        yield operators
+    operators.update(name.decode() for name in names)
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that ends up holding the rows that each stage run meanwhile read from files."""
+    counts = []
+    with _logged(spark, rb'"internal.metrics.input.recordsRead","Value":(\d+)') as values:
+        yield counts
+    counts.extend(map(int, values))
+
+
+@contextmanager
+def _logged(spark: SparkSession, pattern: bytes) -> Iterator[list[bytes]]:
+    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    matches = []
     with open(path, "rb") as log:
         log.seek(0, 2)
         _read_until_now(spark, log)
-        yield operators
-        events = _read_until_now(spark, log)
-    operators.update(name.decode() for name in re.findall(rb'"nodeName":"(\w+)', events))
+        yield matches
+        matches.extend(re.findall(pattern, _read_until_now(spark, log)))
 
 
 def _read_until_now(spark: SparkSession, log) -> bytes:

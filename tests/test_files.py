@@ -138,6 +138,17 @@ def test_a_keyed_table_follows_a_dictionary(spark, tmp_path):
         assert rows(table.read_keys(wanted, version).select("key", "value")) == even
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], changes_per_snapshot=2)
+    table.replace(spark.range(50_000).selectExpr("id", "0 AS value"), version=0)
+    for version in range(1, 7):
+        table.upsert(spark.range(version, 7).selectExpr("id", f"{version} AS value"), version)
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+    assert table.read().count() == 50_000
+    assert rows(table.read().where("value > 0")) == [(n, n) for n in range(1, 7)]
+    assert rows(table.read(4).where("value > 0")) == [(n, min(n, 4)) for n in range(1, 7)]
+
+
 def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.replace(spark.range(2), version=0)

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from itertools import count
 
 import pytest
 
 from netcensus.analytics.incremental import CountSeries, CurrentDump, NetworkHistory
+from netcensus.functions.columns import small_frame
 from netcensus.plans import ingest, streams
 from netcensus.plans.inputs import Inputs
 from netcensus.sources import files
 from netcensus.streaming import reports
-from tests.support.tables import assert_same, defined
+from netcensus.streaming.alerts import MoveAlerts, NewNetworks
+from tests.support.plans import scanned_rows
+from tests.support.tables import assert_same, defined, rows
 
 UNORDERED_STREAMS = [
     streams.stream_georeference,
@@ -38,23 +42,32 @@ def stopped_at(module, function: str, call: int):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_repeats_its_last_batch_and_all_deliveries(spark, town_dir, tmp_path, job):
+def test_a_stream_repeats_its_last_batch_but_no_delivery(spark, town_dir, tmp_path, job):
     with stopped_at(reports, "catch_up", 3):
         job(spark, town_dir, output_dir=str(tmp_path))
     # As if the second batch had written all its output but had not been recorded as finished.
     for record in (tmp_path / "progress" / "commits").glob("*1*"):
         record.unlink()
     assert_same(job(spark, town_dir, output_dir=str(tmp_path)), defined(town_dir, job.__name__))
+    archive = Inputs(spark, town_dir).table("wifi_updates")
+    assert spark.read.parquet(f"{tmp_path}/inbox").count() == archive.count()
+
+    archive.write.mode("append").parquet(f"{tmp_path}/inbox")
+    assert_same(job(spark, town_dir, output_dir=str(tmp_path)), defined(town_dir, job.__name__))
+    if (tmp_path / "progress" / "state").exists():
+        assert reports.ROCKSDB in (tmp_path / "progress" / "offsets" / "0").read_text()
 
 
 @pytest.mark.parametrize(
     ("job", "commit"),
     [
-        (streams.stream_daily_vendor_counts, 2),
+        (streams.stream_georeference, 2),
+        (streams.stream_daily_vendor_counts, 4),
         (streams.stream_live_commune_counts, 2),
-        (streams.stream_live_commune_counts, 6),
-        (streams.stream_move_alerts, 2),
-        (ingest.upsert_dump_updates, 3),
+        (streams.stream_live_commune_counts, 8),
+        (streams.stream_new_networks, 5),
+        (streams.stream_move_alerts, 6),
+        (ingest.upsert_dump_updates, 4),
         (ingest.network_history_merge, 2),
         (ingest.monthly_dump_changes, 3),
     ],
@@ -79,6 +92,43 @@ def test_a_running_stream_takes_reports_in_any_order(spark, town_dir, monkeypatc
     assert_same(job(spark, town_dir), defined(town_dir, job.__name__))
 
 
+def deliver(spark, job, *sightings: tuple[int, str, str]) -> None:
+    """Let a job take made-up reports: their number, which is also their time, address and `lat`."""
+    listed = [
+        (number, number, bssid, lat, "0", None, None, datetime.fromtimestamp(number, UTC))
+        for number, bssid, lat in sightings
+    ]
+    inbox = f"{job.folder}/inbox"
+    small_frame(spark, listed, reports.REPORT_SCHEMA).write.mode("append").parquet(inbox)
+    reports.catch_up(job.writer(reports.read_reports(spark, inbox)))
+
+
+def test_a_late_report_is_stored_once_and_a_repeat_not_at_all(spark, tmp_path):
+    job, address = MoveAlerts(spark, str(tmp_path)), "020000000001"
+    first, distant, third = (1, address, "0"), (2, address, "50"), (3, address, "0")
+    for delivery in ([first, third], [distant, first], [distant, third]):
+        deliver(spark, job, *delivery)
+    assert rows(job.read()) == []
+    assert rows(job.read_late().select("update_id", "lat")) == [(2, 50.0)]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, town_dir, tmp_path):
+    dump = spark.range(500_000).selectExpr("format_string('%012X', id) AS bssid")
+    job = NewNetworks(spark, str(tmp_path), dump, Inputs(spark, town_dir).vendors())
+    deliver(spark, job, (1, "FFFFFF000001", "0"))
+    with scanned_rows(spark) as counts:
+        deliver(spark, job, *[(2, address, "0") for address in ("000000000ABC", "FFFFFF000002")])
+    assert 0 < sum(counts) < 20_000
+    assert rows(job.read().select("bssid")) == [("FFFFFF000001",), ("FFFFFF000002",)]
+
+
+def test_a_chosen_state_store_is_kept(spark, tmp_path, configure):
+    chosen = reports.ROCKSDB.replace("RocksDB", "HDFSBacked")
+    configure({reports.STATE_STORE: chosen})
+    reports.without_repeats(reports.read_reports(spark, str(tmp_path)), ["update_id"])
+    assert spark.conf.get(reports.STATE_STORE) == chosen
+
+
 def test_reports_can_be_merged_in_any_order_and_twice(spark, town_dir, tmp_path):
     inputs, current = Inputs(spark, town_dir), CurrentDump(spark, str(tmp_path))
     current.start_from(inputs.dump(2019))
