@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments` name, and show or store the table that it returns."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    given = {name: value for name, value in vars(options).items() if name in _FOLDERS}
+    given = {name: value for name, value in vars(options).items() if name in (*_FOLDERS, "dates")}
     if "years" in options:
         try:
             given["study"] = _study(options)
@@ -60,6 +60,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         if name in parameters:
             required = parameters[name].default is inspect.Parameter.empty
             command.add_argument(f"--{name.replace('_', '-')}", required=required, help=text)
+    if "dates" in parameters:
+        command.add_argument("--dates", nargs="+", metavar="DATE", help="the dumps to compare")
     command.add_argument("--save-as", metavar="PATH", help="store the result as a Parquet table")
     if "study" not in parameters:
         return

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from netcensus.analytics import areas, turnover
+from netcensus.analytics.dated_dumps import DatedDumps
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.plans.inputs import Inputs
-from netcensus.workspace import checkpoint
 
 
 def commune_vendor_shares(
@@ -47,6 +49,17 @@ def area_share_change(
     return areas.share_change(shares, study.spans)
 
 
+def dated_dump_area_changes(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    dates: Sequence[str] | None = None,
+) -> DataFrame:
+    """The change in each vendor's count and share per area between any two dated dump files."""
+    inputs = Inputs(spark, data_dir, study)
+    return DatedDumps(inputs.table("dump_lines")).area_changes(inputs.atlas(), dates)
+
+
 def share_change_decomposition(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -68,7 +81,7 @@ def area_profile_features(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Twelve features of size, vendor mix and position for every area and year."""
-    networks = checkpoint(Inputs(spark, data_dir, study).networks())
+    networks = areas.profiled_columns(Inputs(spark, data_dir, study).networks())
     return areas.profile_features(networks, study)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netcensus.analytics import block_geometry, neighbourhoods
 from netcensus.analytics.block_repair import repair_polygons
+from netcensus.analytics.coverage import signal_coverage, with_reach
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.operators.containment import PolygonIndex
 from netcensus.plans.inputs import Inputs
 from netcensus.sources.census_map import decode_layers
-from netcensus.workspace import checkpoint, concurrently
+from netcensus.sources.geojson import read_features, write_collections
+from netcensus.workspace import checkpoint, concurrently, scratch_path
 
 
 def validate_block_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,8 @@ def overlapping_block_matches(
 ) -> DataFrame:
     """The pairs of census records that claim the same rows and so cause double counting."""
     inputs = Inputs(spark, data_dir, study)
-    return block_geometry.overlapping_matches(inputs.dumps(), inputs.polygons(), study.box)
+    dumps = inputs.dumps(near=study.box)
+    return block_geometry.overlapping_matches(dumps, inputs.polygons(), study.box)
 
 
 def snap_to_nearest_block(
@@ -36,7 +39,7 @@ def snap_to_nearest_block(
 ) -> DataFrame:
     """The nearest census record for the points in streets or on borders that the match drops."""
     inputs = Inputs(spark, data_dir, study)
-    dump = inputs.dump(study.latest)
+    dump = inputs.dump(study.latest, near=study.box)
     return block_geometry.snap_outside_points(dump, inputs.polygons(), study.box)
 
 
@@ -48,6 +51,31 @@ def block_network_density(
     return block_geometry.network_density(inputs.polygons(), inputs.networks(study.latest))
 
 
+def vendor_signal_coverage(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The share of each census record within reach of a tracked vendor, and of no tracked rival.
+
+    This uses the study's first dump, which must have the older layout's `range`.
+    """
+    inputs, year = Inputs(spark, data_dir, study), study.years[0]
+    networks = inputs.networks(year)
+    tracked = networks.where(networks.vendor.isin(study.vendor_names))
+    return signal_coverage(inputs.polygons(), with_reach(tracked, inputs.ranges(year)), study)
+
+
+def publish_block_map(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """Store the map with the tracked vendors' latest shares as one GeoJSON file per commune."""
+    inputs = Inputs(spark, data_dir, study)
+    folder = f"{output_dir or scratch_path(spark, 'publish_block_map')}/map"
+    networks = inputs.networks(study.latest)
+    records = block_geometry.with_vendor_shares(inputs.polygons(), networks, study.vendors)
+    write_collections(records, folder, "commune")
+    return read_features(spark, folder, records.drop("rings").schema)
+
+
 def block_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census records that touch or face each other across a street."""
     return block_geometry.neighbours(Inputs(spark, data_dir).polygons())

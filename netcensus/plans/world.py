@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netcensus.analytics import sketches, world
+from netcensus.analytics.consensus import consensus_positions
 from netcensus.config import DEFAULT_STUDY, Study
 from netcensus.plans.inputs import Inputs
 from netcensus.sources.files import write_table
@@ -38,6 +39,14 @@ def network_identity_groups(
     return world.identity_groups(Inputs(spark, data_dir, study).dumps())
 
 
+def consensus_network_positions(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """One robust position per address from all dumps and reports, and whether it stays there."""
+    inputs = Inputs(spark, data_dir, study)
+    return consensus_positions(inputs.dumps(), inputs.table("wifi_updates"))
+
+
 def approx_distinct_addresses(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output_dir: str | None = None
 ) -> DataFrame:
