@@ -46,14 +46,17 @@ def map_texts(
     compute: Callable[[pa.RecordBatch], Columns],
     schema: str,
     column: str = "text",
+    limit: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply `compute` to batches that are balanced by the bytes of `column`, which has no nulls."""
-    return map_tasks(frame, lambda batches: map(compute, balanced(batches, column)), schema)
+    return map_tasks(frame, lambda batches: map(compute, balanced(batches, column, limit)), schema)
 
 
-def balanced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `BATCH_BYTES` of `column`."""
-    return (batch[rows] for batch in batches for rows in byte_ranges(batch[column]))
+def balanced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `limit` bytes of `column`."""
+    return (batch[rows] for batch in batches for rows in byte_ranges(batch[column], limit))
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -1,15 +1,18 @@
 """Encoding Arrow arrays of texts with a `tokenizers` or SentencePiece vocabulary.
 
-Texts are cut at safe boundaries: before white space that follows another character, if no token of
-the vocabulary spans such a place. The segments then give the same ids as the whole text. The
-library never sees a long text, and a segment that recurs, as most do, is encoded once.
+Texts are cut at safe boundaries: before white space that follows another character and before
+punctuation that follows a letter, if no token of the vocabulary spans such a place. The segments
+then give the same ids as the whole text. The library never sees a long text, and a segment that
+recurs, as most do, is encoded once.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,19 @@ from netcensus.llm.batches import bounds_of, byte_ranges, bytes_of
 
 TOKEN = np.dtype("<u4")
 
-_CALL_BYTES = 2**16
-_MEMORY_BYTES = 24 * 2**20
+# Each batch is looked up among all remembered segments, so batches should not be much smaller.
+BATCH_BYTES = 8 * 2**20
 
-# A later segment is encoded behind this word, so that it is not taken for the start of a text.
-_LEAD = "a"
+_CALL_BYTES = 2**12
+_MEMORY_BYTES = 64 * 2**20
+
+_SPACES, _MARKS = " \n", ".,:;!?"
+
+# The bytes after which each kind of separator may be cut off: those that end no white space
+# character, and the ASCII letters.
+_SPACE_ENDS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+_BEFORE_SPACE = ~np.isin(np.arange(256), _SPACE_ENDS)
+_BEFORE_MARK = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 # Cuts are used only if they leave the ids of this text unchanged.
 _PROBE = " It's  a\ttest,\n\nof 12 345 cuts. \n Ünï ́ 中文  x\r\n<s> <|endoftext|> end \n"
@@ -44,11 +55,15 @@ class Encoder:
 
     Special strings inside a text are handled as the library does by default. A stretch without a
     safe boundary is encoded in one piece, however long it is.
+
+    Attributes:
+        separators: The characters before which texts are cut.
+        lead: A word to encode later segments behind, if they would pass for the start of a text.
     """
 
-    def __init__(self, kind: str, content: bytes, separators: str = "") -> None:
+    def __init__(self, kind: str, content: bytes, separators: str = "", lead: str = "") -> None:
         self._source = kind, content
-        self.separators = separators
+        self.separators, self.lead = separators, lead
         if kind == ".json":
             self._library = tokenizers.Tokenizer.from_buffer(content)
             self._library.no_truncation()
@@ -57,22 +72,24 @@ class Encoder:
             self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
         else:
             raise ValueError(f"a vocabulary must be a .json or a .model file, not {kind!r}")
-        self._ends_space = np.zeros(256, bool)
-        self._ends_space[[chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()]] = True
-        self._forget()
+        self._known = pa.array([], pa.string())
+        self._known_ids = self._ids(self._known)
 
     def __reduce__(self) -> tuple:
-        return _encoder_in_task, (*self._source, self.separators)
+        return _encoder_in_task, (*self._source, self.separators, self.lead)
 
     @classmethod
     def load(cls, path: str) -> Encoder:
         """Read a vocabulary file and find the `separators` before which texts may be cut."""
         encoder = cls(Path(path).suffix, Path(path).read_bytes())
         spelled = "\t".join(encoder._spellings())
-        encoder.separators = "".join(s for s in " \n" if not re.search(rf"\S{s}", spelled))
+        spaces = "".join(space for space in _SPACES if not re.search(rf"\S{space}", spelled))
+        marks = "".join(mark for mark in _MARKS if not re.search(f"[A-Za-z][{mark}]", spelled))
         probe = pa.array([_PROBE])
-        if encoder.encode(probe)[0].tolist() != encoder._ids(probe)[0].as_py():
-            encoder.separators = ""
+        for separators, lead in product((spaces + marks, spaces), ("", "a")):
+            cutting = cls(*encoder._source, separators, lead)
+            if cutting.encode(probe)[0].tolist() == encoder._ids(probe)[0].as_py():
+                return cutting
         return encoder
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -90,14 +107,14 @@ class Encoder:
         """Lists of ids, the list of each segment, and the bounds of the texts among segments."""
         data, bounds = bytes_of(texts)
         starts = np.zeros(len(data) + 1, bool)
-        for separator in self.separators.encode():
-            before = np.flatnonzero(data[1:] == separator)
-            starts[before[~self._ends_space[data[before]]] + 1] = True
+        for separator in self.separators:
+            allowed = _BEFORE_SPACE if separator in _SPACES else _BEFORE_MARK
+            before = np.flatnonzero(data[1:] == ord(separator))
+            starts[before[allowed[data[before]]] + 1] = True
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
-        segments = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        )
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).cast(pa.string())
         bounds = np.searchsorted(cuts, bounds)
         firsts = bounds[:-1][np.diff(bounds) > 0]
 
@@ -110,28 +127,26 @@ class Encoder:
     def _later_ids(self, segments: pa.Array) -> pa.Array:
         """The ids of distinct segments in the middle of a text, remembered up to a fixed size."""
         if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
-            self._forget()
+            # The segments that were seen first are mostly the frequent ones.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         wanted = pc.index_in(self._known, segments).fill_null(-1).to_numpy()
         places = np.full(len(segments), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = segments.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._ids(new, _LEAD)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ids(new, self.lead)])
         return self._known_ids.take(places)
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = self._ids(self._known)
-
     def _ids(self, texts: pa.Array, lead: str = "") -> pa.Array:
-        kind = pa.large_list(pa.uint32())
-        skipped = len(self._call([lead])[0])
-        encoded = [pa.array([], kind)]
-        for rows in byte_ranges(texts, _CALL_BYTES):
-            lists = self._call([lead + text for text in texts[rows].to_pylist()])
-            encoded.append(pa.array([ids[skipped:] for ids in lists], kind))
-        return pa.concat_arrays(encoded)
+        kind = pa.list_(pa.uint32())
+        encoded = [
+            pa.array(self._call([lead + text for text in texts[rows].to_numpy(False)]), kind)
+            for rows in byte_ranges(texts, _CALL_BYTES)
+        ]
+        ids = pa.chunked_array(encoded, kind).combine_chunks()
+        return pc.list_slice(ids, len(self._call([lead])[0])) if lead else ids
 
     def _call(self, texts: list[str]) -> list[list[int]]:
         if isinstance(self._library, tokenizers.Tokenizer):
@@ -145,7 +160,7 @@ class Encoder:
         return [library.id_to_piece(token).replace("▁", " ") for token in range(len(library))]
 
 
-def _encoder_in_task(kind: str, content: bytes, separators: str) -> Encoder:
+def _encoder_in_task(kind: str, content: bytes, separators: str, lead: str) -> Encoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(kind, content, separators)
+    return Encoder(kind, content, separators, lead)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netcensus.llm.batches import Columns, arrow_schema, balanced, columns_of, map_tasks, share
-from netcensus.llm.encoder import TOKEN, Encoder
+from netcensus.llm.encoder import BATCH_BYTES, TOKEN, Encoder
 from netcensus.llm.tables import documents_of, store
 from netcensus.operators.joins import Lookup
 
@@ -118,7 +118,7 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         task, seen = TaskContext.get().partitionId(), Counter()
-        for batch in balanced(batches):
+        for batch in balanced(batches, limit=BATCH_BYTES):
             ids, bounds = encoder.value.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype(TOKEN, copy=False)
             documents = np.split(ended, (bounds + np.arange(len(bounds)))[1:-1])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netcensus.llm.batches import Columns, map_texts, share
-from netcensus.llm.encoder import Encoder
+from netcensus.llm.encoder import BATCH_BYTES, Encoder
 from netcensus.llm.tables import documents_of
 
 
@@ -29,5 +29,5 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
         }
 
     texts = documents_of(docs).select("doc_id", "text")
-    counts = map_texts(texts, count, "doc_id long, n_bytes long, n_tokens long")
+    counts = map_texts(texts, count, "doc_id long, n_bytes long, n_tokens long", limit=BATCH_BYTES)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
