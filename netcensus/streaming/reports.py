@@ -9,7 +9,7 @@ from itertools import pairwise
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,7 +22,6 @@ ARRIVAL_ORDER = ["received", "update_id"]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Times in folder names count from here, so that the names sort as the times do.
 _EARLIEST = -(2**63)
 
 
@@ -107,19 +106,32 @@ def pending_periods(archive: DataFrame, ledger: str, periods: int) -> list[tuple
     """Cut the reports received after the last finished period into ones of about equal size.
 
     Each comes with a new folder in `ledger`, to be marked finished when the period is dealt with.
-    The archive may grow between runs, but only by reports that were received later.
+    If the archive no longer holds just the same reports for the finished periods, all of it is
+    pending again: the jobs ignore repeats, whereas a skipped report would be lost.
     """
-    done = files.finished_children(archive.sparkSession, ledger)
-    start = _EARLIEST + (int(done[-1].partition("-")[0]) if done else 0)
-    time, count = F.unix_micros("received"), max(periods - len(done), 1)
+    time = F.unix_micros("received")
+
+    def checksums(*ends: int) -> Row:
+        """For each end, a number that stands for the reports received until then."""
+        weight = F.pmod(F.xxhash64("update_id"), 2**20) + 1
+        return archive.agg(*[F.sum(F.when(time <= end, weight)) for end in ends]).first()
+
+    done, start = files.finished_children(archive.sparkSession, ledger), _EARLIEST
+    if done:
+        _, end, checksum, _ = done[-1].split("_")
+        start = int(end) if (checksums(int(end))[0] or 0) == int(checksum) else _EARLIEST
+    count = max(periods - len(done), 1)
     quantiles = F.percentile_approx(time, [i / count for i in range(count)])
     cuts, last = archive.where(time > start).agg(quantiles, F.max(time)).first()
+    if done and not cuts:
+        return []
     # An empty archive still makes one period, so that a job's tables come into being.
-    ends = sorted({*cuts[1:], last}) if cuts else [] if done else [start]
+    ends = sorted({*cuts[1:], last}) if cuts else [start]
+    spans = enumerate(zip(pairwise([start, *ends]), checksums(*ends)), len(done))
     return [
         (
-            f"{ledger}/{high - _EARLIEST:020d}-{uuid.uuid4().hex[:8]}",
+            f"{ledger}/{number:09d}_{high}_{checksum or 0}_{uuid.uuid4().hex[:8]}",
             archive.where((time > low) & (time <= high)),
         )
-        for low, high in pairwise([start, *ends])
+        for number, ((low, high), checksum) in spans
     ]

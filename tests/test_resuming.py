@@ -122,6 +122,22 @@ def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, town_dir, tmp_
     assert rows(job.read().select("bssid")) == [("FFFFFF000001",), ("FFFFFF000002",)]
 
 
+def test_only_new_reports_are_pending_unless_the_past_has_changed(spark, tmp_path):
+    def pending(*numbers: int) -> list[int]:
+        archive = small_frame(spark, [(number,) for number in numbers], "update_id bigint")
+        dated, found = archive.selectExpr("*", "timestamp_seconds(update_id) AS received"), []
+        for folder, period in reports.pending_periods(dated, str(tmp_path), 2):
+            found += [number for number, _ in rows(period)]
+            files.mark_finished(spark, folder)
+        return found
+
+    assert pending(1, 3, 5) == [1, 3, 5]
+    assert pending(1, 3, 5) == []
+    assert pending(1, 3, 5, 7) == [7]
+    assert pending(1, 2, 3, 5, 7) == [1, 2, 3, 5, 7]
+    assert pending(1, 2, 3, 5, 7) == []
+
+
 def test_a_chosen_state_store_is_kept(spark, tmp_path, configure):
     chosen = reports.ROCKSDB.replace("RocksDB", "HDFSBacked")
     configure({reports.STATE_STORE: chosen})
