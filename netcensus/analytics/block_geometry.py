@@ -179,10 +179,9 @@ def snap_outside_points(
     """Give each position that no record contains the nearest record within `reach`, if any."""
     outlines = polygons.select("fid", "rings")
     limit = reach + _TOLERANCE
+    cells = segment_cells(outline_segments(outlines), _SNAP_CELL_SIZE, limit, box)
     index, edges = concurrently(
-        dump.sparkSession,
-        lambda: PolygonIndex(outlines, clip=box),
-        lambda: Lookup(segment_cells(outline_segments(outlines), _SNAP_CELL_SIZE, limit, box), CELL),
+        dump.sparkSession, lambda: PolygonIndex(outlines, clip=box), lambda: Lookup(cells, CELL)
     )
     distance = plane.distance_to_segment("segment", "lon", "lat")
     stray = point_cell(index.join(_positions(dump, box), "anti"), "lon", "lat", _SNAP_CELL_SIZE)

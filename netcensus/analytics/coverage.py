@@ -31,7 +31,7 @@ _NO_AREA_SQUARE_DEGREES = 1e-12
 def with_reach(networks: DataFrame, ranges: DataFrame) -> DataFrame:
     """Keep the networks that have a numeric `range` under their id; add the greatest as `reach`."""
     stated = ranges.where(F.col("range").rlike(r"^[0-9]{1,9}\z")).groupBy("id", "bssid")
-    return networks.join(stated.agg(F.max(F.col("range").cast("double")).alias("reach")), ["id", "bssid"])
+    return networks.join(stated.agg(F.expr("max(double(range)) AS reach")), ["id", "bssid"])
 
 
 def signal_coverage(

@@ -103,7 +103,8 @@ class CountSeries:
         dumps = DatedDumps(lines)
         pending = sorted({*dumps.dates} - {*self.dates()})
         if pending:
-            counts = dumps.networks(atlas, pending).groupBy("dump_date", "commune", "vendor").count()
+            networks = dumps.networks(atlas, pending)
+            counts = networks.groupBy("dump_date", "commune", "vendor").count()
             counts = counts.withColumnRenamed("count", "networks")
             replace_partitions(counts, self.path, "dump_date")
         for date in pending:

@@ -92,7 +92,7 @@ def closed(ring: str) -> str:
 
 
 def is_short(ring: str) -> str:
-    """Whether a ring has fewer than three distinct vertices; `array_distinct` would be quadratic."""
+    """Whether a ring has fewer than three distinct vertices; `array_distinct` is quadratic."""
     beyond_one = f"array_remove({ring}, get({ring}, 0))"
     return f"coalesce(array_size(array_remove({beyond_one}, get({beyond_one}, 0))), 0) = 0"
 

@@ -8,7 +8,7 @@ LINES = 160
 POINTS_PER_LINE = 128
 
 _GOLDEN = (5**0.5 - 1) / 2
-_CROSSINGS_AT_ONCE = 2**20
+_CROSSINGS_AT_ONCE = 2**23
 
 
 class AreaSample:
@@ -30,7 +30,8 @@ class AreaSample:
         places = np.arange((len(heights) - 1) * steps + 1) / steps
         cuts = np.interp(places, np.arange(len(heights)), heights)
         middles = (cuts[:-1] + cuts[1:]) / 2
-        parts = np.array_split(middles, 1 + len(middles) * len(self._starts) // _CROSSINGS_AT_ONCE // 64)
+        most_crossings = len(middles) * len(self._starts)
+        parts = np.array_split(middles, 1 + most_crossings // _CROSSINGS_AT_ONCE)
         widths = np.concatenate([self._widths(part) for part in parts])
         below = np.concatenate([[0], np.cumsum(widths * np.diff(cuts))])
         self.area = float(below[-1])

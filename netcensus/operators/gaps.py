@@ -28,17 +28,17 @@ _SLACK = 1e-13
 
 def outline_gaps(shapes: DataFrame, reach: float) -> DataFrame:
     """The `gap` of each `shape_a < shape_b` whose `rings` come within `reach` of each other."""
-    gaps = closest_edges(shapes, reach).groupBy(*_PAIR)
-    return gaps.agg(F.expr(f"min({plane.segment_gap('a', 'b')}) AS gap")).where(F.col("gap") <= reach)
+    gap = F.expr(f"min({plane.segment_gap('a', 'b')}) AS gap")
+    return closest_edges(shapes, reach).groupBy(*_PAIR).agg(gap).where(F.col("gap") <= reach)
 
 
 def closest_edges(shapes: DataFrame, reach: float) -> DataFrame:
     """Pairs of edges `a`, `b` that include the closest of each two shapes within `reach`."""
-    is_long = f"greatest(size(points_a), size(points_b)) > {_PARTS + 1}"
+    is_long = F.greatest(F.size("points_a"), F.size("points_b")) > _PARTS + 1
     pairs, short = _nearby_runs(shapes, reach), []
     while True:
-        pairs, found = checkpoint_and_measure(_promising(pairs, reach), long=F.count_if(F.expr(is_long)))
-        short.append(pairs.where(f"NOT {is_long}"))
+        pairs, found = checkpoint_and_measure(_promising(pairs, reach), long=F.count_if(is_long))
+        short.append(pairs.where(~is_long))
         if not found["long"]:
             break
         long = over_all_cores(pairs.where(is_long), "segment_a", "segment_b")
@@ -56,23 +56,24 @@ def _nearby_runs(shapes: DataFrame, reach: float) -> DataFrame:
 
     def cell_of(i: str) -> str:
         size = sql_double(EDGE_CELL_SIZE)
-        return "array(" + ", ".join(f"ring[{i}].{c} - pmod(ring[{i}].{c}, {size})" for c in "xy") + ")"
+        corner = ", ".join(f"ring[{i}].{c} - pmod(ring[{i}].{c}, {size})" for c in "xy")
+        return f"array({corner})"
 
     cuts = f"""filter(sequence(0, size(ring) - 1), i -> i IN (0, size(ring) - 1)
         OR {cell_of("i")} != {cell_of("i - 1")} OR {cell_of("i")} != {cell_of("i + 1")})"""
-    rings = shapes.selectExpr(
-        "shape", f"explode(transform(filter(rings, r -> size(r) > 0), r -> {plane.closed('r')})) ring"
-    )
+    closed = f"transform(filter(rings, r -> size(r) > 0), r -> {plane.closed('r')})"
+    rings = shapes.selectExpr("shape", f"explode({closed}) AS ring")
     runs = (
         computed_once(rings, cuts=F.expr(cuts))
         .selectExpr("*", "explode(sequence(1, size(cuts) - 1)) AS i")
         .selectExpr("shape", "slice(ring, cuts[i - 1] + 1, cuts[i] - cuts[i - 1] + 1) AS points")
     )
-    cells = in_fitting_cells(_with_chord(runs, F.col("points")), reach + F.col("width"))
+    cells = in_fitting_cells(_with_chord(runs, F.col("points")), reach / 2 + F.col("width"))
     key, run = ["cell_size", *CELL], ["shape", "points", "segment", "width"]
     hosts = cells.where("host").selectExpr(*key, *[f"{name} AS {name}_a" for name in run])
     others = cells.selectExpr(*key, "host", *[f"{name} AS {name}_b" for name in run])
-    close = plane.bounds_within("segment_a", "segment_b", f"{sql_double(reach)} + width_a + width_b")
+    farthest = f"{sql_double(reach)} + width_a + width_b"
+    close = plane.bounds_within("segment_a", "segment_b", farthest)
     once = "(shape_a < shape_b OR NOT host AND shape_a > shape_b)"
     pairs = Lookup(hosts, key).join(others, where=f"{once} AND {close}").drop(*key, "host")
     return pairs.withColumns({"shape_a": F.least(*_PAIR), "shape_b": F.greatest(*_PAIR)})

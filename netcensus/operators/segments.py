@@ -109,7 +109,7 @@ def in_fitting_cells(segments: DataFrame, reach: Column) -> DataFrame:
     """Repeat each segment for the cells within its `reach`, in grids that suit any length.
 
     A segment enters its own grid as a `host`, and each coarser grid that another segment needs. So
-    two segments that come that close share a `cell_size` and a `CELL` that one of them is host of.
+    two segments whose reaches meet share a `cell_size` and a `CELL` that one of them is host of.
     """
     sized = segments.withColumns({"own_size": fitting_size(), "reach": reach})
     sized, found = checkpoint_and_measure(sized, sizes=F.collect_set("own_size"))
@@ -161,7 +161,8 @@ def touching_pairs(
 
 def _cell_range(low: str, high: str, first: object, last: object, kind: str = "bigint") -> Column:
     first, last = f"greatest(floor({low}), {first})", f"least(floor({high}), {last})"
-    return F.expr(f"explode(if({first} <= {last}, sequence({kind}({first}), {kind}({last})), NULL))")
+    numbers = f"sequence({kind}({first}), {kind}({last}))"
+    return F.expr(f"explode(if({first} <= {last}, {numbers}, NULL))")
 
 
 def _in_cells(entries: DataFrame, columns: tuple, rows: tuple) -> DataFrame:

@@ -138,4 +138,4 @@ class Inputs:
         return self.spark.read.parquet(path).where(F.col("year").isin(*years))
 
     def _placement(self) -> dict:
-        return {"box": asdict(self.study.box), "normalise_addresses": self.study.normalise_addresses}
+        return {name: asdict(self.study)[name] for name in ("box", "normalise_addresses")}

@@ -8,7 +8,9 @@ counts AS (
         vendor,
         count(*) FILTER (n.seen = a.seen) AS count_before,
         count(*) FILTER (n.seen = b.seen) AS count_after
-    FROM dates a JOIN dates b ON a.seen < b.seen JOIN dated_networks n ON n.seen IN (a.seen, b.seen),
+    FROM dates a
+    JOIN dates b ON a.seen < b.seen
+    JOIN dated_networks n ON n.seen IN (a.seen, b.seen),
         (VALUES ('city', 0), ('commune', 1), ('zone', 2), ('block', 3)) AS levels(level, depth)
     GROUP BY ALL
 )

@@ -58,7 +58,7 @@ class Projection:
 
 def parse_system(text: str) -> Projection | None:
     """The projection that well-known text describes, or None for plain degrees."""
-    kind = re.match(r"[\s﻿]*(geogcs|projcs)\s*\[", text := text.lower())
+    kind = re.match(r"[\s\ufeff]*(geogcs|projcs)\s*\[", text := text.lower())
     spheroids, units = _entries(text, "spheroid"), _entries(text, "unit")
     if not (kind and spheroids and units) or text.count("[") != text.count("]"):
         raise UnsupportedSystem("its coordinate system is not readable as well-known text")
@@ -93,8 +93,8 @@ def _entries(text: str, keyword: str) -> list[tuple[str, list[float]]]:
 
 def _series(coefficients: tuple[float, ...], **angles: str) -> str:
     """SQL for the sum over j of each coefficient times each named function of 2j its angle."""
-    terms = [
-        " * ".join([sql_double(c), *[f"{name}({2 * j} * {angle})" for name, angle in angles.items()]])
-        for j, c in enumerate(coefficients, 1)
-    ]
+    terms = []
+    for j, coefficient in enumerate(coefficients, 1):
+        factors = [f"{name}({2 * j} * {angle})" for name, angle in angles.items()]
+        terms.append(" * ".join([sql_double(coefficient), *factors]))
     return f"({' + '.join(terms)})"

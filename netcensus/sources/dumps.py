@@ -52,7 +52,7 @@ def stack_years(dumps: Mapping[int, DataFrame]) -> DataFrame:
 
 
 def with_degrees(dump: DataFrame, *partition_by: str) -> DataFrame:
-    """Add the `DEGREES` and sort each task's rows into tiles, so that a scan can skip most pages."""
+    """Add the `DEGREES` and sort each task's rows into tiles, so that scans can skip pages."""
     tile = [F.rint(name) for name in DEGREES.values()]
     return with_position(dump, **DEGREES).sortWithinPartitions(*partition_by, *tile)
 

@@ -54,8 +54,8 @@ def read_features(spark: SparkSession, folder: str, properties: StructType) -> D
 
     Returns their `properties`, `polygon_count`, `hole_count`, and `geometry` as JSON text.
     """
-    feature = f"struct<properties: struct<{properties.toNullable().toDDL()}>, geometry: {_GEOMETRY}>"
-    schema = f"features array<{feature}>"
+    fields = properties.toNullable().toDDL()
+    schema = f"features array<struct<properties: struct<{fields}>, geometry: {_GEOMETRY}>>"
     collections = small_frame(spark, [], schema)
     if paths := files.matching(spark, folder, "file=*/*.geojson"):
         collections = spark.read.json(paths, schema, multiLine=True, mode="FAILFAST")
@@ -73,11 +73,12 @@ def _with_geometry(polygons: DataFrame) -> DataFrame:
     A ring inside an odd number of larger ones is a hole of the smallest. Outer rings run
     anticlockwise and holes clockwise.
     """
+    usable = f"filter(rings, r -> NOT {plane.is_short('r')})"
     numbers = "transform(loops, (r, j) -> j)"
     edges = segment_between("r[i - 1]", "r[i]")
     outer = "filter(parents, j -> size(around[j]) % 2 = 0)"
     steps = {
-        "loops": f"transform(filter(rings, r -> NOT {plane.is_short('r')}), r -> {plane.closed('r')})",
+        "loops": f"transform({usable}, r -> {plane.closed('r')})",
         "areas": f"transform(loops, ring -> {plane.signed_area('array(ring)')})",
         "edges": f"transform(loops, r -> transform(sequence(1, size(r) - 1), i -> {edges}))",
         "around": f"""transform(edges, (own, i) -> filter({numbers},

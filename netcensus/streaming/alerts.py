@@ -56,7 +56,8 @@ class NewNetworks:
         firsts = Lookup(batch.groupBy("bssid").agg(first), ["bssid"])
         seen = self._known.read_keys(firsts, version - 1)
         fresh = checkpoint(firsts.table.join(seen, "bssid", "anti").select("bssid", "first.*"))
-        named = self.vendors.join(with_position(fresh).withColumn("oui", addresses.prefix()), "left")
+        placed = with_position(fresh).withColumn("oui", addresses.prefix())
+        named = self.vendors.join(placed, "left")
         concurrently(
             batch.sparkSession,
             lambda: self._log.append(named.drop("oui"), version),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from itertools import combinations
 from math import log, sqrt
 
 import pytest
@@ -118,7 +119,8 @@ def test_feature_drift(spark):
     values += [(2019, 3, 5, 8), (2019, 9, 6, 9)]
     table = small_frame(spark, values, "year int, shifted int, same int, apart int")
     drift = evaluation.feature_drift(table, ["shifted", "same", "apart"], STEPS)
-    assert dict(rows(drift.select("feature", "ks_distance"))) == {"shifted": 0.5, "same": 0, "apart": 1}
+    distances = dict(rows(drift.select("feature", "ks_distance")))
+    assert distances == {"shifted": 0.5, "same": 0, "apart": 1}
 
 
 def test_loss_by_sighting_age(spark):
@@ -127,7 +129,8 @@ def test_loss_by_sighting_age(spark):
 
     listed = [("a", seen(12)), ("a", seen(1)), ("b", seen(11)), ("c", seen(8)), ("d", "0")]
     dumps = [(2018, *row) for row in listed] + [(2019, "a", None), (2019, "d", None)]
-    fates = removal.address_fates(small_frame(spark, dumps, "year int, bssid string, updated string"), STUDY)
+    schema = "year int, bssid string, updated string"
+    fates = removal.address_fates(small_frame(spark, dumps, schema), STUDY)
     found = [(row[1], row[2], row[-1]) for row in rows(removal.loss_by_age(fates))]
     assert found == [(None, 1, 0), (0, 2, 1 / 2), (90, 1, 1)]
 
@@ -165,7 +168,7 @@ def test_changes_between_dated_dumps(spark, atlas):
         for name, own in dumps.items()
         for number, line in enumerate(["id,bssid,lat,lon,updated,data", *[f"1,{r},," for r in own]])
     ]
-    dated = DatedDumps(small_frame(spark, numbered, "file_name string, line_no bigint, line string"))
+    dated = DatedDumps(small_frame(spark, numbered, "file_name string, line_no long, line string"))
     changes = dated.area_changes(atlas, ["2020-03-31", "2020-01-31"])
     whole = [(None, ARRIS, 1, 2, 1 / 4), (None, CISCO, 1, 0, -1 / 4)]
     parts = [(1, ARRIS, 1, 0, 1 / 2), (1, CISCO, 1, -1, -1 / 2)]
@@ -177,7 +180,7 @@ def test_changes_between_dated_dumps(spark, atlas):
     ]
 
     pairs = rows(dated.area_changes(atlas).select("date_before", "date_after").distinct())
-    assert [(before[6], after[6]) for before, after in pairs] == [("1", "3"), ("1", "4"), ("3", "4")]
+    assert pairs == list(combinations(["2020-01-31", "2020-03-31", "2020-04-30"], 2))
     with pytest.raises(ValueError, match=r"no dump dated \['2021-01-01'\]"):
         dated.area_changes(atlas, ["2020-01-31", "2021-01-01"])
 
@@ -190,14 +193,16 @@ def test_consensus_positions(spark, few):
     reports = [(fixed, "50", "-20", "4")]
     reports += [(roaming, str(lat), str(lon), "1") for lat, lon in ((1, 4), (2, 3), (3, 2), (4, 1))]
     schema = "bssid string, lat string, lon string, updated string"
-    found = consensus_positions(*[small_frame(spark, own, schema) for own in (dump, reports)], few=few)
+    tables = [small_frame(spark, own, schema) for own in (dump, reports)]
+    found = consensus_positions(*tables, few=few)
     assert rows(found) == [(fixed, 3, 10, 20, 2, True), (roaming, 4, 2, 2, 0, False)]
 
 
 def test_a_stored_networks_table_must_fit_the_study(spark, town_dir, tmp_path):
     table = f"{tmp_path}/networks"
     stored = Inputs(spark, town_dir, Study(years=(2018, 2019))).store_networks(table)
-    assert Inputs(spark, town_dir, Study(networks_table=table)).networks(2018, 2019).count() == stored.count()
+    reused = Inputs(spark, town_dir, Study(networks_table=table)).networks(2018, 2019)
+    assert reused.count() == stored.count()
     for settings, message in (
         ({}, r"lacks the years \[2017\]"),
         ({"years": (2018, 2019), "box": STUDY.box}, "other settings"),

@@ -45,10 +45,12 @@ def projected(lon: float, lat: float, system: Projection) -> tuple[float, float]
     return system.false_easting + place.imag, system.false_northing + place.real
 
 
-@pytest.mark.parametrize("system", [parse_system(UTM), Projection(-70, 40, 0.9999, 9e5, 5e4, 0.3048)])
+@pytest.mark.parametrize(
+    "system", [parse_system(UTM), Projection(-70, 40, 0.9999, 9e5, 5e4, unit_m=0.3048)]
+)
 def test_projected_points_come_back_within_a_centimetre(spark, system):
     points = [(lon, lat) for lon in (-72, -70.6, -69, -66.5) for lat in (-80, -33.4, 0, 45, 83)]
-    placed = small_frame(spark, [projected(*point, system) for point in points], "x double, y double")
+    placed = small_frame(spark, [projected(*p, system) for p in points], "x double, y double")
     found = placed.selectExpr("struct(x, y) AS p").selectExpr(f"{system.to_degrees('p')} AS p")
     np.testing.assert_allclose([row.p for row in found.collect()], points, rtol=0, atol=2e-8)
 
@@ -73,15 +75,16 @@ def test_other_systems_are_refused_with_a_reason(text, reason):
 def test_each_layer_is_read_in_its_own_system(spark, tmp_path):
     square = [(-70.61, -33.41), (-70.61, -33.4), (-70.6, -33.4), (-70.6, -33.41), (-70.61, -33.41)]
     in_metres = [projected(*point, parse_system(UTM)) for point in square]
-    layers = {"a": (square, DEGREES), "b": (in_metres, UTM), "c": (in_metres, "?"), "d": (square, "")}
-    for name, (ring, system) in layers.items():
+    layers = [(square, DEGREES), (in_metres, UTM), (in_metres, "?"), (square, None)]
+    for name, (ring, system) in zip("abcd", layers):
         shapefiles.write(tmp_path, shapefiles.layer(name, [{"rings": [ring]}]))
         if system:
             (tmp_path / f"{name}.prj").write_text(system)
 
     folder = Shapefiles(spark, str(tmp_path))
     assert list(folder.refused) == ["c"]
-    dump = small_frame(spark, [("-33.405", "-70.605"), ("-33.405", "-70.5")], "lat string, lon string")
+    inside, outside = ("-33.405", "-70.605"), ("-33.405", "-70.5")
+    dump = small_frame(spark, [inside, outside], "lat string, lon string")
     counted = rows_per_record(dump, folder.polygons().select("layer", "rings"))
     assert rows(counted.select("layer", "row_count")) == [("a", 1), ("b", 1), ("d", 1)]
     assert Shapefiles(spark, f"{tmp_path}/c.shp").polygons().isEmpty()

@@ -36,7 +36,8 @@ def test_the_published_files_hold_every_record_with_its_shares(spark, town_dir,
         LEFT JOIN (SELECT fid, vendor FROM located_networks WHERE year = 2019) USING (fid)
         GROUP BY ALL
     """
-    assert_same(published.drop("polygon_count", "hole_count", "geometry"), query(town_dir, expected))
+    properties = published.drop("polygon_count", "hole_count", "geometry")
+    assert_same(properties, query(town_dir, expected))
 
     collections = [json.loads(path.read_text("utf-8")) for path in tmp_path.rglob("*.geojson")]
     assert {collection["type"] for collection in collections} == {"FeatureCollection"}
@@ -108,7 +109,8 @@ def test_coverage_of_shapes_with_known_areas(spark):
 
 def test_many_discs_in_lanes_against_a_fine_grid(spark, as_if_large):
     chance = random.Random(3)
-    discs = [(ARRIS, *[chance.uniform(-20, 320) for _ in "xy"], chance.randint(1, 15)) for _ in range(300)]
+    centres = [(chance.uniform(-20, 320), chance.uniform(-20, 320)) for _ in range(300)]
+    discs = [(ARRIS, *centre, chance.randint(1, 15)) for centre in centres]
     discs += [(CISCO, 9000, 150, 8850), (TECHNICOLOR, 0, 0, 999_999_999)]
     coverage = signal_coverage(
         small_frame(spark, [(1, "", [square(0, 0, 300)])], MAP),

@@ -76,7 +76,7 @@ def test_the_model_is_the_same_on_any_number_of_cores():
     def probabilities(cores: int) -> bytes:
         command = [sys.executable, "-m", "tests.support.training", str(cores)]
         root = Path(__file__).parents[1]
-        return subprocess.run(command, cwd=root, capture_output=True, check=True, timeout=600).stdout
+        return subprocess.check_output(command, cwd=root, timeout=600)
 
     with ThreadPoolExecutor() as pool:
         on_two, on_four = pool.map(probabilities, (2, 4))
