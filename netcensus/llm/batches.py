@@ -11,12 +11,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2 * 2**20
 
+# Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 Columns = Mapping[str, Any]
 
 
@@ -37,10 +41,28 @@ def map_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), wanted)
+            _release_memory()
 
+    _bound_transfers(frame.sparkSession)
     return frame.mapInArrow(run, schema)
 
 
+def array_function(
+    spark: SparkSession, compute: Callable[..., Iterable], result: str
+) -> Callable[..., Column]:
+    """A column function from `compute`, which takes Arrow arrays and gives one value per row."""
+    kind = arrow_schema(f"result {result}").types[0]
+
+    @F.arrow_udf(result)
+    def run(*columns: pa.Array) -> pa.Array:
+        _release_memory()
+        return pa.array(compute(*columns), kind, size=len(columns[0]))
+
+    _bound_transfers(spark)
+    # The mark keeps Catalyst from running the function a second time for a later filter.
+    return run.asNondeterministic()
+
+
 def map_texts(
     frame: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
@@ -109,3 +131,13 @@ class Pickled:
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object of bounded size along with its code. Each worker loads it once."""
     return spark.sparkContext.broadcast(Pickled(cloudpickle.dumps(value)))
+
+
+def _bound_transfers(spark: SparkSession) -> None:
+    """Have Spark send small batches to Python, unless the session has chosen their size."""
+    spark.conf.set(_TRANSFER_SETTING, spark.conf.get(_TRANSFER_SETTING, None) or _TRANSFER_BYTES)
+
+
+def _release_memory() -> None:
+    # Workers outlive their tasks, and Arrow would keep the largest amount that any has needed.
+    pa.default_memory_pool().release_unused()

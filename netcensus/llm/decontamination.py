@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netcensus.llm.batches import arrow_schema, byte_ranges, share
+from netcensus.llm.batches import array_function, byte_ranges, share
 from netcensus.llm.cgk import EditIndex, EditSearch
 from netcensus.llm.tables import documents_of, store, text_of, whole_row
 from netcensus.llm.words import Words
@@ -75,15 +75,13 @@ def _search(items: DataFrame, search: EditSearch) -> Callable[[Column], Column]:
     table = items.toArrow()
     index = EditIndex(Words.folded(table["text"].combine_chunks()), search)
     shared = share(items.sparkSession, (index, table["item_id"].to_pylist()))
-    kind = pa.list_(pa.struct(arrow_schema(_LEAK)))
 
-    @F.arrow_udf(f"array<struct<{_LEAK}>>")
-    def leaks(texts: pa.Array) -> pa.Array:
+    def leaks(texts: pa.Array) -> list[list[tuple]]:
         known, item_ids = shared.value
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for rows in byte_ranges(texts):
             for text, item, distance, position in known.matches(Words.folded(texts[rows])):
                 found[rows.start + text].append((item_ids[item], distance, position))
-        return pa.array(found, kind)
+        return found
 
-    return leaks
+    return array_function(items.sparkSession, leaks, f"array<struct<{_LEAK}>>")

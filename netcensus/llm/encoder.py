@@ -28,7 +28,8 @@ TOKEN = np.dtype("<u4")
 BATCH_BYTES = 8 * 2**20
 
 _CALL_BYTES = 2**12
-_MEMORY_BYTES = 64 * 2**20
+_MEMORY_BYTES = 48 * 2**20
+_KNOWN = pa.schema({"segment": pa.string(), "ids": pa.list_(pa.uint32())})
 
 _SPACES, _MARKS = " \n", ".,:;!?"
 
@@ -72,8 +73,7 @@ class Encoder:
             self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
         else:
             raise ValueError(f"a vocabulary must be a .json or a .model file, not {kind!r}")
-        self._known = pa.array([], pa.string())
-        self._known_ids = self._ids(self._known)
+        self._known = _KNOWN.empty_table()
 
     def __reduce__(self) -> tuple:
         return _encoder_in_task, (*self._source, self.separators, self.lead)
@@ -126,21 +126,21 @@ class Encoder:
 
     def _later_ids(self, segments: pa.Array) -> pa.Array:
         """The ids of distinct segments in the middle of a text, remembered up to a fixed size."""
-        if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+        if self._known.nbytes > _MEMORY_BYTES:
             # The segments that were seen first are mostly the frequent ones.
-            half = len(self._known) // 2
-            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        wanted = pc.index_in(self._known, segments).fill_null(-1).to_numpy()
-        places = np.full(len(segments), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = segments.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._ids(new, self.lead)])
-        return self._known_ids.take(places)
+            batches = self._known.to_batches()
+            self._known = pa.Table.from_batches(batches[: 3 * len(batches) // 4], _KNOWN)
+        places = pc.index_in(self._known["segment"], segments)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(segments)), found)
+        new = segments.take(missing)
+        ids = [*self._known["ids"].filter(places.is_valid()).chunks, self._ids(new, self.lead)]
+        if len(new):
+            self._known = pa.concat_tables([self._known, pa.table([new, ids[-1]], schema=_KNOWN)])
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([found, missing])))
 
     def _ids(self, texts: pa.Array, lead: str = "") -> pa.Array:
-        kind = pa.list_(pa.uint32())
+        kind = _KNOWN.field("ids").type
         encoded = [
             pa.array(self._call([lead + text for text in texts[rows].to_numpy(False)]), kind)
             for rows in byte_ranges(texts, _CALL_BYTES)

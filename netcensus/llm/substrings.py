@@ -12,7 +12,7 @@ sent only to the tasks that need them.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netcensus.llm.batches import Columns, Pickled, arrow_schema, columns_of, map_texts, rows_of
+from netcensus.llm.batches import (
+    Columns,
+    Pickled,
+    array_function,
+    arrow_schema,
+    columns_of,
+    map_texts,
+    rows_of,
+)
 from netcensus.llm.repeats import (
     FINGERPRINT,
     candidate_passages,
@@ -163,15 +171,12 @@ def _stream(
 
 def _with_cut(marked: DataFrame) -> DataFrame:
     """Add the struct `cut`: what is left of `text` without its `spans`, and the counts."""
-    kind = pa.struct(arrow_schema(_CUT))
 
-    @F.arrow_udf(_CUT)
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = (_without(text.as_py(), found.as_py() or []) for text, found in zip(texts, spans))
-        return pa.array(rows, kind, size=len(texts))
+    def cut(texts: pa.Array, spans: pa.Array) -> Iterator[tuple]:
+        return (_without(text.as_py(), found.as_py() or []) for text, found in zip(texts, spans))
 
-    # The mark keeps Catalyst from running the function a second time for a later filter.
-    return marked.withColumn("cut", cut.asNondeterministic()("text", "spans"))
+    without_spans = array_function(marked.sparkSession, cut, f"struct<{_CUT}>")
+    return marked.withColumn("cut", without_spans("text", "spans"))
 
 
 def _without(text: str, spans: list[list[int]]) -> tuple:
