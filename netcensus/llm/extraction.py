@@ -3,10 +3,15 @@
 Pages with nearby paths come from one template, so the lines that align between them are that
 template's and are deleted. Markup settles what a difference cannot show: adverts and comments that
 change from page to page, and pages that are alone on their host.
+
+No HTML is shuffled. Pages are paired by the hashes of their lines, and then travel to their
+neighbours' hashes as compressed text.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Sequence
 from os.path import commonprefix
 
@@ -47,13 +52,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        rows = [_extracted(*page) for page in rows_of(batch, "html", "path", "neighbours")]
+        rows = [
+            _extracted([Line(*line) for line in json.loads(zlib.decompress(lines))], *place)
+            for lines, *place in rows_of(batch, "lines", "path", "neighbours")
+        ]
         found = columns_of(rows, "text", "neighbour_id", "n_shared_lines")
         return {"page_id": batch["page_id"], "url": batch["url"], **found}
 
-    paired = attach(located, _neighbours(located), ["host", "path"], "left")
+    neighbours = store(_neighbours(located), "neighbours")
+    paired = attach(_packed(located), neighbours, ["host", "path"], "left")
     schema = "page_id long, url string, text string, neighbour_id long, n_shared_lines long"
-    return map_texts(paired, extract, schema, "html").selectExpr(
+    return map_texts(paired, extract, schema, "lines").selectExpr(
         "page_id", "url", "text", "bigint(length(text)) AS n_chars", "neighbour_id", "n_shared_lines"
     )
 
@@ -62,7 +71,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """`page_id`, `url`, `declared_lang` and the `text` by markup alone, which needs no shuffle."""
 
     def read(batch: pa.RecordBatch) -> Columns:
-        texts = [_extracted(html, "", None)[0] for html in batch["html"].to_pylist()]
+        texts = [_extracted(lines_of(html), "", None)[0] for html in batch["html"].to_pylist()]
         return {name: batch[name] for name in ("page_id", "url", "declared_lang")} | {"text": texts}
 
     declared = F.regexp_extract(text_of("html"), _DECLARED_LANGUAGE, 1).alias("declared_lang")
@@ -100,6 +109,18 @@ def _prefix_scores(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _packed(located: DataFrame) -> DataFrame:
+    """Replace `html` by its `lines`, as compressed JSON."""
+
+    def pack(batch: pa.RecordBatch) -> Columns:
+        listed = (json.dumps(lines_of(html.as_py()), ensure_ascii=False) for html in batch["html"])
+        lines = [zlib.compress(text.encode(), level=3) for text in listed]
+        return {name: batch[name] for name in ("page_id", "url", "host", "path")} | {"lines": lines}
+
+    schema = "page_id long, url string, host string, path string, lines binary"
+    return map_texts(located, pack, schema, "html")
+
+
 def _neighbours(located: DataFrame) -> DataFrame:
     """For each `host` and `path`, the `neighbours` on either side with the hashes of their lines."""
 
@@ -129,13 +150,12 @@ def _hashes(lines: Sequence[Line]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(line.text.encode()) for line in lines], "<u8")
 
 
-def _extracted(html: str, path: str, neighbours: list[dict] | None) -> tuple[str, int | None, int]:
+def _extracted(lines: Sequence[Line], path: str, neighbours: list[dict] | None) -> tuple:
     """The main text, the neighbour that was used, and the lines deleted for being shared."""
 
     def distance(page: dict) -> tuple:
         return -len(commonprefix([path, page["path"]])), page["path"]
 
-    lines = lines_of(html)
     hashes, candidates = _hashes(lines), _candidates(lines)
     for neighbour in sorted(neighbours or [], key=distance):
         shared = set(common_subsequence(hashes, np.frombuffer(neighbour["hashes"], "<u8")))
