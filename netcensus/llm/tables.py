@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -19,6 +20,9 @@ ROW_KEY = ("doc_id", "row_hash")
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_counting_writes = threading.Lock()
+_writes: dict[SparkSession, tuple[int, str]] = {}
+
 
 def text_of(column: str = "text") -> Column:
     """The column as well-formed text, empty where it is null."""
@@ -74,9 +78,17 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Turn the setting on until the last of the session's concurrent writes has ended."""
+    with _counting_writes:
+        writes, before = _writes.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _writes[spark] = writes + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _counting_writes:
+            writes, _ = _writes.pop(spark)
+            if writes > 1:
+                _writes[spark] = writes - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
