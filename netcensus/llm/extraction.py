@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netcensus.llm.batches import Columns, columns_of, map_texts, rows_of
-from netcensus.llm.markup import IN_ARTICLE, IN_MAIN, Line, lines_of
+from netcensus.llm.markup import IN_ARTICLE, OUTSIDE, WRAPPED, Line, lines_of
 from netcensus.llm.sites import host_of, path_of
 from netcensus.llm.tables import attach, store, text_of
 from netcensus.operators.ordering import with_previous
 
-# <article> or <main> is trusted to hold the article if it holds this share of the running text.
+# Markup that calls itself content is believed if it holds this share of the running text.
 _TRUSTED_SHARE = 0.25
 
 _DECLARED_LANGUAGE = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z-]+)"""
@@ -62,9 +62,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     neighbours = store(_neighbours(located), "neighbours")
     paired = attach(_packed(located), neighbours, ["host", "path"], "left")
     schema = "page_id long, url string, text string, neighbour_id long, n_shared_lines long"
-    return map_texts(paired, extract, schema, "lines").selectExpr(
-        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "neighbour_id", "n_shared_lines"
-    )
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    extracted = map_texts(paired, extract, schema, "lines")
+    return extracted.select("page_id", "url", "text", n_chars, "neighbour_id", "n_shared_lines")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def _aligned(own: np.ndarray, other: np.ndarray) -> list[int]:
 
 
 def _prefix_scores(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The length of the longest subsequence that `own` has in common with each prefix of `other`."""
+    """The length of the longest subsequence that `own` shares with each prefix of `other`."""
     scores = np.zeros(len(other) + 1, np.int32)
     for value in own:
         scores[1:] = np.maximum.accumulate(np.maximum(scores[1:], scores[:-1] + (other == value)))
@@ -122,7 +122,7 @@ def _packed(located: DataFrame) -> DataFrame:
 
 
 def _neighbours(located: DataFrame) -> DataFrame:
-    """For each `host` and `path`, the `neighbours` on either side with the hashes of their lines."""
+    """For each `host` and `path`, the `neighbours` on either side with their lines' hashes."""
 
     def outline(batch: pa.RecordBatch) -> Columns:
         hashes = [_hashes(lines_of(html)).tobytes() for html in batch["html"].to_pylist()]
@@ -172,9 +172,9 @@ def _candidates(lines: Sequence[Line]) -> list[int]:
         place
         for place, line in enumerate(lines)
         if not line.furniture and (line.depth == IN_ARTICLE or not line.mostly_links)
-    ]
+    ] or [place for place, line in enumerate(lines) if line.furniture == WRAPPED]
     total = sum(len(lines[place].text) for place in running)
-    for depth in (IN_ARTICLE, IN_MAIN):
+    for depth in range(IN_ARTICLE, OUTSIDE, -1):
         inside = [place for place in running if lines[place].depth >= depth]
         if sum(len(lines[place].text) for place in inside) >= _TRUSTED_SHARE * total:
             return inside

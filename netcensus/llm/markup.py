@@ -23,8 +23,8 @@ _UNSEEN = set("audio button canvas iframe noscript object select svg template vi
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = _FURNITURE | set("article body center details div fieldset main section td".split())
 _ENDED_BY_NEXT = set("dd dt li td th tr".split())
-_BLOCKS = _CONTAINERS | _ENDED_BY_NEXT | {f"h{level}" for level in range(1, 7)}
-_BLOCKS |= set("address blockquote caption dl figcaption figure hr ol p pre summary table ul".split())
+_BLOCKS = _CONTAINERS | _ENDED_BY_NEXT | set("h1 h2 h3 h4 h5 h6 hr p pre".split())
+_BLOCKS |= set("address blockquote caption dl figcaption figure ol summary table ul".split())
 
 # Words in a block's class, id or role that mark it as no part of the article.
 _FURNITURE_NAMES = set(
@@ -33,10 +33,15 @@ _FURNITURE_NAMES = set(
     navigation newsletter notice pagination popup promo related share sidebar social sponsor
     sponsored subscribe""".split()
 )
+_CONTENT_NAMES = set("article content entry main post story".split())
 # Classes that begin like this describe the layout or the topic around an element.
 _MODIFIERS = ("has-", "no-", "with-", "category-", "tag-")
 
-OUTSIDE, IN_MAIN, IN_ARTICLE = range(3)
+# How surely a line is content: in a block that is named so, in <main>, or in <article>.
+OUTSIDE, IN_NAMED_CONTENT, IN_MAIN, IN_ARTICLE = range(4)
+
+# The mark of an article that lies within furniture, which may be no more than the page's layout.
+WRAPPED = "wrapped"
 
 
 class Line(NamedTuple):
@@ -45,15 +50,15 @@ class Line(NamedTuple):
     Attributes:
         text: With character references decoded and white space reduced to single spaces.
         container: The number of the nearest enclosing element that groups blocks.
-        depth: OUTSIDE, IN_MAIN or IN_ARTICLE.
-        furniture: Whether the markup calls it a menu, advert, comment or the like.
+        depth: From OUTSIDE to IN_ARTICLE.
+        furniture: The element that makes it a menu, advert or the like, WRAPPED, or empty.
         mostly_links: Whether links hold more than half of it.
     """
 
     text: str
     container: int
     depth: int
-    furniture: bool
+    furniture: str
     mostly_links: bool
 
 
@@ -105,8 +110,7 @@ class _Reader:
             return
         if text := " ".join("".join(self._texts).split()):
             inside, links = self._elements[-1], 2 * self._link_length > len(text)
-            line = Line(text, inside.container, inside.depth, bool(inside.furniture), links)
-            self.lines.append(line)
+            self.lines.append(Line(text, inside.container, inside.depth, inside.furniture, links))
         self._texts, self._link_length = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -132,20 +136,35 @@ class _Reader:
         names, hidden = _described(attributes) if attributes else (set(), False)
         if name in _BLOCKS:
             block = name
-            # Within an article, a table holds data and a header holds the headline.
+            # Within content, a table holds data and not the layout.
             if name in _CONTAINERS and not (depth and name == "td"):
                 container = self._containers = self._containers + 1
-            marks = (names & _FURNITURE_NAMES) | ({name} & _FURNITURE)
-            if name in ("main", "article"):
-                depth = max(depth, IN_MAIN if name == "main" else IN_ARTICLE)
-                # Some sites wrap the whole page in a form.
-                furniture = "" if name == "main" or furniture == "form" else furniture
-            if name not in ("body", "main") and marks - ({"header"} if depth else set()):
-                furniture = furniture if name == "form" and furniture else name
+            depth = max(depth, _depth(name, names))
+            furniture = _furniture(name, names, depth, furniture)
         unseen = unseen or hidden or name in _UNSEEN
         return _Element(name, block, container, depth, furniture, unseen, link or name == "a")
 
 
+def _depth(name: str, names: set[str]) -> int:
+    named = IN_NAMED_CONTENT if name != "body" and names & _CONTENT_NAMES else OUTSIDE
+    return {"article": IN_ARTICLE, "main": IN_MAIN}.get(name, named)
+
+
+def _furniture(name: str, names: set[str], depth: int, inherited: str) -> str:
+    if name in ("body", "main"):
+        return ""
+    marks = (names & _FURNITURE_NAMES) | ({name} & _FURNITURE)
+    if depth >= IN_MAIN:
+        # Here a header holds the headline.
+        marks.discard("header")
+    if marks:
+        return inherited if inherited and name == "form" else name
+    if name == "article" and inherited:
+        # Some sites wrap the whole page in a form.
+        return "" if inherited == "form" else WRAPPED
+    return inherited
+
+
 def _described(attributes: str) -> tuple[set[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}

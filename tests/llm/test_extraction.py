@@ -22,7 +22,8 @@ SEQUENCES = st.lists(st.integers(0, 4), max_size=14)
 MARKED_UP = """<!DOCTYPE html><html lang="en-GB"><head><title>Tab</title><style>p{}</style>
 <script>var end = "</p>";</script></head><body class="comments-open"><form id="page">
 <div class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
-<div id="cookie-notice">We use cookies.</div><main><article><header><h1>Fish &amp; chips</h1></header>
+<div id="cookie-notice">We use cookies.</div>
+<main><article><header><h1>Fish &amp; chips</h1></header>
 <p>First <b>bold<br>line<p title="a > b">Caf&eacute;&nbsp;&#65;\n  2 < 3<!-- <p>old</p> -->
 <p class="ad">Buy now<p><a href="/x">A whole link</a><div hidden>Secret</div><svg/>
 <ul><li>One<li>Two</ul><form><label>Mail</label><button>Send</button></form>
@@ -95,6 +96,13 @@ def test_markup_alone(spark):
     assert rows(extract_main_text(twice).select("page_id", "text")) == [(None, article)] * 2
 
 
+def test_content_is_found_by_its_name_and_within_a_misleading_layout(spark):
+    named = '<div>Intro</div><div class="post-body"><p>The whole story.</div><div>Me too!</div>'
+    wrapped = '<div class="sidebar-layout"><article>The story.<p class="ad">Buy</article>Tags</div>'
+    found = extracted(spark, [(None, named), (None, wrapped)])
+    assert [text for text, *_ in found] == ["The whole story.", "The story."]
+
+
 @pytest.mark.parametrize("piece", ["<a b='", "<!--", "<script>", "<b>", "</i>", "<p x", "<div>"])
 def test_broken_markup_takes_linear_time(piece):
     assert [line.text for line in lines_of("text" + piece * 100_000)] == ["text"]
