@@ -52,7 +52,7 @@ class EditSearch:
         if not (0 <= self.edit_percent < 50 and 0 < self.recall < 1):
             raise ValueError("edit_percent must lie in [0, 50) and recall in (0, 1)")
         if not (self.sampled_steps > 0 and 0 < 2 * self.min_words <= self.max_words):
-            raise ValueError("sampled_steps must be positive, and max_words twice min_words or more")
+            raise ValueError("sampled_steps must be positive, and max_words >= 2 * min_words > 0")
 
     def edits(self, words: int) -> int:
         return words * self.edit_percent // 100
@@ -75,7 +75,7 @@ class EditIndex:
         self._groups = [_LengthGroup(passages, search) for passages in members.values()]
 
     def matches(self, texts: Words) -> list[tuple[int, int, int, int]]:
-        """Each matching text and item, with the least edit distance and the word where it begins."""
+        """Each matching text and item, with the least edit distance and where that begins."""
         grams = {n: run_hashes(texts.hashes, n) for n in {group.gram for group in self._groups}}
         found = sorted(
             (text, self._passages[passage][0], *match)
@@ -88,7 +88,8 @@ class EditIndex:
     def _verified(self, text: np.ndarray, passage: int, first: int, last: int) -> tuple | None:
         wanted = self._passages[passage][1]
         start = max(first - len(wanted), 0)
-        distance, shift = closest_run(wanted.tolist(), text[start : last + 2 * len(wanted)].tolist())
+        around = text[start : last + 2 * len(wanted)]
+        distance, shift = closest_run(wanted.tolist(), around.tolist())
         return (distance, start + shift) if distance <= self._search.edits(len(wanted)) else None
 
 

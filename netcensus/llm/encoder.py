@@ -40,7 +40,7 @@ _BEFORE_SPACE = ~np.isin(np.arange(256), _SPACE_ENDS)
 _BEFORE_MARK = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 # Cuts are used only if they leave the ids of this text unchanged.
-_PROBE = " It's  a\ttest,\n\nof 12 345 cuts. \n Ünï ́ 中文  x\r\n<s> <|endoftext|> end \n"
+_PROBE = " It's  a\ttest,\n\nof 12 345 cuts. \n Ünï \u0301 中文\u00a0 x\r\n<s> <|endoftext|> end \n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

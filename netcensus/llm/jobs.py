@@ -57,7 +57,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
     cut = repeated_spans(_documents(spark, data_dir), REPEAT_WORDS)
     kept_words = F.trim(F.regexp_replace("text", rf"[{SPACE}]{{2,}}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

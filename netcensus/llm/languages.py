@@ -145,9 +145,8 @@ def identify_languages(
     expected = trusting(F.col("declared"), [1 / size] * size)
     same = F.zip_with("declared_votes", expected, lambda n, chance: n + strength * chance)
     declare = F.zip_with(_numbers(declaring), "vote", lambda n, own: n - own + strength)
-    declared = F.zip_with(
-        same, declare, lambda part, whole: F.when(F.col("declared") == "", 1).otherwise(part / whole)
-    )
+    is_silent = F.col("declared") == ""
+    declared = F.zip_with(same, declare, lambda n, total: F.when(is_silent, 1).otherwise(n / total))
     origin = F.zip_with("prior", declared, lambda prior, likelihood: prior * likelihood)
     fused = F.zip_with(origin, "likelihoods", lambda prior, likelihood: prior * likelihood)
 

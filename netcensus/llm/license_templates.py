@@ -54,7 +54,10 @@ _TEXTS = {
         except in compliance with the License. You may obtain a copy of the License at""",
     ],
     ("BSD-2-Clause", "permissive"): ["BSD 2-Clause License", _BSD_CONDITIONS],
-    ("BSD-3-Clause", "permissive"): ["BSD 3-Clause License", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"],
+    ("BSD-3-Clause", "permissive"): [
+        "BSD 3-Clause License",
+        f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}",
+    ],
     ("ISC", "permissive"): [
         "under the ISC License",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
@@ -64,7 +67,10 @@ _TEXTS = {
     ("Unlicense", "public_domain"): [
         "This is free and unencumbered software released into the public domain."
     ],
-    ("CC0-1.0", "public_domain"): ["CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"],
+    ("CC0-1.0", "public_domain"): [
+        "CC0 1.0 Universal",
+        "creativecommons.org/publicdomain/zero/1.0",
+    ],
     ("MPL-2.0", "copyleft"): [
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",

@@ -89,7 +89,7 @@ def build_ledger(
 ) -> DataFrame:
     """Evaluate `rules` in one pass and store the ledger, at the new `path` or in the shared folder.
 
-    It has one row per row of `docs`, repeated or not: `doc_id`, the `MEASUREMENTS`, and the bit sets
+    It has a row per row of `docs`, repeated or not: `doc_id`, the `MEASUREMENTS`, and the bit sets
     `failed_rules` and `evaluated_rules`. Every measurement of a null or empty text is 0.
 
     Words lie between ASCII white space, and lines are the parts between line feeds that hold a

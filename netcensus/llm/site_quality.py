@@ -94,7 +94,7 @@ def _strengths(groups: DataFrame, size: int) -> list[float]:
     """Per label, the variance within groups over that between the groups of one parent.
 
     This is the method of moments for a nested analysis of variance. `groups` has the `moments` of
-    each group and of its `parent`. Groups that differ no more than by chance get the strongest prior.
+    each group and of its `parent`. Groups that differ only by chance get the strongest prior.
     """
     weight = "moments[0] / parent[0]"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from netcensus.operators.joins import Lookup
 
 # An optional scheme and user, the host, an optional port, and the rest up to the fragment.
-_ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^#]*)"
+_ADDRESS = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^#]*)"
 
 # A name, perhaps one of the usual second levels below a country, and the suffix.
 _DOMAIN = r"(?:^|\.)([^.]+(?:\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|\.[^.]+)?)$"

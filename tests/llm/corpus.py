@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "one",
     "ONE",
     " two  words\n",
-    "no break and wide\x1cspaces stay inside words",
-    "Ünïcödé ÜNÏCÖDÉ 中文 \U0001f600 é \x00 İ",
+    "no\u00a0break and\u2003wide\x1cspaces stay inside words",
+    "Ünïcödé ÜNÏCÖDÉ 中文 \U0001f600 e\u0301 \x00 İ",
     "<|endoftext|> it's <s> 12345\n\n\n  <|startoftext|>x \n",
     "x" * 5000,
 ]

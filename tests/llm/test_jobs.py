@@ -90,8 +90,8 @@ def test_the_sample_pages_give_their_articles(results, sample_dir):
 
 
 def test_every_verbatim_item_is_found(results, sample_dir):
-    verbatim = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
-    expected = query(sample_dir, verbatim).to_pylist()
+    copies = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    expected = query(sample_dir, copies).to_pylist()
     found = results[jobs.benchmark_leaks].select(["doc_id", "item_id"]).to_pylist()
     assert expected and all(leak in found for leak in expected)
 
@@ -137,7 +137,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
         assert kept.dtypes == docs.dtypes
         docs = kept
         remaining.append([doc_id for doc_id, *_ in rows(docs)])
-    assert remaining == [[0, 1, 2, 3, 4, 5, 6, 6], [0, 2, 3, 4, 5, 6], [0, 2, 3, 4, 6], [0, 2, 3, 6]]
+    assert remaining == [[*range(7), 6], [0, 2, 3, 4, 5, 6], [0, 2, 3, 4, 6], [0, 2, 3, 6]]
     assert docs.where("n_chars != length(text)").isEmpty()
 
     pieces = rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id", "ids"))

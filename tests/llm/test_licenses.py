@@ -19,7 +19,7 @@ def shingles(sequence: list[str]) -> set[tuple]:
 
 def test_every_template_is_its_own_best_match(spark):
     texts = [f"{prose(i, i)}\n// {t.text.upper()}\n{prose(9, i)}" for i, t in enumerate(TEMPLATES)]
-    found = scan_licenses(documents(spark, texts)).select("doc_id", "license", "terms", "containment")
+    found = scan_licenses(documents(spark, texts)).drop("position", "licenses")
     assert rows(found) == [(i, t.license, t.terms, 1.0) for i, t in enumerate(TEMPLATES)]
 
 

@@ -27,8 +27,8 @@ def two_languages(spark):
 def test_languages_of_held_out_documents(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     model = train_language_model(docs.where("doc_id % 2 = 0"))
-    held_out = docs.where("doc_id % 2 = 1").selectExpr("*", "source AS url", "NULL AS declared_lang")
-    found = identify_languages(held_out, model, ids=["lang"])
+    texts = docs.selectExpr("*", "source AS url", "NULL AS declared_lang")
+    found = identify_languages(texts.where("doc_id % 2 = 1"), model, ids=["lang"])
     assert found.agg(F.expr("avg(int(language = lang))")).first()[0] > 0.98
 
 
@@ -63,7 +63,8 @@ def test_a_posterior_worked_out_by_hand(spark, two_languages):
 def test_odd_texts_get_a_language_and_scores(spark, two_languages):
     texts = documents(spark, [*ODD_TEXTS, prose(300_000, 1)])
     texts = texts.selectExpr("*", "NULL AS url", "NULL AS declared_lang")
-    assert identify_languages(texts, two_languages).where("confidence <= 1").count() == texts.count()
+    languages = identify_languages(texts, two_languages)
+    assert languages.where("confidence <= 1").count() == texts.count()
     labels = small_frame(spark, [(None, 1), (0, None), (3, 1), (3, 1)], "doc_id long, good int")
     scores = score_with_sites(texts, train_classifier(texts, with_clashes(labels), ["good"]))
     assert scores.where("good > 0 AND good < 1").count() == texts.count()

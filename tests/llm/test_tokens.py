@@ -27,7 +27,7 @@ from tests.support.tables import rows
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
-    *"    \n\n\t\r\x0b\x1c\x85 ᠎  　́﻿\x00aeésΣİ'.!1中▁я",
+    *"    \n\n\t\r\x0b\x1c\x85\u00a0\u180e\u2003\u2028\u3000\u0301\ufeff\x00aeésΣİ'.!1中▁я",
     *"the 's 'll <|endoftext|> <|startoftext|> <s> </s> <| \U0001f600".split(),
 ]
 
