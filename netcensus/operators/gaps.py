@@ -35,7 +35,9 @@ def outline_gaps(shapes: DataFrame, reach: float) -> DataFrame:
 def closest_edges(shapes: DataFrame, reach: float) -> DataFrame:
     """Pairs of edges `a`, `b` that include the closest of each two shapes within `reach`."""
     is_long = F.greatest(F.size("points_a"), F.size("points_b")) > _PARTS + 1
-    pairs, short = _nearby_runs(shapes, reach), []
+    nearby = _nearby_runs(shapes, reach)
+    # Most runs are single edges, which are compared at once and never stored.
+    pairs, short = nearby.where(is_long), [nearby.where(~is_long)]
     while True:
         pairs, found = checkpoint_and_measure(_promising(pairs, reach), long=F.count_if(is_long))
         short.append(pairs.where(~is_long))
@@ -48,7 +50,7 @@ def closest_edges(shapes: DataFrame, reach: float) -> DataFrame:
         edge = segment_between(f"points_{side}[i - 1]", f"points_{side}[i]")
         edges = edges.withColumn("i", F.expr(f"explode(sequence(1, size(points_{side}) - 1))"))
         edges = computed_once(edges, **{side: F.expr(edge)})
-    return edges.select(*_PAIR, "a", "b")
+    return edges.where(plane.bounds_within("a", "b", sql_double(reach))).select(*_PAIR, "a", "b")
 
 
 def _nearby_runs(shapes: DataFrame, reach: float) -> DataFrame:
