@@ -25,6 +25,7 @@ from netcensus.llm.batches import Columns, balanced, columns_of, map_tasks, map_
 from netcensus.llm.minhash import MINIMUM, MinHash
 from netcensus.llm.stars import star_components
 from netcensus.llm.tables import ROW_KEY, attach, digest_of, documents_of, store, whole_row
+from netcensus.operators.joins import Lookup
 
 BLOCK_SHINGLES = 100_000
 
@@ -50,12 +51,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows of `docs` that `near_duplicate_groups` keeps; of rows equal in id and text, one."""
     groups = _groups(documents_of(docs), settings, BLOCK_SHINGLES)
-    rows = groups.groupBy(*ROW_KEY, "kept").agg(F.count("*").alias("copies"))
-    surplus = store(rows.where("NOT kept OR copies > 1").drop("copies"), "surplus")
-    judged = attach(documents_of(docs, whole_row()), surplus, ROW_KEY, "left")
+    # As a struct, the key also matches where the id is null.
+    key = F.struct(*ROW_KEY).alias("key")
+    rows = groups.groupBy(key, "kept").agg(F.count("*").alias("copies"))
+    surplus = Lookup(rows.where("NOT kept OR copies > 1").drop("copies"), ["key"])
+    judged = surplus.join(documents_of(docs, whole_row()).select(key, "row"), "left")
     kept = judged.where("kept IS NULL")
-    if not surplus.where("kept").isEmpty():
-        kept = kept.unionByName(judged.where("kept").dropDuplicates(list(ROW_KEY)))
+    if not surplus.table.where("kept").isEmpty():
+        kept = kept.unionByName(judged.where("kept").dropDuplicates(["key"]))
     return kept.select("row.*")
 
 

@@ -79,7 +79,7 @@ def repeated_spans(
 def remove_repeated_spans(
     docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()
 ) -> DataFrame:
-    """`docs` with the texts that `repeated_spans` leaves. A row that loses every word is dropped."""
+    """`docs` with the texts that `repeated_spans` leaves. A row that loses all words is dropped."""
     spans = _spans(documents_of(docs), min_words, sharding)
     marked = attach(documents_of(docs, whole_row()).drop("text"), spans, ROW_KEY, "left")
     cut = _with_cut(marked.select("row", "row.text", "spans").withColumn("text", text_of()))
@@ -107,7 +107,8 @@ def _spans(documents: DataFrame, width: int, sharding: Sharding) -> DataFrame:
 
     placed = attach(occurrences.drop("text"), matches, ["digest"])
     spans = F.collect_set(F.expr("array(shift + start, shift + end)")).alias("spans")
-    return store(placed.groupBy(*ROW_KEY).agg(spans), "spans")
+    # Spans compress so well that the size of their files is no bound for a broadcast.
+    return store(placed.groupBy(*ROW_KEY).agg(spans), "spans").hint("merge")
 
 
 def _matches(

@@ -14,6 +14,7 @@ from netcensus.llm.minhash import MINIMUM, MinHash
 from netcensus.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from netcensus.llm.stars import star_components
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, words
+from tests.support.settings import AS_IF_LARGE
 from tests.support.tables import rows
 
 
@@ -77,7 +78,9 @@ def test_the_threshold_is_inclusive_and_exact(spark):
     assert [kept for *_, kept in found] == [True, False, True, True] * 75
 
 
-def test_rows_without_an_id_or_with_a_repeated_one(spark):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_rows_without_an_id_or_with_a_repeated_one(spark, configure, settings):
+    configure(settings)
     text, other = prose(30, 1), prose(30, 2)
     given = [(None, text), (2, text), (2, text), (5, text.upper()), (7, None), (8, other)]
     docs = with_clashes(small_frame(spark, given, DOCUMENTS))
