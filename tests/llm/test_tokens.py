@@ -6,7 +6,7 @@ import json
 import random
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from netcensus.functions.columns import small_frame
 from netcensus.llm import encoder
@@ -123,6 +124,21 @@ def test_documents_come_back_out_of_their_sequences(spark, request, large):
     assert sum(row.n_tokens for row in sequences.values()) > 0.99 * 64 * len(sequences)
 
 
+def test_a_task_that_fails_halfway_leaves_no_place_taken_twice(spark, configure):
+    def failing_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of a task")
+            yield batch
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
+    docs = spark.range(200, numPartitions=2).selectExpr("id AS doc_id", "'a' AS text")
+    path = tokenizer_path("byte_bpe_50k.json")
+    pieces = pack_documents(docs.mapInArrow(failing_once, docs.schema), path, capacity=4)
+    assert rows(pieces.select("doc_id")) == rows(docs.select("doc_id"))
+    assert rows(pieces.select("sequence_id", "offset")) == list(product(range(100), (0, 2)))
+
+
 def test_every_row_counts_whatever_its_id(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     docs = small_frame(spark, [(None, "a"), (1, "a b"), (1, "a b")], DOCUMENTS)
