@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from netcensus.models.boosting import Boosting
 from netcensus.plans.catalog import all_jobs
 from netcensus.plans.inputs import Inputs
 from netcensus.plans.sql import defined_names
 from tests.support.plans import UNSCALABLE_OPERATORS, executed_operators
 
-JOBS = all_jobs()
+JOBS = {
+    name: partial(job, model=Boosting(trees=5)) if name.startswith("change_classifier") else job
+    for name, job in all_jobs().items()
+}
 
 
 def test_no_job_pairs_all_rows_or_runs_python_by_row(spark, sample_dir):
@@ -27,6 +33,12 @@ def test_a_pairing_hidden_in_a_checkpoint_is_noticed(spark):
     assert operators & UNSCALABLE_OPERATORS
 
 
+def test_a_row_by_row_function_is_noticed_even_over_arrow(spark):
+    with executed_operators(spark) as operators:
+        spark.range(3).select(F.udf(abs, "long", useArrow=True)("id")).collect()
+    assert operators & UNSCALABLE_OPERATORS
+
+
 @pytest.mark.parametrize("table", [Inputs.networks, Inputs.tracks])
 def test_large_dumps_are_located_with_one_shuffle(spark, sample_dir, configure, capsys, table):
     configure({"spark.sql.files.maxPartitionBytes": 100_000})
