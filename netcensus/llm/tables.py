@@ -50,7 +50,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that Catalyst cannot copy them into later filters or lambdas."""
     named = [column.alias(name) for name, column in columns.items()]
     computed = rows.withColumn("_once", F.array(F.struct(*named)))
-    return computed.select("*", F.inline("_once")).drop("_once")
+    # From a plain `inline`, Catalyst would infer a filter that computes them a second time.
+    return computed.select("*", F.inline_outer("_once")).drop("_once")
 
 
 def store(frame: DataFrame, label: str) -> DataFrame:
