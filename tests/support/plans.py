@@ -47,7 +47,7 @@ def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
 
 @contextmanager
 def _logged(spark: SparkSession, pattern: bytes) -> Iterator[list[bytes]]:
-    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    (path,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")
     matches = []
     with open(path, "rb") as log:
         log.seek(0, 2)
