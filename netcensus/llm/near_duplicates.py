@@ -5,6 +5,7 @@ neither of which lists a bucket's pairs:
 
 1. Each text meets the smallest text of its buckets. That connects most groups in linear time.
 2. In buckets that still hold several components, the texts outside the largest one meet all others.
+   Only their signatures travel at first. Texts that merely share a passage get no further.
 
 So every pair in a bucket is either compared or already connected. Comparisons run in tiles of
 bounded size, and a tile returns a spanning forest of what it found.
@@ -12,16 +13,25 @@ bounded size, and a tile returns a spanning forest of what it found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netcensus.llm.batches import Columns, balanced, columns_of, map_tasks, map_texts, rows_of
+from netcensus.llm.batches import (
+    Columns,
+    arrow_schema,
+    balanced,
+    columns_of,
+    map_tasks,
+    map_texts,
+    rows_of,
+)
 from netcensus.llm.minhash import MINIMUM, MinHash
 from netcensus.llm.stars import star_components
 from netcensus.llm.tables import ROW_KEY, attach, digest_of, documents_of, store, whole_row
@@ -31,7 +41,8 @@ BLOCK_SHINGLES = 100_000
 
 # In a block, a text counts as its shingles plus this many for its signature.
 _SIGNATURE_WEIGHT = 100
-_LINKS_PER_BATCH = 100_000
+_ROWS_PER_BATCH = 100_000
+_TILE = ("circle", "band", "low", "high")
 
 
 def near_duplicate_groups(
@@ -81,7 +92,9 @@ def _groups(documents: DataFrame, settings: MinHash, block_shingles: int) -> Dat
         return _confirmed_links(attach(tiles, contents, ["node"]), settings)
 
     labels = star_components(links(_around_pivots(members)))
-    labels = star_components(links(_unsettled(members, labels)).union(labels))
+    unsettled = store(_unsettled(members, labels), "unsettled")
+    close = _screened(unsettled, contents.drop("text"), settings, block_shingles)
+    labels = star_components(links(close).union(labels))
 
     components = _with_component(originals, labels).select("digest", "component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
@@ -131,8 +144,11 @@ def _around_pivots(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """One `circle` per bucket of several components; each node outside the largest is a `probe`."""
-    labelled = _with_component(members, labels)
+    """One `circle` per bucket of several components; each node outside the largest is a `probe`.
+
+    The pivot is left out, since it has met the whole bucket already.
+    """
+    labelled = _with_component(members.where("node != pivot"), labels)
     parts = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = parts.groupBy("bucket").agg(
         F.expr("max(struct(weight, component)).component AS largest"), F.count("*").alias("parts")
@@ -180,47 +196,76 @@ def _tiles(entries: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
+def _screened(
+    entries: DataFrame, signatures: DataFrame, settings: MinHash, block_shingles: int
+) -> DataFrame:
+    """The entries that may have a link in their circle, judged by their signatures alone."""
+    least_agreement = settings.least_agreement()
+
+    def screen(tile: Columns) -> Iterator[tuple[int, int]]:
+        components, close = np.array(tile["component"]), set()
+        for probe, others in _close_signatures(tile, components, settings.bands, least_agreement):
+            close.update([probe, *others])
+        return ((tile["circle"][member], tile["node"][member]) for member in close)
+
+    tiles = _tiles(entries.withColumn("weight", F.lit(_SIGNATURE_WEIGHT)), block_shingles)
+    signed = attach(tiles, signatures, ["node"])
+    close = _map_tiles(signed, screen, "circle long, node long", "signature")
+    return attach(entries, close.distinct(), ["circle", "node"])
+
+
 def _confirmed_links(tiles: DataFrame, settings: MinHash) -> DataFrame:
     """Links `a`, `b` that connect the same components as all the links within the tiles."""
-    tile = ["circle", "band", "low", "high"]
-    member = ["component", "asks", "answers", "signature", "text"]
     least_agreement = settings.least_agreement()
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (
-            row
-            for batch in balanced(batches)
-            for row in zip(rows_of(batch, *tile), rows_of(batch, *member))
-        )
-        found = (
-            pair
-            for (_, band, _, _), group in groupby(rows, key=lambda row: row[0])
-            for pair in _spanning_links([row[1] for row in group], band, settings, least_agreement)
-        )
-        while taken := list(islice(found, _LINKS_PER_BATCH)):
-            yield columns_of(taken, "a", "b")
+    def link(tile: Columns) -> Iterator[tuple[int, int]]:
+        shingles = cache(lambda member: settings.shingles(tile["text"][member]))
+        merged = np.array(tile["component"])
+        for probe, others in _close_signatures(tile, merged, settings.bands, least_agreement):
+            for other in others:
+                apart = merged[other] != merged[probe]
+                if apart and settings.links(shingles(probe), shingles(other)):
+                    merged[merged == merged[other]] = merged[probe]
+                    yield tile["component"][probe], tile["component"][other]
+
+    return _map_tiles(tiles, link, "a long, b long", "text")
+
+
+def _map_tiles(
+    tiles: DataFrame, compare: Callable[[Columns], Iterable[tuple]], schema: str, widest: str
+) -> DataFrame:
+    """The rows that `compare` gives for each tile. Batches are balanced by the column `widest`."""
+    given, wanted = tiles.columns, arrow_schema(schema).names
+    tile_of = itemgetter(*map(given.index, _TILE))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for batch in balanced(batches, widest) for row in rows_of(batch, *given))
+        each = (columns_of(list(members), *given) for _, members in groupby(rows, tile_of))
+        found = chain.from_iterable(map(compare, each))
+        while taken := list(islice(found, _ROWS_PER_BATCH)):
+            yield columns_of(taken, *wanted)
 
-    return map_tasks(tiles.repartition(*tile).sortWithinPartitions(*tile), link, "a long, b long")
+    return map_tasks(tiles.repartition(*_TILE).sortWithinPartitions(*_TILE), run, schema)
 
 
-def _spanning_links(
-    members: list[tuple], band: int | None, settings: MinHash, least_agreement: int
-) -> Iterator[tuple[int, int]]:
-    """Compare a tile's asking and answering texts unless they are connected by then."""
-    components, asks, answers, packed, texts = zip(*members)
-    signatures = np.frombuffer(b"".join(packed), MINIMUM).reshape(len(members), settings.bands, -1)
-    shingles = cache(lambda member: settings.shingles(texts[member]))
-    merged, waiting = np.array(components), np.array(answers)
-    for probe in np.flatnonzero(asks).tolist():
+def _close_signatures(
+    tile: Columns, components: np.ndarray, bands: int, least_agreement: int
+) -> Iterator[tuple[int, list[int]]]:
+    """Asking members, each with the answering ones in other components that it may be linked to.
+
+    The caller may merge `components` between two members, which spares later comparisons.
+    """
+    packed = np.frombuffer(b"".join(tile["signature"]), MINIMUM)
+    signatures = packed.reshape(len(components), bands, -1)
+    band, waiting = tile["band"][0], np.array(tile["answers"])
+    for probe in np.flatnonzero(tile["asks"]).tolist():
         waiting[probe] = False
-        others = np.flatnonzero(waiting & (merged != merged[probe]))
+        others = np.flatnonzero(waiting & (components != components[probe]))
         equal = signatures[others] == signatures[probe]
         likely = np.count_nonzero(equal, axis=(1, 2)) >= least_agreement
         others = others[likely]
         if band is not None:
             # A pair that shares several buckets is compared in the first of them only.
             others = others[equal[likely].all(axis=2).argmax(axis=1) == band]
-        for other in others.tolist():
-            if merged[other] != merged[probe] and settings.links(shingles(probe), shingles(other)):
-                merged[merged == merged[other]] = merged[probe]
-                yield components[probe], components[other]
+        if len(others):
+            yield probe, others.tolist()

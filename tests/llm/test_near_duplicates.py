@@ -72,6 +72,16 @@ def test_groups_are_those_of_all_pairs(spark, as_if_large, width, block_shingles
     assert rows(found) == by_all_pairs(texts, width)
 
 
+def test_links_are_found_where_no_pivot_has_any(spark):
+    # With one minimum per band, the pivot of every bucket is the text of that one word.
+    chance, vocabulary = random.Random(4), [f"w{number}" for number in range(40)]
+    texts = [*vocabulary, *[" ".join(chance.sample(vocabulary, 31)) for _ in range(200)]]
+    settings = MinHash(shingle_words=1, band_rows=1)
+    found = rows(near_duplicate_groups(documents(spark, texts), settings, block_shingles=2000))
+    assert found == by_all_pairs(texts, 1)
+    assert 10 < sum(not kept for *_, kept in found) < 100
+
+
 def test_the_threshold_is_inclusive_and_exact(spark):
     texts = [prose(length + 4, seed) for seed in range(150) for length in (100, 80 - seed % 2)]
     found = rows(near_duplicate_groups(documents(spark, texts)))
