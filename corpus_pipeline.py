@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from netcensus import build_session
 from netcensus.llm.decontamination import drop_contaminated
 from netcensus.llm.encoder import tokenizer_path
-from netcensus.llm.jobs import REPEAT_WORDS, TRAINING_VOCABULARY, read_table
+from netcensus.llm.jobs import REPEAT_WORDS, TRAINING_VOCABULARY, read_documents, read_table
 from netcensus.llm.near_duplicates import drop_near_duplicates
 from netcensus.llm.packing import pack_documents
 from netcensus.llm.quality_rules import drop_rejected
@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs

@@ -20,10 +20,9 @@ from netcensus.llm.near_duplicates import near_duplicate_groups
 from netcensus.llm.packing import pack_documents
 from netcensus.llm.site_quality import score_with_sites
 from netcensus.llm.substrings import repeated_spans
-from netcensus.llm.tables import SPACE
+from netcensus.llm.tables import SPACE, dealt_out
 from netcensus.llm.text_classifier import train_classifier
 from netcensus.llm.token_counts import count_tokens
-from netcensus.operators.partitions import spread
 
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
@@ -34,9 +33,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dealt_out(read_table(spark, data_dir, "documents"), "doc_id")
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dealt_out(read_table(spark, data_dir, "pages"), "page_id")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by 4-word shingles that are 80 percent alike."""
-    return near_duplicate_groups(_documents(spark, data_dir), MinHash(shingle_words=4))
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=4))
 
 
 def document_token_counts(
@@ -44,18 +51,18 @@ def document_token_counts(
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 2,048."""
     tokenizer = tokenizer_path(COUNTING_VOCABULARY, tokenizer_dir)
-    return count_tokens(_documents(spark, data_dir), tokenizer)
+    return count_tokens(read_documents(spark, data_dir), tokenizer)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document states, if any, with all that it names joined by commas."""
-    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    found = scan_licenses(read_documents(spark, data_dir))
     return found.withColumn("licenses", F.concat_ws(",", "licenses"))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
-    cut = repeated_spans(_documents(spark, data_dir), REPEAT_WORDS)
+    cut = repeated_spans(read_documents(spark, data_dir), REPEAT_WORDS)
     kept_words = F.trim(F.regexp_replace("text", rf"[{SPACE}]{{2,}}|[\x09-\x0D]", " "))
     digest = F.sha2(kept_words, 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
@@ -63,7 +70,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ledger entry, with the verdicts of the base and the standard policy."""
-    ledger = quality_rules.build_ledger(read_table(spark, data_dir, "documents"))
+    ledger = quality_rules.build_ledger(read_documents(spark, data_dir))
     return quality_rules.apply_policy(ledger, quality_rules.STANDARD).select(
         "doc_id",
         *quality_rules.MEASUREMENTS[:5],
@@ -77,7 +84,7 @@ def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without what its site puts around it."""
-    return extract_main_text(read_table(spark, data_dir, "pages"))
+    return extract_main_text(read_pages(spark, data_dir))
 
 
 def packed_documents(
@@ -85,35 +92,31 @@ def packed_documents(
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     tokenizer = tokenizer_path(TRAINING_VOCABULARY, tokenizer_dir)
-    pieces = pack_documents(_documents(spark, data_dir), tokenizer)
+    pieces = pack_documents(read_documents(spark, data_dir), tokenizer)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, once for each such item."""
-    return find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and every page, learnt from the documents' `lang`."""
-    model = train_language_model(_documents(spark, data_dir))
+    model = train_language_model(read_documents(spark, data_dir))
     return identify_languages(_all_texts(spark, data_dir), model, ["doc_id", "page_id"])
 
 
 def text_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document and page is to be good and to be toxic, learnt from `labels`."""
     labels = read_table(spark, data_dir, "labels")
-    classifier = train_classifier(_documents(spark, data_dir), labels, ["quality", "toxic"])
+    classifier = train_classifier(read_documents(spark, data_dir), labels, ["quality", "toxic"])
     scores = score_with_sites(_all_texts(spark, data_dir), classifier, ["doc_id", "page_id"])
     return scores.withColumn("kept", F.expr("quality >= 0.5 AND toxic <= 0.5"))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
-
-
 def _all_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and pages together, each with its own kind of id. A source stands for a host."""
-    documents = _documents(spark, data_dir).selectExpr("doc_id", "text", "source AS url")
-    pages = page_texts(read_table(spark, data_dir, "pages"))
+    documents = read_documents(spark, data_dir).selectExpr("doc_id", "text", "source AS url")
+    pages = page_texts(read_pages(spark, data_dir))
     return documents.unionByName(pages, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netcensus.operators.partitions import over_all_cores
 from netcensus.workspace import scratch_path
 
 # Words are separated by ASCII white space alone.
@@ -54,6 +55,18 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select("*", F.inline_outer("_once")).drop("_once")
 
 
+def dealt_out(scanned: DataFrame, key: str) -> DataFrame:
+    """Rows straight from files, shuffled by `key` only if half the cores would otherwise get none.
+
+    That is so for a small table, and for one of a few row groups, whose other splits are empty.
+    Counting the splits that hold rows reads no column.
+    """
+    filled = scanned.select(F.spark_partition_id()).distinct().count()
+    if 2 * filled > scanned.sparkSession.sparkContext.defaultParallelism:
+        return scanned
+    return over_all_cores(scanned, key)
+
+
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once, as a Parquet table in the shared folder, and read it from there.
 

@@ -12,11 +12,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from netcensus.llm import definitions, jobs
 from netcensus.llm.encoder import TOKEN, tokenizer_path
-from netcensus.llm.tables import store
+from netcensus.llm.tables import dealt_out, store
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose
 from tests.support.plans import executed_operators
 from tests.support.tables import assert_same, query, rows
@@ -79,6 +80,18 @@ def test_the_native_jobs_run_no_python(spark, sample_dir, job):
     assert not re.search("Python|Arrow|Pandas|RDD", " ".join(operators))
 
 
+def test_only_a_table_of_few_row_groups_is_dealt_out(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 2**14})
+    table = pa.table({"doc_id": range(400), "text": [prose(100, seed) for seed in range(400)]})
+    for name, row_group_size in (("whole", 400), ("divided", 20)):
+        pq.write_table(table, tmp_path / f"{name}.parquet", row_group_size=row_group_size)
+    whole, divided = (jobs.read_table(spark, str(tmp_path), name) for name in ("whole", "divided"))
+    tasks = dealt_out(whole, "doc_id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == spark.sparkContext.defaultParallelism
+    assert sum(count for _, count in tasks) == len(table)
+    assert dealt_out(divided, "doc_id") is divided
+
+
 def test_the_sample_pages_give_their_articles(results, sample_dir):
     expected = {}
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
