@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 
 from netcensus.llm.words import Words, run_hashes
 
-# A signature keeps the low bits of each minimum. Chance agreement can only add candidates.
+# A signature folds each minimum to 16 bits. Chance agreement can only add candidates.
 MINIMUM = np.dtype("<u2")
 
-_SHINGLES_AT_ONCE = 256
+_SHINGLES_AT_ONCE = 512
 _HALF = np.uint64(32)
 
 
@@ -70,20 +70,26 @@ class MinHash:
         return int(np.searchsorted(np.cumsum(chances), self.miss_rate, side="right"))
 
     def sketch(self, texts: pa.Array) -> tuple[list[int], list[bytes]]:
-        """The size of each text's set and its signature, under multiply-add-shift hashing."""
+        """The size of each text's set and its signature, under multiply-add hashing.
+
+        An odd factor permutes the 32-bit keys of the shingles. At that width the processor hashes
+        several keys at once.
+        """
         random = np.random.default_rng(self.seed)
-        factors, addends = random.integers(0, 2**64, (2, self.size), np.uint64)
+        factors, addends = random.integers(0, 2**32, (2, self.size), np.uint32)
+        factors |= np.uint32(1)
         words = Words.split(pc.ascii_lower(texts))
         sizes, signatures = [], []
         for text, length in enumerate(words.sizes.tolist()):
             shingles = np.sort(run_hashes(words.of(text), min(length, self.shingle_words)))
             sizes.append(len(shingles) - np.count_nonzero(shingles[1:] == shingles[:-1]))
-            minima = np.full(self.size, 2**64 - 1, np.uint64)
-            for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                hashed = (shingles[start : start + _SHINGLES_AT_ONCE, None] >> _HALF) * factors
+            keys = (shingles >> _HALF).astype(np.uint32)
+            minima = np.full(self.size, 2**32 - 1, np.uint32)
+            for start in range(0, len(keys), _SHINGLES_AT_ONCE):
+                hashed = keys[start : start + _SHINGLES_AT_ONCE, None] * factors
                 hashed += addends
                 np.minimum(minima, hashed.min(axis=0), out=minima)
-            signatures.append((minima >> _HALF).astype(MINIMUM).tobytes())
+            signatures.append((minima ^ minima >> 16).astype(MINIMUM).tobytes())
         return sizes, signatures
 
     def shingles(self, text: str) -> set[bytes]:

@@ -111,6 +111,12 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     assert (1 - 0.8**settings.band_rows) ** settings.bands <= settings.miss_rate
 
 
+def test_unrelated_texts_of_one_shingle_share_no_band():
+    settings, texts = MinHash(), [f"w{number}" for number in range(3000)]
+    width = settings.band_rows * MINIMUM.itemsize
+    assert len({signature[:width] for signature in settings.sketch(pa.array(texts))[1]}) == 3000
+
+
 def test_stars_label_chains_hubs_and_tangles(spark, as_if_large):
     chance = random.Random(5)
     chain = chance.sample(range(-100, 100), 200)
