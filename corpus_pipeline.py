@@ -4,6 +4,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return documents again.
+
+Every stage reads its texts whole, takes a null text for an empty one, and turns an empty table into
+an empty table. Other columns pass through the first four stages, whatever their names or nulls.
+Repeated rows count one by one, except that near-duplicate removal keeps a single one of them.
 """
 
 from __future__ import annotations
