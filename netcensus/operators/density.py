@@ -2,30 +2,31 @@
 
 Space is cut into cubes so small that any two points in one are close. A cube with enough points is
 a crowd: all core, without a single comparison. Only the few sites of the other cubes are compared
-with their surroundings, and two crowds are linked through a nearest-neighbour search. This is the
+with their surroundings, and two crowds are linked by any close pair of their sites. This is the
 grid method of Gan and Tao, "DBSCAN revisited".
 
-A site is a distinct position. A node of the cluster graph is a crowd, or a site outside the crowds.
+A site is a distinct position. Sites are grouped tile by tile, and groups that share a core site are
+then merged. Cubes packed with too many sites for that stay out of the tiles. They and their
+surroundings are grouped by joins and a nearest-neighbour search, which divide them among any number
+of tasks. A node of that graph is a crowd, or a site outside the crowds.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netcensus.functions.columns import sql_double
+from netcensus.functions.columns import sql_double, union_all
 from netcensus.functions.sphere import (
     AXES,
     SLACK_M,
     bounding_box,
-    chord_m,
     distance_m,
     distance_to_box,
     with_cartesian,
 )
-from netcensus.operators.components import with_component
+from netcensus.operators.components import connected_components, with_component
+from netcensus.operators.density_tiles import SITE, cube_side_m, groups_in_tiles
 from netcensus.operators.joins import Lookup
 from netcensus.operators.nearest import nearest
 from netcensus.workspace import checkpoint, checkpoint_and_measure, concurrently
@@ -36,6 +37,12 @@ _CELL = [f"cell_{axis}" for axis in AXES]
 # The side of the cells through which sites meet, in multiples of their reach.
 _CELL_REACHES = 4
 
+# A cube with more sites is packed. The others add up to at most about two million sites in a tile.
+_PACKED_SITES = 256
+
+# Twice the radius spans at most this many cubes.
+_SURROUNDING_CUBES = 4
+
 
 def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: int) -> DataFrame:
     """Give each point, with `lat`, `lon` and a unique `key`, its `role` and `cluster`.
@@ -43,11 +50,68 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
     A point is 'core' if at least `min_points` points, itself included, are within `radius_m`;
     'border' if it is not but a core point is that close; else 'noise'. Close core points share a
     cluster, named by its smallest core key. A border point takes the smallest name in reach.
-    `points` is read twice.
+    `points` is read several times.
     """
-    sites = _sites(points, key, radius_m, min_points)
+    points = points.select(key, *[F.col(name).cast("double") for name in _POSITION])
+    placed = F.expr("coalesce(abs(lat + lon) < double('inf'), false)")
+    positions = points.where(placed).groupBy(*_POSITION)
+    sites = checkpoint(positions.agg(F.min(key).alias("smallest"), F.count("*").alias("points")))
+    roles = _merge_groups(_groups(sites, radius_m, min_points))
+
+    # Most sites are a single point, whose key they carry. Only the others need a join.
+    single = roles.where("points = 1").select(F.col("smallest").alias(key), "role", "cluster")
+    stacked = Lookup(roles.where("points > 1").drop("smallest", "points"), _POSITION)
+    unplaced = points.where(~placed).selectExpr(key, "'noise' AS role")
+    return union_all([single, stacked.join(points).drop(*_POSITION), unplaced])
+
+
+def _groups(sites: DataFrame, radius_m: float, min_points: int) -> DataFrame:
+    """The rows of `groups_in_tiles`, however densely the sites lie."""
+    side = sql_double(cube_side_m(radius_m))
+    cube = {cell: F.expr(f"floor({axis} / {side})") for cell, axis in zip(_CELL, AXES)}
+    sites = with_cartesian(sites).withColumns(cube)
+    sizes = sites.groupBy(*_CELL).count()
+    packed = Lookup(sizes.where(F.col("count") > _PACKED_SITES).drop("count"), _CELL)
+    if not packed.size:
+        return groups_in_tiles(sites, radius_m, min_points)
+
+    # The tiles undercount the sites close to a packed cube, so those are taken with all in reach.
+    blocks, around = [f"block_{axis}" for axis in AXES], packed.table
+    for block, cell in zip(blocks, _CELL):
+        own = F.floor(F.col(cell) / _SURROUNDING_CUBES)
+        around = around.withColumn(block, F.explode(F.sequence(own - 1, own + 1)))
+        sites = sites.withColumn(block, own)
+    surroundings = Lookup(around.select(*blocks).distinct(), blocks).join(sites, "semi")
+    tiled = groups_in_tiles(packed.join(sites, "anti"), radius_m, min_points)
+    return tiled.unionByName(_groups_by_joins(surroundings.drop(*blocks), radius_m, min_points))
+
+
+def _merge_groups(groups: DataFrame) -> DataFrame:
+    """Each site's `role` and `cluster`, from what all tiles that hold it have found."""
+    sites = checkpoint(
+        groups.groupBy(*SITE).agg(
+            F.expr("if(any(core), 'core', if(count(group) > 0, 'border', 'noise')) AS role"),
+            F.collect_set("group").alias("groups"),
+        )
+    )
+    shared = sites.where("role = 'core' AND size(groups) > 1")
+    links = shared.selectExpr("array_min(groups) AS a", "explode(groups) AS b").distinct()
+    names = Lookup(connected_components(checkpoint(links)).toDF("group", "cluster"), ["group"])
+
+    def named(rows: DataFrame, group: Column) -> DataFrame:
+        found = names.join(rows.select(*SITE, "role", group.alias("group")), "left")
+        return found.selectExpr(*SITE, "role", "coalesce(cluster, group) AS cluster")
+
+    torn = F.expr("role = 'border' AND size(groups) > 1")
+    choices = named(sites.where(torn), F.explode("groups")).groupBy(*SITE, "role")
+    return named(sites.where(~torn), F.array_min("groups")).union(choices.agg(F.min("cluster")))
+
+
+def _groups_by_joins(sites: DataFrame, radius_m: float, min_points: int) -> DataFrame:
+    """The rows of `groups_in_tiles`, as if all `sites` were one tile."""
+    sites = _with_nodes(sites, min_points)
     (pairs, weak), crowd_links = concurrently(
-        points.sparkSession,
+        sites.sparkSession,
         lambda: _around_sparse_sites(sites, radius_m, min_points),
         lambda: _crowd_links(sites.where("crowded"), radius_m),
     )
@@ -61,26 +125,19 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
     )
     clusters = Lookup(_name_clusters(core, checkpoint(links.union(crowd_links))), ["node"])
 
-    inner = core.selectExpr(*_POSITION, "node", "'core' AS role")
-    fringe = pairs.join(outer, "node").where("other_node != node")
-    members = clusters.join(inner.union(fringe.selectExpr(*_POSITION, "other_node", "'border'")))
-    roles = members.groupBy(*_POSITION, "role").agg(F.min("cluster").alias("cluster"))
-    labelled = Lookup(roles, _POSITION).join(points.select(key, *_POSITION), "left")
-    return labelled.selectExpr(key, "coalesce(role, 'noise') AS role", "cluster")
+    inner = core.selectExpr(*SITE, "node", "true AS core")
+    fringe = pairs.drop("points").join(outer, "node").where("other_node != node")
+    members = clusters.join(inner.union(fringe.selectExpr(*SITE, "other_node", "false")))
+    ungrouped = outer.selectExpr(*SITE, "false AS core")
+    return union_all([members.selectExpr(*SITE, "core", "cluster AS group"), ungrouped])
 
 
-def _sites(points: DataFrame, key: str, radius_m: float, min_points: int) -> DataFrame:
-    """Each `site` with its number of `points`, their `smallest` key, and its `node`."""
-    side = sql_double((chord_m(radius_m) - SLACK_M) / math.sqrt(3))
-    cube = {cell: F.expr(f"floor({axis} / {side})") for cell, axis in zip(_CELL, AXES)}
+def _with_nodes(sites: DataFrame, min_points: int) -> DataFrame:
+    """Number each `site`, and add its `node` and whether it is `crowded`."""
     # Numbered from south to north, so that most links stay within one range of nodes.
-    numbered = (
-        points.groupBy(*_POSITION)
-        .agg(F.min(key).alias("smallest"), F.count("*").alias("points"))
-        .repartitionByRange(*_POSITION)
-        .withColumn("site", F.monotonically_increasing_id())
+    sites = checkpoint(
+        sites.repartitionByRange(*_POSITION).withColumn("site", F.monotonically_increasing_id())
     )
-    sites = with_cartesian(checkpoint(numbered)).withColumns(cube)
     cubes = sites.groupBy(*_CELL).agg(F.min("site").alias("crowd"), F.sum("points").alias("size"))
     crowds = Lookup(cubes.where(F.col("size") >= min_points).drop("size"), _CELL)
     nodes = {"node": F.coalesce("crowd", "site"), "crowded": F.isnotnull("crowd")}

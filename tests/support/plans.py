@@ -45,6 +45,15 @@ def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
     counts.extend(map(int, values))
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that ends up holding the rows that each stage run meanwhile wrote to a shuffle."""
+    counts, metric = [], rb'"internal.metrics.shuffle.write.recordsWritten","Value":(\d+)'
+    with _logged(spark, metric) as values:
+        yield counts
+    counts.extend(map(int, values))
+
+
 @contextmanager
 def _logged(spark: SparkSession, pattern: bytes) -> Iterator[list[bytes]]:
     (path,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")

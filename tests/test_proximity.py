@@ -13,6 +13,7 @@ from netcensus.operators.density import density_clusters
 from netcensus.operators.nearest import nearest
 from netcensus.plans import market
 from tests.support import brute_force
+from tests.support.plans import shuffled_rows
 from tests.support.tables import query, rows
 
 FOLDERS = ["town_dir", "sample_dir"]
@@ -80,6 +81,38 @@ def test_crowds_that_only_just_reach_each_other(spark, as_if_large):
     assert rows(density_clusters(frame, "key", 25.0, 3)) == expected
 
 
+def test_a_dense_town_is_clustered_without_shuffling_its_pairs(spark):
+    chance = random.Random(7)
+    points = [(key, *(METRE * chance.uniform(-250, 250) for _ in "ne")) for key in range(3000)]
+    frame = small_frame(spark, points, "key int, lat double, lon double")
+    with shuffled_rows(spark) as counts:
+        found = rows(density_clusters(frame, "key", 25.0, 5))
+    assert found == brute_force.density_clusters(points, 25.0, 5)
+    assert 0 < sum(counts) < 5 * len(points)
+
+
+def test_packed_spots_are_clustered_with_their_surroundings(spark):
+    chance = random.Random(8)
+    metres = [(chance.uniform(-200, 200), chance.uniform(-200, 200)) for _ in range(300)]
+    for north, east in [(7, 7), (7, 35), (-94, 7), (-94, 37), (108, -108)]:
+        spot = [(north + chance.uniform(-2, 2), east + chance.uniform(-2, 2)) for _ in range(400)]
+        metres += spot + spot[:5]
+    points = [(key, METRE * north, METRE * east) for key, (north, east) in enumerate(metres)]
+    frame = small_frame(spark, [*points, (9999, None, 0.0)], "key int, lat double, lon double")
+    expected = [*brute_force.density_clusters(points, 25.0, 5), (9999, "noise", None)]
+    assert rows(density_clusters(frame, "key", 25.0, 5)) == expected
+
+
+@pytest.mark.parametrize("min_points", [3, 12])
+def test_tiles_and_joins_can_share_a_town_in_any_way(spark, as_if_large, monkeypatch, min_points):
+    monkeypatch.setattr("netcensus.operators.density._PACKED_SITES", 3)
+    chance = random.Random(min_points)
+    points = [(key, *(METRE * chance.gauss(0, 220) for _ in "ne")) for key in range(1500)]
+    frame = small_frame(spark, points, "key int, lat double, lon double")
+    expected = brute_force.density_clusters(points, 25.0, min_points)
+    assert rows(density_clusters(frame, "key", 25.0, min_points)) == expected
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_hotspots_of_the_city(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
