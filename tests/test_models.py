@@ -10,14 +10,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from netcensus.analytics.areas import PROFILE_FEATURES
 from netcensus.analytics.networks import AREA_PATH
+from netcensus.config import DEFAULT_STUDY
 from netcensus.functions.columns import small_frame
 from netcensus.models import evaluation
 from netcensus.models.boosting import Boosting, TrainingSet, TreeModel
-from netcensus.models.change_classifier import ROW_KEY
+from netcensus.models.change_classifier import ROW_KEY, scaled_names, train_and_predict
 from netcensus.plans import comparison, forecasts
 from tests.support import odd_town
 from tests.support.brute_force import area_under_roc
@@ -37,6 +39,19 @@ def other_future_dir(sample_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def fitted(monkeypatch):
+    """A list that receives the rows of each fit of a classifier."""
+    fit, tables = GBTClassifier.fit, []
+
+    def recording(learner, vectors):
+        tables.append(vectors)
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording)
+    return tables
+
+
 def test_confusion_matrix_with_empty_cells(spark):
     pairs = [("a", *pair) for pair in zip([0, 0, 0, 0, 1, 1], [0, 0, 1, 1, 0, 0])]
     predictions = small_frame(spark, pairs, "g string, label int, prediction int")
@@ -83,6 +98,31 @@ def test_the_model_is_the_same_on_any_number_of_cores():
     assert on_two == on_four and on_two.count(b",") == 120_000 - 1
 
 
+@pytest.mark.parametrize(("count", "min_leaf_rows"), [(4200, 20), (4200, 700), (30, 20)])
+def test_merged_rows_give_the_model_of_the_single_rows(spark, count, min_leaf_rows):
+    cases = spark.range(count).selectExpr(
+        "id", "id % 7 AS x", "id % 5 / 4 AS y", "int(sin(id) * 4 + id % 7 > id % 5 * 1.7) AS label"
+    )
+    settings = Boosting(trees=3, depth=3, min_leaf_rows=min_leaf_rows)
+    single, merged = (
+        TrainingSet(cases, ["id"], ["x", "y"], bins).fit_classifier(settings)
+        for bins in (None, settings.bins)
+    )
+    assert_same(merged.predict(cases), single.predict(cases), slack=1e-9)
+
+
+def test_the_change_classifier_boosts_rows_that_are_alike_as_one(spark, fitted):
+    table = spark.range(5000).selectExpr(
+        *[f"id AS {name}" for name in ROW_KEY],
+        *[f"double(id % 2) AS {name}" for name in scaled_names(DEFAULT_STUDY)],
+    )
+    table = table.withColumn("geometry_scaled", F.col("id") / 5000)
+    _, predicted = train_and_predict(table, DEFAULT_STUDY, FEW_TREES)
+    assert FEW_TREES.bins < fitted[0].count() <= 2 * FEW_TREES.bins
+    assert rows(fitted[0].agg(F.sum("count"))) == [(predicted.where("split = 'train'").count(),)]
+    assert predicted.where("label = prediction").count() == 5000
+
+
 def test_training_without_rows_fails_clearly(spark, deserted_dir):
     with pytest.raises(ValueError, match="no rows"):
         forecasts.block_growth_forecast(spark, deserted_dir)
