@@ -23,6 +23,11 @@ _STREAM_SALTS = 16
 # A key is salted only if it holds this part of all hot rows, so at most 100,000 keys are.
 _SMALLEST_HOT_SHARE = 1e-5
 
+# A filter of keys has this many words of 64 bits, and each key sets this many bits in one of them.
+# With ten million keys, about one other key in twenty passes.
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 4
+
 
 class Lookup:
     """A table with few rows per key, prepared for joins with rows whose keys may be hot.
@@ -83,6 +88,23 @@ class Lookup:
         )
 
 
+def sift(rows: DataFrame, others: DataFrame, key: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose `key` may be among `others` and those whose key is not.
+
+    Only the first part then needs the shuffle of an exact join. The keys are broadcast as a Bloom
+    filter, whose size is bounded however many they are. They must have one type on both sides.
+    """
+    word = F.pmod(F.xxhash64(*key), _FILTER_WORDS)
+    bits = F.lit(0)
+    for number in range(_BITS_PER_KEY):
+        place = F.pmod(F.xxhash64(*key, F.lit(number)), 64).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def _fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
     """Whether a table of this size may be broadcast; never if the session turns broadcasts off."""
     turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

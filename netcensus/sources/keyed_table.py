@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netcensus.functions.columns import small_frame, union_all
-from netcensus.operators.joins import Lookup
+from netcensus.operators.joins import Lookup, sift
 from netcensus.sources.files import finished_children, mark_finished, size
 
 CHANGES_PER_SNAPSHOT = 16
@@ -29,6 +29,9 @@ class KeyedTable:
     groups, so a lookup skips the groups without its keys. Once there are `changes_per_snapshot`
     folders of changes, the latest are folded into one, and the snapshot is rewritten only when they
     have grown to half its size. Folders older than the last two snapshots can be expired.
+
+    Larger lookups, and reads of the whole table, scan the snapshot but shuffle hardly more of it
+    than the rows that are wanted or have changed.
     """
 
     def __init__(
@@ -67,7 +70,10 @@ class KeyedTable:
             condition = f"_slot IN ({', '.join(['-1', *[str(slot) for (slot,) in slots]])})"
         keys = wanted.hinted.select(*self.key)
         parts = self._parts(self._folders(version), condition)
-        return self._newest([part.join(keys, self.key, "semi") for part in parts])
+        if wanted.small:
+            return self._newest([part.join(keys, self.key, "semi") for part in parts])
+        likely = [sift(part, wanted.table, self._typed_key())[0] for part in parts]
+        return self._newest(likely).join(keys, self.key, "semi")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit `rows` as the whole table. Does nothing if `version` has been reached."""
@@ -96,10 +102,12 @@ class KeyedTable:
             slotted.sortWithinPartitions("_slot").write.options(**_SMALL_ROW_GROUPS).parquet(folder)
             mark_finished(self.spark, folder)
 
-    def _slot(self) -> Column:
+    def _typed_key(self) -> list[Column]:
         fields = StructType.fromDDL(self.schema)
-        key = [F.col(name).cast(fields[name].dataType) for name in self.key]
-        return F.pmod(F.xxhash64(*key), _SLOTS).cast("int")
+        return [F.col(name).cast(fields[name].dataType) for name in self.key]
+
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self._typed_key()), _SLOTS).cast("int")
 
     def _folders(self, version: int | None = None) -> list[str]:
         """The snapshot and the changes after it that make up `version`, oldest first."""
@@ -122,7 +130,9 @@ class KeyedTable:
         if len(parts) == 1:
             return parts[0]
         rows, changed = parts[0], self._newest(parts[1:])
-        return rows.join(changed, self.key, "anti").unionByName(changed).select(*rows.columns)
+        keys = union_all(part.select(*self.key) for part in parts[1:])
+        likely, untouched = sift(rows, keys, self._typed_key())
+        return union_all([untouched, likely.join(keys.hint("merge"), self.key, "anti"), changed])
 
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
         """Each key's row in the last of `parts` that has one."""

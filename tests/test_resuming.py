@@ -15,7 +15,7 @@ from netcensus.plans.inputs import Inputs
 from netcensus.sources import files
 from netcensus.streaming import reports
 from netcensus.streaming.alerts import MoveAlerts, NewNetworks
-from tests.support.plans import scanned_rows
+from tests.support.plans import scanned_rows, shuffled_rows
 from tests.support.tables import assert_same, defined, rows
 
 UNORDERED_STREAMS = [
@@ -153,6 +153,22 @@ def test_reports_can_be_merged_in_any_order_and_twice(spark, town_dir, tmp_path)
     assert_same(current.read(), defined(town_dir, "upsert_dump_updates"))
 
 
+def test_a_large_batch_is_merged_without_shuffling_the_stored_dump(spark, as_if_large, tmp_path):
+    def sightings(ids, updated: int):
+        blank = [f"string(NULL) AS {name}" for name in ("bssid", "lat", "lon", "data")]
+        return ids.selectExpr("id", *blank, f"'{updated}' AS updated", "id AS update_id")
+
+    current = CurrentDump(spark, str(tmp_path))
+    current.start_from(sightings(spark.range(100_000), 5))
+    with shuffled_rows(spark) as counts:
+        current.merge(sightings(spark.range(99_900, 100_100), 7))
+        current.merge(sightings(spark.range(99_800, 100_200), 3))
+        table = current.read().toPandas()
+    assert table.id.is_unique
+    assert table.updated.value_counts().to_dict() == {"5": 99_900, "7": 200, "3": 100}
+    assert 0 < sum(counts) < 10_000
+
+
 def test_merging_the_latest_year_again_changes_nothing(spark, town_dir, tmp_path):
     ingest.network_history_merge(spark, town_dir, output_dir=str(tmp_path))
     history = NetworkHistory(spark, f"{tmp_path}/history")
