@@ -140,6 +140,12 @@ def test_the_change_classifier_finds_its_leaked_label(spark, sample_dir):
     assert all(row.n == cells.get(row[:3], 0) and row.accuracy >= 0.99 for row in report)
 
 
+def test_the_report_counts_every_row_that_training_merged(spark, sample_dir, fitted):
+    report = comparison.change_classifier_report(spark, sample_dir, model=FEW_TREES).collect()
+    ((merged, weight),) = rows(fitted[0].agg(F.count("*"), F.sum("count")))
+    assert merged < weight == sum(row.n for row in report if row.split == "train")
+
+
 def test_all_years_of_a_network_share_a_split(spark, sample_dir):
     split = forecasts.three_way_split(spark, sample_dir).toArrow()
     networks = query(sample_dir, "SELECT year, bssid, vendor FROM located_networks")
