@@ -67,6 +67,16 @@ def test_a_stopped_study_resumes_and_stores_every_stage(spark, raw, tables_dir,
         run_study(spark, str(raw), str(output), Study(target="arris"), model=model)
 
 
+def test_the_saved_model_of_merged_rows_repeats_the_stored_predictions(spark, raw, tmp_path):
+    run_study(spark, str(raw), f"{tmp_path}/out", model=Boosting(trees=2))
+    results = f"{tmp_path}/out/change_classifier/attempt-1"
+    saved = TreeModel.load(f"{results}/model")
+    assert saved.pipeline.stages[-1].getWeightCol() == "count"
+    scaled = spark.read.parquet(f"{tmp_path}/out/scaled_model_table/attempt-1")
+    stored = spark.read.parquet(f"{results}/predictions").drop("label", "split")
+    assert_same(saved.predict(scaled).select(*stored.columns), stored)
+
+
 def test_inputs_are_checked_before_any_work(spark, raw, tmp_path):
     with pytest.raises(FileNotFoundError, match="wifi_2020.csv"):
         run_study(spark, str(raw), f"{tmp_path}/out", Study(years=(2019, 2020)))
