@@ -73,6 +73,16 @@ def test_points_are_written_with_eight_decimals(spark):
     assert rows(frame.select(plane.point_text())) == [(None,), ("POINT (-70.65000000 0.00000013)",)]
 
 
+@pytest.mark.parametrize("decimals", [0, 3, 8])
+def test_points_near_zero_or_far_out_are_written_in_plain_digits(spark, decimals):
+    sizes = [0.0, 1e-12, 1e-8, 9.9e-7, 1e-5, 0.0004, 0.001, 0.999999999, 1.0, 180.0, 1e6, 1e15]
+    points = [(size, 0 - size) for size in sizes]
+    frame = small_frame(spark, points, "lon double, lat double")
+    rounded = ", ".join(f"rint({name} * 1e{decimals}) / 1e{decimals}" for name in frame.columns)
+    expected = frame.selectExpr(f"format_string('POINT (%.{decimals}f %.{decimals}f)', {rounded})")
+    assert rows(frame.select(plane.point_text(decimals=decimals))) == rows(expected)
+
+
 def test_halfway_coordinates_are_rounded_as_python_rounds_them(spark):
     chance = random.Random(1)
     near_ties = [float(f"{chance.uniform(-180, 180):.8f}5") for _ in range(3000)]

@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from netcensus.analytics.areas import PROFILE_FEATURES
@@ -123,6 +124,38 @@ def test_the_change_classifier_boosts_rows_that_are_alike_as_one(spark, fitted):
     assert predicted.where("label = prediction").count() == 5000
 
 
+def test_many_valued_features_do_not_make_boosting_grow_with_the_rows(spark, fitted):
+    cases = spark.range(20_000).selectExpr(
+        "id",
+        "id % 2 AS a",
+        "id % 3 AS b",
+        *[f"pmod(hash(id, '{name}'), 40) AS {name}" for name in "xyz"],
+        "int(pmod(hash(id), 10) < 1 + id % 2 * 4 + id % 3 * 2) AS label",
+    )
+    settings = Boosting(trees=4, depth=2)
+    summarised, single = (
+        TrainingSet(cases, ["id"], [*"abxyz"], bins).fit_classifier(settings)
+        for bins in (settings.bins, None)
+    )
+    assert len(fitted) == 2 and fitted[0].count() <= (2 * 3 * 2) * (3 * 40)
+    assert_same(summarised.predict(cases), single.predict(cases), slack=1e-9)
+
+    values = {name: vector_to_array("features")[n] - 1 for n, name in enumerate("abxyz")}
+    summary = fitted[0].withColumns(values)
+    for name in "xyz":
+        cell = ["a", "b", "label", name]
+        assert rows(summary.groupBy(*cell).sum("count")) == rows(cases.groupBy(*cell).count())
+
+
+def test_a_label_that_needs_two_many_valued_features_is_learned_from_the_true_pairs(spark):
+    cases = spark.range(4000).selectExpr(
+        "id", "id % 3 AS a", "id % 20 AS x", "id % 19 AS y", "int(x > 12 AND y < 5) AS label"
+    )
+    model = TrainingSet(cases, ["id"], [*"axy"], FEW_TREES.bins).fit_classifier(FEW_TREES)
+    assert model.split_features == ["x", "y"]
+    assert model.predict(cases).where("label = prediction").count() == 4000
+
+
 def test_training_without_rows_fails_clearly(spark, deserted_dir):
     with pytest.raises(ValueError, match="no rows"):
         forecasts.block_growth_forecast(spark, deserted_dir)
