@@ -156,6 +156,36 @@ def test_a_label_that_needs_two_many_valued_features_is_learned_from_the_true_pa
     assert model.predict(cases).where("label = prediction").count() == 4000
 
 
+def test_the_change_classifier_scores_rows_that_are_alike_once(spark, monkeypatch):
+    predict, scored = TreeModel.predict, []
+
+    def recording(model, cases):
+        scored.append(cases.count())
+        return predict(model, cases)
+
+    monkeypatch.setattr(TreeModel, "predict", recording)
+    table = spark.range(3000).selectExpr(
+        *[f"id AS {name}" for name in ROW_KEY],
+        *[f"double(id % 2) AS {name}" for name in scaled_names(DEFAULT_STUDY)],
+    )
+    table = table.withColumn("geometry_scaled", F.col("id") / 3000)
+    _, predicted = train_and_predict(table, DEFAULT_STUDY, FEW_TREES)
+    assert scored == [2]
+    assert predicted.count() == predicted.where("label = prediction").count() == 3000
+
+
+@pytest.mark.parametrize("min_leaf_rows", [20, 600])
+def test_scoring_repeats_once_gives_each_row_its_own_prediction(spark, as_if_large, min_leaf_rows):
+    cases = spark.range(900).selectExpr(
+        "id div 2 AS n", "n % 9 AS x", "sin(n) AS y", "1 AS flat", "int(x + 3 * y > 4) AS label"
+    )
+    settings = Boosting(trees=3, depth=3, min_leaf_rows=min_leaf_rows)
+    model = TrainingSet(cases, ["n"], ["x", "y", "flat"]).fit_classifier(settings)
+    assert_same(model.predict_repeated(cases), model.predict(cases))
+    with pytest.raises(Exception, match="null while assembling"):
+        model.predict_repeated(cases.withColumn("flat", F.expr("nullif(n, 7)"))).collect()
+
+
 def test_training_without_rows_fails_clearly(spark, deserted_dir):
     with pytest.raises(ValueError, match="no rows"):
         forecasts.block_growth_forecast(spark, deserted_dir)
